@@ -29,21 +29,21 @@ def attribute_changes(feed: DataFrame, spec: ChangeSpec, position: str) -> DataF
     candidates = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"string(__before.{column}) AS old_value"),
-            F.expr(f"string({column}) AS new_value"),
+            F.expr(f"string({column}) AS old_value"),
+            F.expr(f"string(__after.{column}) AS new_value"),
         )
         for name, column in zip(attributes, quoted(attributes))
     ]
     return (
         _consecutive_upserts(feed, spec, attributes)
-        .select(*quoted(spec.keys), F.col(SEQUENCE).alias(position), F.inline(F.array(*candidates)))
+        .select(*quoted(spec.keys), F.col(END_AT).alias(position), F.inline(F.array(*candidates)))
         .where("NOT old_value <=> new_value")
     )
 
 
 def transitions(feed: DataFrame, spec: ChangeSpec, attribute: str) -> DataFrame:
     """One row per change of ``attribute`` between two upserts: keys, ``from_…`` and ``to_…``."""
-    old, new = F.col("__before")[attribute], F.col(quote(attribute))
+    old, new = F.col(quote(attribute)), F.col("__after")[attribute]
     return (
         _consecutive_upserts(feed, spec, [attribute])
         .where(~old.eqNullSafe(new))
@@ -53,18 +53,18 @@ def transitions(feed: DataFrame, spec: ChangeSpec, attribute: str) -> DataFrame:
 
 def lifecycles(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
     """Per key: its first and last event, its versions, deletes and revivals, and if it is live."""
-    is_live = f"NOT max_by({DELETED}, {SEQUENCE})"
-    begins_life = f"NOT {DELETED} AND __after_delete IS NOT FALSE"
+    is_live = f"bool_or({END_AT} IS NULL AND NOT {DELETED})"
+    after_last_delete = f"max(if({DELETED}, {END_AT}, NULL))"
     measures = [
         f"min({SEQUENCE}) AS first_sequence",
         f"max({SEQUENCE}) AS last_sequence",
         f"count_if(NOT {DELETED}) AS versions",
         f"count_if({DELETED}) AS deletes",
-        f"count_if(NOT {DELETED} AND __after_delete) AS revivals",
+        f"count_if({DELETED} AND NOT __delete_follows) AS revivals",
         f"{is_live} AS is_live",
-        f"if({is_live}, max(if({begins_life}, {SEQUENCE}, NULL)), NULL) AS live_since",
+        f"if({is_live}, coalesce({after_last_delete}, min({SEQUENCE})), NULL) AS live_since",
     ]
-    events = presence_timeline(feed, spec).with_previous(__after_delete=F.col(DELETED)).rows
+    events = presence_timeline(feed, spec).with_next(__delete_follows=DELETED).rows
     return events.groupBy(*quoted(spec.keys)).agg(*map(F.expr, measures))
 
 
@@ -115,7 +115,7 @@ def span_quantiles(history: DataFrame, by: Sequence[str], percents: Sequence[int
 
 
 def _consecutive_upserts(feed: DataFrame, spec: ChangeSpec, attributes: Sequence[str]) -> DataFrame:
-    """The upserts that follow an upsert, whose ``attributes`` are in the struct ``__before``."""
-    before = F.struct(DELETED, *quoted(attributes))
-    events = event_timeline(feed, spec).with_previous(__before=before).rows
-    return events.where(f"NOT {DELETED} AND NOT __before.{DELETED}")
+    """The upserts followed by an upsert, whose ``attributes`` are in the struct ``__after``."""
+    after = F.when(~F.col(DELETED), F.struct(*quoted(attributes)))
+    events = event_timeline(feed, spec).with_next(__after=after).rows
+    return events.where(f"NOT {DELETED} AND __after IS NOT NULL")

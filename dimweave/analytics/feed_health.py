@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import quote, quoted
-from dimweave.operators.events import DELETED, SEQUENCE, ChangeSpec, presence_timeline
+from dimweave.operators.events import DELETED, END_AT, SEQUENCE, ChangeSpec, presence_timeline
 from dimweave.operators.layers import is_known_operation
 from dimweave.operators.skew import salted_join
-from dimweave.operators.timeline import Timeline
-from dimweave.runtime import cut_lineage
+from dimweave.operators.timeline import Running, Timeline
+from dimweave.runtime import reusable
 
 
 def protocol_anomalies(
@@ -35,7 +35,7 @@ def protocol_anomalies(
     return (
         Timeline.of(events, keys, sequence)
         .merge_ties(F.min(quote(operation)).alias("__kind"))
-        .with_previous(__before=F.col("__kind"))
+        .with_earlier(__before=Running.nearest(F.max_by("__kind", quote(sequence))))
         .rows.selectExpr(*identity, f"{anomaly} AS anomaly")
         .where("anomaly IS NOT NULL")
     )
@@ -51,17 +51,17 @@ def overtaken_events(
     arrival, so no event is compared with each of the others.
     """
     identity, position = quoted([*keys, sequence]), F.col(quote(sequence))
-    events = cut_lineage(
+    events = reusable(
         feed.dropna(subset=identity)
         .groupBy(*identity)
         .agg(F.min(quote(arrived_at)).alias("first_arrived"))
     )
-    in_log_order = Timeline.of(events, keys, sequence).with_min_after(
-        __overtaken_at=F.col("first_arrived")
+    in_log_order = Timeline.of(events, keys, sequence).with_later(
+        __overtaken_at=Running.least("first_arrived")
     )
     arrivals = events.withColumn("__arrival", F.struct("first_arrived", position))
-    in_arrival_order = Timeline.of(arrivals, keys, "__arrival").with_max_before(
-        highest_seen=position
+    in_arrival_order = Timeline.of(arrivals, keys, "__arrival").with_earlier(
+        highest_seen=Running.greatest(position)
     )
     waits = in_log_order.rows.where("__overtaken_at < first_arrived").selectExpr(
         *identity, "bigint(first_arrived - __overtaken_at) AS late_seconds"
@@ -80,7 +80,7 @@ def widest_gaps(feed: DataFrame, sequence: str, top: int) -> DataFrame:
     return (
         Timeline.of(positions, ["__log"], "gap_after")
         .merge_ties()
-        .with_next_position("gap_before")
+        .with_next(gap_before="gap_after")
         .rows.selectExpr("gap_after", "gap_before", "gap_before - gap_after - 1 AS missing_count")
         .where("missing_count > 0")
         .orderBy(*widest_first)
@@ -124,15 +124,16 @@ def row_outcomes(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
             'no_sequence', count_if({has_key} AND NOT __usable),
             'repeat', count_if(__usable)) AS (outcome, row_count)"""
     )
-    events = presence_timeline(feed, spec).with_next_position("__next")
+    events = presence_timeline(feed, spec).with_next(__delete_follows=DELETED).rows
+    closing_deletes = f"count_if(NOT {DELETED} AND __delete_follows)"
     # One row of each event is no repeat, so the events are taken off the usable rows.
-    by_event = events.with_previous(__after_delete=F.col(DELETED)).rows.selectExpr(
+    by_event = events.selectExpr(
         f"""stack(5,
             'repeat', -count(*),
-            'current_version', count_if(NOT {DELETED} AND __next IS NULL),
-            'closed_version', count_if(NOT {DELETED} AND __next IS NOT NULL),
-            'closing_delete', count_if({DELETED} AND __after_delete IS FALSE),
-            'idle_delete', count_if({DELETED} AND __after_delete IS NOT FALSE))"""
+            'current_version', count_if(NOT {DELETED} AND {END_AT} IS NULL),
+            'closed_version', count_if(NOT {DELETED} AND {END_AT} IS NOT NULL),
+            'closing_delete', {closing_deletes},
+            'idle_delete', count_if({DELETED}) - {closing_deletes})"""
     )
     return by_row.union(by_event).groupBy("outcome").agg(F.sum("row_count").alias("row_count"))
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from dimweave.functions.columns import expression, is_orderable, is_true, orderable, quoted
 from dimweave.operators.timeline import Timeline
@@ -87,9 +88,7 @@ def winner(events: DataFrame, group: Sequence[str], among: Column | None = None)
 
     ``among`` limits the contest to some of the group's events; with none, the result is null.
     """
-    ordered = [name for name in _ENVELOPE if name in events.columns]
-    ordered += [name for name in events.columns if name not in _ENVELOPE]
-    fields = [events.schema[name] for name in ordered if name not in group]
+    fields = _precedence(events, group)
 
     def eligible(value: Column) -> Column:
         return value if among is None else F.when(among, value)
@@ -110,8 +109,8 @@ def winners(events: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def settle_ties(timeline: Timeline, carry: Sequence[str] = ()) -> Timeline:
-    """Keep the prevailing event at each position.
+def merge_rivals(timeline: Timeline, carry: Sequence[str] = ()) -> Timeline:
+    """Reduce the events at each position to the prevailing one, by aggregation.
 
     The ``carry`` columns take no part in the contest; each keeps its least value at the position.
     """
@@ -122,8 +121,16 @@ def settle_ties(timeline: Timeline, carry: Sequence[str] = ()) -> Timeline:
     return merged.transform(lambda rows: rows.select("*", f"{_WINNER}.*").drop(_WINNER))
 
 
+def settle_ties(timeline: Timeline, carry: Sequence[str] = ()) -> Timeline:
+    """Keep the prevailing event at each position, with its key's next position as END_AT."""
+    if carry or timeline.slices.crowded:
+        return merge_rivals(timeline, carry).with_next(**{END_AT: SEQUENCE})
+    fields = _precedence(timeline.sliced, [*timeline.slices.columns, SEQUENCE])
+    return timeline.keep_greatest([orderable(field) for field in fields], next_position=END_AT)
+
+
 def event_timeline(feed: DataFrame, spec: ChangeSpec) -> Timeline:
-    """The events that count, one per key and sequence value, in order."""
+    """The events that count, one per key and sequence value, each with its END_AT."""
     return settle_ties(Timeline.of(usable_events(feed, spec), spec.keys, SEQUENCE))
 
 
@@ -131,3 +138,10 @@ def presence_timeline(feed: DataFrame, spec: ChangeSpec) -> Timeline:
     """As :func:`event_timeline`, for questions that need no attributes and so read none."""
     events = usable_events(feed, spec).drop(*spec.attributes(feed))
     return settle_ties(Timeline.of(events, spec.keys, SEQUENCE))
+
+
+def _precedence(events: DataFrame, group: Sequence[str]) -> list[StructField]:
+    """The columns that decide between a group's events, the weightiest first."""
+    ordered = [name for name in _ENVELOPE if name in events.columns]
+    ordered += [name for name in events.columns if name not in _ENVELOPE]
+    return [events.schema[name] for name in ordered if name not in group]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from dimweave.functions.columns import quoted
 from dimweave.operators.diff import table_diff
 from dimweave.operators.events import END_AT, START_AT
-from dimweave.operators.skew import salted_join
-from dimweave.operators.timeline import Timeline
+from dimweave.operators.timeline import Running, Timeline
+from dimweave.runtime import reusable
 
 STORED_END_AT = "stored_end_at"
 
@@ -55,7 +55,7 @@ def compact_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     opening = F.expr(f"if(__reach >= {_point(START_AT)}, NULL, {START_AT})")
     return (
         _sweep(history.where(_present(keys)), values)
-        .with_max_before(__opened_at=opening)
+        .with_earlier(__opened_at=Running.greatest(opening))
         .rows.groupBy(*quoted(values), F.coalesce(opening, "__opened_at").alias(START_AT))
         .agg(F.expr(f"max(__end).at AS {END_AT}"), F.expr("sum(__rows) AS merged_rows"))
     )
@@ -90,8 +90,8 @@ def history_to_feed(
     history: DataFrame, keys: Sequence[str], operation: str, sequence: str
 ) -> DataFrame:
     """The well-formed INSERT, UPDATE and DELETE events that rebuild the repaired history."""
-    bounds = F.struct(START_AT, END_AT)
-    versions = _best_versions(history, keys).with_previous(__before=bounds).rows
+    previous = Running.greatest(F.struct(START_AT, END_AT))
+    versions = _best_versions(history, keys).with_earlier(__before=previous).rows
     after_gap = f"__before.{END_AT} > __before.{START_AT} AND __before.{END_AT} < {START_AT}"
     opening = f"if(__before IS NULL OR {after_gap}, 'INSERT', 'UPDATE')"
     events = versions.selectExpr(
@@ -108,12 +108,24 @@ def history_as_events(
     Each row is an upsert, and also a delete if it ends before the key's next start.
     """
     started = history.where(_present([*keys, START_AT]))
-    starts = Timeline.of(started.select(*quoted(keys), START_AT), keys, START_AT)
-    next_starts = starts.merge_ties().with_next_position("__next").rows
-    ended = started.where(f"{END_AT} > {START_AT}").select(*quoted(keys), START_AT, END_AT)
-    deletes = salted_join(ended, next_starts, [*keys, START_AT], "inner").where(_ENDS_IN_GAP)
+    # Starts and ends lie on one timeline, an end after the starts at its position. It is a delete
+    # if the last start before it is that of its own version.
+    start = f"named_struct('at', {START_AT}, 'is_end', false)"
+    end = f"named_struct('at', {END_AT}, 'is_end', true)"
+    bounds = started.selectExpr(
+        *quoted(keys),
+        START_AT,
+        f"explode(if({END_AT} > {START_AT}, array({start}, {end}), array({start}))) AS __bound",
+    )
+    deletes = (
+        Timeline.of(bounds, keys, "__bound")
+        .merge_ties(F.max(START_AT).alias(START_AT))
+        .with_earlier(__last_start=Running.greatest(START_AT))
+        .rows.where(f"__bound.is_end AND {START_AT} = __last_start")
+        .selectExpr(*quoted(keys), f"__bound.at AS {END_AT}")
+    )
     events = started.withColumn("__kind", F.lit("UPDATE")).unionByName(
-        deletes.withColumn("__kind", F.lit("DELETE")), allowMissingColumns=True
+        reusable(deletes).withColumn("__kind", F.lit("DELETE")), allowMissingColumns=True
     )
     return _as_feed(events, _value_columns(history), keys, operation, sequence)
 
@@ -123,8 +135,8 @@ def _sweep(history: DataFrame, keys: Sequence[str]) -> Timeline:
     return (
         Timeline.of(history.where(_IS_SOUND), keys, START_AT)
         .merge_ties(F.expr("count(*) AS __rows"), F.expr(f"max({_END}) AS __end"))
-        .with_next_position("__next")
-        .with_max_before(__reach=F.col("__end"))
+        .with_next(__next=START_AT)
+        .with_earlier(__reach=Running.greatest("__end"))
     )
 
 
@@ -136,7 +148,7 @@ def _best_versions(history: DataFrame, keys: Sequence[str]) -> Timeline:
         Timeline.of(history.where(_present([*keys, START_AT])), keys, START_AT)
         .merge_ties(best.alias("__best"))
         .transform(lambda rows: rows.select("*", "__best.*").drop("__best"))
-        .with_next_position("__next")
+        .with_next(__next=START_AT)
     )
 
 

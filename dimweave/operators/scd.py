@@ -20,6 +20,7 @@ from dimweave.operators.events import (
     winners,
 )
 from dimweave.operators.skew import salted_join
+from dimweave.operators.timeline import Running
 
 
 def scd1(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -83,8 +84,7 @@ def scd2(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
     A version ends at its key's next event and is open, with a null end, if there is none.
     A delete only closes the version before it.
     """
-    events = event_timeline(feed, spec).with_next_position(END_AT).rows
-    return versions_of(events, spec.columns(feed))
+    return versions_of(event_timeline(feed, spec).rows, spec.columns(feed))
 
 
 def versions_of(events: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -105,22 +105,19 @@ def scd2_tracked(feed: DataFrame, spec: ChangeSpec, untracked: Sequence[str] = (
         raise ValueError(f"not attributes of the dimension: {unknown}")
     tracked = [orderable(feed.schema[name]) for name in attributes if name not in untracked]
     state = F.struct(DELETED, *tracked)
-    opening = F.when(~state.eqNullSafe(F.col("__state_before")), F.col(SEQUENCE))
+    ends_version = ~state.eqNullSafe(F.col("__next_state"))
+    # A version is its last upsert, reaching back to where the version before it ended.
     events = (
         event_timeline(feed, spec)
-        .with_next_position(END_AT)
-        .with_previous(__state_before=state)
-        .with_max_before(__opened_at=opening)
-        .rows
-    )
-    last_upsert = F.max_by(F.struct(*quoted(attributes), END_AT), SEQUENCE)
-    return (
-        events.where(f"NOT {DELETED}")
-        .groupBy(*quoted(spec.keys), F.coalesce(opening, "__opened_at").alias(START_AT))
-        .agg(last_upsert.alias("__last"))
-        .select(*quoted(spec.keys), START_AT, "__last.*")
-        .select(*quoted(spec.columns(feed)), START_AT, END_AT)
+        .with_next(__next_state=state)
+        .with_earlier(
+            __last_end=Running.greatest(F.when(ends_version, F.col(END_AT))),
+            __first_event=Running.least(SEQUENCE),
+        )
+        .rows.where(ends_version)
+        .withColumn(SEQUENCE, F.coalesce("__last_end", "__first_event", SEQUENCE))
     )
+    return versions_of(events, spec.columns(feed))
 
 
 def scd2_at(feed: DataFrame, spec: ChangeSpec, position: object) -> DataFrame:
@@ -143,7 +140,5 @@ def deleted_keys(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 def deleted_versions(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
     """The rows of :func:`scd2` that a delete closed: what each key held when it was removed."""
-    columns = spec.columns(feed)
-    event = F.struct(*quoted(columns), SEQUENCE, DELETED)
-    deletes = event_timeline(feed, spec).with_previous(__before=event).rows.where(DELETED)
-    return versions_of(deletes.selectExpr("__before.*", f"{SEQUENCE} AS {END_AT}"), columns)
+    events = event_timeline(feed, spec).with_next(__delete_follows=DELETED).rows
+    return versions_of(events.where("__delete_follows"), spec.columns(feed))

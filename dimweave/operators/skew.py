@@ -3,7 +3,7 @@
 A table is thought of as a fixed number of equal *shares*, several per shuffle task. A key is hot
 if it fills a share. A sample of fixed size finds the hot keys, and there can be no more of them
 than shares, so whatever is kept per hot key is safe to broadcast however large the table is.
-The sample decides only how work is spread, never a result.
+The sample decides only how work is spread, never a result, and small tables go without one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import is_orderable, quote, quoted
-from dimweave.runtime import shuffle_partitions
+from dimweave.runtime import is_small, shuffle_partitions
 
 SHARES_PER_TASK = 16
 MIN_SHARES = 256
@@ -32,13 +32,12 @@ def share_count(spark: SparkSession) -> int:
     return min(max(SHARES_PER_TASK * shuffle_partitions(spark), MIN_SHARES), MAX_SHARES)
 
 
-def sample_rows(rows: DataFrame) -> DataFrame | None:
-    """About ``SAMPLED_PER_SHARE`` rows for each share, or None if there are too few to split."""
-    total = rows.count()
-    if total <= SMALL_TABLE_ROWS:
+def sample_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+    """``columns`` of about ``SAMPLED_PER_SHARE`` rows per share; None for a small table."""
+    if is_small(rows) or (total := rows.count()) <= SMALL_TABLE_ROWS:
         return None
     wanted = SAMPLED_PER_SHARE * share_count(rows.sparkSession)
-    return rows.sample(min(wanted / total, 1.0), seed=0)
+    return rows.select(*quoted(columns)).sample(min(wanted / total, 1.0), seed=0)
 
 
 def join_null_safe(
@@ -60,11 +59,12 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the join
     key, which is the usual case here. Only the right side's rows of hot keys are replicated.
-    The left side's key columns are read twice more, so cut its lineage if it is costly.
+    A small right side needs none of this, because Spark broadcasts it. Otherwise the left side's
+    key columns are read twice more, so pass costly rows stored.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the right side's unmatched rows")
-    hot = _hot_keys(left, keys)
+    hot = None if is_small(right) else _hot_keys(left, keys)
     if hot is None:
         return left.join(right, list(keys), how)
 
@@ -83,7 +83,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys with the number of salts for each, fixed and ready to broadcast."""
-    sample = sample_rows(rows.select(*quoted(keys)))
+    sample = sample_rows(rows, keys)
     if sample is None:
         return None
     salts = F.expr(f"int(count(*) div {SAMPLED_PER_SHARE}) + 1 AS {_SALTS}")

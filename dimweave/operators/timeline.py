@@ -5,8 +5,8 @@ positions that divide each hot key into *slices* of about one share of the table
 :mod:`dimweave.operators.skew`). Other keys are one slice. Windows run per slice, and what they
 need from outside it comes from one of two places:
 
-* a cut is the position of a real row, so it is the next position for the slice that ends there;
-* anything else is summarised per slice and broadcast back, one row per slice of a hot key.
+* the rows at a cut are also lent to the slice that ends there, so every row sees its successor;
+* running aggregates are summarised per slice and broadcast back, one row per slice of a hot key.
 
 Results equal those of the plain window, wherever the cuts fall.
 """
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 from dimweave.functions.columns import quote, quoted
 from dimweave.operators.skew import SAMPLED_PER_SHARE, join_null_safe, sample_rows
 
+SLICE_END = "__slice_end"
+
 _CUTS = "__cuts"
-_SLICE_END = "__slice_end"
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,9 @@ class Slices:
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Slices:
-        """Choose cuts, reading only the key and position columns. Positions must not be null."""
+        """Choose at most one cut per share, reading only the key and position columns."""
         key_columns, at = quoted(keys), quote(position)
-        sample = sample_rows(rows.select(*key_columns, at))
+        sample = sample_rows(rows, [*keys, position])
         if sample is None:
             return cls(tuple(keys), position)
         rank = F.row_number().over(Window.partitionBy(*key_columns).orderBy(at))
@@ -65,26 +68,53 @@ class Slices:
     @property
     def columns(self) -> list[str]:
         """The columns that identify a slice once rows are assigned."""
-        return list(self.keys) if self.cuts is None else [*self.keys, _SLICE_END]
+        return list(self.keys) if self.cuts is None else [*self.keys, SLICE_END]
 
-    def assign(self, rows: DataFrame, just_before: bool = False) -> DataFrame:
-        """Mark each row with the slice holding its position, or the instant just before it."""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Mark each row with the cut that ends its slice. A row at a cut is in both slices."""
         if self.cuts is None:
             return rows
-        # Binary search for the first cut that the row has not passed; null in the last slice.
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(self.most_cuts.bit_length())))
-        passes = f"{'<' if just_before else '<='} {quote(self.position)}"
-        slice_end = f"""
-            get({_CUTS}, aggregate(array({steps}), 0, (__passed, __step) ->
-                if(get({_CUTS}, __passed + __step - 1) {passes}, __passed + __step, __passed)))
-        """
-        with_cuts = join_null_safe(rows, self.cuts, self.keys, "left")
-        return with_cuts.withColumn(_SLICE_END, F.expr(slice_end)).drop(_CUTS)
+        at = quote(self.position)
+        # A binary search for the number of cuts passed. With a projection per step it stays in
+        # generated code; a higher-order function would have the cuts copied into every row.
+        searched = join_null_safe(rows, self.cuts, self.keys, "left").withColumn("__passed", F.lit(0))
+        for step in (1 << bit for bit in reversed(range(self.most_cuts.bit_length()))):
+            passed = f"if(get({_CUTS}, __passed + {step - 1}) <= {at}, __passed + {step}, __passed)"
+            searched = searched.withColumn("__passed", F.expr(passed))
+        start, end = f"get({_CUTS}, __passed - 1)", f"get({_CUTS}, __passed)"
+        ends = F.expr(f"explode(if({start} = {at}, array({start}, {end}), array({end})))")
+        return searched.withColumn(SLICE_END, ends).drop(_CUTS, "__passed")
+
+
+class Running(NamedTuple):
+    """An aggregate that can be taken slice by slice and then put together."""
+
+    over_rows: Column
+    over_slices: Callable[[str], Column]
+    combine: Callable[[str, str], Column]
+
+    @classmethod
+    def greatest(cls, value: Column | str) -> Running:
+        """The greatest non-null value."""
+        return cls(F.max(value), F.max, F.greatest)
+
+    @classmethod
+    def least(cls, value: Column | str) -> Running:
+        """The least non-null value."""
+        return cls(F.min(value), F.min, F.least)
+
+    @classmethod
+    def nearest(cls, aggregate: Column) -> Running:
+        """For an ``aggregate`` that picks the nearest of some rows, and is null without any."""
+        return cls(aggregate, partial(F.last, ignorenulls=True), F.coalesce)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered by a position within each key. Chained steps share one shuffle."""
+    """Rows ordered by a position within each key. Chained steps share one shuffle.
+
+    Steps go in this order: resolve ties, look at next rows, take running aggregates.
+    """
 
     sliced: DataFrame
     slices: Slices
@@ -93,7 +123,7 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Timeline:
         """Order ``rows`` by ``position``: any orderable type, never null. Null is a key value.
 
-        Sampling reads the key and position columns twice more; cut a costly lineage first.
+        Sampling reads the key and position columns twice more, so pass costly rows stored.
         """
         slices = Slices.sample(rows, keys, position)
         return cls(slices.assign(rows), slices)
@@ -101,10 +131,10 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self.sliced.drop(_SLICE_END)
+        return self._own_rows().drop(SLICE_END)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """Apply a row-wise step that leaves the existing columns in place."""
+        """Apply a step that keeps the columns of the slice and the position."""
         return replace(self, sliced=step(self.sliced))
 
     def merge_ties(self, *aggregates: Column) -> Timeline:
@@ -114,81 +144,74 @@ class Timeline:
         are combined before a shuffle of their own instead.
         """
         slice_columns = quoted(self.slices.columns)
-        group = [*slice_columns, quote(self.slices.position)]
+        group = [*slice_columns, self._at]
         rows = self.sliced if self.slices.crowded else self.sliced.repartition(*slice_columns)
         if not aggregates:
             return replace(self, sliced=rows.select(*group).distinct())
         return replace(self, sliced=rows.groupBy(*group).agg(*aggregates))
 
-    def with_next_position(self, name: str) -> Timeline:
-        """Add the position of the key's next row. Call it before dropping any position."""
-        following = F.lead(quote(self.slices.position)).over(self._within_slice())
-        if self.slices.cuts is not None:
-            following = F.coalesce(following, _SLICE_END)
-        return replace(self, sliced=self.sliced.withColumn(name, following))
-
-    def with_previous(self, **values: Column) -> Timeline:
-        """Add each value as of the key's previous row. Wrap values that may be null in a struct."""
-        return self._scan(
-            values,
-            look=lambda value, window: F.lag(value).over(window),
-            summarise=lambda value: F.max_by(value, quote(self.slices.position)),
-            combine=F.coalesce,
-        )
+    def keep_greatest(self, ranks: Sequence[Column | str], next_position: str) -> Timeline:
+        """At each position keep the row with the greatest ``ranks``, and add the next position.
 
-    def with_last_known(self, **values: Column) -> Timeline:
-        """Add the latest non-null of each value over the key's earlier rows."""
-        at = F.col(quote(self.slices.position))
-        return self._scan(
-            values,
-            look=_running(lambda value: F.last(value, ignorenulls=True)),
-            summarise=lambda value: F.max_by(value, F.when(value.isNotNull(), at)),
-            combine=F.coalesce,
-        )
+        One window does both: the row to keep is the one followed by another position. It sorts
+        every copy of a row, so merge the ties of a crowded timeline first.
+        """
+        following = F.lead(self._at).over(self._window(self._at, *ranks))
+        is_last = f"NOT {quote(next_position)} <=> {self._at}"
+        return replace(self, sliced=self.sliced.withColumn(next_position, following).where(is_last))
 
-    def with_max_before(self, **values: Column) -> Timeline:
-        """Add the greatest of each value over the key's earlier rows."""
-        return self._scan(values, _running(F.max), F.max, F.greatest)
+    def with_next(self, **values: Column | str) -> Timeline:
+        """Add each value as of the key's next row, or null. Every position must still be there."""
+        in_order = self._window(self._at)
+        following = {name: F.lead(value).over(in_order) for name, value in values.items()}
+        return replace(self, sliced=self.sliced.withColumns(following))
 
-    def with_min_after(self, **values: Column) -> Timeline:
-        """Add the least of each value over the key's later rows."""
-        return self._scan(values, _running(F.min), F.min, F.least, backwards=True)
+    def with_earlier(self, **aggregates: Running) -> Timeline:
+        """Add each aggregate over the key's earlier rows."""
+        return self._scan(aggregates, F.asc(self._at), F.asc_nulls_last(SLICE_END))
 
-    def _within_slice(self, backwards: bool = False) -> WindowSpec:
-        at = quote(self.slices.position)
-        order = F.desc(at) if backwards else F.asc(at)
-        return Window.partitionBy(*quoted(self.slices.columns)).orderBy(order)
+    def with_later(self, **aggregates: Running) -> Timeline:
+        """Add each aggregate over the key's later rows."""
+        return self._scan(aggregates, F.desc(self._at), F.desc_nulls_first(SLICE_END))
+
+    @property
+    def _at(self) -> str:
+        return quote(self.slices.position)
+
+    def _window(self, *order: Column | str) -> WindowSpec:
+        return Window.partitionBy(*quoted(self.slices.columns)).orderBy(*order)
+
+    def _own_rows(self) -> DataFrame:
+        """Each slice without the rows that were lent to it."""
+        if self.slices.cuts is None:
+            return self.sliced
+        return self.sliced.where(f"NOT {self._at} <=> {SLICE_END}")
 
     def _scan(
-        self,
-        values: Mapping[str, Column],
-        look: Callable[[Column, WindowSpec], Column],
-        summarise: Callable[[Column], Column],
-        combine: Callable[[str, str], Column],
-        backwards: bool = False,
+        self, aggregates: Mapping[str, Running], row_order: Column, slice_order: Column
     ) -> Timeline:
-        """``look`` back over the rows of each slice, then over the summaries of whole slices."""
-        slices, within = self.slices, self._within_slice(backwards)
-        local = self.sliced.withColumns({name: look(v, within) for name, v in values.items()})
+        """Aggregate over the preceding rows of a slice, then over the key's preceding slices."""
+        slices, rows = self.slices, self._own_rows()
+        within = _preceding(self._window(row_order))
+        local = rows.withColumns({name: a.over_rows.over(within) for name, a in aggregates.items()})
         if slices.cuts is None:
             return replace(self, sliced=local)
 
-        order = F.desc_nulls_first(_SLICE_END) if backwards else F.asc_nulls_last(_SLICE_END)
-        across = Window.partitionBy(*quoted(slices.keys)).orderBy(order)
-        carried = {name: f"__carried_{index}" for index, name in enumerate(values)}
+        across = _preceding(Window.partitionBy(*quoted(slices.keys)).orderBy(slice_order))
+        carried = {f"__carried_{n}": running for n, running in enumerate(aggregates.values())}
         carry = (
-            join_null_safe(self.sliced, slices.cuts, slices.keys, "left_semi")
+            join_null_safe(rows, slices.cuts, slices.keys, "left_semi")
             .groupBy(*quoted(slices.columns))
-            .agg(*[summarise(value).alias(carried[name]) for name, value in values.items()])
-            .withColumns({column: look(F.col(column), across) for column in carried.values()})
+            .agg(*[running.over_rows.alias(name) for name, running in carried.items()])
+            .withColumns({name: a.over_slices(name).over(across) for name, a in carried.items()})
         )
+        whole = {
+            name: running.combine(quote(name), carried_name)
+            for name, (carried_name, running) in zip(aggregates, carried.items())
+        }
         joined = join_null_safe(local, F.broadcast(carry), slices.columns, "left")
-        whole = {name: combine(quote(name), column) for name, column in carried.items()}
-        return replace(self, sliced=joined.withColumns(whole).drop(*carried.values()))
-
+        return replace(self, sliced=joined.withColumns(whole).drop(*carried))
 
-def _running(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
-    def over_earlier_rows(value: Column, window: WindowSpec) -> Column:
-        return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    return over_earlier_rows
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

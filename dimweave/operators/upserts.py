@@ -31,7 +31,7 @@ def upsert_intervals(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
     distinct = (
         Timeline.of(upserts, spec.keys, "__upsert")
         .merge_ties(F.count("*").alias("__copies"))
-        .with_next_position("__next")
+        .with_next(__next="__upsert")
         .rows.selectExpr("*", "__upsert.*", f"__upsert.{SEQUENCE} AS {START_AT}")
     )
     last_copies = distinct.selectExpr(*columns, START_AT, f"__next.{SEQUENCE} AS {END_AT}")

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import quote, quoted
-from dimweave.operators.events import DELETED, SEQUENCE, ChangeSpec, settle_ties, usable_events
+from dimweave.operators.events import (
+    DELETED,
+    END_AT,
+    SEQUENCE,
+    ChangeSpec,
+    settle_ties,
+    usable_events,
+)
 from dimweave.operators.timeline import Timeline
 from dimweave.quality.rules import Rule, validate_rules
 
@@ -24,25 +31,21 @@ def trace_findings(
     validate_rules(feed.sparkSession, rules, feed.schema)
     with_arrival = replace(spec, exclude=[name for name in spec.exclude if name != arrived_at])
     timeline = Timeline.of(usable_events(feed, with_arrival), spec.keys, SEQUENCE)
-    failing = F.array(*[~F.col(DELETED) & rule.fails() for rule in rules])
-    events = (
-        settle_ties(timeline, carry=[arrived_at])
-        .transform(lambda rows: rows.withColumn("__fails", failing))
-        .with_previous(__failed=F.col("__fails"))
-        .rows
-    )
-    event = f"struct({SEQUENCE} AS since_sequence, {quote(arrived_at)} AS first_arrived)"
-    traces = [
-        F.struct(
+    event = F.expr(f"struct({SEQUENCE} AS since_sequence, {quote(arrived_at)} AS first_arrived)")
+    events = settle_ties(timeline, carry=[arrived_at]).with_next(__next_event=event).rows
+
+    def trace(rule: Rule) -> Column:
+        fails = ~F.col(DELETED) & rule.fails()
+        after_last_pass = F.max(F.when(~fails, F.col("__next_event")))
+        return F.struct(
             F.lit(rule.name).alias("rule_name"),
-            F.expr(f"max_by(__fails[{n}], {SEQUENCE}) AS still_fails"),
-            F.expr(f"max(if(__fails[{n}] AND __failed[{n}] IS NOT TRUE, {event}, NULL)) AS origin"),
+            F.bool_or(F.isnull(END_AT) & fails).alias("still_fails"),
+            F.coalesce(after_last_pass, F.min(event)).alias("origin"),
         )
-        for n, rule in enumerate(rules)
-    ]
+
     return (
         events.groupBy(*quoted(spec.keys))
-        .agg(F.inline(F.array(*traces)))
+        .agg(F.inline(F.array(*map(trace, rules))))
         .where("still_fails")
         .select(*quoted(spec.keys), "rule_name", "origin.*")
     )

@@ -1,4 +1,4 @@
-"""What the library needs from its Spark session: a shared folder and a degree of parallelism."""
+"""What the library needs from its Spark session: a shared folder, sizes and parallelism."""
 
 from __future__ import annotations
 
@@ -21,20 +21,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Any task can hold such a table whole, so none of its keys needs spreading. No data is read.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
     Only a session that runs on one machine may leave it unset and get a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="dimweave-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="dimweave-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -43,19 +50,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write ``rows`` to the shared folder, where they outlive any executor, and read them back.
 
+    Unlike a checkpoint, Parquet lets later steps prune columns and tells Spark the true size.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Blocks lost with an executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for reading several times: stored, unless so small that recomputing is cheaper."""
+    return rows if is_small(rows) else cut_lineage(rows)
 
 
 @contextmanager
@@ -73,7 +79,7 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each thread needs its own copy of the job properties, where Spark notes what it runs.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
