@@ -35,7 +35,7 @@ def protocol_anomalies(
     return (
         Timeline.of(events, keys, sequence)
         .merge_ties(F.min(quote(operation)).alias("__kind"))
-        .with_earlier(__before=Running.nearest(F.max_by("__kind", quote(sequence))))
+        .with_earlier(__before=Running.latest("__kind", quote(sequence)))
         .rows.selectExpr(*identity, f"{anomaly} AS anomaly")
         .where("anomaly IS NOT NULL")
     )

@@ -23,7 +23,7 @@ from dimweave.operators.events import (
     winners,
 )
 from dimweave.operators.skew import salted_join
-from dimweave.operators.timeline import Slices, Timeline
+from dimweave.operators.timeline import Running, Slices, Timeline
 from dimweave.runtime import cut_lineage
 
 MATCH_KIND = "match_kind"
@@ -97,7 +97,7 @@ def intersect_histories(
     latest = (
         Timeline.of(starts, child_keys, START_AT)
         .merge_ties(*[F.first(side, ignorenulls=True).alias(side) for side in ("__parent", "__child")])
-        .with_last_known(__last_parent=F.col("__parent"), __last_child=F.col("__child"))
+        .with_earlier(__last_parent=Running.latest("__parent", START_AT), __last_child=Running.latest("__child", START_AT))
         .rows.selectExpr(
             *keys,
             START_AT,
@@ -146,7 +146,7 @@ def _with_state(
     merged = slices.assign(marked_facts.unionByName(marked_states, allowMissingColumns=True))
     return (
         Timeline(merged, slices)
-        .with_last_known(__in_force=F.col("__state"))
+        .with_earlier(__in_force=Running.latest("__state", _POSITION))
         .rows.where(f"{_POSITION}.is_fact")
         .selectExpr(*quoted(facts.columns), "__in_force AS __state")
     )

@@ -104,8 +104,9 @@ class Running(NamedTuple):
         return cls(F.min(value), F.min, F.least)
 
     @classmethod
-    def nearest(cls, aggregate: Column) -> Running:
-        """For an ``aggregate`` that picks the nearest of some rows, and is null without any."""
+    def latest(cls, value: str, position: str) -> Running:
+        """The non-null value at the highest position."""
+        aggregate = F.max_by(value, F.when(F.isnotnull(value), F.col(position)))
         return cls(aggregate, partial(F.last, ignorenulls=True), F.coalesce)
 
 

@@ -139,12 +139,10 @@ class HistoryDimension(Dimension):
         slices = Slices.sample(positions, self.spec.keys, SEQUENCE)
 
         contest = _contest(slices.assign(arrivals), self._within_reach(events, slices))
-        kept_from_state = [name for name in arrivals.columns if name not in events.columns]
+        carried = [name for name in arrivals.columns if name not in (*events.columns, END_AT)]
         return (
-            settle_ties(Timeline(contest, slices), carry=kept_from_state)
-            .with_next_position("__next")
-            .rows.where(f"NOT ({_STORED} AND {END_AT} <=> __next)")
-            .withColumn(END_AT, F.col("__next"))
+            settle_ties(Timeline(contest.withColumnRenamed(END_AT, "__stored_end"), slices), carried)
+            .rows.where(f"NOT ({_STORED} AND {END_AT} <=> __stored_end)")
             .select(*quoted(arrivals.columns))
         )
 
@@ -155,7 +153,7 @@ class HistoryDimension(Dimension):
         event does not bring back the key's whole history. An event that is itself a cut also
         ends the last version of the slice before it.
         """
-        arrived = slices.assign(events).union(slices.assign(events, just_before=True))
+        arrived = slices.assign(events)
         touched = arrived.groupBy(*quoted(slices.columns)).agg(F.min(SEQUENCE).alias("__earliest"))
         reaches = F.expr(f"{END_AT} IS NULL OR {END_AT} > __earliest")
         return self.state.lookup(
