@@ -1,61 +1,81 @@
-"""Predicting which customers will be deleted, from how deletions went in the past."""
+"""Predicting which customers will be deleted, from how deletions went in the past.
+
+The model is a scorecard: each value of a trait moves the log-odds of a delete by its weight of
+evidence. It is learnt from counts alone, so training is one aggregation and reruns agree exactly.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.customers import CUSTOMER_CHANGES, KEY
 from dimweave.operators.events import DELETED, SEQUENCE, usable_events, winner
-from dimweave.runtime import cut_lineage
 
-# How far, in log-odds, one trait is expected to move the risk before any data is seen.
-_PRIOR_SPREAD = 0.3
-_HASH_SLOTS = 1 << 16
-_TRAITS = ("email_domain", "email_ending", "idle", "age", "recent_events", "deleted_before")
+# Each trait's say in the score. Two that tell much the same story share one vote.
+_VOTES = {
+    "email_domain": 0.5,
+    "email_ending": 0.5,
+    "idle": 0.5,
+    "recent_events": 0.5,
+    "age": 1.0,
+    "deleted_before": 1.0,
+}
+# The trait that everybody has, whose weight is the overall log-odds.
+_BASELINE = "baseline"
+# A value's own deletion rate counts as much as the overall one once it has this many customers.
+_PRIOR_CUSTOMERS = 50
+# Values are hashed into this many slots per trait, which bounds the scorecard for its broadcast.
+_SLOTS = 1 << 16
 
 
 def deletion_risks(feed: DataFrame, cut: int, horizon: int) -> DataFrame:
     """For each customer live at ``cut``: the ``risk`` of a delete within ``horizon`` positions.
 
-    The model is a logistic regression on hashed traits. It learns from the customers who were
-    live one horizon earlier and what happened to them up to the cut, so nothing above the cut
-    reaches it. ``deleted_later`` is the true outcome, for judging the model.
+    The scorecard learns from the customers who were live one horizon earlier and what happened to
+    them up to the cut, so nothing above the cut reaches it. ``deleted_later`` is the true
+    outcome, for judging the model.
     """
     events = usable_events(feed, CUSTOMER_CHANGES)
-    past = _observe(events.where(F.col(SEQUENCE) <= cut), cut - horizon, horizon)
-    # Customers with equal traits and outcome become one weighted example.
-    examples = cut_lineage(past.groupBy(*_TRAITS, F.expr("int(deleted_later) AS label")).count())
-    present = _observe(events, cut, horizon)
-
-    totals = examples.selectExpr("sum(count)", "sum(count * label)").first()
-    customers, deleted = (total or 0 for total in totals)
-    if deleted in (0, customers):
-        base_rate = F.lit((deleted + 1) / (customers + 2))
-        return present.select(KEY, base_rate.alias("risk"), "deleted_later")
-
-    hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASH_SLOTS)
-    model = LogisticRegression(
-        weightCol="count",
-        regParam=1 / (customers * _PRIOR_SPREAD**2),
-        standardization=False,
-        tol=1e-4,
-    ).fit(hasher.transform(examples))
-    risk = F.round(vector_to_array("probability")[1], 6)
-    scored = model.transform(hasher.transform(present))
-    return scored.select(KEY, risk.alias("risk"), "deleted_later")
+    scorecard = _learn(_observe(events.where(F.col(SEQUENCE) <= cut), cut - horizon, horizon))
+    log_odds = F.coalesce(F.sum(F.col("vote") * F.col("weight")), F.lit(0))
+    return (
+        _observe(events, cut, horizon)
+        .join(F.broadcast(scorecard), ["trait", "slot"], "left")
+        .groupBy(KEY, "deleted_later")
+        .agg(F.round(1 / (1 + F.exp(-log_odds)), 9).alias("risk"))
+        .select(KEY, "risk", "deleted_later")
+    )
+
+
+def _learn(observed: DataFrame) -> DataFrame:
+    """``(trait, slot, weight)`` from customers whose outcome is known."""
+    deleted, customers = F.col("deleted"), F.col("customers")
+    everybody = Window.partitionBy("trait")
+    overall_rate = (F.sum(deleted).over(everybody) + 1) / (F.sum(customers).over(everybody) + 2)
+    own_rate = (deleted + _PRIOR_CUSTOMERS * overall_rate) / (customers + _PRIOR_CUSTOMERS)
+    weight = F.when(F.col("trait") == _BASELINE, _logit(overall_rate)).otherwise(
+        _logit(own_rate) - _logit(overall_rate)
+    )
+    return (
+        observed.groupBy("trait", "slot")
+        .agg(F.count_if("deleted_later").alias("deleted"), F.count("*").alias("customers"))
+        .select("trait", "slot", weight.alias("weight"))
+    )
 
 
 def _observe(events: DataFrame, cut: int, horizon: int) -> DataFrame:
-    """The customers live at ``cut``: their traits then, and whether a delete followed."""
+    """A row per customer live at ``cut`` and trait they had then, and if a delete followed."""
     known = f"{SEQUENCE} <= {cut}"
 
     def thirds_of_horizon_since(position: str) -> str:
-        return f"string(least(floor(3 * ({cut}D - {position}) / {horizon}), 5))"
+        return f"least(floor(3 * ({cut}D - {position}) / {horizon}), 5)"
+
+    def described(trait: str, vote: float) -> Column:
+        slot = F.pmod(F.xxhash64(trait), F.lit(_SLOTS))
+        return F.struct(F.lit(trait).alias("trait"), F.lit(vote).alias("vote"), slot.alias("slot"))
 
+    traits = [described(trait, vote) for trait, vote in {_BASELINE: 1.0, **_VOTES}.items()]
     return (
         events.where(f"{SEQUENCE} <= {cut + horizon}")
         .groupBy(KEY)
@@ -63,18 +83,22 @@ def _observe(events: DataFrame, cut: int, horizon: int) -> DataFrame:
             winner(events, [KEY], among=F.expr(known)).alias("last"),
             F.expr(f"min({SEQUENCE}) AS first_seen"),
             F.expr(f"count_if({known} AND {SEQUENCE} > {cut - horizon}) AS recent"),
-            F.expr(f"bool_or({DELETED} AND {known}) AS was_deleted"),
+            F.expr(f"bool_or({DELETED} AND {known}) AS deleted_before"),
             F.expr(f"bool_or({DELETED} AND NOT {known}) AS deleted_later"),
         )
         .where(f"NOT last.{DELETED}")
         .selectExpr(
-            KEY,
-            "regexp_extract(lower(trim(coalesce(last.email, ''))), '@([^@]*)$') AS email_domain",
+            "*",
+            f"true AS {_BASELINE}",
+            "substring_index(lower(trim(last.email)), '@', -1) AS email_domain",
             "substring_index(email_domain, '.', -1) AS email_ending",
             f"{thirds_of_horizon_since(f'last.{SEQUENCE}')} AS idle",
             f"{thirds_of_horizon_since('first_seen')} AS age",
-            "string(least(floor(log2(recent + 1)), 5)) AS recent_events",
-            "string(was_deleted) AS deleted_before",
-            "deleted_later",
+            "least(floor(log2(recent + 1)), 5) AS recent_events",
         )
+        .select(KEY, "deleted_later", F.inline(F.array(*traits)))
     )
+
+
+def _logit(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))

@@ -11,7 +11,7 @@ from dimweave.functions.columns import quote, quoted
 from dimweave.operators.events import DELETED, END_AT, SEQUENCE, ChangeSpec, presence_timeline
 from dimweave.operators.layers import is_known_operation
 from dimweave.operators.skew import salted_join
-from dimweave.operators.timeline import Running, Timeline
+from dimweave.operators.timeline import EARLIER, LATER, Slices, Timeline
 from dimweave.runtime import reusable
 
 
@@ -35,7 +35,7 @@ def protocol_anomalies(
     return (
         Timeline.of(events, keys, sequence)
         .merge_ties(F.min(quote(operation)).alias("__kind"))
-        .with_earlier(__before=Running.latest("__kind", quote(sequence)))
+        .with_aggregates(__before=EARLIER.last(F.max_by("__kind", quote(sequence))))
         .rows.selectExpr(*identity, f"{anomaly} AS anomaly")
         .where("anomaly IS NOT NULL")
     )
@@ -47,7 +47,7 @@ def overtaken_events(
     """The events that first arrived after a later event of their key.
 
     ``highest_seen`` is how far the key had got by then, and ``late_seconds`` how long ago the
-    event was first overtaken. Both are running aggregates, one in log order and one in order of
+    event was first overtaken. Both are window aggregates, one in log order and one in order of
     arrival, so no event is compared with each of the others.
     """
     identity, position = quoted([*keys, sequence]), F.col(quote(sequence))
@@ -56,18 +56,22 @@ def overtaken_events(
         .groupBy(*identity)
         .agg(F.min(quote(arrived_at)).alias("first_arrived"))
     )
-    in_log_order = Timeline.of(events, keys, sequence).with_later(
-        __overtaken_at=Running.least("first_arrived")
+    in_log_order = Timeline.of(events, keys, sequence).with_aggregates(
+        __overtaken_at=LATER.min("first_arrived")
     )
-    arrivals = events.withColumn("__arrival", F.struct("first_arrived", position))
-    in_arrival_order = Timeline.of(arrivals, keys, "__arrival").with_earlier(
-        highest_seen=Running.greatest(position)
-    )
-    waits = in_log_order.rows.where("__overtaken_at < first_arrived").selectExpr(
-        *identity, "bigint(first_arrived - __overtaken_at) AS late_seconds"
+    arrival = F.struct("first_arrived", position).alias("__arrival")
+    by_arrival = Slices.sample([events.select("*", arrival)], keys, "__arrival")
+    return (
+        Timeline.cut(in_log_order.rows.select("*", arrival), by_arrival)
+        .with_aggregates(highest_seen=EARLIER.max(position))
+        .rows.where("__overtaken_at < first_arrived")
+        .selectExpr(
+            *identity,
+            "first_arrived",
+            "highest_seen",
+            "bigint(first_arrived - __overtaken_at) AS late_seconds",
+        )
     )
-    overtaken = in_arrival_order.rows.where(F.col("highest_seen") > position).drop("__arrival")
-    return overtaken.join(waits, [*keys, sequence])
 
 
 def widest_gaps(feed: DataFrame, sequence: str, top: int) -> DataFrame:
@@ -139,7 +143,7 @@ def row_outcomes(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 
 def flooding_keys(feed: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
-    """The keys that hold at least one in ``one_in`` of the keyed rows, with their exact ``count``."""
+    """The keys that hold at least one in ``one_in`` keyed rows, with their exact ``count``."""
     keyed = feed.dropna(subset=quoted(keys))
     total = keyed.select(F.count("*")).scalar()
     return keyed.groupBy(*quoted(keys)).count().where(F.col("count") * one_in >= total)

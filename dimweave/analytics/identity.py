@@ -12,7 +12,7 @@ from dimweave.operators.events import DELETED, SEQUENCE, usable_events, winners
 from dimweave.operators.graph import chain_ends, connected_components
 from dimweave.operators.similarity import pairs_within_one_edit
 from dimweave.operators.skew import salted_join
-from dimweave.operators.timeline import Running, Timeline
+from dimweave.operators.timeline import LATER, Timeline
 from dimweave.runtime import cut_lineage
 
 
@@ -74,7 +74,7 @@ def successions(feed: DataFrame) -> DataFrame:
     )
     links = (
         Timeline.of(arrivals.union(departures).where("email != ''"), ["email"], "move")
-        .with_later(next_arrival=Running.least(F.expr("if(move.leaves, NULL, move)")))
+        .with_aggregates(next_arrival=LATER.min(F.expr("if(move.leaves, NULL, move)")))
         .rows.where("move.leaves AND next_arrival IS NOT NULL")
         .select(f"move.{KEY}", f"next_arrival.{KEY}")
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.analytics.changes import transitions
 from dimweave.customers import CUSTOMER_CHANGES, KEY, SEQUENCE_NUM
 from dimweave.functions.text import STATE_CODE, matches_wholly
-from dimweave.operators.scd import scd1
 from dimweave.operators.temporal import join_feed_as_of
 
 
@@ -37,25 +38,38 @@ def moves_between_states(feed: DataFrame) -> DataFrame:
 
 
 def monthly_spend(purchases: DataFrame, feed: DataFrame) -> DataFrame:
-    """Spend per month and state on two bases: where customers lived then, and where they live now."""
-    facts = purchases.selectExpr(
-        KEY, SEQUENCE_NUM, "purchase_id", "amount", "trunc(date(purchased_at), 'MM') AS purchase_month"
-    )
-    totals = [F.expr("count(*) AS purchases"), F.expr("sum(amount) AS amount")]
-    as_was = (
-        join_feed_as_of(facts, feed, CUSTOMER_CHANGES, SEQUENCE_NUM, ["state"])
-        .groupBy("purchase_month", "state")
-        .agg(*totals)
+    """Spend per month and state on two bases: where customers lived then, and where they do now."""
+    located = join_feed_as_of(
+        purchases, feed, CUSTOMER_CHANGES, SEQUENCE_NUM, attributes=["state"], current=["state"]
     )
-    # Summing per customer and month first leaves the join without a hot key.
-    per_customer = facts.groupBy(KEY, "purchase_month").agg(*totals)
-    as_is = per_customer.join(scd1(feed, CUSTOMER_CHANGES), KEY, "left").select(*as_was.columns)
     return (
-        as_was.withColumn("basis", F.lit("as_was"))
-        .union(as_is.withColumn("basis", F.lit("as_is")))
+        located.selectExpr(
+            "stack(2, 'as_was', state, 'as_is', current_state) AS (basis, state)",
+            "trunc(date(purchased_at), 'MM') AS purchase_month",
+            "amount",
+        )
         .groupBy("basis", "purchase_month", "state")
         .agg(
-            F.expr("sum(purchases) AS purchase_count"),
+            F.expr("count(*) AS purchase_count"),
             F.expr("CAST(coalesce(sum(amount), 0) AS DECIMAL(22, 2)) AS total_amount"),
         )
     )
+
+
+def restated_purchases(purchases: DataFrame, feed: DataFrame, closed_on: date) -> DataFrame:
+    """The purchases before ``closed_on`` whose state has changed since the books were closed.
+
+    ``booked_state`` follows from the events that had arrived by then, ``state`` from all of them.
+    """
+    closed = purchases.where(F.col("purchased_at") < closed_on)
+
+    def located(events: DataFrame) -> DataFrame:
+        return join_feed_as_of(closed, events, CUSTOMER_CHANGES, SEQUENCE_NUM, ["state"])
+
+    booked = located(feed.where(F.col("arrived_at") < closed_on))
+    return (
+        located(feed)
+        .join(booked.selectExpr("purchase_id", "state AS booked_state"), "purchase_id")
+        .where("NOT state <=> booked_state")
+        .select("purchase_id", KEY, "amount", "booked_state", "state")
+    )

@@ -28,6 +28,14 @@ CUSTOMER_CHANGES = ChangeSpec(
     exclude=(OPERATION, SEQUENCE_NUM, *DELIVERY_COLUMNS),
 )
 
+# The name and the comment of each layer's table; Silver's go by the type of the dimension.
+BRONZE_TABLE = ("customer_cdc", "Every delivered customer change event.")
+SILVER_TABLES = {
+    1: ("customer_dim_scd1", "The latest state of each customer."),
+    2: ("customer_dim_scd2", "Every version of each customer."),
+}
+GOLD_TABLE = ("customer_current", "The customers who exist now.")
+
 ADDRESS_KEY = (KEY, "address_kind")
 
 # An address event's nested values as flat columns, in the order in which they settle ties.

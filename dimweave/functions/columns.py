@@ -26,6 +26,11 @@ def expression(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in quoted(names)))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(and_, conditions, F.lit(True))
@@ -56,6 +61,11 @@ def orderable(field: StructField) -> Column:
     return column if is_orderable(field.dataType) else F.to_json(F.struct(column))
 
 
+def content_hash(schema: StructType) -> Column:
+    """A hash of all the columns of ``schema`` that Spark can hash."""
+    return F.xxhash64(*quoted(field.name for field in schema if is_orderable(field.dataType)))
+
+
 def differing_fields(left: Column, right: Column, names: Sequence[str]) -> Column:
     """The ``names`` in which two structs differ, joined by commas. Null equals null."""
     differing = [F.when(~left[name].eqNullSafe(right[name]), name) for name in names]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructType
@@ -13,7 +11,14 @@ from dimweave.functions.text import matches_wholly
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER = "-?[0-9]+"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+
+# What an outline keeps of a line is in groups: a field's name, the two quotes of any other
+# well-formed string, and the first digit of a number that is sure to fit in 64 bits.
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_CONTENT = rf'{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+'
+_NAME = rf'("{_CONTENT}"\s*+:)'
+_STRING = rf'("){_CONTENT}(")'
+_DIGITS = r"(?<![0-9])([1-9])[0-9]{1,17}+(?![0-9])"
 
 
 def is_blank(line: Column) -> Column:
@@ -26,10 +31,13 @@ def json_object(line: Column, shape: StructType | MapType) -> Column:
 
     ``from_json`` stops reading after the first value, so it would accept an object followed by
     anything. As an element of an array, the line has to be well-formed to its very end.
+
+    This is a generator of exactly one row. Spark pushes no filter through a generator, so the
+    line is parsed once, however often later steps mention the value.
     """
     wrapped = F.concat(F.lit("["), line, F.lit(",null]"))
     elements = F.from_json(wrapped, ArrayType(shape), STRICT_JSON)
-    return _once(elements, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    return F.explode(F.transform(F.array(elements), _sole_value))
 
 
 def from_text(text: Column, data_type: DataType) -> Column:
@@ -43,46 +51,43 @@ def from_text(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def field_kinds(line: Column) -> Column:
-    """The object's top-level fields, as an array of ``(field_name, kind)``.
+def outline(line: Column) -> Column:
+    """The line with its strings emptied and its numbers shortened: ``{"id":"","n":4}``.
+
+    It has the same fields of the same kinds, and is well-formed only if the line is. A feed has
+    few outlines, so questions about its schema can count them first and parse each once.
+    """
+    return F.regexp_replace(line, f"{_NAME}|{_STRING}|{_DIGITS}", "$1$2$3$4")
+
+
+def field_kinds(texts: Column) -> Column:
+    """An outline's map from field to text, as an array of ``(field_name, kind)``.
 
     A kind is null, string, boolean, bigint, decimal (a larger integer), double, array or struct.
     A name that is repeated counts once, with its last value.
     """
-    # Read as text, "17" and 17 look the same, so every string gets a leading mark first.
-    marked = F.regexp_replace(line, _STRING_LITERAL, '"~$1"')
-    entries = F.map_entries(json_object(marked, MapType(StringType(), StringType())))
+    names = F.map_keys(texts)
+
+    def describe(name: Column) -> Column:
+        from_the_end = F.array_position(F.reverse(names), name).cast("int")
+        text = F.element_at(F.map_values(texts), -from_the_end)
+        return F.struct(name.alias("field_name"), _kind(text).alias("kind"))
 
-    def describe(entry: Column) -> Column:
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), _kind(entry["value"]).alias("kind"))
+    return F.transform(F.array_distinct(names), describe)
 
-    return F.transform(_once(entries, _last_of_each_key), describe)
+
+def _sole_value(elements: Column) -> Column:
+    return F.when(F.size(elements) == 2, elements[0])
 
 
 def _kind(text: Column) -> Column:
     integer = F.when(text.try_cast("bigint").isNull(), "decimal").otherwise("bigint")
     return (
         F.when(text.isNull(), "null")
-        .when(text.startswith("~"), "string")
+        .when(text == "", "string")
         .when(text.startswith("{"), "struct")
         .when(text.startswith("["), "array")
         .when(text.isin("true", "false"), "boolean")
         .when(matches_wholly(text, _INTEGER), integer)
         .otherwise("double")
     )
-
-
-def _last_of_each_key(entries: Column) -> Column:
-    keys, count = entries["key"], F.size(entries)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, count), entry["key"])
-
-    repeats = F.size(F.array_distinct(keys)) < count
-    return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` a single time, however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

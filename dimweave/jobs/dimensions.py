@@ -6,15 +6,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimweave.customers import (
-    ADDRESS_KEY,
-    CUSTOMER_CHANGES,
-    FEED_COLUMNS,
-    FLAT_ADDRESS,
-    SEQUENCE_NUM,
-    address_changes,
-)
-from dimweave.jobs.inputs import customer_feed, read_table, with_plain_bounds
+from dimweave.customers import CUSTOMER_CHANGES, FEED_COLUMNS, SEQUENCE_NUM, address_changes
+from dimweave.jobs.inputs import customer_feed, flat_addresses, read_table, with_plain_bounds
 from dimweave.operators.events import END_AT, START_AT
 from dimweave.operators.scd import (
     deleted_keys,
@@ -86,7 +79,7 @@ def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_quality_gated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of only those events that pass the Bronze error rules; the rest is quarantined."""
+    """The history of the events that pass the Bronze error rules; the rest is quarantined."""
     namespace = Namespace.scratch(spark)
     history = store_gated_history(
         customer_feed(spark, data_dir).select(*FEED_COLUMNS),
@@ -100,8 +93,8 @@ def scd2_quality_gated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd1_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's current addresses, ordered by clock and then by log position."""
-    feed = read_table(spark, data_dir, "address_cdc")
-    return _stored_flat(scd1(feed, address_changes("changed_at", SEQUENCE_NUM)), "address_dim_scd1")
+    spec = address_changes("changed_at", SEQUENCE_NUM)
+    return _stored_flat(scd1(read_table(spark, data_dir, "address_cdc"), spec), "address_dim_scd1")
 
 
 def scd2_timestamp_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +106,4 @@ def scd2_timestamp_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_flat(addresses: DataFrame, name: str, *bounds: str) -> DataFrame:
     """Store an address dimension with its nested values, and read it back as flat columns."""
     table = Namespace.scratch(addresses.sparkSession).table("silver", name, "Customers' addresses.")
-    flat = [f"{value} AS {column}" for column, value in FLAT_ADDRESS.items()]
-    return table.overwrite(addresses).selectExpr(*ADDRESS_KEY, *flat, *bounds)
+    return flat_addresses(table.overwrite(addresses), *bounds)

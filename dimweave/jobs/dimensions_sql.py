@@ -6,6 +6,7 @@ from dimweave.jobs.shared_sql import (
     CUSTOMER_VERSIONS,
     EVENTS,
     FEED,
+    FLAT_ADDRESS_EVENTS,
     GREATEST_ATTRIBUTES,
     LIVE_CUSTOMERS,
     OPERATION_IS_KNOWN,
@@ -81,12 +82,8 @@ _SOUND_EVENTS = f"""(
 
 HISTORY_OF_SOUND_EVENTS = f"SELECT * FROM {versions(_SOUND_EVENTS)}"
 
-_ADDRESS_EVENTS = """(
-    SELECT customer_id, address_kind, address.street, address.city, address.state, delivery_fee,
-           CASE WHEN notes IS NOT NULL THEN coalesce(list_aggr(notes, 'string_agg', ','), '') END
-               AS notes_text,
-           coalesce(is_deleted, false) AS deleted, changed_at, sequence_num
-    FROM address_cdc
+_ADDRESS_EVENTS = f"""(
+    FROM {FLAT_ADDRESS_EVENTS}
     WHERE customer_id IS NOT NULL AND address_kind IS NOT NULL AND changed_at IS NOT NULL)"""
 
 _ADDRESS_PRECEDENCE = ", ".join(

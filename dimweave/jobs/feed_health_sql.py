@@ -23,7 +23,8 @@ PROTOCOL_ANOMALIES = f"""
 
 OVERTAKEN_EVENTS = f"""
     WITH events AS (
-        SELECT customer_id, sequence_num, min(arrived_at) AS first_arrived FROM {_USABLE} GROUP BY ALL)
+        SELECT customer_id, sequence_num, min(arrived_at) AS first_arrived
+        FROM {_USABLE} GROUP BY ALL)
     SELECT e.*, max(o.sequence_num) AS highest_seen,
            (epoch_us(e.first_arrived) - epoch_us(min(o.first_arrived))) // 1000000 AS late_seconds
     FROM events e JOIN events o ON o.customer_id = e.customer_id
@@ -60,7 +61,8 @@ DUPLICATED_EVENTS = f"""
 
 ROW_OUTCOMES = f"""
     WITH events AS (
-        SELECT *, lag(deleted, 1, true) OVER (PARTITION BY customer_id ORDER BY sequence_num) AS idle
+        SELECT *,
+               lag(deleted, 1, true) OVER (PARTITION BY customer_id ORDER BY sequence_num) AS idle
         FROM {EVENTS})
     SELECT 'no_key' AS outcome, count(*) AS row_count FROM customer_cdc WHERE customer_id IS NULL
     UNION ALL SELECT 'no_sequence', count(customer_id) FROM customer_cdc WHERE sequence_num IS NULL

@@ -6,55 +6,62 @@ a scheduled job does.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.customers import CUSTOMER_CHANGES, FEED_SCHEMA, KEY
-from dimweave.jobs.ingestion import BRONZE_COMMENT
+from dimweave.customers import CUSTOMER_CHANGES, FEED_SCHEMA, KEY, SEQUENCE_NUM, address_changes
 from dimweave.jobs.inputs import (
     customer_feed,
     deliveries,
+    flat_addresses,
     growing_stream,
     read_table,
     with_plain_bounds,
 )
-from dimweave.jobs.medallion import GOLD_COMMENT
+from dimweave.jobs.tables import (
+    bronze_table,
+    customer_history,
+    gold_table,
+    latest_customers,
+    silver_table,
+)
 from dimweave.operators.events import END_AT, START_AT
 from dimweave.operators.scd import scd1
+from dimweave.runtime import run_together
 from dimweave.sources.catalog import Namespace
 from dimweave.sources.incremental import Batch, Commit
 from dimweave.sources.json_lines import parse_events
-from dimweave.sources.landing import land_lines, stream_lines
+from dimweave.sources.landing import line_writer, stream_lines
 from dimweave.streaming.dedup import append_distinct
-from dimweave.streaming.dimensions import (
-    VERSION_KEY,
-    HistoryDimension,
-    KeyedHistoryDimension,
-    LatestDimension,
-)
-from dimweave.streaming.downstream import BATCH_NO, ChangeFeed, Corrections, LiveCounts
+from dimweave.streaming.dimensions import VERSION_KEY, KeyedHistoryDimension, LatestDimension
+from dimweave.streaming.downstream import ChangeFeed, Corrections, LiveCounts
 from dimweave.streaming.enrich import enrich_stream
-from dimweave.streaming.monitor import monitor_feed
-from dimweave.streaming.runs import append_stream
+from dimweave.streaming.monitor import keep_ledger, monitor_feed
+from dimweave.streaming.runs import BATCH_NO, append_stream
 
 _DRILL_FAILURE = "recovery drill: stopping before progress is saved"
 
 
-def latest_customers(namespace: Namespace) -> LatestDimension:
-    """The namespace's Type 1 customer dimension."""
-    table = namespace.table("silver", "customer_dim_scd1", "The latest state of each customer.")
-    return LatestDimension(table, CUSTOMER_CHANGES, FEED_SCHEMA)
+def table_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a growing table as a stream, and keep a ledger of the batch that took each file."""
+    namespace, feed = Namespace.scratch(spark), customer_feed(spark, data_dir)
+    ledger = namespace.table("operations", "read_ledger", "The rows read per batch and file.")
+    for stream in growing_stream(namespace, feed, ["file_id"]):
+        keep_ledger(stream, ledger, by=["file_id"])
+    return ledger.read()
 
 
-def customer_history(
-    namespace: Namespace, kind: type[HistoryDimension] = HistoryDimension
-) -> HistoryDimension:
-    """The namespace's Type 2 customer dimension."""
-    table = namespace.table("silver", "customer_dim_scd2", "Every version of each customer.")
-    return kind(table, CUSTOMER_CHANGES, FEED_SCHEMA)
+def cdc_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare an address dimension from its feed's columns alone, then fill it run by run."""
+    feed = read_table(spark, data_dir, "address_cdc")
+    table = Namespace.scratch(spark).table("silver", "address_dim_scd1", "Customers' addresses.")
+    addresses = LatestDimension(table, address_changes("changed_at", SEQUENCE_NUM), feed.schema)
+    for run_no, delivery in deliveries(feed, time="changed_at"):
+        addresses.apply(delivery, Batch("run", run_no))
+    return flat_addresses(table.read())
 
 
 def scd1_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +89,7 @@ def scd1_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     typed_channel = growing_stream(namespace, customer_feed(spark, data_dir))
     json_channel = deliveries(read_table(spark, data_dir, "feed_lines"))
     for typed, (_, lines) in zip(typed_channel, json_channel):
-        land_lines(lines, landing)
+        line_writer(lines).save(landing)
         parsed = parse_events(stream_lines(spark, landing), FEED_SCHEMA)
         latest_customers(namespace).follow(typed.unionByName(parsed))
     return silver.read()
@@ -94,7 +101,7 @@ def restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns what Bronze and Silver hold of each customer, which the failure must not change.
     """
     namespace = Namespace.scratch(spark)
-    bronze = namespace.table("bronze", "customer_cdc", BRONZE_COMMENT)
+    bronze = bronze_table(namespace)
     failures = [RuntimeError(_DRILL_FAILURE)]
 
     def fail_once(_: Commit) -> None:
@@ -110,8 +117,9 @@ def restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
                 raise
             customer_history(namespace).follow(bronze.read_stream())
 
-    delivered = bronze.read().dropna(subset=KEY).groupBy(KEY).agg(F.expr("count(*) AS bronze_rows"))
-    versions = customer_history(namespace).read().groupBy(KEY).agg(
+    events, history = bronze.read().dropna(subset=KEY), silver_table(namespace, 2).read()
+    delivered = events.groupBy(KEY).agg(F.expr("count(*) AS bronze_rows"))
+    versions = history.groupBy(KEY).agg(
         F.expr("count(*) AS versions"),
         F.expr(f"max(if({END_AT} IS NULL, {START_AT}, NULL)) AS open_start"),
     )
@@ -133,13 +141,13 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh Gold run by run, and return the inserts, updates and deletes of each refresh."""
     namespace = Namespace.scratch(spark)
     customers = latest_customers(namespace)
-    gold = namespace.table("gold", "customer_current", GOLD_COMMENT)
+    gold = gold_table(namespace)
     table = gold.sibling("changes", "What each refresh changed in Gold.")
     changes = ChangeFeed(customers, table)
     for run_no, delivery in deliveries(customer_feed(spark, data_dir)):
         commit = customers.apply(delivery, Batch("run", run_no))
-        gold.overwrite(customers.read())
-        changes.record(commit)
+        publish = partial(gold.overwrite, customers.read())
+        run_together(spark, publish, partial(changes.record, commit))
     return _by_run(table.read())
 
 
@@ -155,6 +163,18 @@ def scd2_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_plain_bounds(reduce(DataFrame.union, after_each_run))
 
 
+def materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a query over Silver, the customers per city, and refresh it after every run."""
+    namespace = Namespace.scratch(spark)
+    customers = latest_customers(namespace)
+    stored = namespace.table("gold", "customers_per_city", "The live customers in each city.")
+    for run_no, delivery in deliveries(customer_feed(spark, data_dir)):
+        commit = customers.apply(delivery, Batch("run", run_no))
+        per_city = customers.read().groupBy("state", "city").agg(F.count("*").alias("customers"))
+        stored.overwrite(per_city, edition=commit.number)
+    return stored.read()
+
+
 def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of live customers per state as they arrive, move and leave."""
     namespace = Namespace.scratch(spark)
@@ -187,7 +207,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold, then append each streamed purchase with its customer's current attributes."""
     namespace = Namespace.scratch(spark)
-    gold = namespace.table("gold", "customer_current", GOLD_COMMENT)
+    gold = gold_table(namespace)
     gold.overwrite(scd1(customer_feed(spark, data_dir), CUSTOMER_CHANGES))
     table = namespace.table("gold", "enriched_purchases", "Purchases with customer attributes.")
     purchases, columns = read_table(spark, data_dir, "purchases"), ["purchase_id", KEY, "amount"]

@@ -9,6 +9,7 @@ from dimweave.jobs.shared_sql import (
     FEED,
     LINE_EVENTS,
     LIVE_CUSTOMERS,
+    RUN_NO,
     RUNS,
     delivered_by,
     differing_attributes,
@@ -88,3 +89,12 @@ ENRICHED_PURCHASES = f"""
            email, city, state
     FROM purchases p LEFT JOIN {LIVE_CUSTOMERS} c ON c.customer_id = p.customer_id
 """
+
+ROWS_PER_BATCH_AND_FILE = f"""
+    SELECT ({RUN_NO} - 1)::BIGINT AS batch_no, file_id, count(*) AS row_count
+    FROM customer_cdc GROUP BY ALL
+"""
+
+LIVE_CUSTOMERS_PER_CITY = f"""
+    SELECT state, city, count(*) AS customers FROM {LIVE_CUSTOMERS} GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimweave.analytics.deliveries import ARRIVAL_DAY, with_arrival_day
 from dimweave.customers import FEED_COLUMNS, FEED_SCHEMA, KEY, OPERATION, SEQUENCE_NUM
 from dimweave.jobs.inputs import customer_feed, growing_stream, landed_lines, read_table
+from dimweave.jobs.tables import bronze_table
 from dimweave.operators.layers import conform, is_known_operation, with_monitoring_flags
 from dimweave.sources.catalog import Namespace
 from dimweave.sources.json_lines import (
@@ -17,16 +18,19 @@ from dimweave.sources.json_lines import (
     parse_events,
     schema_drift,
 )
-from dimweave.sources.landing import land_events, read_lines, stream_lines
+from dimweave.sources.landing import event_writer, read_lines, stream_lines
 from dimweave.streaming.runs import append_stream
 
-BRONZE_COMMENT = "Every delivered customer change event."
 
+def land_feed(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Seed a landing folder with the customer feed as JSON lines, and read it back unchanged.
 
-def land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed a landing folder with the customer feed as JSON lines, and read it back unchanged."""
-    folder = Namespace.scratch(spark).folder("landing")
-    land_events(conform(customer_feed(spark, data_dir), FEED_SCHEMA), folder, mode="overwrite")
+    The folder then holds this feed alone. The job replaces only a folder of its own; it refuses a
+    ``destination`` that exists, since the files in it may be a sender's only copy.
+    """
+    folder = destination or Namespace.scratch(spark).folder("landing")
+    writer = event_writer(conform(customer_feed(spark, data_dir), FEED_SCHEMA))
+    writer.save(folder, mode="errorifexists" if destination else "overwrite")
     return spark.read.schema(FEED_SCHEMA).json(folder)
 
 
@@ -34,7 +38,7 @@ def json_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into an append-only Bronze table, and return that table."""
     namespace = Namespace.scratch(spark)
     lines = stream_lines(spark, landed_lines(namespace, data_dir))
-    bronze = namespace.table("bronze", "customer_cdc", BRONZE_COMMENT)
+    bronze = bronze_table(namespace)
     append_stream(parse_events(lines, FEED_SCHEMA), bronze)
     return bronze.read()
 
@@ -42,7 +46,7 @@ def json_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill Bronze from a growing table instead of from files, one triggered run per delivery."""
     namespace, feed = Namespace.scratch(spark), customer_feed(spark, data_dir)
-    bronze = namespace.table("bronze", "customer_cdc", BRONZE_COMMENT)
+    bronze = bronze_table(namespace)
     for stream in growing_stream(namespace, feed, feed.columns):
         append_stream(conform(stream, FEED_SCHEMA), bronze)
     return bronze.read()
@@ -77,7 +81,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose operation is exactly INSERT, UPDATE or DELETE."""
-    return customer_feed(spark, data_dir).where(is_known_operation(OPERATION)).select(*FEED_COLUMNS)
+    events = customer_feed(spark, data_dir).select(*FEED_COLUMNS)
+    return events.where(is_known_operation(OPERATION))
 
 
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.customers import BUSINESS_COLUMNS, FEED_COLUMNS
+from dimweave.customers import ADDRESS_KEY, BUSINESS_COLUMNS, FEED_COLUMNS, FLAT_ADDRESS
 from dimweave.operators.events import END_AT, START_AT
 from dimweave.quality.rule_sets import RULE_COLUMNS
 from dimweave.sources.catalog import Namespace, Table
 from dimweave.sources.folders import Folder
-from dimweave.sources.landing import land_lines
+from dimweave.sources.landing import event_writer, line_writer
 
 _BUSINESS = ", ".join(f"{name} string" for name in BUSINESS_COLUMNS)
 
@@ -54,7 +54,7 @@ def input_view(
     location = Folder(spark, table_path(data_dir, name)).uri
     files = replace(namespace.table("source", name, "An input table."), location=location)
     files.declare(read_table(spark, data_dir, name).schema)
-    view = namespace.table("audited", name, f"The audited part of {files.name}.")
+    view = namespace.table("views", name, f"Part of {files.name}.")
     view.declare_view(f"SELECT {', '.join(columns)} FROM {files.name} WHERE {where}")
     return view
 
@@ -75,10 +75,23 @@ def with_plain_bounds(history: DataFrame) -> DataFrame:
     return history.withColumnsRenamed({START_AT: "start_at", END_AT: "end_at"})
 
 
+def flat_addresses(addresses: DataFrame, *others: str) -> DataFrame:
+    """The key and nested values of addresses as flat columns, followed by ``others``."""
+    flat = [f"{value} AS {column}" for column, value in FLAT_ADDRESS.items()]
+    return addresses.selectExpr(*ADDRESS_KEY, *flat, *others)
+
+
 def landed_lines(namespace: Namespace, data_dir: str) -> str:
     """Write the raw feed to the namespace's landing folder as files, and return the folder."""
     folder = namespace.folder("landing")
-    land_lines(read_table(namespace.spark, data_dir, "feed_lines"), folder)
+    line_writer(read_table(namespace.spark, data_dir, "feed_lines")).save(folder)
+    return folder
+
+
+def landed_events(namespace: Namespace, data_dir: str) -> str:
+    """Write the typed feed to the namespace's landing folder as files, and return the folder."""
+    folder = namespace.folder("landing")
+    event_writer(customer_feed(namespace.spark, data_dir).select(*FEED_COLUMNS)).save(folder)
     return folder
 
 

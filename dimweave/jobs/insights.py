@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,28 @@ from dimweave.analytics.changes import (
 from dimweave.analytics.churn import deletion_risks
 from dimweave.analytics.identity import email_clusters, namesakes, successions
 from dimweave.analytics.imputation import propose_states
-from dimweave.analytics.reports import customers_by_place, monthly_spend, moves_between_states
+from dimweave.analytics.reports import (
+    customers_by_place,
+    monthly_spend,
+    moves_between_states,
+    restated_purchases,
+)
 from dimweave.customers import ADDRESS_KEY, CUSTOMER_CHANGES, KEY, SEQUENCE_NUM, address_changes
 from dimweave.jobs.inputs import customer_feed, read_table, with_plain_bounds
+from dimweave.jobs.tables import customer_history
 from dimweave.operators.diff import net_changes
 from dimweave.operators.events import END_AT, START_AT, ChangeSpec
 from dimweave.operators.scd import scd1, scd2
-from dimweave.operators.temporal import intersect_histories, join_feed_as_of
+from dimweave.operators.temporal import (
+    inferred_members,
+    intersect_histories,
+    join_feed_as_of,
+    join_history_as_of,
+)
 from dimweave.runtime import cut_lineage, run_together
+from dimweave.sources.catalog import Namespace
+from dimweave.sources.incremental import Batch
+from dimweave.streaming.dimensions import VERSION_KEY, KeyedHistoryDimension
 
 CHART_POSITIONS = range(10_000_000_000, 19_000_000_001, 100_000_000)
 
@@ -40,6 +55,31 @@ def spend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_spend(read_table(spark, data_dir, "purchases"), customer_feed(spark, data_dir))
 
 
+def purchase_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stamp each purchase with the key of its stored customer version, as a fact load does."""
+    history = customer_history(Namespace.scratch(spark), KeyedHistoryDimension)
+    history.apply(customer_feed(spark, data_dir), Batch("backfill"))
+    purchases = read_table(spark, data_dir, "purchases").select("purchase_id", KEY, SEQUENCE_NUM)
+    stamps = [START_AT, VERSION_KEY]
+    stamped = join_history_as_of(purchases, history.read(), [KEY], SEQUENCE_NUM, stamps)
+    return with_plain_bounds(stamped.drop(SEQUENCE_NUM))
+
+
+def purchase_restatements(
+    spark: SparkSession, data_dir: str, closed_on: date = date(2025, 3, 1)
+) -> DataFrame:
+    """The purchases of a closed period that late events have since moved to another state."""
+    purchases, feed = read_table(spark, data_dir, "purchases"), customer_feed(spark, data_dir)
+    return restated_purchases(purchases, feed, closed_on)
+
+
+def inferred_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who bought before the feed knew them, and so need a placeholder version."""
+    purchases, feed = read_table(spark, data_dir, "purchases"), customer_feed(spark, data_dir)
+    placeholders = inferred_members(purchases, feed, CUSTOMER_CHANGES, SEQUENCE_NUM)
+    return with_plain_bounds(placeholders)
+
+
 def customer_address_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which email went with which street, for each stretch of the log and kind of address."""
 

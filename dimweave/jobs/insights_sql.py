@@ -8,13 +8,15 @@ from dimweave.jobs.shared_sql import (
     LIVE_CUSTOMERS,
     differing_attributes,
     live_customers,
+    versions,
 )
 
 PURCHASES_WITH_VERSION = f"""
     SELECT purchase_id,
            CASE WHEN NOT e.deleted THEN 'matched' WHEN e.deleted THEN 'deleted'
-                WHEN p.sequence_num IS NOT NULL AND p.customer_id IN (SELECT customer_id FROM {EVENTS})
-                THEN 'early' ELSE 'unknown' END AS match_kind,
+                WHEN p.sequence_num IS NOT NULL
+                    AND p.customer_id IN (SELECT customer_id FROM {EVENTS}) THEN 'early'
+                ELSE 'unknown' END AS match_kind,
            CASE WHEN NOT e.deleted THEN e.sequence_num END AS start_at,
            CASE WHEN NOT e.deleted THEN e.email END AS email,
            CASE WHEN NOT e.deleted THEN e.city END AS city,
@@ -34,6 +36,38 @@ MONTHLY_SPEND = f"""
     GROUP BY ALL
 """
 
+_VERSIONS_AT_THE_CLOSE = versions("(FROM customer_cdc WHERE arrived_at < DATE '2025-03-01')")
+
+
+def _holds_at_purchase(version: str) -> str:
+    return f"""{version}.customer_id = p.customer_id AND {version}.start_at <= p.sequence_num
+        AND p.sequence_num::HUGEINT < coalesce({version}.end_at, 1e30::HUGEINT)"""
+
+
+VERSION_STARTS_OF_PURCHASES = f"""
+    SELECT purchase_id, p.customer_id, v.start_at
+    FROM purchases p LEFT JOIN {CUSTOMER_VERSIONS} v ON {_holds_at_purchase("v")}
+"""
+
+RESTATED_PURCHASES = f"""
+    SELECT purchase_id, p.customer_id, amount, b.state AS booked_state, v.state
+    FROM purchases p
+    LEFT JOIN {_VERSIONS_AT_THE_CLOSE} b ON {_holds_at_purchase("b")}
+    LEFT JOIN {CUSTOMER_VERSIONS} v ON {_holds_at_purchase("v")}
+    WHERE purchased_at < DATE '2025-03-01' AND b.state IS DISTINCT FROM v.state
+"""
+
+PLACEHOLDER_VERSIONS = """
+    SELECT customer_id, min(sequence_num) AS start_at,
+           (SELECT min(sequence_num) FROM customer_cdc e WHERE e.customer_id = p.customer_id)
+               AS end_at
+    FROM purchases p
+    WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL AND NOT EXISTS (
+        FROM customer_cdc e
+        WHERE e.customer_id = p.customer_id AND e.sequence_num <= p.sequence_num)
+    GROUP BY customer_id
+"""
+
 EMAILS_WITH_STREETS = f"""
     WITH addresses AS (
         SELECT *, lead(start_at) OVER (PARTITION BY customer_id, address_kind ORDER BY start_at)
@@ -103,7 +137,8 @@ LIVE_CUSTOMERS_OVER_TIME = f"""
 """
 
 CUSTOMERS_BY_PLACE = f"""
-    SELECT CASE grouping(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'total' END AS grain,
+    SELECT CASE grouping(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'total' END
+               AS grain,
            state, city, count(*) AS customers, count(DISTINCT email) AS distinct_emails
     FROM {LIVE_CUSTOMERS} GROUP BY ROLLUP (state, city)
 """
@@ -131,11 +166,13 @@ EMAIL_CLUSTERS = f"""
 
 SUCCESSIONS = f"""
     WITH RECURSIVE upserted AS (
-        SELECT customer_id, min(start_at) AS first_at, first(email ORDER BY start_at) AS first_email,
+        SELECT customer_id, min(start_at) AS first_at,
+               first(email ORDER BY start_at) AS first_email,
                last(email ORDER BY start_at) AS last_email
         FROM {CUSTOMER_VERSIONS} GROUP BY customer_id),
     links AS (
-        SELECT e.customer_id, first(n.customer_id ORDER BY n.first_at, n.customer_id) AS successor_id
+        SELECT e.customer_id,
+               first(n.customer_id ORDER BY n.first_at, n.customer_id) AS successor_id
         FROM {EVENTS} e JOIN upserted o USING (customer_id)
         JOIN upserted n ON n.first_email = o.last_email AND n.first_at > e.sequence_num
         WHERE e.deleted AND e.end_at IS NULL AND o.last_email <> '' GROUP BY e.customer_id),
@@ -147,6 +184,22 @@ SUCCESSIONS = f"""
     SELECT * FROM steps QUALIFY hops = max(hops) OVER (PARTITION BY customer_id)
 """
 
+NAMESAKES = f"""
+    WITH named AS (
+        SELECT customer_id, city, state, first_name || ' ' || last_name AS name
+        FROM {LIVE_CUSTOMERS}
+        WHERE trim(first_name, ' ') <> '' AND trim(last_name, ' ') <> ''
+            AND trim(city, ' ') <> '' AND trim(state, ' ') <> ''),
+    neighbours AS (
+        SELECT a.customer_id AS left_id, b.customer_id AS right_id, a.name AS x, b.name AS y,
+               greatest(length(x), length(y)) AS size
+        FROM named a JOIN named b USING (city, state)
+        WHERE left_id < right_id AND abs(length(x) - length(y)) <= 1)
+    SELECT left_id, right_id, (x <> y)::INT AS edit_distance FROM neighbours
+    WHERE list_bool_or([left(x, i) = left(y, i) AND right(x, size - i - 1) = right(y, size - i - 1)
+                        FOR i IN range(size)])
+"""
+
 DELETES_AFTER_THE_CUT = f"""
     SELECT customer_id, EXISTS (
         FROM {EVENTS} e WHERE e.customer_id = c.customer_id AND e.deleted

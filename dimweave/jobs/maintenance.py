@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.customers import CUSTOMER_CHANGES, FEED_COLUMNS, KEY, OPERATION, SEQUENCE_NUM
-from dimweave.jobs.incremental import customer_history
 from dimweave.jobs.inputs import customer_feed, legacy_history, read_table, with_plain_bounds
+from dimweave.jobs.tables import customer_history
 from dimweave.operators.history import (
     STORED_END_AT,
     audit_history,
@@ -52,7 +52,7 @@ def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history with unique, non-empty, disjoint versions, and quarantine what is dropped."""
+    """Store the history with unique, non-empty, disjoint versions, and quarantine the rest."""
     table = Namespace.scratch(spark).table("silver", "customer_dim_scd2", "The repaired history.")
     quarantine = table.sibling("dropped", "The rows that the repair left out, and why.")
     repaired = store_repaired_history(legacy_history(spark, data_dir), [KEY], table, quarantine)

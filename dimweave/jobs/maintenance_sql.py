@@ -67,8 +67,9 @@ COMPACTED_HISTORY = f"""
 _KEPT_VERSIONS = f"""(
     SELECT *, lead(start_at) OVER (PARTITION BY customer_id ORDER BY start_at) AS next_start
     FROM (SELECT * FROM legacy_history WHERE customer_id IS NOT NULL AND start_at IS NOT NULL
-          QUALIFY row_number() OVER (PARTITION BY customer_id, start_at
-                                     ORDER BY {GREATEST_ATTRIBUTES}, end_at DESC NULLS FIRST) = 1))"""
+          QUALIFY row_number() OVER (
+              PARTITION BY customer_id, start_at
+              ORDER BY {GREATEST_ATTRIBUTES}, end_at DESC NULLS FIRST) = 1))"""
 
 REPAIRED_HISTORY = f"""
     SELECT {BUSINESS}, start_at, new_end AS end_at, new_end IS DISTINCT FROM old_end AS repaired
@@ -128,7 +129,8 @@ EXTRACT_DISAGREEMENTS = f"""
     SELECT * FROM (
         SELECT snapshot_seq, customer_id,
                CASE WHEN d.customer_id IS NULL THEN 'only_snapshot'
-                    WHEN s.customer_id IS NULL THEN 'only_dimension' ELSE 'different' END AS finding,
+                    WHEN s.customer_id IS NULL THEN 'only_dimension'
+                    ELSE 'different' END AS finding,
                CASE WHEN finding = 'different' THEN {differing_attributes("s", "d")} END
                    AS differing_columns
         FROM {_EXTRACT_ROWS} s
@@ -152,7 +154,8 @@ ERASURE_RECEIPTS = f"""
 
 ROWS_PER_CUSTOMER = """
     SELECT customer_id, count(*) FILTER (origin = 1) AS cdc_rows,
-           count(*) FILTER (origin = 2) AS address_rows, count(*) FILTER (origin = 3) AS purchase_rows
+           count(*) FILTER (origin = 2) AS address_rows,
+           count(*) FILTER (origin = 3) AS purchase_rows
     FROM (SELECT customer_id, 1 AS origin FROM customer_cdc
           UNION ALL SELECT customer_id, 2 FROM address_cdc
           UNION ALL SELECT customer_id, 3 FROM purchases)

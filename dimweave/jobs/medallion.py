@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dimweave.customers import BUSINESS_COLUMNS, FEED_COLUMNS, FEED_SCHEMA
+from dimweave.customers import BUSINESS_COLUMNS, CUSTOMER_CHANGES, FEED_COLUMNS, FEED_SCHEMA
 from dimweave.jobs.inputs import (
     RUN_CUTOFFS,
     customer_feed,
     deliveries,
+    input_view,
     landed_lines,
     legacy_history,
     read_table,
     with_plain_bounds,
 )
+from dimweave.jobs.tables import gold_table
 from dimweave.operators.diff import table_diff
 from dimweave.operators.layers import current_members, open_versions
 from dimweave.plans.medallion import Medallion, Variant
 from dimweave.plans.validation import compare_variants
 from dimweave.sources.catalog import Namespace
-from dimweave.sources.landing import land_events, land_lines
-
-GOLD_COMMENT = "The customers who exist now."
+from dimweave.sources.landing import event_writer, line_writer
 
 
 def scd1_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         run_log.append(sizes.select(F.lit(run_no).alias("run_no"), added.alias("new_rows"), "*"))
 
     for run_no, delivery in deliveries(read_table(spark, data_dir, "feed_lines")):
-        land_lines(delivery, source)
+        line_writer(delivery).save(source)
         run(run_no)
     run(run_no + 1)
     return run_log.read()
@@ -71,21 +71,21 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switch the Type 2 job from one channel's files to another's by a reset. Returns Silver."""
     namespace = Namespace.scratch(spark)
     source, medallion = namespace.folder("landing"), Medallion(namespace, Variant.TYPE2_PYTHON)
-    land_events(customer_feed(spark, data_dir).select(*FEED_COLUMNS), source)
+    event_writer(customer_feed(spark, data_dir).select(*FEED_COLUMNS)).save(source)
     medallion.refresh(source)
-    land_lines(read_table(spark, data_dir, "feed_lines"), source, mode="overwrite")
+    line_writer(read_table(spark, data_dir, "feed_lines")).save(source, mode="overwrite")
     medallion.full_refresh(source)
     return with_plain_bounds(medallion.silver.read())
 
 
 def scd1_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let a running Type 1 job read ``phone`` from its second run on, with no replay. Returns Gold."""
+    """Let a running Type 1 job also read ``phone``, with no replay. Returns Gold."""
     namespace = Namespace.scratch(spark)
     source = namespace.folder("landing")
     with_phone = StructType([*FEED_SCHEMA, StructField("phone", StringType())])
     runs = deliveries(read_table(spark, data_dir, "feed_lines"), cutoffs=RUN_CUTOFFS[-1:])
     for (_, delivery), schema in zip(runs, (FEED_SCHEMA, with_phone)):
-        land_lines(delivery, source)
+        line_writer(delivery).save(source)
         medallion = Medallion(namespace, Variant.TYPE1_PYTHON, schema)
         medallion.refresh(source)
     return medallion.gold.read()
@@ -97,6 +97,17 @@ def variant_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_variants(namespace, landed_lines(namespace, data_dir))
 
 
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enter the stored Type 1 table in the catalog where it lies, and read it by that name."""
+    return input_view(Namespace.scratch(spark), data_dir, "legacy_current", BUSINESS_COLUMNS).read()
+
+
+def business_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer that each event carries, without the change and delivery envelope."""
+    feed = customer_feed(spark, data_dir)
+    return feed.select(*CUSTOMER_CHANGES.columns(feed))
+
+
 def gold_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a stored Type 1 table as Gold."""
     return _publish_gold(read_table(spark, data_dir, "legacy_current"))
@@ -133,5 +144,5 @@ def _silver_and_gold(medallion: Medallion) -> DataFrame:
 
 
 def _publish_gold(dimension: DataFrame) -> DataFrame:
-    gold = Namespace.scratch(dimension.sparkSession).table("gold", "customer_current", GOLD_COMMENT)
+    gold = gold_table(Namespace.scratch(dimension.sparkSession))
     return gold.overwrite(current_members(dimension, BUSINESS_COLUMNS))

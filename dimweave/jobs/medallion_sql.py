@@ -30,7 +30,8 @@ LAYER_SIZES_PER_RUN = f"WITH feed AS {LINE_EVENTS} " + " UNION ALL ".join(
 )
 
 _PHONE_IN_LAST_RUN = f"""(
-    SELECT * REPLACE (CASE WHEN {RUN_NO} = {RUNS[-1]} THEN phone END AS phone) FROM {LINE_EVENTS})"""
+    SELECT * REPLACE (CASE WHEN {RUN_NO} = {RUNS[-1]} THEN phone END AS phone)
+    FROM {LINE_EVENTS})"""
 
 LIVE_CUSTOMERS_WITH_PHONE = f"""
     SELECT {BUSINESS}, phone FROM {counted_events(_PHONE_IN_LAST_RUN, last_resort="phone")}
@@ -46,6 +47,8 @@ LAYER_SIZES_PER_VARIANT = f"""
           FROM ({VERSIONS_OF_LINES}))
 """
 
+CUSTOMERS_OF_EVENTS = f"SELECT {BUSINESS} FROM customer_cdc"
+
 STORED_CUSTOMERS = f"SELECT {BUSINESS} FROM legacy_current"
 
 STORED_OPEN_VERSIONS = "SELECT * FROM legacy_history WHERE end_at IS NULL"

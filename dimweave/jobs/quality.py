@@ -14,30 +14,30 @@ from dimweave.customers import (
     KEY,
     SEQUENCE_NUM,
 )
-from dimweave.jobs.incremental import latest_customers
-from dimweave.jobs.ingestion import BRONZE_COMMENT
 from dimweave.jobs.inputs import (
     customer_feed,
     deliveries,
+    flat_addresses,
     growing_stream,
     input_view,
+    landed_events,
     read_table,
     with_plain_bounds,
 )
+from dimweave.jobs.tables import bronze_table, latest_customers
 from dimweave.operators.events import END_AT, START_AT
 from dimweave.plans.gating import OperationGate
 from dimweave.plans.medallion import Medallion, Variant
 from dimweave.plans.validation import audit_layer, layer_rules, validate_layers
-from dimweave.quality.audit import AuditTables, audit_stream
+from dimweave.quality.audit import AuditTables, audit_stream, audit_table
 from dimweave.quality.engine import ERRORS, WARNINGS, check
 from dimweave.quality.lineage import trace_findings
 from dimweave.quality.profile import profile_columns
 from dimweave.quality.rule_sets import RuleSets
-from dimweave.quality.rules import NOT_EMPTY, NOT_NULL, REGEX, SQL, UNIQUE
+from dimweave.quality.rules import NOT_EMPTY, NOT_NULL, REGEX, SQL, UNIQUE, bundled_rules
 from dimweave.quality.suggest import suggest_rule_sets
 from dimweave.sources.catalog import Namespace
 from dimweave.sources.incremental import Batch
-from dimweave.sources.landing import land_events
 
 RULE_TARGETS = ("customer_cdc", "legacy_current", "legacy_history")
 
@@ -81,7 +81,7 @@ def validate_layers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a growing Bronze table after each delivery. Returns the metrics of all runs."""
-    bronze = Namespace.scratch(spark).table("bronze", "customer_cdc", BRONZE_COMMENT)
+    bronze = bronze_table(Namespace.scratch(spark))
     for run_no, delivery in deliveries(customer_feed(spark, data_dir)):
         bronze.append(delivery.select(*FEED_COLUMNS))
         audit_layer(spark, Variant.TYPE1_PYTHON, "bronze", bronze.name, run_id=str(run_no))
@@ -92,13 +92,26 @@ def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check events by Bronze's row rules as they arrive. Returns the valid and quarantined rows."""
     namespace = Namespace.scratch(spark)
-    results = AuditTables.beside(namespace.table("bronze", "customer_cdc"))
+    results = AuditTables.beside(bronze_table(namespace))
     rules = [rule for rule in layer_rules("bronze") if rule.function != UNIQUE]
     for stream in growing_stream(namespace, customer_feed(spark, data_dir)):
         audit_stream(stream, rules, results, run_name="stream_bronze")
     return _by_destination(results)
 
 
+def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the address feed into valid and quarantined rows by rules on nested fields."""
+    checked = check(read_table(spark, data_dir, "address_cdc"), bundled_rules("addresses"))
+    both = _stacked(checked.valid(), checked.quarantined())
+    return flat_addresses(both, SEQUENCE_NUM, "destination", "errors", "warnings")
+
+
+def save_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the purchases before they are joined. Returns the stored valid and quarantined rows."""
+    table = input_view(Namespace.scratch(spark), data_dir, "purchases", ["*"])
+    return _by_destination(audit_table(table, bundled_rules("purchases"), run_name="purchases"))
+
+
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back misspelt operations, then repair and replay them. Marks whom that changed."""
     namespace = Namespace.scratch(spark)
@@ -202,19 +215,18 @@ def _failing_events(spark: SparkSession, data_dir: str, function: str) -> DataFr
 
 def _validated(spark: SparkSession, data_dir: str, variant: Variant) -> DataFrame:
     namespace = Namespace.scratch(spark)
-    source, medallion = namespace.folder("landing"), Medallion(namespace, variant)
-    land_events(customer_feed(spark, data_dir).select(*FEED_COLUMNS), source)
-    medallion.refresh(source)
+    medallion = Medallion(namespace, variant)
+    medallion.refresh(landed_events(namespace, data_dir))
     return validate_layers(medallion)
 
 
 def _by_destination(results: AuditTables) -> DataFrame:
-    """Both stored tables in one, with the failed rules' names sorted and joined."""
-    valid = results.output.read().selectExpr(
-        "'output' AS destination", "*", "'' AS errors", "'' AS warnings"
-    )
+    return _stacked(results.output.read(), results.quarantine.read())
+
+
+def _stacked(valid: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Both results in one, with the failed rules' names sorted and joined."""
     names = [f"array_join(sort_array({found}.name), ',')" for found in (ERRORS, WARNINGS)]
-    quarantined = results.quarantine.read().selectExpr(
-        "'quarantine'", f"* EXCEPT ({ERRORS}, {WARNINGS})", *names
-    )
-    return valid.union(quarantined)
+    passed = valid.selectExpr("'output' AS destination", "*", "'' AS errors", "'' AS warnings")
+    failed = quarantined.selectExpr("'quarantine'", f"* EXCEPT ({ERRORS}, {WARNINGS})", *names)
+    return passed.union(failed)

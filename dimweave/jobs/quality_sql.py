@@ -5,11 +5,13 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from dimweave.jobs.shared_sql import (
+    ADDRESS,
     BUSINESS,
     CUSTOMER_VERSIONS,
     EMAIL_IS_SOUND,
     EVENTS,
     FEED,
+    FLAT_ADDRESS_EVENTS,
     LIVE_CUSTOMERS,
     OPERATION_IS_KNOWN,
     RUNS,
@@ -24,6 +26,9 @@ def _shared(*columns: str) -> str:
 
 
 _FAILS = {
+    "address_kind_known": "coalesce(address_kind, '') NOT SIMILAR TO 'home|shipping|billing|work'",
+    "address_sequence_unique": _shared("customer_id", "address_kind", "sequence_num"),
+    "amount_present": "amount IS NULL",
     "customer_id_required": "coalesce(customer_id, '') = ''",
     "customer_id_unique": _shared("customer_id"),
     "customer_name_present": "regexp_full_match(first_name || last_name, ' *')",
@@ -33,6 +38,8 @@ _FAILS = {
     "operation_valid": f"NOT {OPERATION_IS_KNOWN}",
     "sequence_required": "sequence_num IS NULL",
     "state_two_letters": "NOT regexp_full_match(state, '[A-Z]{2}')",
+    "street_required": "street IS NULL AND NOT deleted",
+    "time_present": "purchased_at IS NULL",
     "version_start_required": "start_at IS NULL",
     "version_window_valid": "end_at <= start_at",
 }
@@ -43,9 +50,10 @@ class _Rules(NamedTuple):
     warnings: list[str]
 
     def flagged(self, table: str) -> str:
-        flags = [f"coalesce({_FAILS[name]}, false) AS {name}" for name in self.errors + self.warnings]
+        flags = [f"coalesce({_FAILS[n]}, false) AS {n}" for n in self.errors + self.warnings]
         return f"""(
-            SELECT *, {_failed_names(self.errors)} AS errors, {_failed_names(self.warnings)} AS warnings
+            SELECT *, {_failed_names(self.errors)} AS errors,
+                   {_failed_names(self.warnings)} AS warnings
             FROM (SELECT *, {", ".join(flags)} FROM {table}))"""
 
     def destinations(self, table: str, columns: str) -> str:
@@ -87,13 +95,28 @@ def _failing(rule: str) -> str:
     return f"SELECT '{rule}' AS rule_name, file_id, {FEED} FROM {flagged} WHERE {rule}"
 
 
-_PER_ROW = _Rules(["customer_id_required", "operation_valid", "sequence_required"], ["email_format"])
+_PLACED = ["customer_id_required", "sequence_required"]
+_PER_ROW = _Rules([*_PLACED, "operation_valid"], ["email_format"])
 _BRONZE = _Rules([*_PER_ROW.errors, "customer_sequence_unique"], _PER_ROW.warnings)
 _CUSTOMER_ERRORS = ["customer_id_required", "customer_id_unique", "email_format"]
 _VERSION_ERRORS = ["version_start_required", "version_window_valid", "customer_version_unique"]
 _TYPE1 = _Rules(_CUSTOMER_ERRORS, ["state_two_letters"])
 _TYPE2 = _Rules(["customer_id_required", "email_format", *_VERSION_ERRORS], [])
 _GOLD = _Rules(_CUSTOMER_ERRORS, ["customer_name_present"])
+_ADDRESSES = _Rules(
+    [*_PLACED, "address_kind_known", "street_required"],
+    ["state_two_letters", "address_sequence_unique"],
+)
+_PURCHASES = _Rules(_PLACED, ["amount_present", "time_present"])
+
+SPLIT_ADDRESSES = f"""
+    SELECT * EXCLUDE (destination, errors, warnings), destination, errors, warnings
+    FROM ({_ADDRESSES.destinations(FLAT_ADDRESS_EVENTS, f"{ADDRESS}, sequence_num")})
+"""
+
+AUDITED_PURCHASES = _PURCHASES.destinations(
+    "purchases", "purchase_id, customer_id, sequence_num, purchased_at, amount"
+)
 
 AUDITED_EVENTS = _BRONZE.destinations("customer_cdc", FEED)
 
@@ -141,7 +164,8 @@ _BRONZE_NAMES = _BRONZE.errors + _BRONZE.warnings
 
 FAILURE_RATES_PER_DAY = f"""
     WITH daily AS (
-        SELECT arrival_day, rule_name, count(*) AS row_count, count(*) FILTER (failed) AS failed_rows
+        SELECT arrival_day, rule_name, count(*) AS row_count,
+               count(*) FILTER (failed) AS failed_rows
         FROM (SELECT arrived_at::DATE AS arrival_day, unnest({_BRONZE_NAMES}) AS rule_name,
                      unnest([{", ".join(_BRONZE_NAMES)}]) AS failed
               FROM {_BRONZE.flagged("customer_cdc")})

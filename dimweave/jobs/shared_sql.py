@@ -5,6 +5,7 @@ from __future__ import annotations
 from dimweave import customers
 from dimweave.jobs.inputs import RUN_CUTOFFS
 
+ADDRESS = ", ".join([*customers.ADDRESS_KEY, *customers.FLAT_ADDRESS])
 ATTRIBUTES = ", ".join(customers.ATTRIBUTES)
 BUSINESS = ", ".join(customers.BUSINESS_COLUMNS)
 FEED = ", ".join(customers.FEED_COLUMNS)
@@ -30,7 +31,8 @@ def counted_events(feed: str = "customer_cdc", last_resort: str = "operation") -
               FROM {feed} WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL
               QUALIFY row_number() OVER (
                   PARTITION BY customer_id, sequence_num
-                  ORDER BY deleted DESC, {GREATEST_ATTRIBUTES}, {last_resort} DESC NULLS LAST) = 1))"""
+                  ORDER BY deleted DESC, {GREATEST_ATTRIBUTES},
+                           {last_resort} DESC NULLS LAST) = 1))"""
 
 
 def versions(feed: str = "customer_cdc") -> str:
@@ -57,6 +59,13 @@ EVENTS = counted_events()
 CUSTOMER_VERSIONS = versions()
 LIVE_CUSTOMERS = live_customers()
 
+FLAT_ADDRESS_EVENTS = """(
+    SELECT customer_id, address_kind, address.street, address.city, address.state, delivery_fee,
+           CASE WHEN notes IS NOT NULL THEN coalesce(list_aggr(notes, 'string_agg', ','), '') END
+               AS notes_text,
+           coalesce(is_deleted, false) AS deleted, changed_at, sequence_num
+    FROM address_cdc)"""
+
 LINE_OBJECTS = r"""(
     SELECT *, regexp_full_match(raw_line, '[\s\v]*') AS blank,
            CASE WHEN json_valid(raw_line)

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from dimweave.functions.columns import expression, is_orderable, is_true, orderable, quoted
+from dimweave.functions.columns import (
+    all_present,
+    expression,
+    is_orderable,
+    is_true,
+    orderable,
+    quoted,
+)
 from dimweave.operators.timeline import Timeline
 
 START_AT = "__START_AT"
@@ -61,8 +68,7 @@ class ChangeSpec:
 
     def is_usable(self) -> Column:
         """Whether a row has all of its key and sequence."""
-        names = quoted([*self.keys, *self.sequence_by])
-        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+        return all_present([*self.keys, *self.sequence_by])
 
     def columns(self, feed: DataFrame) -> list[str]:
         """The dimension's columns, in the feed's order."""

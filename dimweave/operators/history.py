@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.functions.columns import quoted
+from dimweave.functions.columns import all_present, quoted
 from dimweave.operators.diff import table_diff
 from dimweave.operators.events import END_AT, START_AT
-from dimweave.operators.timeline import Running, Timeline
+from dimweave.operators.timeline import EARLIER, Timeline
 from dimweave.runtime import reusable
 
 STORED_END_AT = "stored_end_at"
@@ -30,7 +30,7 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Only sound rows, which have a start and end after it if at all, cover positions.
     """
-    keyed = history.where(_present(keys)).select(*quoted(keys), START_AT, END_AT)
+    keyed = history.where(all_present(keys)).select(*quoted(keys), START_AT, END_AT)
     counts = keyed.groupBy(*quoted(keys)).agg(
         F.expr("count(*) AS versions"),
         F.expr(f"count_if(NOT {_IS_SOUND}) AS unsound"),
@@ -54,8 +54,8 @@ def compact_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = _value_columns(history)
     opening = F.expr(f"if(__reach >= {_point(START_AT)}, NULL, {START_AT})")
     return (
-        _sweep(history.where(_present(keys)), values)
-        .with_earlier(__opened_at=Running.greatest(opening))
+        _sweep(history.where(all_present(keys)), values)
+        .with_aggregates(__opened_at=EARLIER.max(opening))
         .rows.groupBy(*quoted(values), F.coalesce(opening, "__opened_at").alias(START_AT))
         .agg(F.expr(f"max(__end).at AS {END_AT}"), F.expr("sum(__rows) AS merged_rows"))
     )
@@ -79,10 +79,13 @@ def repair_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def dropped_by_repair(history: DataFrame, repaired: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that :func:`repair_history` left out: how many ``copies``, and the ``reason``."""
     kept = repaired.withColumn(END_AT, F.col(STORED_END_AT))
-    reason = f"""CASE WHEN NOT ({_present(keys)}) THEN 'no_key'
-        WHEN {START_AT} IS NULL THEN 'no_start' ELSE 'start_taken' END"""
-    return table_diff(history, kept).selectExpr(
-        *quoted(history.columns), "surplus AS copies", f"{reason} AS reason"
+    reason = (
+        F.when(~all_present(keys), "no_key")
+        .when(F.isnull(START_AT), "no_start")
+        .otherwise("start_taken")
+    )
+    return table_diff(history, kept).select(
+        *quoted(history.columns), F.col("surplus").alias("copies"), reason.alias("reason")
     )
 
 
@@ -90,8 +93,8 @@ def history_to_feed(
     history: DataFrame, keys: Sequence[str], operation: str, sequence: str
 ) -> DataFrame:
     """The well-formed INSERT, UPDATE and DELETE events that rebuild the repaired history."""
-    previous = Running.greatest(F.struct(START_AT, END_AT))
-    versions = _best_versions(history, keys).with_earlier(__before=previous).rows
+    previous = EARLIER.max(F.struct(START_AT, END_AT))
+    versions = _best_versions(history, keys).with_aggregates(__before=previous).rows
     after_gap = f"__before.{END_AT} > __before.{START_AT} AND __before.{END_AT} < {START_AT}"
     opening = f"if(__before IS NULL OR {after_gap}, 'INSERT', 'UPDATE')"
     events = versions.selectExpr(
@@ -107,7 +110,7 @@ def history_as_events(
 
     Each row is an upsert, and also a delete if it ends before the key's next start.
     """
-    started = history.where(_present([*keys, START_AT]))
+    started = history.where(all_present([*keys, START_AT]))
     # Starts and ends lie on one timeline, an end after the starts at its position. It is a delete
     # if the last start before it is that of its own version.
     start = f"named_struct('at', {START_AT}, 'is_end', false)"
@@ -120,7 +123,7 @@ def history_as_events(
     deletes = (
         Timeline.of(bounds, keys, "__bound")
         .merge_ties(F.max(START_AT).alias(START_AT))
-        .with_earlier(__last_start=Running.greatest(START_AT))
+        .with_aggregates(__last_start=EARLIER.max(START_AT))
         .rows.where(f"__bound.is_end AND {START_AT} = __last_start")
         .selectExpr(*quoted(keys), f"__bound.at AS {END_AT}")
     )
@@ -136,7 +139,7 @@ def _sweep(history: DataFrame, keys: Sequence[str]) -> Timeline:
         Timeline.of(history.where(_IS_SOUND), keys, START_AT)
         .merge_ties(F.expr("count(*) AS __rows"), F.expr(f"max({_END}) AS __end"))
         .with_next(__next=START_AT)
-        .with_earlier(__reach=Running.greatest("__end"))
+        .with_aggregates(__reach=EARLIER.max("__end"))
     )
 
 
@@ -145,7 +148,7 @@ def _best_versions(history: DataFrame, keys: Sequence[str]) -> Timeline:
     attributes = quoted(name for name in _value_columns(history) if name not in keys)
     best = F.max(F.struct(*attributes, F.isnull(END_AT).alias("__endless"), END_AT))
     return (
-        Timeline.of(history.where(_present([*keys, START_AT])), keys, START_AT)
+        Timeline.of(history.where(all_present([*keys, START_AT])), keys, START_AT)
         .merge_ties(best.alias("__best"))
         .transform(lambda rows: rows.select("*", "__best.*").drop("__best"))
         .with_next(__next=START_AT)
@@ -155,7 +158,7 @@ def _best_versions(history: DataFrame, keys: Sequence[str]) -> Timeline:
 def _as_feed(
     events: DataFrame, values: Sequence[str], keys: Sequence[str], operation: str, sequence: str
 ) -> DataFrame:
-    """Versions marked with a ``__kind`` as events: a delete lies at the end and has no attributes."""
+    """Versions marked with a ``__kind`` as events. A delete lies at the end, without values."""
     is_upsert = F.col("__kind") != "DELETE"
     columns = [
         column if name in keys else F.when(is_upsert, F.col(column)).alias(name)
@@ -169,9 +172,5 @@ def _value_columns(history: DataFrame) -> list[str]:
     return [name for name in history.columns if name not in (START_AT, END_AT)]
 
 
-def _present(names: Sequence[str]) -> str:
-    return " AND ".join(f"{name} IS NOT NULL" for name in quoted(names))
-
-
 def _point(position: str) -> str:
     return f"named_struct('endless', false, 'at', {position})"

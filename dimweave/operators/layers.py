@@ -32,7 +32,7 @@ def is_known_operation(operation: str) -> Column:
 
 
 def with_monitoring_flags(rows: DataFrame, email: str, identity: Sequence[str]) -> DataFrame:
-    """Add ``is_valid_email``, null without an email, and ``is_complete``: no null in ``identity``."""
+    """Add ``is_valid_email``, null without one, and ``is_complete``: no null in ``identity``."""
     return rows.withColumns(
         {
             "is_valid_email": matches_wholly(F.col(quote(email)), STRICT_EMAIL),

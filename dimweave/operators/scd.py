@@ -20,7 +20,7 @@ from dimweave.operators.events import (
     winners,
 )
 from dimweave.operators.skew import salted_join
-from dimweave.operators.timeline import Running
+from dimweave.operators.timeline import EARLIER
 
 
 def scd1(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
@@ -110,9 +110,9 @@ def scd2_tracked(feed: DataFrame, spec: ChangeSpec, untracked: Sequence[str] = (
     events = (
         event_timeline(feed, spec)
         .with_next(__next_state=state)
-        .with_earlier(
-            __last_end=Running.greatest(F.when(ends_version, F.col(END_AT))),
-            __first_event=Running.least(SEQUENCE),
+        .with_aggregates(
+            __last_end=EARLIER.max(F.when(ends_version, F.col(END_AT))),
+            __first_event=EARLIER.min(SEQUENCE),
         )
         .rows.where(ends_version)
         .withColumn(SEQUENCE, F.coalesce("__last_end", "__first_event", SEQUENCE))

@@ -13,14 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.functions.columns import is_orderable, quote, quoted
+from dimweave.functions.columns import content_hash, quote, quoted
 from dimweave.runtime import is_small, shuffle_partitions
 
 SHARES_PER_TASK = 16
 MIN_SHARES = 256
-MAX_SHARES = 16_384
+MAX_SHARES = 131_072
 SAMPLED_PER_SHARE = 16
-SMALL_TABLE_ROWS = 4_096
 COPIES_PER_CHUNK = 10_000
 
 _SALTS = "__salts"
@@ -32,12 +31,10 @@ def share_count(spark: SparkSession) -> int:
     return min(max(SHARES_PER_TASK * shuffle_partitions(spark), MIN_SHARES), MAX_SHARES)
 
 
-def sample_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame | None:
-    """``columns`` of about ``SAMPLED_PER_SHARE`` rows per share; None for a small table."""
-    if is_small(rows) or (total := rows.count()) <= SMALL_TABLE_ROWS:
-        return None
+def sample_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of about ``SAMPLED_PER_SHARE`` rows per share, or of all if there are fewer."""
     wanted = SAMPLED_PER_SHARE * share_count(rows.sparkSession)
-    return rows.select(*quoted(columns)).sample(min(wanted / total, 1.0), seed=0)
+    return rows.select(*quoted(columns)).sample(wanted / max(rows.count(), wanted), seed=0)
 
 
 def join_null_safe(
@@ -54,25 +51,33 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    sampled: DataFrame | None = None,
+) -> DataFrame:
     """An equi-join that spreads each of the left side's hot keys over as many tasks as it fills.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the join
     key, which is the usual case here. Only the right side's rows of hot keys are replicated.
-    A small right side needs none of this, because Spark broadcasts it. Otherwise the left side's
-    key columns are read twice more, so pass costly rows stored.
+    A small right side needs none of this, because Spark broadcasts it.
+
+    Finding the hot keys reads the left side's key columns twice more. If that is costly, pass
+    cheaper rows with the same keys as ``sampled``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the right side's unmatched rows")
-    hot = None if is_small(right) else _hot_keys(left, keys)
+    sampled = left if sampled is None else sampled
+    hot = None if is_small(right) or is_small(sampled) else _hot_keys(sampled, keys)
     if hot is None:
         return left.join(right, list(keys), how)
 
     # A retried task must send each row where it went before, so the salt is not random. The
     # partition id tells identical copies apart.
-    hashable = quoted(field.name for field in left.schema if is_orderable(field.dataType))
-    spread = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
-    one_salt = F.expr(f"if({_SALTS} IS NULL, 0, int(pmod({spread}, {_SALTS})))")
+    spread = F.xxhash64(F.spark_partition_id(), content_hash(left.schema))
+    one_salt = F.when(F.isnull(_SALTS), 0).otherwise(F.pmod(spread, F.col(_SALTS)).cast("int"))
     every_salt = F.expr(f"explode(sequence(0, coalesce({_SALTS}, 1) - 1))")
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -81,28 +86,26 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return salted(left, one_salt).join(salted(right, every_salt), [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys with the number of salts for each, fixed and ready to broadcast."""
-    sample = sample_rows(rows, keys)
-    if sample is None:
-        return None
-    salts = F.expr(f"int(count(*) div {SAMPLED_PER_SHARE}) + 1 AS {_SALTS}")
-    hot = sample.groupBy(*quoted(keys)).agg(salts).where(f"{_SALTS} > 1")
-    found = hot.toArrow()
-    if not found.num_rows:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
-
-
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times. A row's copies are made in chunks, on different tasks."""
-    columns = quoted(rows.columns)
     chunk_start = F.explode(F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_CHUNK)))
     chunk_size = F.least(times - F.col("__chunk_start"), F.lit(COPIES_PER_CHUNK))
+    chunks = rows.where(times > 0).withColumn("__chunk_start", chunk_start)
     return (
-        rows.where(times > 0)
-        .withColumn("__chunk_start", chunk_start)
-        .repartition(shuffle_partitions(rows.sparkSession), *columns, "__chunk_start")
+        chunks.repartition(shuffle_partitions(rows.sparkSession), content_hash(chunks.schema))
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .select(*columns)
+        .select(*quoted(rows.columns))
     )
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys with the number of salts for each, or None if no key is hot.
+
+    They are fetched and sent out again, so that both sides of a join see the very same ones.
+    """
+    salts = F.expr(f"int(count(*) div {SAMPLED_PER_SHARE}) + 1 AS {_SALTS}")
+    hot = sample_rows(rows, keys).groupBy(*quoted(keys)).agg(salts).where(f"{_SALTS} > 1")
+    found = hot.toArrow()
+    if not found.num_rows:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))

@@ -58,7 +58,9 @@ class Snapshots:
         pairs = self._pairs(self._side(covering, F.col("__at"), "before"))
         kinds = ("only_snapshot", "only_dimension", "different")
         return classify_pairs(pairs, self.attributes, kinds).selectExpr(
-            *quoted([self.position, *self.keys]), "kind AS finding", "differing AS differing_columns"
+            *quoted([self.position, *self.keys]),
+            "kind AS finding",
+            "differing AS differing_columns",
         )
 
     def _positions(self) -> Column:

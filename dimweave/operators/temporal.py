@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.functions.columns import is_orderable, quote, quoted
+from dimweave.functions.columns import content_hash, quote, quoted
 from dimweave.operators.events import (
     DELETED,
     END_AT,
@@ -20,10 +20,11 @@ from dimweave.operators.events import (
     START_AT,
     ChangeSpec,
     usable_events,
+    winner,
     winners,
 )
 from dimweave.operators.skew import salted_join
-from dimweave.operators.timeline import Running, Slices, Timeline
+from dimweave.operators.timeline import ALL, EARLIER, Slices, Timeline
 from dimweave.runtime import cut_lineage
 
 MATCH_KIND = "match_kind"
@@ -32,42 +33,64 @@ _POSITION = "__position"
 
 
 def join_feed_as_of(
-    facts: DataFrame, feed: DataFrame, spec: ChangeSpec, at: str, attributes: Sequence[str]
+    facts: DataFrame,
+    feed: DataFrame,
+    spec: ChangeSpec,
+    at: str,
+    attributes: Sequence[str],
+    current: Sequence[str] = (),
 ) -> DataFrame:
     """Give each fact the ``attributes`` and START_AT that its key had at the position ``at``.
 
     ``match_kind`` is matched, or tells why they are null: the key was deleted, the fact is earlier
     than the key's first event, or the key is unknown, as it is for a fact without a position.
+    The attributes in ``current`` are also added as they are now, named ``current_<attribute>``.
+
+    Facts that share a key and a position are spread by their content, so keep their id in them.
     """
-    events = usable_events(feed, spec)
-    keys = quoted(spec.keys)
-    counted = winners(events, [*spec.keys, SEQUENCE])
-    # One more state per key, at the null position before all others, marks the key as known.
-    states = counted.select(*keys, SEQUENCE, DELETED, *quoted(attributes)).unionByName(
-        events.select(*keys).distinct(), allowMissingColumns=True
-    )
-    kind = f"""CASE WHEN __state IS NULL OR {quote(at)} IS NULL THEN 'unknown'
-        WHEN __state.{SEQUENCE} IS NULL THEN 'early'
-        WHEN __state.{DELETED} THEN 'deleted' ELSE 'matched' END"""
-    taken = zip([SEQUENCE, *quoted(attributes)], [START_AT, *quoted(attributes)])
-    return _with_state(facts, at, states, SEQUENCE, spec.keys, sampled=events).selectExpr(
-        *quoted(facts.columns),
+
+    def of_upsert(event: str, field: str, name: str) -> str:
+        return f"if(NOT {event}.{DELETED}, {event}.{quote(field)}, NULL) AS {quote(name)}"
+
+    kind = f"""CASE WHEN __latest IS NULL OR __fact.{quote(at)} IS NULL THEN 'unknown'
+        WHEN __in_force IS NULL THEN 'early'
+        WHEN __in_force.{DELETED} THEN 'deleted' ELSE 'matched' END"""
+    return _facts_among_events(facts, usable_events(feed, spec), spec.keys, at).selectExpr(
+        "__fact.*",
         f"{kind} AS {MATCH_KIND}",
-        *[f"if(NOT __state.{DELETED}, __state.{field}, NULL) AS {name}" for field, name in taken],
+        of_upsert("__in_force", SEQUENCE, START_AT),
+        *[of_upsert("__in_force", name, name) for name in attributes],
+        *[of_upsert("__latest", name, f"current_{name}") for name in current],
     )
 
 
 def join_history_as_of(
     facts: DataFrame, history: DataFrame, keys: Sequence[str], at: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Give each fact ``columns`` of the stored version in force at ``at``, or nulls."""
-    carried = dict.fromkeys([START_AT, END_AT, *columns])
-    states = history.select(*quoted(keys), *quoted(carried)).dropna(subset=quoted(keys))
-    in_force = f"__state.{END_AT} IS NULL OR __state.{END_AT} > {quote(at)}"
-    return _with_state(facts, at, states, START_AT, keys, sampled=states).selectExpr(
-        *quoted(facts.columns),
-        *[f"if({in_force}, __state.{name}, NULL) AS {name}" for name in quoted(columns)],
+    """Give each fact ``columns`` of the version in force at ``at``, or nulls.
+
+    The versions of a key must not overlap.
+    """
+    carried = dict.fromkeys([END_AT, *columns])
+    versions = history.dropna(subset=quoted([*keys, START_AT])).select(
+        *quoted(keys), F.col(START_AT).alias(SEQUENCE), *quoted(carried)
     )
+    holds = f"__in_force.{END_AT} IS NULL OR __in_force.{END_AT} > __fact.{quote(at)}"
+    taken = [f"if({holds}, __in_force.{name}, NULL) AS {name}" for name in quoted(columns)]
+    return _facts_among_events(facts, versions, keys, at).selectExpr("__fact.*", *taken)
+
+
+def inferred_members(facts: DataFrame, feed: DataFrame, spec: ChangeSpec, at: str) -> DataFrame:
+    """Placeholder versions for the facts that come before their key's first event.
+
+    One holds from the key's first fact up to that event, or is open if the feed has none yet.
+    """
+    keys = quoted(spec.keys)
+    placed = facts.dropna(subset=[*keys, quote(at)])
+    first_facts = placed.groupBy(*keys).agg(F.min(quote(at)).alias(START_AT))
+    first_events = usable_events(feed, spec).groupBy(*keys).agg(F.min(SEQUENCE).alias(END_AT))
+    bounded = first_facts.join(first_events, list(spec.keys), "left")
+    return bounded.where(f"{END_AT} IS NULL OR {END_AT} > {START_AT}")
 
 
 def intersect_histories(
@@ -82,34 +105,35 @@ def intersect_histories(
     parent_values = quoted(c for c in parent.columns if c not in (*parent_keys, START_AT, END_AT))
     child_values = quoted(c for c in child.columns if c not in (*child_keys, START_AT, END_AT))
 
+    def starts(versions: DataFrame, values: Sequence[str], side: str) -> DataFrame:
+        position = F.struct(START_AT, F.lit(side == "__child").alias("is_child")).alias(_POSITION)
+        return versions.select(*keys, position, F.struct(END_AT, *values).alias(side))
+
+    def last_started(side: str) -> Column:
+        return F.max_by(side, F.when(F.isnotnull(side), F.col(_POSITION)[START_AT]))
+
     lifetimes = child.groupBy(*keys).agg(
-        F.expr(f"min({START_AT}) AS __from"), F.expr(f"max_by({END_AT}, {START_AT}) AS __until")
+        F.min(START_AT).alias("__from"), F.max_by(END_AT, START_AT).alias("__until")
     )
-    parent_per_child = (
-        salted_join(parent, lifetimes, parent_keys, "inner")
-        .where(f"({END_AT} > __from) IS NOT FALSE AND ({START_AT} < __until) IS NOT FALSE")
-        .select(*keys, START_AT, F.struct(END_AT, *parent_values).alias("__parent"))
+    parent_per_child = salted_join(parent, lifetimes, parent_keys, "inner").where(
+        f"({END_AT} > __from) IS NOT FALSE AND ({START_AT} < __until) IS NOT FALSE"
     )
-    own = child.select(*keys, START_AT, F.struct(END_AT, *child_values).alias("__child"))
-    starts = cut_lineage(parent_per_child.unionByName(own, allowMissingColumns=True))
-
-    # Every overlap begins where one of its two versions does.
-    latest = (
-        Timeline.of(starts, child_keys, START_AT)
-        .merge_ties(*[F.first(side, ignorenulls=True).alias(side) for side in ("__parent", "__child")])
-        .with_earlier(__last_parent=Running.latest("__parent", START_AT), __last_child=Running.latest("__child", START_AT))
-        .rows.selectExpr(
-            *keys,
-            START_AT,
-            "coalesce(__parent, __last_parent) AS __parent",
-            "coalesce(__child, __last_child) AS __child",
-        )
+    both_sides = starts(parent_per_child, parent_values, "__parent").unionByName(
+        starts(child, child_values, "__child"), allowMissingColumns=True
     )
+    # Every overlap begins where one of its two versions does.
     return (
-        latest.where("__parent IS NOT NULL AND __child IS NOT NULL")
+        Timeline.of(cut_lineage(both_sides), child_keys, _POSITION)
+        .with_aggregates(
+            __last_parent=EARLIER.last(last_started("__parent")),
+            __last_child=EARLIER.last(last_started("__child")),
+        )
+        .rows.withColumn("__parent", F.coalesce("__parent", "__last_parent"))
+        .withColumn("__child", F.coalesce("__child", "__last_child"))
+        .where("__parent IS NOT NULL AND __child IS NOT NULL")
         .selectExpr(
             *keys,
-            START_AT,
+            f"{_POSITION}.{START_AT}",
             f"least(__parent.{END_AT}, __child.{END_AT}) AS {END_AT}",
             *[f"__parent.{name}" for name in parent_values],
             *[f"__child.{name}" for name in child_values],
@@ -118,37 +142,24 @@ def intersect_histories(
     )
 
 
-def _with_state(
-    facts: DataFrame,
-    at: str,
-    states: DataFrame,
-    since: str,
-    keys: Sequence[str],
-    sampled: DataFrame,
+def _facts_among_events(
+    facts: DataFrame, events: DataFrame, keys: Sequence[str], at: str
 ) -> DataFrame:
-    """Each fact with ``__state``: the last row of ``states`` at or before it, as a struct.
-
-    ``sampled`` is a cheap stand-in for ``states`` from which to choose the slices.
-    """
-    key_columns = quoted(keys)
-    # At one position states come first; the hash lets the slices divide the facts that follow.
-    spread = F.xxhash64(*quoted(f.name for f in facts.schema if is_orderable(f.dataType)))
-    fact_position = _position(at, is_fact=True, spread=spread)
-    state_position = _position(since, is_fact=False, spread=F.lit(0).cast("bigint"))
-    state = F.struct(*quoted(name for name in states.columns if name not in keys))
-
-    marked_facts = facts.select("*", fact_position)
-    marked_states = states.select(*key_columns, state_position, state.alias("__state"))
-    positions = marked_facts.select(*key_columns, _POSITION)
-    slices = Slices.sample(
-        positions.union(sampled.select(*key_columns, state_position)), keys, _POSITION
-    )
-    merged = slices.assign(marked_facts.unionByName(marked_states, allowMissingColumns=True))
+    """Structs of each ``__fact``, the event ``__in_force`` at it, and its key's ``__latest``."""
+    # At one position events come first; the hash lets the slices divide the facts that follow.
+    event_position = _position(SEQUENCE, is_fact=False, spread=F.lit(0).cast("bigint"))
+    fact_position = _position(at, is_fact=True, spread=content_hash(facts.schema))
+    placed_facts = facts.select(*quoted(keys), fact_position, F.struct("*").alias("__fact"))
+    slices = Slices.sample([placed_facts, events.select("*", event_position)], keys, _POSITION)
+    if slices.crowded:
+        events = winners(events, [*keys, SEQUENCE])
+
+    merged = placed_facts.unionByName(events.select("*", event_position), allowMissingColumns=True)
+    prevailing = winner(events, keys, among=F.isnull("__fact"))
     return (
-        Timeline(merged, slices)
-        .with_earlier(__in_force=Running.latest("__state", _POSITION))
-        .rows.where(f"{_POSITION}.is_fact")
-        .selectExpr(*quoted(facts.columns), "__in_force AS __state")
+        Timeline.cut(merged, slices)
+        .with_aggregates(__in_force=EARLIER.last(prevailing), __latest=ALL.last(prevailing))
+        .rows.where("__fact IS NOT NULL")
     )
 
 

@@ -6,16 +6,20 @@ positions that divide each hot key into *slices* of about one share of the table
 need from outside it comes from one of two places:
 
 * the rows at a cut are also lent to the slice that ends there, so every row sees its successor;
-* running aggregates are summarised per slice and broadcast back, one row per slice of a hot key.
+* aggregates are summarised per slice and broadcast back, one row per slice of a hot key.
+
+With cuts at 30 and 60, a key's rows fall into three slices, the lent ones in brackets::
+
+    10 20 (30)  |  30 40 50 (60)  |  60 70
 
 Results equal those of the plain window, wherever the cuts fall.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.columns import quote, quoted
 from dimweave.operators.skew import SAMPLED_PER_SHARE, join_null_safe, sample_rows
+from dimweave.runtime import is_small
 
 SLICE_END = "__slice_end"
 
@@ -44,25 +49,28 @@ class Slices:
     crowded: bool = False
 
     @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Slices:
-        """Choose at most one cut per share, reading only the key and position columns."""
-        key_columns, at = quoted(keys), quote(position)
-        sample = sample_rows(rows, [*keys, position])
-        if sample is None:
+    def sample(cls, tables: Sequence[DataFrame], keys: Sequence[str], position: str) -> Slices:
+        """Cut so that no slice holds much more than a share of any of ``tables``.
+
+        Reads only the key and position columns, and fetches at most one cut per share.
+        """
+        samples = [sample_rows(rows, [*keys, position]) for rows in tables if not is_small(rows)]
+        if not samples:
             return cls(tuple(keys), position)
-        rank = F.row_number().over(Window.partitionBy(*key_columns).orderBy(at))
+        key_columns, at = quoted(keys), quote(position)
         picked = (
-            sample.withColumn("__rank", rank)
+            reduce(DataFrame.union, samples)
+            .withColumn("__rank", F.row_number().over(Window.partitionBy(key_columns).orderBy(at)))
             .where(f"__rank % {SAMPLED_PER_SHARE} = 0")
             .groupBy(*key_columns)
-            .agg(F.expr(f"sort_array(collect_set({at})) AS {_CUTS}"), F.expr("count(*) AS __picks"))
+            .agg(F.sort_array(F.collect_set(at)).alias(_CUTS), F.count("*").alias("__picks"))
             .withColumn("__distinct", F.size(_CUTS))
         )
         found = picked.toArrow()
         if not found.num_rows:
             return cls(tuple(keys), position)
         picks, distinct = found["__picks"].to_pylist(), found["__distinct"].to_pylist()
-        cuts = rows.sparkSession.createDataFrame(found, picked.schema).select(*key_columns, _CUTS)
+        cuts = picked.sparkSession.createDataFrame(found, picked.schema).select(*key_columns, _CUTS)
         return cls(tuple(keys), position, F.broadcast(cuts), max(distinct), picks != distinct)
 
     @property
@@ -77,44 +85,64 @@ class Slices:
         at = quote(self.position)
         # A binary search for the number of cuts passed. With a projection per step it stays in
         # generated code; a higher-order function would have the cuts copied into every row.
-        searched = join_null_safe(rows, self.cuts, self.keys, "left").withColumn("__passed", F.lit(0))
+        rows = join_null_safe(rows, self.cuts, self.keys, "left").withColumn("__passed", F.lit(0))
         for step in (1 << bit for bit in reversed(range(self.most_cuts.bit_length()))):
             passed = f"if(get({_CUTS}, __passed + {step - 1}) <= {at}, __passed + {step}, __passed)"
-            searched = searched.withColumn("__passed", F.expr(passed))
+            rows = rows.withColumn("__passed", F.expr(passed))
         start, end = f"get({_CUTS}, __passed - 1)", f"get({_CUTS}, __passed)"
         ends = F.expr(f"explode(if({start} = {at}, array({start}, {end}), array({end})))")
-        return searched.withColumn(SLICE_END, ends).drop(_CUTS, "__passed")
+        return rows.withColumn(SLICE_END, ends).drop(_CUTS, "__passed")
 
 
-class Running(NamedTuple):
-    """An aggregate that can be taken slice by slice and then put together."""
+class Span(NamedTuple):
+    """The rows of its key that a row's aggregate covers: ``EARLIER``, ``LATER`` or ``ALL``."""
 
-    over_rows: Column
-    over_slices: Callable[[str], Column]
-    combine: Callable[[str, str], Column]
+    order: Callable[[Column | str], Column]
+    last_row: int
 
-    @classmethod
-    def greatest(cls, value: Column | str) -> Running:
+    def max(self, value: Column | str) -> SpanAggregate:
         """The greatest non-null value."""
-        return cls(F.max(value), F.max, F.greatest)
+        return SpanAggregate(self, F.max(value), F.max, F.greatest)
 
-    @classmethod
-    def least(cls, value: Column | str) -> Running:
+    def min(self, value: Column | str) -> SpanAggregate:
         """The least non-null value."""
-        return cls(F.min(value), F.min, F.least)
+        return SpanAggregate(self, F.min(value), F.min, F.least)
 
-    @classmethod
-    def latest(cls, value: str, position: str) -> Running:
-        """The non-null value at the highest position."""
-        aggregate = F.max_by(value, F.when(F.isnotnull(value), F.col(position)))
-        return cls(aggregate, partial(F.last, ignorenulls=True), F.coalesce)
+    def last(self, pick: Column) -> SpanAggregate:
+        """For an aggregate ``pick`` that takes the last of some rows, and is null without any."""
+        return SpanAggregate(self, pick, partial(F.last, ignorenulls=True), F.coalesce)
+
+    def window(self, group: Sequence[str], position: Column | str) -> WindowSpec:
+        """The span as a frame within each ``group``."""
+        in_order = Window.partitionBy(quoted(group)).orderBy(self.order(position))
+        return in_order.rowsBetween(Window.unboundedPreceding, self.last_row)
+
+
+EARLIER = Span(F.asc, -1)
+LATER = Span(F.desc, -1)
+ALL = Span(F.asc, Window.unboundedFollowing)
+
+
+class SpanAggregate(NamedTuple):
+    """An aggregate that can be taken slice by slice and then put together."""
+
+    span: Span
+    of_rows: Column
+    of_slices: Callable[[str], Column]
+    of_both: Callable[[str, str], Column]
+
+    def combine(self, within_slice: str, across_slices: str) -> Column:
+        """The value over the whole span. For ``ALL``, the slices include the row's own."""
+        if self.span == ALL:
+            return F.coalesce(across_slices, within_slice)
+        return self.of_both(within_slice, across_slices)
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows ordered by a position within each key. Chained steps share one shuffle.
 
-    Steps go in this order: resolve ties, look at next rows, take running aggregates.
+    Steps go in this order: resolve ties, look at next rows, take aggregates.
     """
 
     sliced: DataFrame
@@ -126,7 +154,11 @@ class Timeline:
 
         Sampling reads the key and position columns twice more, so pass costly rows stored.
         """
-        slices = Slices.sample(rows, keys, position)
+        return cls.cut(rows, Slices.sample([rows], keys, position))
+
+    @classmethod
+    def cut(cls, rows: DataFrame, slices: Slices) -> Timeline:
+        """As :meth:`of`, with slices that were sampled from the tables that ``rows`` come from."""
         return cls(slices.assign(rows), slices)
 
     @property
@@ -155,64 +187,64 @@ class Timeline:
         """At each position keep the row with the greatest ``ranks``, and add the next position.
 
         One window does both: the row to keep is the one followed by another position. It sorts
-        every copy of a row, so merge the ties of a crowded timeline first.
+        every copy of a row, so merge the ties of a crowded timeline instead.
         """
-        following = F.lead(self._at).over(self._window(self._at, *ranks))
-        is_last = f"NOT {quote(next_position)} <=> {self._at}"
-        return replace(self, sliced=self.sliced.withColumn(next_position, following).where(is_last))
+        linked = self.sliced.withColumn(next_position, self._next(self._at, ranks))
+        return replace(self, sliced=linked.where(f"NOT {quote(next_position)} <=> {self._at}"))
 
     def with_next(self, **values: Column | str) -> Timeline:
         """Add each value as of the key's next row, or null. Every position must still be there."""
-        in_order = self._window(self._at)
-        following = {name: F.lead(value).over(in_order) for name, value in values.items()}
+        following = {name: self._next(value) for name, value in values.items()}
         return replace(self, sliced=self.sliced.withColumns(following))
 
-    def with_earlier(self, **aggregates: Running) -> Timeline:
-        """Add each aggregate over the key's earlier rows."""
-        return self._scan(aggregates, F.asc(self._at), F.asc_nulls_last(SLICE_END))
+    def with_aggregates(self, **aggregates: SpanAggregate) -> Timeline:
+        """Add each aggregate: taken within the row's slice, then completed from the others."""
+        slices, rows = self.slices, self._own_rows()
+        within_slice = rows.withColumns(
+            {
+                name: each.of_rows.over(each.span.window(slices.columns, self._at))
+                for name, each in aggregates.items()
+            }
+        )
+        if slices.cuts is None:
+            return replace(self, sliced=within_slice)
 
-    def with_later(self, **aggregates: Running) -> Timeline:
-        """Add each aggregate over the key's later rows."""
-        return self._scan(aggregates, F.desc(self._at), F.desc_nulls_first(SLICE_END))
+        across = {name: f"__across_{index}" for index, name in enumerate(aggregates)}
+        per_slice = (
+            join_null_safe(rows, slices.cuts, slices.keys, "left_semi")
+            .groupBy(*quoted(slices.columns))
+            .agg(*[each.of_rows.alias(across[name]) for name, each in aggregates.items()])
+        )
+        slice_order = F.struct(F.isnull(SLICE_END), SLICE_END)
+        across_slices = per_slice.withColumns(
+            {
+                column: each.of_slices(column).over(each.span.window(slices.keys, slice_order))
+                for column, each in zip(across.values(), aggregates.values())
+            }
+        )
+        joined = join_null_safe(within_slice, F.broadcast(across_slices), slices.columns, "left")
+        whole = {name: each.combine(quote(name), across[name]) for name, each in aggregates.items()}
+        return replace(self, sliced=joined.withColumns(whole).drop(*across.values()))
 
     @property
     def _at(self) -> str:
         return quote(self.slices.position)
 
-    def _window(self, *order: Column | str) -> WindowSpec:
-        return Window.partitionBy(*quoted(self.slices.columns)).orderBy(*order)
+    def _next(self, value: Column | str, ranks: Sequence[Column | str] = ()) -> Column:
+        in_order = Window.partitionBy(quoted(self.slices.columns)).orderBy(self._at, *ranks)
+        following = F.lead(value).over(in_order)
+        if self.slices.cuts is None:
+            return following
+        # Only a lent row may end a slice that has a cut. Any other would pass for its key's last.
+        at_the_end = F.assert_true(
+            F.expr(f"{SLICE_END} IS NULL OR {SLICE_END} = {self._at}"),
+            "the rows changed after they were sampled; store them first",
+        )
+        has_next = F.lead(F.lit(True)).over(in_order)
+        return F.when(has_next, following).otherwise(at_the_end)
 
     def _own_rows(self) -> DataFrame:
         """Each slice without the rows that were lent to it."""
         if self.slices.cuts is None:
             return self.sliced
         return self.sliced.where(f"NOT {self._at} <=> {SLICE_END}")
-
-    def _scan(
-        self, aggregates: Mapping[str, Running], row_order: Column, slice_order: Column
-    ) -> Timeline:
-        """Aggregate over the preceding rows of a slice, then over the key's preceding slices."""
-        slices, rows = self.slices, self._own_rows()
-        within = _preceding(self._window(row_order))
-        local = rows.withColumns({name: a.over_rows.over(within) for name, a in aggregates.items()})
-        if slices.cuts is None:
-            return replace(self, sliced=local)
-
-        across = _preceding(Window.partitionBy(*quoted(slices.keys)).orderBy(slice_order))
-        carried = {f"__carried_{n}": running for n, running in enumerate(aggregates.values())}
-        carry = (
-            join_null_safe(rows, slices.cuts, slices.keys, "left_semi")
-            .groupBy(*quoted(slices.columns))
-            .agg(*[running.over_rows.alias(name) for name, running in carried.items()])
-            .withColumns({name: a.over_slices(name).over(across) for name, a in carried.items()})
-        )
-        whole = {
-            name: running.combine(quote(name), carried_name)
-            for name, (carried_name, running) in zip(aggregates, carried.items())
-        }
-        joined = join_null_safe(local, F.broadcast(carry), slices.columns, "left")
-        return replace(self, sliced=joined.withColumns(whole).drop(*carried))
-
-
-def _preceding(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -25,18 +25,22 @@ def upsert_intervals(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
 
     Rows that share a sequence value are ordered by their attributes; all but the last are empty.
     """
-    columns = quoted(spec.columns(feed))
+    columns = quoted([*spec.columns(feed), START_AT, END_AT])
     upsert = F.struct(SEQUENCE, *quoted(spec.attributes(feed)))
     upserts = _upserts(feed, spec).select(*quoted(spec.keys), upsert.alias("__upsert"))
-    distinct = (
-        Timeline.of(upserts, spec.keys, "__upsert")
-        .merge_ties(F.count("*").alias("__copies"))
-        .with_next(__next="__upsert")
-        .rows.selectExpr("*", "__upsert.*", f"__upsert.{SEQUENCE} AS {START_AT}")
-    )
-    last_copies = distinct.selectExpr(*columns, START_AT, f"__next.{SEQUENCE} AS {END_AT}")
-    empty = distinct.selectExpr(*columns, START_AT, f"{START_AT} AS {END_AT}", "__copies")
-    return last_copies.union(repeat_rows(empty, F.col("__copies") - 1).drop("__copies"))
+    timeline = Timeline.of(upserts, spec.keys, "__upsert")
+    if not timeline.slices.crowded:
+        return _bounded(timeline).select(*columns)
+
+    # So many identical rows are counted instead of sorted, and all but one are made anew, empty.
+    last_copies = _bounded(timeline.merge_ties(F.count("*").alias("__copies")))
+    empty = repeat_rows(last_copies.withColumn(END_AT, F.col(START_AT)), F.col("__copies") - 1)
+    return last_copies.union(empty).select(*columns)
+
+
+def _bounded(timeline: Timeline) -> DataFrame:
+    linked = timeline.with_next(**{END_AT: F.col("__upsert")[SEQUENCE]}).rows
+    return linked.select("*", "__upsert.*").drop("__upsert").withColumnRenamed(SEQUENCE, START_AT)
 
 
 def _upserts(feed: DataFrame, spec: ChangeSpec) -> DataFrame:

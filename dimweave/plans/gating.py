@@ -16,7 +16,7 @@ from dimweave.operators.layers import is_known_operation
 from dimweave.operators.scd import scd2
 from dimweave.quality.engine import check
 from dimweave.quality.rules import ERROR, Rule
-from dimweave.runtime import cached, cut_lineage, run_together
+from dimweave.runtime import cut_lineage, run_together
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Batch, Commit
 from dimweave.streaming.dimensions import Dimension
@@ -32,9 +32,13 @@ def store_gated_history(
     """
     errors = [rule for rule in rules if rule.criticality == ERROR]
     checked = check(cut_lineage(feed.distinct()), errors)
-    with cached(checked.flagged):
-        quarantine.overwrite(checked.quarantined())
-        return table.overwrite(scd2(checked.valid(), spec))
+    admitted, withheld = checked.valid(), checked.quarantined()
+    history, _ = run_together(
+        feed.sparkSession,
+        lambda: table.overwrite(scd2(admitted, spec)),
+        lambda: quarantine.overwrite(withheld),
+    )
+    return history
 
 
 class OperationGate:
@@ -61,7 +65,7 @@ class OperationGate:
         """
         held = self.quarantine.read().withColumn("__respelt", ascii_upper(F.trim(OPERATION)))
         repairable = is_known_operation("__respelt")
-        repaired = held.where(repairable).withColumn(OPERATION, F.col("__respelt")).drop("__respelt")
+        repaired = held.where(repairable).drop(OPERATION).withColumnRenamed("__respelt", OPERATION)
         commit = self._dimension.apply(repaired, self._dimension.state.next_batch("replay"))
         self.quarantine.replace(held.where(~repairable), self.quarantine.next_batch("replay"))
         return commit

@@ -15,7 +15,13 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from dimweave.customers import CUSTOMER_CHANGES, FEED_SCHEMA
+from dimweave.customers import (
+    BRONZE_TABLE,
+    CUSTOMER_CHANGES,
+    FEED_SCHEMA,
+    GOLD_TABLE,
+    SILVER_TABLES,
+)
 from dimweave.operators.layers import current_members
 from dimweave.sources.catalog import Namespace, Table
 from dimweave.sources.folders import Folder
@@ -51,7 +57,7 @@ class Variant(Enum):
 
 
 class Medallion:
-    """One variant's three tables. Opening it creates them, or finds them as the last run left them.
+    """One variant's three tables. Opening it creates them, or finds them as they were left.
 
     ``feed_schema`` may gain attributes between runs, which widens all three tables and keeps
     their rows. The SQL variants name their columns in their statements.
@@ -78,13 +84,18 @@ class Medallion:
         counts = [f"(SELECT count(*) FROM {t.name}) AS {n}_rows" for n, t in self.tables.items()]
         return self._spark.sql(f"SELECT {', '.join(counts)}")
 
-    def refresh(self, source: str) -> None:
-        """Take the files that are new in the folder ``source`` through all layers, and stop."""
+    def refresh(self, source: str, max_batch_bytes: int | None = None) -> None:
+        """Take the files that are new in the folder ``source`` through all layers, and stop.
+
+        With ``max_batch_bytes``, Silver takes a large backlog in several batches, so that a
+        failure repeats only one. Gold is written only if Silver has moved on since.
+        """
         append_stream(self._events(source), self.bronze)
-        self.dimension.follow(self.bronze.read_stream())
-        self._publish_gold()
+        batching = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+        self.dimension.follow(self.bronze.read_stream(**batching))
+        self.gold.overwrite(self._current_customers(), edition=self.dimension.state.version)
 
-    def full_refresh(self, source: str) -> None:
+    def full_refresh(self, source: str, max_batch_bytes: int | None = None) -> None:
         """Discard progress, state and all three tables together, and replay ``source``.
 
         All of them live in folders of one *generation*. Starting the next generation is a single
@@ -95,7 +106,20 @@ class Medallion:
         self.dimension.forget()
         self.bronze.forget()
         self._open(self._last_generation() + 1)
-        self.refresh(source)
+        self.refresh(source, max_batch_bytes)
+
+    def expired_folders(self) -> list[str]:
+        """The folders that the three tables no longer read. Ask between runs, not during one."""
+        earlier = [
+            self._generation_folder(layer, generation)
+            for generation in range(1, self._last_generation())
+            for layer in LAYERS
+        ]
+        superseded = self.dimension.state.expired_folders() + self.gold.expired_folders()
+        return [folder for folder in earlier if Folder(self._spark, folder).exists()] + superseded
+
+    def _generation_folder(self, layer: str, generation: int) -> str:
+        return f"{self.namespace.folder(self.variant.schema(layer))}/generation-{generation}"
 
     def _last_generation(self) -> int:
         folder = Folder(self._spark, self.namespace.folder(self.variant.schema("bronze")))
@@ -104,36 +128,32 @@ class Medallion:
 
     def _open(self, generation: int) -> None:
         def table(layer: str, name: str, comment: str) -> Table:
-            schema = self.variant.schema(layer)
-            location = f"{self.namespace.folder(schema)}/generation-{generation}/{name}"
-            return replace(self.namespace.table(schema, name, comment), location=location)
+            named = self.namespace.table(self.variant.schema(layer), name, comment)
+            return replace(named, location=f"{self._generation_folder(layer, generation)}/{name}")
 
-        scd_type = self.variant.scd_type
-        kept = "The latest state" if scd_type == 1 else "Every version"
-        self.bronze = table("bronze", "customer_cdc", "Every delivered customer change event.")
-        self.silver = table("silver", f"customer_dim_scd{scd_type}", f"{kept} of each customer.")
-        self.gold = table("gold", "customer_current", "The customers who exist now.")
+        self.bronze = table("bronze", *BRONZE_TABLE)
+        self.silver = table("silver", *SILVER_TABLES[self.variant.scd_type])
+        self.gold = table("gold", *GOLD_TABLE)
 
         self.bronze.declare(self._feed_schema)
         dimension_class = _DIMENSIONS[self.variant]
         self.dimension = dimension_class(self.silver, CUSTOMER_CHANGES, self._feed_schema)
-        self.gold.declare(current_members(self.dimension.read()).schema)
+        self.gold.declare(StructType([self._feed_schema[name] for name in self.dimension.columns]))
 
     def _events(self, source: str) -> DataFrame:
         if not self.variant.in_sql:
             return parse_events(stream_lines(self._spark, source), self._feed_schema)
         landing = self.namespace.table(self.variant.schema("bronze"), "landing")
         landing.forget()
-        source_path = Folder(self._spark, source).uri
-        self._spark.sql(_statement("landing"), {"landing": landing.name, "source_path": source_path})
-        return self._spark.sql(_statement("bronze"), {"landing": landing.name})
-
-    def _publish_gold(self) -> None:
-        if self.variant.in_sql:
-            names = {"silver": self.silver.name, "gold": self.gold.name}
-            self._spark.sql(_statement(f"gold_type{self.variant.scd_type}"), names)
-        else:
-            self.gold.overwrite(current_members(self.dimension.read()))
+        names = {"landing": landing.name, "source_path": Folder(self._spark, source).uri}
+        self._spark.sql(_statement("landing"), names)
+        return self._spark.sql(_statement("bronze"), names)
+
+    def _current_customers(self) -> DataFrame:
+        if not self.variant.in_sql:
+            return current_members(self.dimension.read())
+        statement = _statement(f"gold_type{self.variant.scd_type}")
+        return self._spark.sql(statement, {"silver": self.silver.name})
 
 
 class _SqlLatestDimension(LatestDimension):

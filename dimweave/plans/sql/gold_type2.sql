@@ -1,5 +1,4 @@
 -- Gold over a Type 2 dimension: the open versions, without their bounds.
-INSERT OVERWRITE IDENTIFIER(:gold)
 SELECT customer_id, first_name, last_name, email, city, state
 FROM IDENTIFIER(:silver)
 WHERE __END_AT IS NULL

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimweave.customers import OPERATION, SEQUENCE_NUM
 from dimweave.functions.columns import quote
-from dimweave.operators.events import SEQUENCE, ChangeSpec
+from dimweave.operators.events import ChangeSpec
 from dimweave.operators.history import dropped_by_repair, history_as_events, repair_history
 from dimweave.operators.layers import current_members
 from dimweave.operators.scd import scd1_merge
@@ -34,14 +34,14 @@ def adopt_latest(table: Table, stored: DataFrame, feed: DataFrame, spec: ChangeS
 
 
 def seed_history(dimension: HistoryDimension, history: DataFrame) -> None:
-    """Load another loader's versions into ``dimension``, where events of any age can correct them."""
+    """Load another loader's versions into ``dimension``, for events of any age to correct."""
     events = history_as_events(history, dimension.spec.keys, OPERATION, SEQUENCE_NUM)
     dimension.apply(cut_lineage(events), Batch("seed"))
 
 
 def apply_snapshots(dimension: Dimension, snapshots: Snapshots) -> None:
     """Extend ``dimension`` by the extracts that are newer than its events."""
-    position, applied = F.col(quote(snapshots.position)), dimension.state.highest(SEQUENCE)
+    position, applied = F.col(quote(snapshots.position)), dimension.last_position()
     if applied is not None:
         snapshots = replace(snapshots, rows=snapshots.rows.where(position > applied))
     events = snapshots.changes(OPERATION, SEQUENCE_NUM, base=current_members(dimension.read()))
@@ -51,7 +51,7 @@ def apply_snapshots(dimension: Dimension, snapshots: Snapshots) -> None:
 def store_repaired_history(
     history: DataFrame, keys: Sequence[str], table: Table, quarantine: Table
 ) -> DataFrame:
-    """Write the repaired history, and the rows it had to drop with the reason. Returns the former."""
+    """Write and return the repaired history, and quarantine the dropped rows with the reason."""
     repaired = table.overwrite(repair_history(history, keys))
     quarantine.overwrite(dropped_by_repair(history, repaired, keys))
     return repaired

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from dimweave.operators.diff import table_diff
 from dimweave.plans.medallion import LAYERS, Medallion, Variant
 from dimweave.quality.audit import AuditTables, audit_table
-from dimweave.quality.rules import Rule, parse_rules
+from dimweave.quality.rules import Rule, bundled_rules
 from dimweave.runtime import run_together
 from dimweave.sources.catalog import Namespace, Table
 
@@ -22,9 +21,7 @@ def layer_rules(layer: str, scd_type: int = 1) -> list[Rule]:
     """The rules that a layer must keep. Only Silver's depend on the type of the dimension."""
     if layer not in LAYERS:
         raise ValueError(f"the layers are {', '.join(LAYERS)}, not {layer!r}")
-    name = f"silver_type{scd_type}" if layer == "silver" else layer
-    rule_file = files("dimweave.quality") / "layer_rules" / f"{name}.yml"
-    return parse_rules(rule_file.read_text(encoding="utf-8"))
+    return bundled_rules(f"silver_type{scd_type}" if layer == "silver" else layer)
 
 
 def audit_layer(
@@ -49,9 +46,8 @@ def validate_layers(medallion: Medallion) -> DataFrame:
     spark, run_id = medallion.namespace.spark, uuid.uuid4().hex
     metrics = []
     for layer, table in medallion.tables.items():
-        recorded = audit_layer(spark, medallion.variant, layer, table.name, run_id).metrics.read()
-        this_run = recorded.where(F.col("run_id") == run_id)
-        metrics.append(this_run.select(F.lit(layer).alias("layer"), "metric", "row_count"))
+        results = audit_layer(spark, medallion.variant, layer, table.name, run_id)
+        metrics.append(results.run_metrics(run_id).select(F.lit(layer).alias("layer"), "*"))
     return reduce(DataFrame.union, metrics)
 
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimweave.quality.engine import Checked, check
 from dimweave.quality.rules import Rule
-from dimweave.runtime import cached, run_together
+from dimweave.runtime import run_together
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Batch
 from dimweave.streaming.runs import for_each_batch
@@ -38,6 +37,10 @@ class AuditTables(NamedTuple):
             table.sibling("dq_metrics", f"Row and failure counts of each audit of {table.name}."),
         )
 
+    def run_metrics(self, run_id: str) -> DataFrame:
+        """``(metric, row_count)`` as one run recorded them."""
+        return self.metrics.read().where(F.col("run_id") == run_id).select("metric", "row_count")
+
 
 def audit_table(
     table: Table, rules: Sequence[Rule], run_name: str, run_id: str | None = None
@@ -45,13 +48,14 @@ def audit_table(
     """Replace the valid and the quarantined rows, then add this run's metrics to earlier ones."""
     results = AuditTables.beside(table)
     checked = check(table.read(), rules)
-    with cached(checked.flagged):
-        run_together(
-            table.spark,
-            partial(results.output.overwrite, checked.valid()),
-            partial(results.quarantine.overwrite, checked.quarantined()),
-        )
-        results.metrics.append(_run_metrics(checked, run_name, run_id or uuid.uuid4().hex))
+    # Two scans cost less than caching the table, and hold no memory.
+    valid, quarantined = run_together(
+        table.spark,
+        partial(results.output.overwrite, checked.valid()),
+        partial(results.quarantine.overwrite, checked.quarantined()),
+    )
+    metrics = checked.metrics_of(valid, quarantined)
+    results.metrics.append(_labelled(metrics, run_name, run_id or uuid.uuid4().hex))
     return results
 
 
@@ -64,24 +68,22 @@ def audit_stream(
     """
 
     def outcomes(checked: Checked, run_id: str) -> list[DataFrame]:
-        return [checked.valid(), checked.quarantined(), _run_metrics(checked, run_name, run_id)]
+        metrics = _labelled(checked.metrics(), run_name, run_id)
+        return [checked.valid(), checked.quarantined(), metrics]
 
-    planned = check(stream, rules)
-    targets = [
-        AppendTable(table, rows.schema) for table, rows in zip(results, outcomes(planned, ""))
-    ]
+    planned = outcomes(check(stream, rules), run_id="")
+    targets = [AppendTable(table, rows.schema) for table, rows in zip(results, planned)]
 
-    def route(flagged: DataFrame, batch: Batch) -> None:
-        with cached(flagged):
-            routed = zip(targets, outcomes(replace(planned, flagged=flagged), str(batch.number)))
-            writes = [partial(target.write, rows, batch) for target, rows in routed]
-            run_together(flagged.sparkSession, *writes)
+    def route(rows: DataFrame, batch: Batch) -> None:
+        routed = zip(targets, outcomes(Checked(rows, rules), run_id=str(batch.number)))
+        writes = [partial(target.write, outcome, batch) for target, outcome in routed]
+        run_together(rows.sparkSession, *writes)
 
-    for_each_batch(planned.flagged, targets[0], route)
+    for_each_batch(stream, targets[0], route)
 
 
-def _run_metrics(checked: Checked, run_name: str, run_id: str) -> DataFrame:
-    return checked.metrics().select(
+def _labelled(metrics: DataFrame, run_name: str, run_id: str) -> DataFrame:
+    return metrics.select(
         F.lit(run_name).alias("run_name"),
         F.lit(run_id).alias("run_id"),
         F.current_timestamp().alias("audited_at"),

@@ -4,140 +4,180 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimweave.functions.columns import quoted
+from dimweave.functions.columns import all_present, quoted
 from dimweave.operators.skew import salted_join
 from dimweave.quality.rules import ERROR, UNIQUE, WARN, Rule, validate_rules
+from dimweave.runtime import reusable
 
 ERRORS = "_errors"
 WARNINGS = "_warnings"
 
+_FINDINGS = {ERROR: ERRORS, WARN: WARNINGS}
+
+
+def check(rows: DataFrame, rules: Sequence[Rule]) -> Checked:
+    """Validate ``rules`` against the schema of ``rows``, without reading any, and apply them."""
+    validate_rules(rows.sparkSession, rules, rows.schema, streaming=rows.isStreaming)
+    return Checked(rows, rules)
+
 
 @dataclass(frozen=True)
 class Checked:
-    """Rows with a flag for each rule that they fail. Cache ``flagged`` to take several results."""
+    """The results of valid ``rules`` on ``rows``.
+
+    Row rules are one projection. Each uniqueness rule adds a join with its duplicated values,
+    which are found once for all results.
+    """
 
-    flagged: DataFrame
+    rows: DataFrame
     rules: Sequence[Rule]
 
     def valid(self) -> DataFrame:
         """The rows without an error, with their own columns only."""
-        return self.flagged.where(f"NOT {self._any(ERROR)}").drop(*self._flags())
+        return self._flagged.where(f"NOT {self._any(ERROR)}").drop(*self._flags)
 
     def annotated(self) -> DataFrame:
         """Every row, with ``_errors`` and ``_warnings`` as arrays of rule name and message."""
-        return self._annotate(self.flagged)
+        return self._annotate(self._flagged)
 
     def quarantined(self) -> DataFrame:
         """The annotated rows that have any finding. One with only warnings is also valid."""
-        return self._annotate(self.flagged.where(self._any(ERROR, WARN)))
+        return self._annotate(self._flagged.where(self._any(ERROR, WARN)))
 
     def findings(self) -> DataFrame:
         """One row per row and failed rule, with ``rule_name``, ``criticality`` and ``message``."""
-        rules = [
-            _struct(rule_name=rule.name, criticality=rule.criticality, message=rule.message)
-            for rule in self.rules
-        ]
-        failed = _those_flagged(
-            list(zip(self._flags(), rules)), "rule_name string, criticality string, message string"
-        )
-        failing = self.flagged.where(self._any(ERROR, WARN))
-        return failing.select("*", F.inline(failed)).drop(*self._flags())
+        fields = {"rule_name": "name", "criticality": "criticality", "message": "message"}
+        failing = self._flagged.where(self._any(ERROR, WARN))
+        return failing.select("*", F.inline(self._failed(fields, ERROR, WARN))).drop(*self._flags)
 
     def metrics(self) -> DataFrame:
-        """``(metric, row_count)``: input, valid, error and warning rows, and each rule's failures."""
-        totals = [
-            ("input_rows", "true"),
-            ("valid_rows", f"NOT {self._any(ERROR)}"),
-            ("error_rows", self._any(ERROR)),
-            ("warning_rows", self._any(WARN)),
+        """``(metric, row_count)``: input, valid, error and warning rows, and failures per rule."""
+        return self._metrics(self._flagged, is_valid=f"NOT {self._any(ERROR)}")
+
+    def metrics_of(self, valid: DataFrame, quarantined: DataFrame) -> DataFrame:
+        """:meth:`metrics` from the two results once they are stored, reading only the findings."""
+        flags = [
+            F.array_contains(F.col(_FINDINGS[rule.criticality])["name"], rule.name).alias(flag)
+            for flag, rule in self._flags.items()
         ]
-        per_rule = zip([rule.name for rule in self.rules], self._flags())
-        return self._tally([*totals, *per_rule]).selectExpr("name AS metric", "hits AS row_count")
-
-    def failures_per_rule(self, by: Sequence[str] = ()) -> DataFrame:
-        """``(rule_name, row_count, failed_rows)`` for each rule, in each group ``by``."""
-        per_rule = list(zip([rule.name for rule in self.rules], self._flags()))
-        return self._tally(per_rule, by).selectExpr(
-            *quoted(by), "name AS rule_name", "__rows AS row_count", "hits AS failed_rows"
+        both = quarantined.select(*flags, F.lit(False).alias("__valid")).unionByName(
+            valid.select(F.lit(True).alias("__valid")), allowMissingColumns=True
         )
+        return self._metrics(both, is_valid="__valid")
 
-    def _flags(self) -> list[str]:
-        return [_flag(index) for index in range(len(self.rules))]
-
-    def _any(self, *criticalities: str) -> str:
-        flags = [f for f, rule in zip(self._flags(), self.rules) if rule.criticality in criticalities]
-        return f"({' OR '.join(flags) or 'false'})"
+    def failures_per_rule(self, by: Sequence[str] = ()) -> DataFrame:
+        """``(rule_name, row_count, failed_rows)`` for each rule, in each group ``by``.
 
-    def _annotate(self, rows: DataFrame) -> DataFrame:
-        def found(criticality: str) -> Column:
-            findings = [
-                (flag, _struct(name=rule.name, message=rule.message))
-                for flag, rule in zip(self._flags(), self.rules)
-                if rule.criticality == criticality
-            ]
-            return _those_flagged(findings, "name string, message string")
-
-        return rows.withColumns({ERRORS: found(ERROR), WARNINGS: found(WARN)}).drop(*self._flags())
-
-    def _tally(self, conditions: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
-        """Count all conditions in one aggregation, then turn the counts into rows."""
-        counts = [
-            F.struct(F.lit(name).alias("name"), F.expr(f"count_if({condition}) AS hits"))
-            for name, condition in conditions
+        Each rule is counted on its own, so duplicated values need not be joined back to rows.
+        """
+        conditions = [
+            (rule.name, F.lit(False) if rule.function == UNIQUE else rule.fails())
+            for rule in self.rules
         ]
-        listed = F.array(*counts).cast("array<struct<name string, hits bigint>>")
+        counts = [_tally(self.rows, conditions, by)]
+        counts += [_tally_duplicates(self.rows, r, by) for r in self.rules if r.function == UNIQUE]
         return (
-            self.flagged.groupBy(*quoted(by))
-            .agg(F.expr("count(*) AS __rows"), listed.alias("__counts"))
-            .select("*", F.inline("__counts"))
+            reduce(DataFrame.unionByName, counts)
+            .groupBy(*quoted(by), F.col("__name").alias("rule_name"))
+            .agg(F.sum("__rows").alias("row_count"), F.sum("__hits").alias("failed_rows"))
         )
 
+    @cached_property
+    def _flags(self) -> dict[str, Rule]:
+        return {f"__failed_{index}": rule for index, rule in enumerate(self.rules)}
 
-def check(rows: DataFrame, rules: Sequence[Rule]) -> Checked:
-    """Validate ``rules`` against the schema of ``rows``, then flag the rows that fail them.
-
-    Row rules are one projection. Each uniqueness rule adds a join with the duplicated values.
-    """
-    validate_rules(rows.sparkSession, rules, rows.schema)
-    return flag_failures(rows, rules)
-
-
-def flag_failures(rows: DataFrame, rules: Sequence[Rule]) -> Checked:
-    """:func:`check` for rules that have been validated already."""
-    row_rules = {}
-    for index, rule in enumerate(rules):
-        if rule.function == UNIQUE and not rows.isStreaming:
-            rows = _flag_duplicates(rows, rule.arguments["columns"], _flag(index))
-        else:
-            row_rules[_flag(index)] = rule.fails()
-    return Checked(rows.withColumns(row_rules), rules)
-
-
-def _flag_duplicates(rows: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
-    """Flag every row that equals another in ``columns``, none of them null.
-
-    A count over a window would put all copies of a value in one task. Here they are counted
-    before the shuffle, and only the duplicated values, usually few, are joined back.
-    """
-    keys = {f"__unique_{index}": F.col(name) for index, name in enumerate(columns)}
-    keyed = rows.withColumns(keys)
-    counts = keyed.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).groupBy(*keys).count()
-    duplicated = counts.where("count > 1").selectExpr(*keys, f"true AS {flag}")
-    return salted_join(keyed, duplicated, list(keys), "left").fillna({flag: False}).drop(*keys)
-
-
-def _flag(index: int) -> str:
-    return f"__failed_{index}"
-
-
-def _struct(**texts: str) -> Column:
-    return F.struct(*[F.lit(text).alias(name) for name, text in texts.items()])
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        flagged = self.rows.withColumns(
+            {flag: rule.fails() for flag, rule in self._flags.items() if rule.function != UNIQUE}
+        )
+        for flag, rule in self._flags.items():
+            if rule.function == UNIQUE:
+                flagged = self._flag_duplicates(flagged, rule, flag)
+        return flagged
+
+    def _flag_duplicates(self, flagged: DataFrame, rule: Rule, flag: str) -> DataFrame:
+        """Flag every row that equals another in the rule's columns, none of them null.
+
+        A count over a window would put all copies of a value in one task. Here they are counted
+        before the shuffle. The duplicated values are stored, so Spark knows their size; if they
+        are as few as they should be, the rows themselves are not shuffled at all.
+        """
+        keys = _unique_keys(rule)
+        values = self.rows.withColumns(keys).select(*keys)
+        counts = values.where(all_present(keys)).groupBy(*keys).count()
+        duplicated = reusable(counts.where("count > 1").select(*keys, F.lit(True).alias(flag)))
+        joined = salted_join(flagged.withColumns(keys), duplicated, [*keys], "left", sampled=values)
+        return joined.withColumn(flag, F.isnotnull(flag)).drop(*keys)
 
+    def _any(self, *criticalities: str) -> str:
+        flags = [flag for flag, rule in self._flags.items() if rule.criticality in criticalities]
+        return f"({' OR '.join(flags) or 'false'})"
 
-def _those_flagged(items: Sequence[tuple[str, Column]], fields: str) -> Column:
-    candidates = F.array(*[F.when(F.col(flag), item) for flag, item in items])
-    return F.array_compact(candidates.cast(f"array<struct<{fields}>>"))
+    def _failed(self, fields: dict[str, str], *criticalities: str) -> Column:
+        """An array with a struct for each failed rule, whose ``fields`` name its attributes."""
+        candidates = [
+            F.when(F.col(flag), F.struct(*[F.lit(getattr(rule, a)) for a in fields.values()]))
+            for flag, rule in self._flags.items()
+            if rule.criticality in criticalities
+        ]
+        shape = ", ".join(f"{field} string" for field in fields)
+        return F.array_compact(F.array(*candidates).cast(f"array<struct<{shape}>>"))
+
+    def _annotate(self, flagged: DataFrame) -> DataFrame:
+        fields = {"name": "name", "message": "message"}
+        findings = {column: self._failed(fields, level) for level, column in _FINDINGS.items()}
+        return flagged.withColumns(findings).drop(*self._flags)
+
+    def _metrics(self, flagged: DataFrame, is_valid: str) -> DataFrame:
+        conditions = [
+            ("input_rows", f"{is_valid} OR {self._any(ERROR)}"),
+            ("valid_rows", is_valid),
+            ("error_rows", self._any(ERROR)),
+            ("warning_rows", self._any(WARN)),
+            *[(rule.name, flag) for flag, rule in self._flags.items()],
+        ]
+        counts = _tally(flagged, [(name, F.expr(condition)) for name, condition in conditions])
+        return counts.selectExpr("__name AS metric", "__hits AS row_count")
+
+
+def _unique_keys(rule: Rule) -> dict[str, Column]:
+    """A uniqueness rule's columns, which may be nested fields, under plain names."""
+    return {f"__unique_{n}": F.col(name) for n, name in enumerate(rule.arguments["columns"])}
+
+
+def _tally(
+    rows: DataFrame, conditions: Sequence[tuple[str, Column]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Each condition's ``__name`` and ``__hits`` among a group's ``__rows``, in one aggregation."""
+    counts = [F.struct(F.lit(name), F.count_if(condition)) for name, condition in conditions]
+    listed = F.array(*counts).cast("array<struct<__name string, __hits bigint>>")
+    return (
+        rows.groupBy(*quoted(by))
+        .agg(F.count("*").alias("__rows"), listed.alias("__counts"))
+        .select(*quoted(by), "__rows", F.inline("__counts"))
+    )
+
+
+def _tally_duplicates(rows: DataFrame, rule: Rule, by: Sequence[str]) -> DataFrame:
+    """What a uniqueness rule adds to :func:`_tally`. A value's copies may lie in several groups."""
+    keys = _unique_keys(rule)
+    counts = (
+        rows.withColumns(keys)
+        .where(all_present(keys))
+        .groupBy(*keys, *quoted(by))
+        .agg(F.count("*").alias("__copies"))
+    )
+    in_all_groups = F.sum("__copies").over(Window.partitionBy(*keys)) if by else F.col("__copies")
+    return (
+        counts.withColumn("__overall", in_all_groups)
+        .where("__overall > 1")
+        .groupBy(*quoted(by))
+        .agg(F.sum("__copies").alias("__hits"))
+        .withColumns({"__name": F.lit(rule.name), "__rows": F.lit(0)})
+    )

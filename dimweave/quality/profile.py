@@ -9,7 +9,7 @@ from dimweave.functions.columns import quoted
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
-    """``(column_name, value, count)`` for the text of every value, from one scan and one shuffle."""
+    """``(column_name, value, count)`` for the text of every value, by one scan and one shuffle."""
     texts = F.array(*[F.col(name).cast("string") for name in quoted(rows.columns)])
     return (
         rows.select(F.posexplode(texts).alias("index", "value"))

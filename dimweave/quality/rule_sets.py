@@ -12,14 +12,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 
-from dimweave.quality.engine import Checked, flag_failures
-from dimweave.quality.rules import Rule, rule_problems
+from dimweave.quality.engine import Checked
+from dimweave.quality.rules import InvalidRules, Rule, rule_problems
 from dimweave.sources.catalog import empty_frame, small_frame
 
 APPLIED = "applied"
 INVALID = "invalid"
 SET_REJECTED = "set_rejected"
 
+MAX_RULES = 10_000
+
 ARGUMENTS = ("column", "regex", "expression", "msg", "columns")
 RULE_COLUMNS = """rule_id bigint, rule_set string, target_table string, rule_name string,
     criticality string, check_kind string, arg_column string, arg_regex string,
@@ -44,8 +46,11 @@ class RuleSets:
         self._spark = rules.sparkSession
         self._tables = tables
         shapes = {name: empty_frame(self._spark, rows.schema) for name, rows in tables.items()}
-        # Rules are hand-written settings that become expressions of a plan, so they are collected.
-        self._stored = [_judge(row, shapes) for row in rules.collect()]
+        # Rules are hand-written settings that become expressions of a plan, so they are fetched.
+        fetched = rules.take(MAX_RULES + 1)
+        if len(fetched) > MAX_RULES:
+            raise InvalidRules([f"more than {MAX_RULES} rules; run their sets in several parts"])
+        self._stored = [_judge(row, shapes) for row in fetched]
         self.rejections: dict[str, list[str]] = {}
         for stored in self._stored:
             for problem in stored.problems:
@@ -57,8 +62,8 @@ class RuleSets:
     def statuses(self) -> DataFrame:
         """Each rule's ``status``, and the ``reason`` if it is invalid."""
         verdicts = [
-            (stored.rule_id, stored.rule_set, self._status(stored), "; ".join(stored.problems) or None)
-            for stored in self._stored
+            (each.rule_id, each.rule_set, self._status(each), "; ".join(each.problems) or None)
+            for each in self._stored
         ]
         schema = "rule_id bigint, rule_set string, status string, reason string"
         return small_frame(self._spark, verdicts, schema)
@@ -83,7 +88,7 @@ class RuleSets:
 
     def _check(self, target: str) -> Checked:
         rules = [s.rule for s in self._stored if s.target == target and self._status(s) == APPLIED]
-        return flag_failures(self._tables[target], rules)
+        return Checked(self._tables[target], rules)
 
 
 def _judge(row: Row, shapes: Mapping[str, DataFrame]) -> _StoredRule:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 from typing import Any
 
 import yaml
@@ -94,6 +95,12 @@ def parse_rules(text: str) -> list[Rule]:
     return rules_from_entries(entries)
 
 
+def bundled_rules(name: str) -> list[Rule]:
+    """The rules in one of the files that come with the library, in ``rule_files``."""
+    rule_file = files(__package__) / "rule_files" / f"{name}.yml"
+    return parse_rules(rule_file.read_text(encoding="utf-8"))
+
+
 def rules_from_entries(entries: Sequence[Mapping[str, Any]]) -> list[Rule]:
     """The rules in a list of dictionaries that is shaped like a rule file."""
     if not isinstance(entries, (list, tuple)):
@@ -120,9 +127,13 @@ def dump_rules(rules: Sequence[Rule]) -> str:
     return yaml.safe_dump(entries, sort_keys=False, allow_unicode=True)
 
 
-def validate_rules(spark: SparkSession, rules: Sequence[Rule], schema: StructType) -> None:
-    """Raise :class:`InvalidRules` unless every rule can be applied to a table of ``schema``."""
+def validate_rules(
+    spark: SparkSession, rules: Sequence[Rule], schema: StructType, streaming: bool = False
+) -> None:
+    """Raise :class:`InvalidRules` unless every rule suits a table, or a stream, of ``schema``."""
     _require_valid(rules, empty_frame(spark, schema))
+    if streaming and (unique := [rule for rule in rules if rule.function == UNIQUE]):
+        raise InvalidRules([f"{rule.name}: a stream cannot check {UNIQUE}" for rule in unique])
 
 
 def rule_problems(rule: Rule, no_rows: DataFrame | None = None) -> list[str]:
@@ -140,7 +151,7 @@ def rule_problems(rule: Rule, no_rows: DataFrame | None = None) -> list[str]:
 def _require_valid(rules: Sequence[Rule], no_rows: DataFrame | None) -> None:
     problems = [f"{rule.name}: {text}" for rule in rules for text in rule_problems(rule, no_rows)]
     names = Counter(str(rule.name) for rule in rules)
-    problems += [f"{name}: the name is used {uses} times" for name, uses in names.items() if uses > 1]
+    problems += [f"{name}: the name is used {n} times" for name, n in names.items() if n > 1]
     if problems:
         raise InvalidRules(problems)
 

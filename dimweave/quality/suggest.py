@@ -3,38 +3,47 @@
 A rule is suggested when all but a ``tolerance`` of the rows keep it, so the dirt in a table does
 not hide its rules. Spark reduces the table to a few figures per column, from which the candidates
 are written; the rule engine then counts exactly how many rows fail each.
+
+Patterns are learnt from *shapes*. ``Ab-12`` has the shape ``Aa-99``, which suits codes, and the
+loose shape ``a-9``, in which a word of any script and length is one symbol.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from dimweave.functions.columns import is_orderable, quote
+from dimweave.functions.columns import is_orderable, quote, quoted
+from dimweave.functions.text import LOOSE_EMAIL, matches_wholly
 from dimweave.quality.engine import check
 from dimweave.quality.profile import value_counts
 from dimweave.quality.rule_sets import ARGUMENTS, RULE_COLUMNS
 from dimweave.quality.rules import ERROR, NOT_EMPTY, NOT_NULL, REGEX, SQL, UNIQUE, WARN, Rule
-from dimweave.runtime import cached, run_together
+from dimweave.runtime import run_together
 from dimweave.sources.catalog import small_frame
 
 MAX_ALLOWED_VALUES = 12
 MAX_SHAPES = 3
 
-# A column has a closed set of values only if each was seen this often on average.
+# An allowed value holds this share of its column, and a list of them this many rows on average.
+_MIN_VALUE_SHARE = 0.01
 _MIN_ROWS_PER_VALUE = 20
-# The standard error of the distinct counts that preselect keys.
-_SKETCH_ERROR = 0.02
+# How far below the truth the distinct counts that preselect keys may fall.
+_SKETCH_ERROR = 0.05
 
-# The symbol that stands for each class of characters in the shape of a value.
-_CLASSES = {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"}
+# What each symbol stands for in the two kinds of shape, the tighter first.
+_SHAPES = {
+    "shape": {"A": "[A-Z]", "a": "[a-z]", "9": "[0-9]"},
+    "loose_shape": {"a": r"[\p{L}\p{M}]+", "9": "[0-9]+"},
+}
 
 
 class Suggestion(NamedTuple):
@@ -46,12 +55,17 @@ class Suggestion(NamedTuple):
 
 
 def suggest_rules(rows: DataFrame, tolerance: float = 0.1) -> list[Suggestion]:
-    """Suggest required columns, keys of one or two columns, allowed values, patterns and ranges."""
-    candidates = {rule.name: rule for rule in _candidates(rows, 1 - tolerance)}
+    """Suggest required columns, keys of one or two columns, allowed values, patterns and signs."""
+    structural, textual = run_together(
+        rows.sparkSession,
+        lambda: list(_structural_rules(rows, 1 - tolerance)),
+        lambda: list(_text_rules(rows, 1 - tolerance)),
+    )
+    candidates = {rule.name: rule for rule in structural + textual}
     verdicts = check(rows, list(candidates.values())).failures_per_rule().collect()
     return [
         Suggestion(candidates[verdict.rule_name], verdict.row_count, verdict.failed_rows)
-        for verdict in verdicts
+        for verdict in sorted(verdicts)
         if verdict.failed_rows <= tolerance * verdict.row_count
     ]
 
@@ -60,118 +74,129 @@ def suggest_rule_sets(tables: Mapping[str, DataFrame], tolerance: float = 0.1) -
     """One suggested set per table, as rows that ``RuleSets`` can run, with each rule's record."""
     spark = next(iter(tables.values())).sparkSession
     learnt = run_together(spark, *[partial(suggest_rules, t, tolerance) for t in tables.values()])
-    records = [
-        (f"suggested_{target}", target, rule.name, rule.criticality, rule.function)
-        + tuple(rule.arguments.get(name) for name in ARGUMENTS)
-        + (checked_rows, failed_rows)
-        for target, suggestions in zip(tables, learnt)
-        for rule, checked_rows, failed_rows in suggestions
-    ]
-    numbered = [(rule_id, *record) for rule_id, record in enumerate(records, start=1)]
-    return small_frame(spark, numbered, f"{RULE_COLUMNS}, checked_rows bigint, failed_rows bigint")
-
-
-def _candidates(rows: DataFrame, coverage: float) -> Iterator[Rule]:
-    names = [field.name for field in rows.schema if is_orderable(field.dataType)]
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    figures = rows.selectExpr(
-        "count(*)",
-        _array(f"count({quote(name)})" for name in rows.columns),
-        _array(f"percentile_approx({quote(name)}, array(0.01, 0.99))" for name in integers),
+    records = []
+    for target, suggestions in zip(tables, learnt):
+        for rule, checked_rows, failed_rows in suggestions:
+            heading = (len(records) + 1, f"suggested_{target}", target, rule.name, rule.criticality)
+            arguments = [rule.arguments.get(name) for name in ARGUMENTS]
+            records.append((*heading, rule.function, *arguments, checked_rows, failed_rows))
+    return small_frame(spark, records, f"{RULE_COLUMNS}, checked_rows bigint, failed_rows bigint")
+
+
+def _structural_rules(rows: DataFrame, coverage: float) -> Iterator[Rule]:
+    """The columns that are nearly always filled or positive, and those that nearly make a key."""
+    types = {field.name: field.dataType for field in rows.schema}
+    integers = [name for name in types if isinstance(types[name], IntegralType)]
+    comparable = [name for name in types if is_orderable(types[name])]
+    groups = [*combinations(comparable, 1), *combinations(comparable, 2)]
+    total, filled, positive, distinct = rows.select(
+        F.count("*"),
+        F.array(*map(F.count, quoted(types))),
+        F.array(*[F.expr(f"count_if({name} > 0)") for name in quoted(integers)]),
+        F.array(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*quoted(g)))) for g in groups]),
     ).first()
-    total, filled = figures[0], dict(zip(rows.columns, figures[1]))
-    if not total:
-        return
+    enough = max(coverage * total, 1)
 
-    required = [name for name in rows.columns if filled[name] >= coverage * total]
+    required = [name for name, count in zip(types, filled) if count >= enough]
     for name in required:
-        function = NOT_EMPTY if name in texts else NOT_NULL
+        function = NOT_EMPTY if isinstance(types[name], StringType) else NOT_NULL
         yield Rule(f"{name}_required", ERROR, function, {"column": _identifier(name)})
-    yield from _keys(rows, [name for name in required if name in names], coverage * total)
-    for name, usual in zip(integers, figures[2]):
-        if usual and usual[0] > 0:
+    for name, count in zip(integers, positive):
+        if count >= enough:
             yield Rule(f"{name}_positive", WARN, SQL, {"expression": f"{_identifier(name)} > 0"})
-    if texts:
-        yield from _text_rules(rows.select(*map(quote, texts)), filled, coverage)
+    near_keys = [
+        group
+        for group, count in zip(groups, distinct)
+        if count >= enough * (1 - _SKETCH_ERROR) and set(group) <= set(required)
+    ]
+    yield from _narrowest_keys(rows, near_keys, allowed_failures=total - enough)
 
 
-def _keys(rows: DataFrame, names: Sequence[str], enough: float) -> Iterator[Rule]:
-    """The columns, and the pairs of other columns, that nearly always identify a row."""
-    groups = [(name,) for name in names] + list(combinations(names, 2))
-    sketches = _array(
-        f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(map(quote, group))})))"
-        for group in groups
-    )
-    distinct = dict(zip(groups, rows.selectExpr(sketches).first()[0]))
-    near_keys = [group for group in groups if distinct[group] >= enough * (1 - _SKETCH_ERROR)]
-    for group in near_keys:
-        if len(group) == 1 or not any((name,) in near_keys for name in group):
-            columns = [_identifier(name) for name in group]
-            yield Rule(f"{'_'.join(group)}_unique", ERROR, UNIQUE, {"columns": columns})
-
-
-def _text_rules(rows: DataFrame, filled: dict[str, int], coverage: float) -> Iterator[Rule]:
-    """For each text column, its few usual values or, failing that, its few usual shapes."""
-    shape = F.col("value")
-    for symbol, characters in _CLASSES.items():
-        shape = F.regexp_replace(shape, characters, symbol)
-    loose_shape = F.regexp_replace("shape", r"(A)A*|(a)a*|(9)9*", "$1$2$3")
-    with cached(value_counts(rows).where("value != ''")) as counts:
-        values = _commonest(counts)
-        shapes = counts.withColumn("shape", shape).groupBy("column_name", "shape").sum("count")
-        with cached(shapes):
-            exact = _commonest(shapes)
-            loose = _commonest(shapes.groupBy("column_name", loose_shape).sum("sum(count)"))
-
-    for name in rows.columns:
-        needed = coverage * filled[name]
-        allowed = [row for row in values.get(name, []) if row.rows >= 0.01 * filled[name]]
-        if _covering(allowed, needed) and filled[name] >= _MIN_ROWS_PER_VALUE * len(allowed):
-            listed = ", ".join(sorted(_sql_text(row.text) for row in allowed))
-            expression = f"{_identifier(name)} IN ({listed})"
+def _narrowest_keys(
+    rows: DataFrame, near_keys: Sequence[tuple[str, ...]], allowed_failures: float
+) -> list[Rule]:
+    """Many pairs of columns are unique by chance, so they count only where no single column is."""
+    rules = {1: [], 2: []}
+    for key in near_keys:
+        columns = [_identifier(name) for name in key]
+        rules[len(key)].append(Rule(f"{'_'.join(key)}_unique", ERROR, UNIQUE, {"columns": columns}))
+    if not (rules[1] and rules[2]):
+        return rules[1] + rules[2]
+    fewest = check(rows, rules[1]).failures_per_rule().agg(F.min("failed_rows")).first()[0]
+    return rules[1] if fewest <= allowed_failures else rules[2]
+
+
+def _text_rules(rows: DataFrame, coverage: float) -> Iterator[Rule]:
+    """For each text column, its few usual values or, failing that, the pattern that most follow."""
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    forms_by_column = _commonest_forms(rows.select(*quoted(texts))) if texts else {}
+    for name, forms in forms_by_column.items():
+        filled = forms["is_email"].total()
+        if allowed := _usual_values(forms["value"], filled, coverage):
+            expression = f"{_identifier(name)} IN ({', '.join(map(_sql_text, allowed))})"
             yield Rule(f"{name}_allowed", WARN, SQL, {"expression": expression})
-            continue
-        for found, fixed_length in ((exact, True), (loose, False)):
-            if usual := _covering(found.get(name, [])[:MAX_SHAPES], needed):
-                pattern = "|".join(_pattern(row.text, fixed_length) for row in usual)
-                arguments = {"column": _identifier(name), "regex": rf"\A(?:{pattern})\z"}
-                yield Rule(f"{name}_shape", WARN, REGEX, arguments)
-                break
+        elif pattern := _usual_pattern(forms, needed=coverage * filled):
+            arguments = {"column": _identifier(name), "regex": rf"\A(?:{pattern})\z"}
+            yield Rule(f"{name}_pattern", WARN, REGEX, arguments)
+
+
+def _commonest_forms(texts: DataFrame) -> dict[str, dict[str, Counter]]:
+    """Per column and form of its values, the rows of the ``MAX_ALLOWED_VALUES`` commonest."""
+    value = F.col("value")
+    forms = {form: _shape(value, symbols) for form, symbols in _SHAPES.items()}
+    forms["is_email"] = matches_wholly(value, LOOSE_EMAIL).cast("string")
+    commonest_first = Window.partitionBy("column_name", "form").orderBy(F.desc("rows"), "text")
+    commonest = (
+        value_counts(texts)
+        .where(value != "")
+        .withColumns(forms)
+        .unpivot(["column_name", "count"], ["value", *forms], "form", "text")
+        .groupBy("column_name", "form", "text")
+        .agg(F.sum("count").alias("rows"))
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(F.col("rank") <= MAX_ALLOWED_VALUES)
+    )
+    found = defaultdict(lambda: defaultdict(Counter))
+    for row in sorted(commonest.collect()):
+        found[row.column_name][row.form][row.text] = row.rows
+    return found
 
 
-def _commonest(counts: DataFrame) -> dict[str, list[Row]]:
-    """Each column's most frequent texts, from ``(column, text, rows)``; the commonest first."""
-    rank = F.row_number().over(Window.partitionBy("column").orderBy(F.desc("rows"), "text"))
-    ranked = counts.toDF("column", "text", "rows").withColumn("rank", rank)
-    top: dict[str, list[Row]] = {}
-    for row in sorted(ranked.where(f"rank <= {MAX_ALLOWED_VALUES}").collect(), key=lambda r: r.rank):
-        top.setdefault(row.column, []).append(row)
-    return top
+def _usual_values(counts: Counter, filled: int, coverage: float) -> list[str]:
+    usual = Counter({text: n for text, n in counts.items() if n >= _MIN_VALUE_SHARE * filled})
+    is_closed_list = usual.total() >= max(coverage * filled, _MIN_ROWS_PER_VALUE * len(usual))
+    return sorted(usual) if is_closed_list else []
 
 
-def _covering(commonest: Sequence[Row], needed: float) -> Sequence[Row]:
-    """The fewest of the commonest texts that account for ``needed`` rows; none if they cannot."""
-    covered = accumulate(row.rows for row in commonest)
-    return next((commonest[: n + 1] for n, rows in enumerate(covered) if rows >= needed), [])
+def _usual_pattern(forms: Mapping[str, Counter], needed: float) -> str | None:
+    """The email pattern, or else the fewest and tightest shapes, that ``needed`` rows follow."""
+    if forms["is_email"]["true"] >= needed:
+        return LOOSE_EMAIL
+    for form, symbols in _SHAPES.items():
+        shapes, rows = zip(*forms[form].most_common(MAX_SHAPES))
+        for taken, covered in enumerate(accumulate(rows), start=1):
+            if covered >= needed:
+                return "|".join(_pattern(shape, symbols) for shape in shapes[:taken])
+    return None
 
 
-def _pattern(shape: str, fixed_length: bool) -> str:
-    def repeat(run: re.Match[str]) -> str:
-        if run[1] not in _CLASSES:
-            return re.escape(run[0])
-        return _CLASSES[run[1]] + (f"{{{len(run[0])}}}" if fixed_length else "+")
+def _shape(text: Column, symbols: Mapping[str, str]) -> Column:
+    for symbol, pattern in symbols.items():
+        text = F.regexp_replace(text, pattern, symbol)
+    return text
 
-    return re.sub(r"(.)\1*", repeat, shape, flags=re.DOTALL)
+
+def _pattern(shape: str, symbols: Mapping[str, str]) -> str:
+    runs = [(symbol, len(list(run))) for symbol, run in groupby(shape)]
+    return "".join(
+        symbols.get(symbol, re.escape(symbol)) + (f"{{{length}}}" if length > 1 else "")
+        for symbol, length in runs
+    )
 
 
 def _identifier(name: str) -> str:
-    return name if re.fullmatch(r"[a-z_][a-z0-9_]*", name, re.IGNORECASE) else quote(name)
+    return name if re.fullmatch(r"[a-zA-Z_][a-zA-Z0-9_]*", name) else quote(name)
 
 
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _array(items: Iterator[str]) -> str:
-    return f"array({', '.join(items)})"

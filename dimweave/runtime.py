@@ -64,16 +64,6 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else cut_lineage(rows)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Blocks lost with an executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a setting a value for a while, unless the session has one of its own."""

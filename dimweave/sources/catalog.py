@@ -2,6 +2,9 @@
 
 All tables are external: the files are the truth, and a catalog entry can be made again from them.
 That lets a job resume in a new application even when the catalog does not persist.
+
+Overwriting a table deletes nothing. The new rows go to a folder of their own, an *edition*, and
+the table is pointed at it once it is whole, so neither readers nor a failure find it half written.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,8 @@ from dimweave.functions.columns import quoted
 from dimweave.runtime import scratch_folder
 from dimweave.sources.folders import Folder
 
+_EDITION = re.compile(r"edition-(\d+)-\w+", re.ASCII)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``: something to analyse a plan against without reading data."""
@@ -33,9 +39,20 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def write_new_folder(rows: DataFrame, parent: str, prefix: str) -> str:
+    """Write ``rows`` to a folder that no other attempt shares, and return its name.
+
+    The folder holds ``_SUCCESS`` if and only if it is whole.
+    """
+    name = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(f"{parent}/{name}")
+    return name
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's qualified name, the folder of its files and its comment. It need not exist yet."""
+    """A table's qualified name, its folder and its comment. It need not exist yet."""
 
     spark: SparkSession
     name: str
@@ -72,12 +89,12 @@ class Table:
     def declare(self, schema: StructType, partitioned_by: str | None = None) -> None:
         """Create the table over whatever its folder holds, or add the columns that it lacks."""
         if not self.exists():
-            Folder(self.spark, self.location).create()
+            self._folder.create()
             partitioning = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
                 f"{partitioning} COMMENT :comment LOCATION :location",
-                args={"comment": self.comment, "location": self.location},
+                args={"comment": self.comment, "location": self._current_folder()},
             )
             return
         present = self.read().columns
@@ -92,10 +109,20 @@ class Table:
             create = f"CREATE VIEW {self.name} COMMENT :comment AS {query}"
             self.spark.sql(create, args={"comment": self.comment})
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's columns and rows, even by none, and return them as stored."""
-        rows.write.saveAsTable(self.name, "parquet", "overwrite", path=self.location)
-        self.spark.sql(f"COMMENT ON TABLE {self.name} IS :comment", args={"comment": self.comment})
+    def overwrite(self, rows: DataFrame, edition: int | None = None) -> DataFrame:
+        """Replace the table's columns and rows, even by none, and return them as stored.
+
+        ``rows`` may read the table. An ``edition`` that it has already reached is not written.
+        """
+        reached = self._edition()
+        if edition is None or edition > reached:
+            write_new_folder(rows, self.location, f"edition-{edition or reached + 1:08d}")
+        if self.exists() and self.read().dtypes == rows.dtypes:
+            move = f"ALTER TABLE {self.name} SET LOCATION :location"
+            self.spark.sql(move, args={"location": self._current_folder()})
+        else:
+            self.forget()
+            self.declare(rows.schema)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -108,6 +135,11 @@ class Table:
         """Let the session see the files that were added since it last read the table."""
         self.spark.catalog.refreshTable(self.name)
 
+    def expired_folders(self) -> list[str]:
+        """The folders of earlier editions and failed attempts, for the owner to clear away."""
+        names = filter(_EDITION.fullmatch, self._folder.names())
+        return sorted({f"{self.location}/{name}" for name in names} - {self._current_folder()})
+
     def forget(self) -> None:
         """Take the name out of the catalog and leave every file where it is."""
         if not self.exists():
@@ -117,6 +149,17 @@ class Table:
             raise ValueError(f"dropping the {kind.lower()} table {self.name} would delete its data")
         self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
 
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.location)
+
+    def _edition(self) -> int:
+        return max((int(match[1]) for match in self._folder.finished(_EDITION)), default=0)
+
+    def _current_folder(self) -> str:
+        editions = self._folder.finished(_EDITION)
+        return f"{self.location}/{editions[-1][0]}" if editions else self.location
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -137,7 +180,7 @@ class Namespace:
 
     def folder(self, name: str) -> str:
         """The path of one of the namespace's folders."""
-        return f"{Folder(self.spark, self.root).uri}/{self._prefixed(name)}"
+        return f"{self._root_uri}/{self._prefixed(name)}"
 
     def table(self, schema: str, name: str, comment: str = "") -> Table:
         """A table in one of the schemas, which is created if it is missing."""
@@ -147,6 +190,10 @@ class Namespace:
         self.spark.sql(create, args={"location": location})
         return Table(self.spark, f"{qualified}.{name}", f"{location}/{name}", comment)
 
+    @cached_property
+    def _root_uri(self) -> str:
+        return Folder(self.spark, self.root).uri
+
     def _prefixed(self, name: str) -> str:
         return f"{self.name}__{name}" if self.name else name
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,7 @@ class Folder:
     """A folder, local or remote, that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,20 +20,29 @@ class Folder:
         """The absolute path with its scheme, which means the same to the catalog as to a reader."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._path)
+
     def create(self) -> None:
         """Make the folder, with its parents, unless it exists."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             self._files.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def contains(self, name: str) -> bool:
-        """Whether the relative path ``name`` exists."""
-        return self._files.exists(self._new_path(self._path, name))
+    def contains(self, pattern: str) -> bool:
+        """Whether anything matches ``pattern``, a relative path that may hold wildcards."""
+        return bool(self._files.globStatus(self._new_path(self._path, pattern)))
+
+    def finished(self, name: re.Pattern[str]) -> list[re.Match[str]]:
+        """The subfolders with a matching ``name`` that Spark has finished writing, sorted."""
+        matches = filter(None, map(name.fullmatch, self.names()))
+        return [match for match in matches if self.contains(f"{match[0]}/_SUCCESS")]
 
     def size_of(self, name: str) -> int:
         """The bytes stored under the relative path ``name``."""

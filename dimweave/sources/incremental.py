@@ -3,7 +3,7 @@
 Parquet has no ``MERGE``, and ``foreachBatch`` may hand over a batch twice. So these tables follow
 the usual warehouse recipe of one partition per load and a view on top:
 
-* a batch is written to a folder of its own, and counts once Spark has put ``_SUCCESS`` there;
+* a batch is written to a new folder, and counts once Spark has put ``_SUCCESS`` there;
 * the folder is named after the batch, so a retry finds it and writes nothing;
 * it then becomes a partition of ``<table>__log``, and the view ``<table>`` moves on to include it.
 
@@ -23,11 +23,12 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dimweave.functions.columns import quoted
 from dimweave.operators.skew import join_null_safe
-from dimweave.sources.catalog import Table
+from dimweave.sources.catalog import Table, write_new_folder
 from dimweave.sources.folders import Folder
 
 _COMMIT = "__commit"
-_FOLDER_NAME = re.compile(r"(\d+)-(all|new)-(\w+)-(\d+)", re.ASCII)
+# A commit's folder: its number, its extent, the batch's flow and number, and the attempt.
+_FOLDER_NAME = re.compile(r"(\d+)-(all|new)-(\w+)-(\d+)-\w+", re.ASCII)
 
 
 class Batch(NamedTuple):
@@ -43,12 +44,7 @@ class Commit(NamedTuple):
     number: int
     complete: bool
     batch: Batch
-
-    @property
-    def folder(self) -> str:
-        """The name of the folder that holds the commit's files."""
-        extent = "all" if self.complete else "new"
-        return f"{self.number:08d}-{extent}-{self.batch.flow}-{self.batch.number}"
+    folder: str
 
 
 class AppendTable:
@@ -64,6 +60,11 @@ class AppendTable:
         self._log.declare(StructType([*schema, StructField(_COMMIT, IntegerType())]), _COMMIT)
         self._publish(self._commits)
 
+    @property
+    def version(self) -> int:
+        """The number of the last commit; 0 before the first."""
+        return self._commits[-1].number if self._commits else 0
+
     def progress_folder(self, flow: str) -> str:
         """Where a stream into this table keeps its checkpoint.
 
@@ -77,9 +78,9 @@ class AppendTable:
         return next((commit for commit in self._commits if commit.batch == batch), None)
 
     def next_batch(self, flow: str) -> Batch:
-        """The batch after the last one of ``flow``, for writers that keep no count themselves."""
+        """A batch of ``flow`` that was never written, for writers that keep no count themselves."""
         numbers = [commit.batch.number for commit in self._commits if commit.batch.flow == flow]
-        return Batch(flow, max(numbers, default=0) + 1)
+        return Batch(flow, max([self.version, *numbers]) + 1)
 
     def write(self, rows: DataFrame, batch: Batch) -> Commit:
         """Add ``rows``, unless the batch was written before."""
@@ -93,10 +94,15 @@ class AppendTable:
         """The rows after the latest commit, or after an earlier one. Later writes do not show."""
         return self._spark.sql(self._query(self._needed(as_of.number if as_of else None)))
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only readers of earlier commits need. Expiring them is the owner's job."""
-        needed = self._needed()
-        return [self._location(commit) for commit in self._commits if commit not in needed]
+    def written_by(self, commit: Commit) -> DataFrame:
+        """The rows of one commit."""
+        return self._scan([commit]).drop(_COMMIT)
+
+    def expired_folders(self) -> list[str]:
+        """The folders of superseded commits and failed attempts, for the owner to clear away."""
+        needed = {commit.folder for commit in self._needed()}
+        names = filter(_FOLDER_NAME.fullmatch, self._folder.names())
+        return [f"{self._log.location}/{name}" for name in names if name not in needed]
 
     def forget(self) -> None:
         """Take the table out of the catalog and leave every file where it is."""
@@ -104,23 +110,22 @@ class AppendTable:
         self._log.forget()
 
     def _finished_commits(self) -> list[Commit]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
         return [
-            Commit(int(match[1]), match[2] == "all", Batch(match[3], int(match[4])))
-            for match in matches
-            if self._folder.contains(f"{match[0]}/_SUCCESS")
+            Commit(int(match[1]), match[2] == "all", Batch(match[3], int(match[4])), match[0])
+            for match in self._folder.finished(_FOLDER_NAME)
         ]
 
     def _commit(self, rows: DataFrame, batch: Batch, complete: bool) -> Commit:
-        commit = Commit(self._commits[-1].number + 1 if self._commits else 1, complete, batch)
-        if not _FOLDER_NAME.fullmatch(commit.folder):
+        number = self.version + 1
+        prefix = f"{number:08d}-{'all' if complete else 'new'}-{batch.flow}-{batch.number}"
+        if not _FOLDER_NAME.fullmatch(f"{prefix}-attempt"):
             raise ValueError(f"a batch needs a plain flow name and a number from zero up: {batch}")
-        writer = rows.select(*self._columns).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._location(commit))
-        self._commits.append(commit)
-        self._publish([commit])
-        return commit
+        if self._folder.contains(f"{number:08d}-*/_SUCCESS"):
+            raise RuntimeError(f"another writer has changed {self.table.name}; open it again")
+        folder = write_new_folder(rows.select(*self._columns), self._log.location, prefix)
+        self._commits.append(Commit(number, complete, batch, folder))
+        self._publish(self._commits[-1:])
+        return self._commits[-1]
 
     def _publish(self, commits: Sequence[Commit]) -> None:
         if commits:
@@ -138,23 +143,24 @@ class AppendTable:
         return commits[max((i for i, c in enumerate(commits) if c.complete), default=0) :]
 
     def _source(self, commits: Sequence[Commit]) -> str:
-        if not commits:
-            return f"{self._log.name} WHERE false"
-        first, last = commits[0].number, commits[-1].number
-        return f"{self._log.name} WHERE {_COMMIT} BETWEEN {first} AND {last}"
+        """The log's rows in a run of commits, as SQL."""
+        wanted = "false"
+        if commits:
+            wanted = f"{_COMMIT} BETWEEN {commits[0].number} AND {commits[-1].number}"
+        return f"SELECT {', '.join(self._columns)}, {_COMMIT} FROM {self._log.name} WHERE {wanted}"
 
-    def _all_rows(self, commits: Sequence[Commit]) -> str:
-        return f"SELECT {', '.join(self._columns)} FROM {self._source(commits)}"
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._spark.sql(self._source(commits))
 
     def _query(self, commits: Sequence[Commit]) -> str:
-        return self._all_rows(commits)
+        return f"SELECT {', '.join(self._columns)} FROM ({self._source(commits)}) stored"
 
 
 class KeyedTable(AppendTable):
     """A table in which each batch's rows replace those with the same ``identity``.
 
-    A batch holds an identity at most once, and null is a value like any other. Readers subtract
-    the later batches from the last complete commit, so filters reach that commit's Parquet scan.
+    A batch holds an identity at most once, and null is a value like any other. Readers drop the
+    replaced rows with an anti join, so their filters still reach the Parquet scan.
     """
 
     def __init__(self, table: Table, schema: StructType, identity: Sequence[str]):
@@ -166,28 +172,27 @@ class KeyedTable(AppendTable):
     ) -> DataFrame:
         """``narrow(read())`` for a row filter such as a semi join, applied first.
 
-        Only the rows that pass are shuffled against the later batches.
+        Only the rows that pass are joined with the later batches.
         """
         commits = self._needed(before.number - 1 if before else None)
-        base = narrow(self._spark.sql(self._all_rows(commits[:1])))
-        if len(commits) < 2:
-            return base
-        replaced = self._spark.sql(self._all_rows(commits[1:]))
-        latest = narrow(self._spark.sql(self._latest_rows(commits[1:])))
-        return join_null_safe(base, replaced, self.identity, "left_anti").unionByName(latest)
+        found = narrow(self._scan(commits))
+        if len(commits) > 1:
+            later = self._scan(commits[1:]).withColumnRenamed(_COMMIT, "__later")
+            replaces = F.col("__later") > F.col(_COMMIT)
+            found = join_null_safe(found, later, self.identity, "left_anti", replaces)
+        return found.drop(_COMMIT)
 
-    def identities(self) -> DataFrame:
-        """Every row's identity, by a plain scan: that of a replaced row comes more than once."""
-        return self._spark.sql(self._all_rows(self._needed())).select(*quoted(self.identity))
+    def unmerged(self) -> DataFrame:
+        """The rows by a plain scan, with those that were replaced since the last compaction."""
+        return self._scan(self._needed()).drop(_COMMIT)
 
-    def highest(self, column: str) -> object:
-        """The greatest value written to ``column`` since the last compaction, or kept by it."""
-        return self._spark.sql(self._all_rows(self._needed())).agg(F.max(column)).first()[0]
+    def changes(self, commit: Commit, among: DataFrame | None = None) -> DataFrame:
+        """Each row that ``commit`` wrote as the struct ``after``, with the row ``before`` it.
 
-    def changes(self, commit: Commit) -> DataFrame:
-        """Each row that ``commit`` wrote, as struct ``after``, and the one it replaced, ``before``."""
+        ``among`` limits this to some of the commit's rows.
+        """
         identity, row = quoted(self.identity), F.struct(*self._columns)
-        written = self._spark.sql(self._all_rows([commit]))
+        written = self.written_by(commit) if among is None else among
         replaced = self.lookup(
             lambda rows: join_null_safe(rows, written, self.identity, "left_semi"), before=commit
         )
@@ -203,8 +208,7 @@ class KeyedTable(AppendTable):
         With a trigger relative to the table's size, a row is rewritten a constant number of times
         on average, however large the table grows.
         """
-        commits = self._needed()
-        base, *later = [self._folder.size_of(commit.folder) for commit in commits] or [0]
+        base, *later = [self._folder.size_of(commit.folder) for commit in self._needed()] or [0]
         due = len(later) > max_batches or sum(later) > max(min_bytes, share * base)
         if due:
             self.compact()
@@ -213,24 +217,14 @@ class KeyedTable(AppendTable):
     def compact(self) -> None:
         """Store the present rows as one complete commit, so that reading is a plain scan again."""
         if len(self._needed()) > 1:
-            self.replace(self.read(), Batch("compaction", self._commits[-1].number))
-
-    def _latest_rows(self, commits: Sequence[Commit]) -> str:
-        if len(commits) < 2:
-            return self._all_rows(commits)
-        newest = f"max_by(struct({', '.join(self._columns)}), {_COMMIT})"
-        return f"""
-            SELECT newest.* FROM (
-                SELECT {newest} AS newest FROM {self._source(commits)}
-                GROUP BY {", ".join(quoted(self.identity))})
-        """
+            self.replace(self.read(), self.next_batch("compaction"))
 
     def _query(self, commits: Sequence[Commit]) -> str:
         if len(commits) < 2:
-            return self._all_rows(commits)
-        same = " AND ".join(f"base.{name} <=> later.{name}" for name in quoted(self.identity))
+            return super()._query(commits)
+        same = " AND ".join(f"stored.{name} <=> later.{name}" for name in quoted(self.identity))
         return f"""
-            SELECT * FROM ({self._all_rows(commits[:1])}) base
-            LEFT ANTI JOIN ({self._all_rows(commits[1:])}) later ON {same}
-            UNION ALL {self._latest_rows(commits[1:])}
+            {super()._query(commits)}
+            LEFT ANTI JOIN ({self._source(commits[1:])}) later
+                ON {same} AND later.{_COMMIT} > stored.{_COMMIT}
         """

@@ -23,7 +23,14 @@ from pyspark.sql.types import (
 )
 
 from dimweave.functions.columns import any_of, quoted
-from dimweave.functions.json import STRICT_JSON, field_kinds, from_text, is_blank, json_object
+from dimweave.functions.json import (
+    STRICT_JSON,
+    field_kinds,
+    from_text,
+    is_blank,
+    json_object,
+    outline,
+)
 
 LINE = "raw_line"
 CORRUPT_LINE = "corrupt_line"
@@ -98,13 +105,12 @@ def infer_field_types(lines: DataFrame, line: str = LINE) -> DataFrame:
         .otherwise("string")
     )
     return (
-        lines.select(F.inline(field_kinds(F.col(line))))
-        .groupBy("field_name", "kind")
-        .count()
+        _outlines(lines, (), line)
+        .select("__lines", F.inline("__fields"))
         .groupBy("field_name")
         .agg(
             F.expr("collect_set(nullif(kind, 'null')) AS kinds"),
-            F.expr("sum(if(kind = 'null', 0, count)) AS filled_lines"),
+            F.expr("sum(if(kind = 'null', 0, __lines)) AS filled_lines"),
         )
         .select("field_name", inferred.alias("inferred_type"), "filled_lines")
     )
@@ -128,12 +134,22 @@ def schema_drift(
         .when(~fits, "retyped")
     )
     return (
-        lines.select(*by, field_kinds(F.col(line)).alias("__fields"))
-        .select(*by, F.inline(F.concat(fields, absent)))
+        _outlines(lines, by, line)
+        .select(*quoted(by), "__lines", F.inline(F.concat(fields, absent)))
         .withColumn("drift", drift)
         .where("drift IS NOT NULL")
-        .groupBy(*by, "field_name", "drift")
-        .agg(F.count("*").alias("line_count"))
+        .groupBy(*quoted(by), "field_name", "drift")
+        .agg(F.sum("__lines").alias("line_count"))
+    )
+
+
+def _outlines(lines: DataFrame, by: Sequence[str], line: str) -> DataFrame:
+    """For each outline in each group: its ``__fields``, null unless an object, and ``__lines``."""
+    return (
+        lines.groupBy(*quoted(by), outline(F.col(line)).alias("__outline"))
+        .agg(F.count("*").alias("__lines"))
+        .withColumn(_TEXTS, json_object(F.col("__outline"), MapType(StringType(), StringType())))
+        .withColumn("__fields", field_kinds(F.col(_TEXTS)))
     )
 
 

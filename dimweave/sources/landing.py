@@ -1,12 +1,12 @@
 """The landing folder, where senders leave their change events as JSON-lines files.
 
-Both writers take Spark's save modes: ``append`` adds a delivery under new file names, which is
-how a stream tells it from earlier ones, and ``overwrite`` replaces all that the folder held.
+``save(folder)`` on either writer adds a delivery under new file names, which is how a stream tells
+it from earlier ones. The owner of a folder replaces its content with ``mode="overwrite"``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from dimweave.sources.json_lines import LINE
 
@@ -17,22 +17,25 @@ _LOSSLESS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# By default a stream skips the files that were written a week before the newest one it has seen.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
-def land_events(events: DataFrame, folder: str, mode: str = "append") -> None:
-    """Write one UTF-8 JSON object per row, with every field on every line."""
-    events.write.mode(mode).options(**_LOSSLESS).json(folder)
 
+def event_writer(events: DataFrame) -> DataFrameWriter:
+    """Writes one UTF-8 JSON object per row, with every field on every line."""
+    return events.write.format("json").options(**_LOSSLESS).mode("append")
 
-def land_lines(lines: DataFrame, folder: str, mode: str = "append", line: str = LINE) -> None:
-    """Write raw lines as they are, well-formed or not."""
-    lines.select(line).write.mode(mode).text(folder)
+
+def line_writer(lines: DataFrame, line: str = LINE) -> DataFrameWriter:
+    """Writes raw lines as they are, well-formed or not."""
+    return lines.select(line).write.format("text").mode("append")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line in the folder and below it."""
-    return spark.read.text(folder, recursiveFileLookup=True).toDF(LINE)
+    return spark.read.options(**_EVERY_FILE).text(folder).toDF(LINE)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's lines as a stream, which reads each file once."""
-    return spark.readStream.text(folder, recursiveFileLookup=True).toDF(LINE)
+    return spark.readStream.options(**_EVERY_FILE).text(folder).toDF(LINE)

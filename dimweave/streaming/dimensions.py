@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 from dimweave.functions.columns import quoted
 from dimweave.operators.events import (
@@ -22,12 +22,14 @@ from dimweave.operators.events import (
     SEQUENCE,
     START_AT,
     ChangeSpec,
+    event_timeline,
     settle_ties,
     usable_events,
     winners,
 )
 from dimweave.operators.skew import join_null_safe, share_count
 from dimweave.operators.timeline import Slices, Timeline
+from dimweave.runtime import cut_lineage, is_small, reusable
 from dimweave.sources.catalog import Table, empty_frame
 from dimweave.sources.incremental import Batch, Commit, KeyedTable
 from dimweave.streaming.runs import DEFAULT_FLOW, for_each_batch
@@ -52,7 +54,7 @@ class Dimension(ABC):
         self.columns = spec.columns(feed)
         self.state = KeyedTable(
             table.sibling("state", f"The events that {table.name} rests on, deletes included."),
-            self._state_of(usable_events(feed, spec)).schema,
+            self._with_state_columns(usable_events(feed, spec)).schema,
             self._identity(),
         )
         shown = ", ".join(self._shown())
@@ -62,6 +64,10 @@ class Dimension(ABC):
         """The table's rows now, or as an earlier batch left them."""
         return self.state.read(as_of).where(f"NOT {DELETED}").selectExpr(*self._shown())
 
+    def last_position(self) -> object:
+        """The highest sequence value applied so far, or None."""
+        return self.state.unmerged().agg(F.max(SEQUENCE)).first()[0]
+
     def apply(self, feed: DataFrame, batch: Batch) -> Commit:
         """Merge a batch of events into the table. Readers see all of it or none."""
         commit = self.state.find(batch) or self.state.write(self.changed_state(feed), batch)
@@ -99,14 +105,22 @@ class Dimension(ABC):
     def _identity(self) -> list[str]:
         """The columns that identify a state row."""
 
-    @abstractmethod
-    def _state_of(self, events: DataFrame) -> DataFrame:
-        """``events`` with the further columns that state rows have, still null."""
-
     @abstractmethod
     def _shown(self) -> list[str]:
         """What consumers see of a state row, as SQL expressions."""
 
+    def _state_columns(self, events: DataFrame) -> dict[str, DataType]:
+        """The columns that state rows have beyond those of ``events``."""
+        return {}
+
+    def _with_state_columns(self, events: DataFrame) -> DataFrame:
+        missing = {
+            name: F.lit(None).cast(data_type)
+            for name, data_type in self._state_columns(events).items()
+            if name not in events.columns
+        }
+        return events.withColumns(missing)
+
 
 class LatestDimension(Dimension):
     """Type 1. The state is each key's last event, so an old upsert cannot undo a delete."""
@@ -114,16 +128,16 @@ class LatestDimension(Dimension):
     def changed_state(self, feed: DataFrame) -> DataFrame:
         keys = list(self.spec.keys)
         events = usable_events(feed, self.spec)
-        touched = events.select(*quoted(keys)).distinct()
-        stored = self.state.lookup(lambda rows: rows.join(touched, keys, "left_semi"))
-        return winners(_contest(events, stored), keys).where(f"NOT {_STORED}").drop(_STORED)
+        if not self.state.version:
+            return winners(events, keys)
+        arrived = events if is_small(events) else cut_lineage(winners(events, keys))
+        # A replaced state row loses to its replacement, so there is no need to drop it first.
+        stored = self.state.unmerged().join(arrived.select(*quoted(keys)), keys, "left_semi")
+        return winners(_contest(arrived, stored), keys).where(f"NOT {_STORED}").drop(_STORED)
 
     def _identity(self) -> list[str]:
         return list(self.spec.keys)
 
-    def _state_of(self, events: DataFrame) -> DataFrame:
-        return events
-
     def _shown(self) -> list[str]:
         return quoted(self.columns)
 
@@ -133,28 +147,28 @@ class HistoryDimension(Dimension):
 
     def changed_state(self, feed: DataFrame) -> DataFrame:
         events = usable_events(feed, self.spec)
-        arrivals = self._state_of(events)
-        identity = quoted(self._identity())
-        positions = arrivals.select(*identity).union(self.state.identities())
-        slices = Slices.sample(positions, self.spec.keys, SEQUENCE)
-
-        contest = _contest(slices.assign(arrivals), self._within_reach(events, slices))
-        carried = [name for name in arrivals.columns if name not in (*events.columns, END_AT)]
+        if not self.state.version:
+            return self._with_state_columns(event_timeline(feed, self.spec).rows)
+        arrived = self._with_state_columns(events)
+        slices = Slices.sample([arrived, self.state.unmerged()], self.spec.keys, SEQUENCE)
+        sliced = slices.assign(arrived)
+        contest = _contest(sliced, self._within_reach(sliced, slices))
+        timeline = Timeline(contest.withColumnRenamed(END_AT, "__stored_end"), slices)
+        carried = [name for name in arrived.columns if name not in (*events.columns, END_AT)]
         return (
-            settle_ties(Timeline(contest.withColumnRenamed(END_AT, "__stored_end"), slices), carried)
+            settle_ties(timeline, carried)
             .rows.where(f"NOT ({_STORED} AND {END_AT} <=> __stored_end)")
-            .select(*quoted(arrivals.columns))
+            .select(*quoted(arrived.columns))
         )
 
-    def _within_reach(self, events: DataFrame, slices: Slices) -> DataFrame:
+    def _within_reach(self, arrived: DataFrame, slices: Slices) -> DataFrame:
         """The stored events that the new ones can shorten, tie with or be followed by.
 
         For a hot key these come only from the slices that new events fall in, so one very late
-        event does not bring back the key's whole history. An event that is itself a cut also
-        ends the last version of the slice before it.
+        event does not bring back the key's whole history.
         """
-        arrived = slices.assign(events)
-        touched = arrived.groupBy(*quoted(slices.columns)).agg(F.min(SEQUENCE).alias("__earliest"))
+        earliest = F.min(SEQUENCE).alias("__earliest")
+        touched = reusable(arrived.groupBy(*quoted(slices.columns)).agg(earliest))
         reaches = F.expr(f"{END_AT} IS NULL OR {END_AT} > __earliest")
         return self.state.lookup(
             lambda rows: join_null_safe(
@@ -165,8 +179,8 @@ class HistoryDimension(Dimension):
     def _identity(self) -> list[str]:
         return [*self.spec.keys, SEQUENCE]
 
-    def _state_of(self, events: DataFrame) -> DataFrame:
-        return events.withColumn(END_AT, F.lit(None).cast(events.schema[SEQUENCE].dataType))
+    def _state_columns(self, events: DataFrame) -> dict[str, DataType]:
+        return {END_AT: events.schema[SEQUENCE].dataType}
 
     def _shown(self) -> list[str]:
         return [*quoted(self.columns), f"{SEQUENCE} AS {START_AT}", END_AT]
@@ -181,7 +195,7 @@ class KeyedHistoryDimension(HistoryDimension):
     """
 
     def changed_state(self, feed: DataFrame) -> DataFrame:
-        taken = self.state.highest(VERSION_KEY) or 0
+        taken = self.state.unmerged().agg(F.max(VERSION_KEY)).first()[0] or 0
         # Each lane counts on its own, in steps of the number of lanes. Hashing fills them evenly,
         # so the keys stay close together without a global sort.
         lanes, identity = share_count(self.table.spark), quoted(self._identity())
@@ -192,8 +206,8 @@ class KeyedHistoryDimension(HistoryDimension):
         version_key = F.when(unkeyed, fresh).otherwise(F.col(VERSION_KEY))
         return super().changed_state(feed).withColumn(VERSION_KEY, version_key)
 
-    def _state_of(self, events: DataFrame) -> DataFrame:
-        return super()._state_of(events).withColumn(VERSION_KEY, F.lit(None).cast("bigint"))
+    def _state_columns(self, events: DataFrame) -> dict[str, DataType]:
+        return {**super()._state_columns(events), VERSION_KEY: LongType()}
 
     def _shown(self) -> list[str]:
         return [*super()._shown(), VERSION_KEY]

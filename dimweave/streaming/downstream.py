@@ -15,12 +15,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from dimweave.functions.columns import is_orderable, quote, quoted
 from dimweave.operators.events import DELETED, END_AT, SEQUENCE, START_AT
 from dimweave.operators.skew import join_null_safe, salted_join
-from dimweave.runtime import cached
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Commit, KeyedTable
 from dimweave.streaming.dimensions import HistoryDimension, LatestDimension
-
-BATCH_NO = "batch_no"
+from dimweave.streaming.runs import BATCH_NO
 
 _LIVE_BEFORE = f"before.{DELETED} IS FALSE"
 _LIVE_AFTER = f"after.{DELETED} IS FALSE"
@@ -44,7 +42,7 @@ class ChangeFeed:
             .when(F.expr(_LIVE_AFTER) & self._differ(before, after), "UPDATE")
         )
         rows = self._dimension.state.changes(commit).select(
-            _batch_no(commit),
+            F.expr(_batch_no(commit)),
             kind.alias("change_kind"),
             F.when(F.expr(_LIVE_AFTER), after).otherwise(before).alias("row"),
         )
@@ -82,22 +80,24 @@ class Corrections:
         """
         state, keys = self._dimension.state, self._dimension.spec.keys
         last_events = state.lookup(lambda rows: rows.where(f"{END_AT} IS NULL"), before=commit)
-        highest_before = last_events.selectExpr(*quoted(keys), f"{SEQUENCE} AS __highest")
+        highest = last_events.selectExpr(*quoted(keys), f"{SEQUENCE} AS __highest")
+        in_the_past = salted_join(state.written_by(commit), highest, keys, "inner").where(
+            f"{SEQUENCE} < __highest OR ({SEQUENCE} = __highest AND {DELETED})"
+        )
         correction = f"""CASE
             WHEN {_LIVE_BEFORE} AND NOT {_LIVE_AFTER} THEN 'removed'
             WHEN {_LIVE_BEFORE} AND after.{END_AT} < before.{END_AT} THEN 'shortened'
-            WHEN {_LIVE_AFTER} AND NOT {_LIVE_BEFORE} AND {SEQUENCE} <= __highest THEN 'backfilled'
+            WHEN {_LIVE_AFTER} AND NOT {_LIVE_BEFORE} THEN 'backfilled'
         END"""
-        with cached(state.changes(commit)) as changes:
-            notices = salted_join(changes, highest_before, keys, "inner").selectExpr(
-                f"{commit.batch.number}L AS {BATCH_NO}",
-                *quoted(keys),
-                f"{SEQUENCE} AS {START_AT}",
-                f"{correction} AS correction",
-                f"if({_LIVE_BEFORE}, before.{END_AT}, NULL) AS old_end_at",
-                f"if({_LIVE_AFTER}, after.{END_AT}, NULL) AS new_end_at",
-            )
-            self.corrections.write(notices.where("correction IS NOT NULL"), commit.batch)
+        notices = state.changes(commit, among=in_the_past).selectExpr(
+            _batch_no(commit),
+            *quoted(keys),
+            f"{SEQUENCE} AS {START_AT}",
+            f"{correction} AS correction",
+            f"if({_LIVE_BEFORE}, before.{END_AT}, NULL) AS old_end_at",
+            f"if({_LIVE_AFTER}, after.{END_AT}, NULL) AS new_end_at",
+        )
+        self.corrections.write(notices.where("correction IS NOT NULL"), commit.batch)
 
 
 class LiveCounts:
@@ -132,5 +132,5 @@ class LiveCounts:
         self.counts.compact_if_due()
 
 
-def _batch_no(commit: Commit) -> Column:
-    return F.lit(commit.batch.number).cast("bigint").alias(BATCH_NO)
+def _batch_no(commit: Commit) -> str:
+    return f"{commit.batch.number}L AS {BATCH_NO}"

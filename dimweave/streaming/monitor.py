@@ -1,14 +1,17 @@
-"""A running report on the customer feed as it arrives."""
+"""Running reports on a feed as it arrives."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.customers import KEY, OPERATION, SEQUENCE_NUM
+from dimweave.functions.columns import quoted
 from dimweave.sources.catalog import Table
-from dimweave.sources.incremental import KeyedTable
-from dimweave.streaming.runs import store_updates
+from dimweave.sources.incremental import AppendTable, Batch, KeyedTable
+from dimweave.streaming.runs import BATCH_NO, for_each_batch, store_updates
 
 
 def monitor_feed(
@@ -34,3 +37,17 @@ def monitor_feed(
     report = KeyedTable(table, periods.schema, ["period_start"])
     store_updates(periods, report)
     report.compact_if_due()
+
+
+def keep_ledger(stream: DataFrame, table: Table, by: Sequence[str]) -> None:
+    """Record how many rows of each group ``by`` every batch read, to set against a sender's."""
+
+    def entries(rows: DataFrame, batch_no: int) -> DataFrame:
+        counts = rows.groupBy(*quoted(by)).agg(F.count("*").alias("row_count"))
+        return counts.selectExpr(f"{batch_no}L AS {BATCH_NO}", "*")
+
+    def record(rows: DataFrame, batch: Batch) -> None:
+        ledger.write(entries(rows, batch.number), batch)
+
+    ledger = AppendTable(table, entries(stream, 0).schema)
+    for_each_batch(stream, ledger, record)
