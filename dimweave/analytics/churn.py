@@ -34,7 +34,7 @@ def deletion_risks(feed: DataFrame, cut: int, horizon: int) -> DataFrame:
 
     The scorecard learns from the customers who were live one horizon earlier and what happened to
     them up to the cut, so nothing above the cut reaches it. ``deleted_later`` is the true
-    outcome, for judging the model.
+    outcome, for measuring the model.
     """
     events = usable_events(feed, CUSTOMER_CHANGES)
     scorecard = _learn(_observe(events.where(F.col(SEQUENCE) <= cut), cut - horizon, horizon))

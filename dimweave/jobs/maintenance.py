@@ -41,7 +41,7 @@ def scd1_merge_existing(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_merge_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the stored Type 2 table, and let the feed extend and correct it."""
     history = customer_history(Namespace.scratch(spark))
-    seed_history(history, legacy_history(spark, data_dir))
+    seed_history(history, legacy_history(spark, data_dir), OPERATION)
     history.apply(customer_feed(spark, data_dir), Batch("backfill"))
     return with_plain_bounds(history.read())
 
@@ -79,7 +79,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history that the full extracts imply, ready to be extended by the next one."""
     history = customer_history(Namespace.scratch(spark))
-    apply_snapshots(history, _extracts(spark, data_dir))
+    apply_snapshots(history, _extracts(spark, data_dir), OPERATION)
     return with_plain_bounds(history.read())
 
 

@@ -173,7 +173,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules learnt from the feed and from the stored Type 1 table, with their failures there.
 
-    The rows have the columns of ``quality_rules``, so they can be reviewed and run as they are.
+    The rows have the columns of ``quality_rules``, so they can be looked over and run as they are.
     """
     tables = {
         "customer_cdc": customer_feed(spark, data_dir).select(*FEED_COLUMNS),

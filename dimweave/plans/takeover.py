@@ -8,14 +8,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.customers import OPERATION, SEQUENCE_NUM
 from dimweave.functions.columns import quote
 from dimweave.operators.events import ChangeSpec
 from dimweave.operators.history import dropped_by_repair, history_as_events, repair_history
 from dimweave.operators.layers import current_members
 from dimweave.operators.scd import scd1_merge
 from dimweave.operators.snapshots import Snapshots
-from dimweave.runtime import cut_lineage
+from dimweave.runtime import reusable
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Batch
 from dimweave.streaming.dimensions import Dimension, HistoryDimension
@@ -33,19 +32,27 @@ def adopt_latest(table: Table, stored: DataFrame, feed: DataFrame, spec: ChangeS
     return target.read()
 
 
-def seed_history(dimension: HistoryDimension, history: DataFrame) -> None:
-    """Load another loader's versions into ``dimension``, for events of any age to correct."""
-    events = history_as_events(history, dimension.spec.keys, OPERATION, SEQUENCE_NUM)
-    dimension.apply(cut_lineage(events), Batch("seed"))
+def seed_history(dimension: HistoryDimension, history: DataFrame, operation: str) -> None:
+    """Load another loader's versions into ``dimension``, for events of any age to correct.
+
+    The dimension's feed has one sequence column, and marks deletes by DELETE in ``operation``.
+    """
+    (sequence,) = dimension.spec.sequence_by
+    events = history_as_events(history, dimension.spec.keys, operation, sequence)
+    dimension.apply(events, Batch("seed"))
 
 
-def apply_snapshots(dimension: Dimension, snapshots: Snapshots) -> None:
-    """Extend ``dimension`` by the extracts that are newer than its events."""
+def apply_snapshots(dimension: Dimension, snapshots: Snapshots, operation: str) -> None:
+    """Extend ``dimension`` by the extracts that are newer than its events.
+
+    The dimension's feed has one sequence column, and marks deletes by DELETE in ``operation``.
+    """
+    (sequence,) = dimension.spec.sequence_by
     position, applied = F.col(quote(snapshots.position)), dimension.last_position()
     if applied is not None:
         snapshots = replace(snapshots, rows=snapshots.rows.where(position > applied))
-    events = snapshots.changes(OPERATION, SEQUENCE_NUM, base=current_members(dimension.read()))
-    dimension.apply(cut_lineage(events), dimension.state.next_batch("snapshots"))
+    events = snapshots.changes(operation, sequence, base=current_members(dimension.read()))
+    dimension.apply(reusable(events), dimension.state.next_batch("snapshots"))
 
 
 def store_repaired_history(

@@ -40,7 +40,7 @@ class _StoredRule:
 
 
 class RuleSets:
-    """Stored rules, judged against the schemas of ``tables`` without reading any of their rows."""
+    """Stored rules, validated against the schemas of ``tables`` without reading any rows."""
 
     def __init__(self, rules: DataFrame, tables: Mapping[str, DataFrame]):
         self._spark = rules.sparkSession
@@ -50,7 +50,7 @@ class RuleSets:
         fetched = rules.take(MAX_RULES + 1)
         if len(fetched) > MAX_RULES:
             raise InvalidRules([f"more than {MAX_RULES} rules; run their sets in several parts"])
-        self._stored = [_judge(row, shapes) for row in fetched]
+        self._stored = [_validated(row, shapes) for row in fetched]
         self.rejections: dict[str, list[str]] = {}
         for stored in self._stored:
             for problem in stored.problems:
@@ -91,7 +91,7 @@ class RuleSets:
         return Checked(self._tables[target], rules)
 
 
-def _judge(row: Row, shapes: Mapping[str, DataFrame]) -> _StoredRule:
+def _validated(row: Row, shapes: Mapping[str, DataFrame]) -> _StoredRule:
     # Users' rule names may recur, so a rule goes by its id.
     arguments = {name: row[f"arg_{name}"] for name in ARGUMENTS}
     rule = Rule(str(row.rule_id), row.criticality, row.check_kind, arguments)

@@ -15,6 +15,7 @@ under the session's ANSI mode, so use ``try_cast`` and ``try_divide`` on values
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from importlib.resources import files
 from typing import Any
 
 import yaml
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,7 +146,12 @@ def rule_problems(rule: Rule, no_rows: DataFrame | None = None) -> list[str]:
     try:
         _rehearse(rule, no_rows)
     except PySparkException as error:
-        return [str(error).strip().splitlines()[0]]
+        return str(error).strip().splitlines()[:1]
+    except Py4JJavaError as error:
+        # A pattern inside a predicate is compiled only when a task starts.
+        if bad_pattern := re.search("PatternSyntaxException: .*", str(error)):
+            return [bad_pattern[0]]
+        raise
     return []
 
 
@@ -174,13 +181,13 @@ def _flaws(rule: Rule) -> Iterator[str]:
 
 
 def _rehearse(rule: Rule, no_rows: DataFrame) -> None:
-    """Have Spark resolve and compile the rule, so that it judges columns, patterns and SQL."""
+    """Have Spark resolve and compile the rule, so that it decides on columns, patterns and SQL."""
     if rule.function == UNIQUE:
         no_rows.select(*[F.isnull(name) for name in rule.arguments["columns"]])
     elif rule.function == SQL:
         no_rows.where(rule.arguments["expression"]).collect()
     elif rule.function == REGEX:
-        no_rows.select(rule.fails()).collect()
+        no_rows.select(rule.fails(), F.lit("").rlike(rule.arguments["regex"])).collect()
     else:
         no_rows.select(rule.fails())
 

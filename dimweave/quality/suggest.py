@@ -33,9 +33,10 @@ from dimweave.sources.catalog import small_frame
 MAX_ALLOWED_VALUES = 12
 MAX_SHAPES = 3
 
-# An allowed value holds this share of its column, and a list of them this many rows on average.
+# An allowed value holds at least this share of its column.
 _MIN_VALUE_SHARE = 0.01
-_MIN_ROWS_PER_VALUE = 20
+# The rows that it takes to suggest a pattern, and on average each value of an allowed list.
+_MIN_EVIDENCE = 20
 # How far below the truth the distinct counts that preselect keys may fall.
 _SKETCH_ERROR = 0.05
 
@@ -132,6 +133,8 @@ def _text_rules(rows: DataFrame, coverage: float) -> Iterator[Rule]:
     forms_by_column = _commonest_forms(rows.select(*quoted(texts))) if texts else {}
     for name, forms in forms_by_column.items():
         filled = forms["is_email"].total()
+        if filled < _MIN_EVIDENCE:
+            continue
         if allowed := _usual_values(forms["value"], filled, coverage):
             expression = f"{_identifier(name)} IN ({', '.join(map(_sql_text, allowed))})"
             yield Rule(f"{name}_allowed", WARN, SQL, {"expression": expression})
@@ -164,7 +167,7 @@ def _commonest_forms(texts: DataFrame) -> dict[str, dict[str, Counter]]:
 
 def _usual_values(counts: Counter, filled: int, coverage: float) -> list[str]:
     usual = Counter({text: n for text, n in counts.items() if n >= _MIN_VALUE_SHARE * filled})
-    is_closed_list = usual.total() >= max(coverage * filled, _MIN_ROWS_PER_VALUE * len(usual))
+    is_closed_list = usual.total() >= max(coverage * filled, _MIN_EVIDENCE * len(usual))
     return sorted(usual) if is_closed_list else []
 
 

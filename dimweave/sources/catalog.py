@@ -17,6 +17,7 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,8 +29,9 @@ _EDITION = re.compile(r"edition-(\d+)-\w+", re.ASCII)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows of ``schema``: something to analyse a plan against without reading data."""
-    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+    """No rows of ``schema``, to try a plan on. Spark cannot tell, so it still compiles the plan."""
+    no_structs = F.array_repeat(F.lit(None).cast(schema.toNullable()), F.col("id").cast("int"))
+    return spark.range(1, numPartitions=1).select(F.inline(no_structs))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -173,6 +175,10 @@ class Namespace:
     name: str
     root: str
 
+    def __post_init__(self) -> None:
+        if re.search(r"[*?\[\]{}\\]", self.root):
+            raise ValueError(f"Spark would take this root for a wildcard pattern: {self.root!r}")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
         """A new namespace in the cluster's shared folder."""

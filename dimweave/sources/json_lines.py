@@ -26,9 +26,9 @@ from dimweave.functions.columns import any_of, quoted
 from dimweave.functions.json import (
     STRICT_JSON,
     field_kinds,
+    field_texts,
     from_text,
     is_blank,
-    json_object,
     outline,
 )
 
@@ -148,14 +148,13 @@ def _outlines(lines: DataFrame, by: Sequence[str], line: str) -> DataFrame:
     return (
         lines.groupBy(*quoted(by), outline(F.col(line)).alias("__outline"))
         .agg(F.count("*").alias("__lines"))
-        .withColumn(_TEXTS, json_object(F.col("__outline"), MapType(StringType(), StringType())))
+        .withColumn(_TEXTS, field_texts(F.col("__outline")))
         .withColumn("__fields", field_kinds(F.col(_TEXTS)))
     )
 
 
 def _with_texts(lines: DataFrame, schema: StructType, line: str) -> DataFrame:
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    return lines.withColumn(_TEXTS, json_object(F.col(line), as_text))
+    return lines.withColumn(_TEXTS, field_texts(F.col(line), schema.names))
 
 
 def _converted(field: StructField) -> Column:

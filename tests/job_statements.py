@@ -37,6 +37,8 @@ STATEMENTS = {
     medallion.full_refresh: medallion_sql.VERSIONS_OF_LINES,
     medallion.scd1_add_column: medallion_sql.LIVE_CUSTOMERS_WITH_PHONE,
     medallion.variant_parity: medallion_sql.LAYER_SIZES_PER_VARIANT,
+    medallion.table_scan: medallion_sql.STORED_CUSTOMERS,
+    medallion.business_columns: medallion_sql.CUSTOMERS_OF_EVENTS,
     medallion.gold_scd1: medallion_sql.STORED_CUSTOMERS,
     medallion.gold_scd2: medallion_sql.CUSTOMERS_OF_OPEN_VERSIONS,
     medallion.scd2_current: medallion_sql.STORED_OPEN_VERSIONS,
@@ -54,6 +56,9 @@ STATEMENTS = {
     dimensions.scd2_quality_gated: dimensions_sql.HISTORY_OF_SOUND_EVENTS,
     dimensions.scd1_composite_key: dimensions_sql.LATEST_ADDRESSES,
     dimensions.scd2_timestamp_sequence: dimensions_sql.ADDRESS_HISTORY_BY_CLOCK,
+    incremental.table_stream_scan: incremental_sql.ROWS_PER_BATCH_AND_FILE,
+    incremental.cdc_target_table: dimensions_sql.LATEST_ADDRESSES,
+    incremental.materialized_view: incremental_sql.LIVE_CUSTOMERS_PER_CITY,
     incremental.scd1_incremental: dimensions_sql.LATEST_CUSTOMERS,
     incremental.scd2_incremental: dimensions_sql.CUSTOMER_HISTORY,
     incremental.scd1_two_feeds: incremental_sql.LIVE_CUSTOMERS_OF_BOTH_CHANNELS,
@@ -72,6 +77,8 @@ STATEMENTS = {
     quality.validate_layers_scd2: quality_sql.TYPE2_LAYER_METRICS,
     quality.metrics_history: quality_sql.BRONZE_METRICS_PER_RUN,
     quality.stream_quarantine: quality_sql.ROUTED_EVENTS,
+    quality.quarantine_split: quality_sql.SPLIT_ADDRESSES,
+    quality.save_quality_results: quality_sql.AUDITED_PURCHASES,
     quality.quarantine_repair_replay: quality_sql.CUSTOMERS_AFTER_REPLAY,
     quality.quality_metrics: quality_sql.BRONZE_METRICS,
     quality.quality_trend: quality_sql.FAILURE_RATES_PER_DAY,
@@ -95,6 +102,8 @@ STATEMENTS = {
     maintenance.erase_deleted_customers: maintenance_sql.ERASURE_RECEIPTS,
     insights.point_in_time_join: insights_sql.PURCHASES_WITH_VERSION,
     insights.spend_by_state: insights_sql.MONTHLY_SPEND,
+    insights.purchase_restatements: insights_sql.RESTATED_PURCHASES,
+    insights.inferred_customers: insights_sql.PLACEHOLDER_VERSIONS,
     insights.customer_address_timeline: insights_sql.EMAILS_WITH_STREETS,
     insights.net_changes_between: insights_sql.NET_CHANGES,
     insights.attribute_change_log: insights_sql.ATTRIBUTE_CHANGES,
@@ -104,6 +113,7 @@ STATEMENTS = {
     insights.current_customers_rollup: insights_sql.CUSTOMERS_BY_PLACE,
     insights.identity_clusters: insights_sql.EMAIL_CLUSTERS,
     insights.customer_succession: insights_sql.SUCCESSIONS,
+    insights.near_duplicate_customers: insights_sql.NAMESAKES,
     feed_health.feed_protocol_anomalies: feed_health_sql.PROTOCOL_ANOMALIES,
     feed_health.late_event_report: feed_health_sql.OVERTAKEN_EVENTS,
     feed_health.sequence_ordering: feed_health_sql.MISORDERED_CUSTOMERS,

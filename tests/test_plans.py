@@ -1,0 +1,86 @@
+"""What the plans for large tables read, shuffle and keep."""
+
+import re
+from types import SimpleNamespace
+
+import pytest
+from pyspark import TaskContext
+
+from dimweave import Batch, HistoryDimension, Namespace
+from dimweave.jobs import dimensions, feed_health, ingestion, insights
+from dimweave.operators.layers import current_members
+from dimweave.runtime import cut_lineage, shared_folder
+from tests.comparing import assert_same_rows
+from tests.feeds import SPEC, frame, history_of, random_feed
+
+
+@pytest.fixture
+def plan(capsys):
+    def text_of(rows):
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return text_of
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        dimensions.scd1_apply,
+        dimensions.scd2_apply,
+        dimensions.scd2_as_of,
+        dimensions.upsert_history,
+        insights.attribute_change_log,
+        insights.net_changes_between,
+    ],
+)
+def test_a_dimension_takes_one_shuffle_and_no_python(large, data_root, plan, job):
+    text = plan(job(large, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"\(\d+\) Exchange", text)) == 1
+    assert not re.search("Python|CartesianProduct|NestedLoop", text)
+
+
+@pytest.mark.parametrize(
+    "job", [insights.customer_lifecycle, feed_health.late_event_report, feed_health.hot_keys]
+)
+def test_jobs_that_need_no_attributes_read_none(large, data_root, plan, job):
+    schemas = re.findall("ReadSchema: .*", plan(job(large, f"{data_root}/sf0.001")))
+    assert schemas and not any("email" in schema for schema in schemas)
+
+
+def test_a_line_is_parsed_once_whatever_filters_follow(spark, data_root, plan):
+    lines = ingestion.conform_feed(spark, f"{data_root}/sf0.001")
+    assert plan(lines.where("problem IS NULL AND city > state")).count("from_json") == 1
+
+
+def test_the_filter_for_open_versions_reaches_the_stored_history(namespace, plan):
+    spark = namespace.spark
+    history = HistoryDimension(namespace.table("silver", "things"), SPEC, frame(spark, []).schema)
+    for number in range(2):
+        history.apply(frame(spark, random_feed(number, size=20)), Batch("load", number))
+    assert "IsNull(__END_AT)" in plan(current_members(history.table.read()))
+
+
+def test_tasks_that_fail_and_run_again_change_nothing(large):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    schema, events = frame(large, []).schema, random_feed(seed=1)
+    history = HistoryDimension(Namespace.scratch(large).table("silver", "things"), SPEC, schema)
+    history.apply(frame(large, events[::2]), Batch("steady"))
+    flaky = frame(large, events[1::2]).coalesce(2).mapInArrow(fail_at_first, schema)
+    history.apply(flaky, Batch("flaky"))
+    assert_same_rows(history.read(), history_of(events))
+
+
+def test_lineage_is_cut_in_the_shared_folder(spark):
+    files = cut_lineage(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
