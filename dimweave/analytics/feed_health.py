@@ -102,7 +102,8 @@ def duplicate_conflicts(
     counts see only their rows.
     """
     keyed = feed.dropna(subset=quoted(identity)).select(*quoted([*identity, *compared, file]))
-    duplicated = keyed.groupBy(*quoted(identity)).count().where("count > 1").drop("count")
+    copies = keyed.groupBy(*quoted(identity)).agg(F.count("*").alias("__copies"))
+    duplicated = reusable(copies.where("__copies > 1").drop("__copies"))
     disagreeing = [
         F.when(F.min(F.struct(column)) != F.max(F.struct(column)), name)
         for name, column in zip(compared, quoted(compared))

@@ -1,21 +1,10 @@
-"""Strict readings of one line of JSON text. A line that is not one whole object gives null."""
+"""Strict readings of JSON text: the values in it, and their kinds."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    IntegralType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StringType, StructType
 
 from dimweave.functions.text import matches_wholly
 
@@ -37,29 +26,6 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def field_texts(line: Column, names: Sequence[str] = ()) -> Column:
-    """The text of an object's top-level fields: a struct of ``names``, or else a map of all.
-
-    ``from_json`` stops reading after the first value, so it would accept an object followed by
-    anything. Here the line is put in an array before a seal that it cannot itself contain, and
-    the parser reaches the seal only if the line is well-formed to its very end.
-
-    This is a generator of exactly one row. Spark pushes no filter through a generator, so the
-    line is parsed once, however often later steps mention its fields.
-    """
-    shape = StructType([StructField(name, StringType()) for name in names])
-    if not names:
-        shape, names = MapType(StringType(), StringType()), ["seal"]
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{{json.dumps(names[0])}:"'), seal, F.lit('"}]'))
-
-    def unseal(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)[names[0]] == seal, elements[0])
-
-    elements = F.from_json(sealed, ArrayType(shape), STRICT_JSON)
-    return F.explode(F.transform(F.array(elements), unseal))
-
-
 def from_text(text: Column, data_type: DataType) -> Column:
     """The text of a JSON value as ``data_type``, or null if it is no such value."""
     if isinstance(data_type, StringType):

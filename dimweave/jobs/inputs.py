@@ -13,7 +13,7 @@ from dimweave.operators.events import END_AT, START_AT
 from dimweave.quality.rule_sets import RULE_COLUMNS
 from dimweave.sources.catalog import Namespace, Table
 from dimweave.sources.folders import Folder
-from dimweave.sources.landing import event_writer, line_writer
+from dimweave.sources.landing import line_writer
 
 _BUSINESS = ", ".join(f"{name} string" for name in BUSINESS_COLUMNS)
 
@@ -41,6 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables as a stream, which takes a single file only through a wildcard."""
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a Parquet file, or a folder of them."""
     return f"{data_dir}/{name}.parquet"
@@ -88,13 +93,6 @@ def landed_lines(namespace: Namespace, data_dir: str) -> str:
     return folder
 
 
-def landed_events(namespace: Namespace, data_dir: str) -> str:
-    """Write the typed feed to the namespace's landing folder as files, and return the folder."""
-    folder = namespace.folder("landing")
-    event_writer(customer_feed(namespace.spark, data_dir).select(*FEED_COLUMNS)).save(folder)
-    return folder
-
-
 def deliveries(
     rows: DataFrame, time: str = "arrived_at", cutoffs: Sequence[str] = RUN_CUTOFFS
 ) -> Iterator[tuple[int, DataFrame]]:

@@ -20,8 +20,8 @@ from dimweave.jobs.inputs import (
     flat_addresses,
     growing_stream,
     input_view,
-    landed_events,
     read_table,
+    stream_table,
     with_plain_bounds,
 )
 from dimweave.jobs.tables import bronze_table, latest_customers
@@ -214,9 +214,8 @@ def _failing_events(spark: SparkSession, data_dir: str, function: str) -> DataFr
 
 
 def _validated(spark: SparkSession, data_dir: str, variant: Variant) -> DataFrame:
-    namespace = Namespace.scratch(spark)
-    medallion = Medallion(namespace, variant)
-    medallion.refresh(landed_events(namespace, data_dir))
+    medallion = Medallion(Namespace.scratch(spark), variant)
+    medallion.follow(stream_table(spark, data_dir, "customer_cdc"))
     return validate_layers(medallion)
 
 

@@ -15,6 +15,7 @@ from dimweave.functions.columns import (
     is_orderable,
     is_true,
     orderable,
+    quote,
     quoted,
 )
 from dimweave.operators.timeline import Timeline
@@ -115,24 +116,24 @@ def winners(events: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def merge_rivals(timeline: Timeline, carry: Sequence[str] = ()) -> Timeline:
-    """Reduce the events at each position to the prevailing one, by aggregation.
+def settle_ties(
+    timeline: Timeline, carry: Sequence[str] = (), next_position: str = END_AT
+) -> Timeline:
+    """Keep the prevailing row at each position, and add its key's ``next_position``.
 
-    The ``carry`` columns take no part in the contest; each keeps its least value at the position.
+    The ``carry`` columns take no part in the contest; each gets its least value at the position.
     """
-    group = [*timeline.slices.columns, SEQUENCE]
-    prevailing = winner(timeline.sliced, [*group, *carry]).alias(_WINNER)
-    carried = [F.min(column).alias(name) for name, column in zip(carry, quoted(carry))]
-    merged = timeline.merge_ties(prevailing, *carried)
-    return merged.transform(lambda rows: rows.select("*", f"{_WINNER}.*").drop(_WINNER))
-
-
-def settle_ties(timeline: Timeline, carry: Sequence[str] = ()) -> Timeline:
-    """Keep the prevailing event at each position, with its key's next position as END_AT."""
-    if carry or timeline.slices.crowded:
-        return merge_rivals(timeline, carry).with_next(**{END_AT: SEQUENCE})
-    fields = _precedence(timeline.sliced, [*timeline.slices.columns, SEQUENCE])
-    return timeline.keep_greatest([orderable(field) for field in fields], next_position=END_AT)
+    group = [*timeline.slices.columns, timeline.slices.position]
+    least = {name: F.min(quote(name)) for name in carry}
+    if timeline.slices.crowded:
+        prevailing = winner(timeline.sliced, [*group, *carry]).alias(_WINNER)
+        return (
+            timeline.merge_ties(prevailing, *[value.alias(name) for name, value in least.items()])
+            .transform(lambda rows: rows.select("*", f"{_WINNER}.*").drop(_WINNER))
+            .with_next(**{next_position: quote(timeline.slices.position)})
+        )
+    ranks = [orderable(field) for field in _precedence(timeline.sliced, [*group, *carry])]
+    return timeline.keep_greatest(ranks, next_position, **least)
 
 
 def event_timeline(feed: DataFrame, spec: ChangeSpec) -> Timeline:

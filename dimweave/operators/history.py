@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.columns import all_present, quoted
 from dimweave.operators.diff import table_diff
-from dimweave.operators.events import END_AT, START_AT
+from dimweave.operators.events import END_AT, START_AT, settle_ties
 from dimweave.operators.timeline import EARLIER, Timeline
 from dimweave.runtime import reusable
 
@@ -145,14 +145,10 @@ def _sweep(history: DataFrame, keys: Sequence[str]) -> Timeline:
 
 def _best_versions(history: DataFrame, keys: Sequence[str]) -> Timeline:
     """Per key and start, the row with the greatest attributes and then the latest end."""
-    attributes = quoted(name for name in _value_columns(history) if name not in keys)
-    best = F.max(F.struct(*attributes, F.isnull(END_AT).alias("__endless"), END_AT))
-    return (
-        Timeline.of(history.where(all_present([*keys, START_AT])), keys, START_AT)
-        .merge_ties(best.alias("__best"))
-        .transform(lambda rows: rows.select("*", "__best.*").drop("__best"))
-        .with_next(__next=START_AT)
+    by_precedence = history.where(all_present([*keys, START_AT])).select(
+        *quoted(_value_columns(history)), START_AT, F.isnull(END_AT).alias("__endless"), END_AT
     )
+    return settle_ties(Timeline.of(by_precedence, keys, START_AT), next_position="__next")
 
 
 def _as_feed(

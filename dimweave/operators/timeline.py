@@ -183,14 +183,22 @@ class Timeline:
             return replace(self, sliced=rows.select(*group).distinct())
         return replace(self, sliced=rows.groupBy(*group).agg(*aggregates))
 
-    def keep_greatest(self, ranks: Sequence[Column | str], next_position: str) -> Timeline:
+    def keep_greatest(
+        self, ranks: Sequence[Column | str], next_position: str, **aggregates: Column
+    ) -> Timeline:
         """At each position keep the row with the greatest ``ranks``, and add the next position.
 
-        One window does both: the row to keep is the one followed by another position. It sorts
-        every copy of a row, so merge the ties of a crowded timeline instead.
+        One window does both: the row to keep is the one followed by another position. It also gets
+        ``aggregates`` over all rows at its position. This is faster than :meth:`merge_ties` for
+        wide rows, but sorts every copy of a row, so it is not for a crowded timeline.
         """
-        linked = self.sliced.withColumn(next_position, self._next(self._at, ranks))
-        return replace(self, sliced=linked.where(f"NOT {quote(next_position)} <=> {self._at}"))
+        at_position = Window.partitionBy(*quoted(self.slices.columns), self._at)
+        kept = (
+            self.sliced.withColumn(next_position, self._next(self._at, ranks))
+            .withColumns({name: value.over(at_position) for name, value in aggregates.items()})
+            .where(f"NOT {quote(next_position)} <=> {self._at}")
+        )
+        return replace(self, sliced=kept)
 
     def with_next(self, **values: Column | str) -> Timeline:
         """Add each value as of the key's next row, or null. Every position must still be there."""

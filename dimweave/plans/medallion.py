@@ -7,7 +7,6 @@ variant has its own schemas and saved progress, and all four publish the same Go
 
 from __future__ import annotations
 
-import re
 from dataclasses import replace
 from enum import Enum
 from importlib.resources import files
@@ -22,7 +21,7 @@ from dimweave.customers import (
     GOLD_TABLE,
     SILVER_TABLES,
 )
-from dimweave.operators.layers import current_members
+from dimweave.operators.layers import conform, current_members
 from dimweave.sources.catalog import Namespace, Table
 from dimweave.sources.folders import Folder
 from dimweave.sources.json_lines import parse_events
@@ -85,12 +84,16 @@ class Medallion:
         return self._spark.sql(f"SELECT {', '.join(counts)}")
 
     def refresh(self, source: str, max_batch_bytes: int | None = None) -> None:
-        """Take the files that are new in the folder ``source`` through all layers, and stop.
+        """Take the files that are new in the folder ``source`` through all layers, and stop."""
+        self.follow(self._events(source), max_batch_bytes)
+
+    def follow(self, events: DataFrame, max_batch_bytes: int | None = None) -> None:
+        """As :meth:`refresh`, from any stream of typed events; always the same source.
 
         With ``max_batch_bytes``, Silver takes a large backlog in several batches, so that a
         failure repeats only one. Gold is written only if Silver has moved on since.
         """
-        append_stream(self._events(source), self.bronze)
+        append_stream(conform(events, self._feed_schema), self.bronze)
         batching = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
         self.dimension.follow(self.bronze.read_stream(**batching))
         self.gold.overwrite(self._current_customers(), edition=self.dimension.state.version)
@@ -123,8 +126,7 @@ class Medallion:
 
     def _last_generation(self) -> int:
         folder = Folder(self._spark, self.namespace.folder(self.variant.schema("bronze")))
-        matches = [re.fullmatch(r"generation-(\d+)", name) for name in folder.names()]
-        return max((int(match[1]) for match in matches if match), default=1)
+        return max([1, *[int(name.split("-")[1]) for name in folder.names("generation-*")]])
 
     def _open(self, generation: int) -> None:
         def table(layer: str, name: str, comment: str) -> Table:

@@ -33,7 +33,6 @@ linked_blocks AS (
            lead(first_sequence) OVER in_order AS next_block_start,
            has_arrivals OR lead(has_arrivals) OVER in_order AS is_affected
     FROM blocks
-    LEFT SEMI JOIN (SELECT DISTINCT customer_id FROM {bronze_batch}) USING (customer_id)
     WINDOW in_order AS (PARTITION BY customer_id ORDER BY block)
 ),
 -- At one position a delete wins, then the greatest attributes, then the stored copy.

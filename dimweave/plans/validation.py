@@ -57,8 +57,13 @@ def compare_variants(namespace: Namespace, source: str) -> DataFrame:
     ``differing_rows`` counts the rows in only one of a variant's Gold and the first variant's.
     Anything but zero is a bug.
     """
-    medallions = [Medallion(namespace, variant) for variant in Variant]
-    run_together(namespace.spark, *[partial(each.refresh, source) for each in medallions])
+
+    def refreshed(variant: Variant) -> Medallion:
+        medallion = Medallion(namespace, variant)
+        medallion.refresh(source)
+        return medallion
+
+    medallions = run_together(namespace.spark, *[partial(refreshed, each) for each in Variant])
 
     def summary(medallion: Medallion) -> DataFrame:
         differences = table_diff(medallion.gold.read(), medallions[0].gold.read())

@@ -25,7 +25,8 @@ from dimweave.functions.columns import quoted
 from dimweave.runtime import scratch_folder
 from dimweave.sources.folders import Folder
 
-_EDITION = re.compile(r"edition-(\d+)-\w+", re.ASCII)
+# An edition's folder is named edition-<number>-<attempt>.
+_EDITIONS = "edition-*"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -139,7 +140,7 @@ class Table:
 
     def expired_folders(self) -> list[str]:
         """The folders of earlier editions and failed attempts, for the owner to clear away."""
-        names = filter(_EDITION.fullmatch, self._folder.names())
+        names = self._folder.names(_EDITIONS)
         return sorted({f"{self.location}/{name}" for name in names} - {self._current_folder()})
 
     def forget(self) -> None:
@@ -156,11 +157,11 @@ class Table:
         return Folder(self.spark, self.location)
 
     def _edition(self) -> int:
-        return max((int(match[1]) for match in self._folder.finished(_EDITION)), default=0)
+        return max([0, *[int(name.split("-")[1]) for name in self._folder.finished(_EDITIONS)]])
 
     def _current_folder(self) -> str:
-        editions = self._folder.finished(_EDITION)
-        return f"{self.location}/{editions[-1][0]}" if editions else self.location
+        editions = self._folder.finished(_EDITIONS)
+        return f"{self.location}/{editions[-1]}" if editions else self.location
 
 
 @dataclass(frozen=True)

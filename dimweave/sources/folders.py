@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import SparkSession
 
 
@@ -29,21 +27,18 @@ class Folder:
         if not self.exists():
             self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
-
-    def contains(self, pattern: str) -> bool:
-        """Whether anything matches ``pattern``, a relative path that may hold wildcards."""
-        return bool(self._files.globStatus(self._new_path(self._path, pattern)))
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a wildcard ``pattern``, sorted."""
+        return sorted(path.getName() for path in self._glob(pattern))
 
-    def finished(self, name: re.Pattern[str]) -> list[re.Match[str]]:
-        """The subfolders with a matching ``name`` that Spark has finished writing, sorted."""
-        matches = filter(None, map(name.fullmatch, self.names()))
-        return [match for match in matches if self.contains(f"{match[0]}/_SUCCESS")]
+    def finished(self, pattern: str) -> list[str]:
+        """As :meth:`names`, for the subfolders that Spark has finished writing."""
+        return sorted(path.getParent().getName() for path in self._glob(f"{pattern}/_SUCCESS"))
 
     def size_of(self, name: str) -> int:
         """The bytes stored under the relative path ``name``."""
         return self._files.getContentSummary(self._new_path(self._path, name)).getLength()
+
+    def _glob(self, pattern: str) -> list:
+        found = self._files.globStatus(self._new_path(self._path, pattern))
+        return [entry.getPath() for entry in found or ()]

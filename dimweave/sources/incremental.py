@@ -27,8 +27,8 @@ from dimweave.sources.catalog import Table, write_new_folder
 from dimweave.sources.folders import Folder
 
 _COMMIT = "__commit"
-# A commit's folder: its number, its extent, the batch's flow and number, and the attempt.
-_FOLDER_NAME = re.compile(r"(\d+)-(all|new)-(\w+)-(\d+)-\w+", re.ASCII)
+# A commit's folder is named <number>-<all or new>-<flow>-<batch number>-<attempt>.
+_COMMITS = "[0-9]*"
 
 
 class Batch(NamedTuple):
@@ -46,6 +46,12 @@ class Commit(NamedTuple):
     batch: Batch
     folder: str
 
+    @classmethod
+    def of_folder(cls, name: str) -> Commit:
+        """The commit that a folder's name describes."""
+        number, extent, flow, batch_number, _ = name.split("-")
+        return cls(int(number), extent == "all", Batch(flow, int(batch_number)), name)
+
 
 class AppendTable:
     """A table to which each batch adds its rows. Opening it creates, recovers or widens it."""
@@ -56,7 +62,7 @@ class AppendTable:
         self._columns = quoted(schema.names)
         self._log = table.sibling("log", f"The batches behind {table.name}.")
         self._folder = Folder(self._spark, self._log.location)
-        self._commits = self._finished_commits()
+        self._commits = [Commit.of_folder(name) for name in self._folder.finished(_COMMITS)]
         self._log.declare(StructType([*schema, StructField(_COMMIT, IntegerType())]), _COMMIT)
         self._publish(self._commits)
 
@@ -101,7 +107,7 @@ class AppendTable:
     def expired_folders(self) -> list[str]:
         """The folders of superseded commits and failed attempts, for the owner to clear away."""
         needed = {commit.folder for commit in self._needed()}
-        names = filter(_FOLDER_NAME.fullmatch, self._folder.names())
+        names = self._folder.names(_COMMITS)
         return [f"{self._log.location}/{name}" for name in names if name not in needed]
 
     def forget(self) -> None:
@@ -109,23 +115,18 @@ class AppendTable:
         self.table.forget()
         self._log.forget()
 
-    def _finished_commits(self) -> list[Commit]:
-        return [
-            Commit(int(match[1]), match[2] == "all", Batch(match[3], int(match[4])), match[0])
-            for match in self._folder.finished(_FOLDER_NAME)
-        ]
-
     def _commit(self, rows: DataFrame, batch: Batch, complete: bool) -> Commit:
-        number = self.version + 1
-        prefix = f"{number:08d}-{'all' if complete else 'new'}-{batch.flow}-{batch.number}"
-        if not _FOLDER_NAME.fullmatch(f"{prefix}-attempt"):
+        number, of_batch = f"{self.version + 1:08d}", f"{batch.flow}-{batch.number}"
+        if not re.fullmatch(r"\w+-\d+", of_batch, re.ASCII):
             raise ValueError(f"a batch needs a plain flow name and a number from zero up: {batch}")
-        if self._folder.contains(f"{number:08d}-*/_SUCCESS"):
+        if self._folder.finished(f"{number}-*"):
             raise RuntimeError(f"another writer has changed {self.table.name}; open it again")
+        prefix = f"{number}-{'all' if complete else 'new'}-{of_batch}"
         folder = write_new_folder(rows.select(*self._columns), self._log.location, prefix)
-        self._commits.append(Commit(number, complete, batch, folder))
-        self._publish(self._commits[-1:])
-        return self._commits[-1]
+        commit = Commit.of_folder(folder)
+        self._commits.append(commit)
+        self._publish([commit])
+        return commit
 
     def _publish(self, commits: Sequence[Commit]) -> None:
         if commits:

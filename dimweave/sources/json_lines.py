@@ -6,6 +6,7 @@ streams as well as on batches.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +24,7 @@ from pyspark.sql.types import (
 )
 
 from dimweave.functions.columns import any_of, quoted
-from dimweave.functions.json import (
-    STRICT_JSON,
-    field_kinds,
-    field_texts,
-    from_text,
-    is_blank,
-    outline,
-)
+from dimweave.functions.json import STRICT_JSON, field_kinds, from_text, is_blank, outline
 
 LINE = "raw_line"
 CORRUPT_LINE = "corrupt_line"
@@ -44,7 +38,7 @@ def parse_events(lines: DataFrame, schema: StructType, line: str = LINE) -> Data
     Missing fields and values that do not convert are null, and extra fields are dropped.
     A line that is no JSON object is an event of nulls, for the quality rules to find.
     """
-    texts = _with_texts(lines.where(~is_blank(F.col(line))), schema, line)
+    texts = _with_texts(lines.where(~is_blank(F.col(line))), line, schema.names)
     return texts.select(*map(_converted, schema))
 
 
@@ -56,7 +50,7 @@ def parse_declared(lines: DataFrame, schema: StructType, line: str = LINE) -> Da
     """
     typed = StructType([field for field in schema if field.dataType != StringType()])
     texts, values = F.col(_TEXTS), F.col("__values")
-    parsed = _with_texts(lines.where(~is_blank(F.col(line))), schema, line).withColumn(
+    parsed = _with_texts(lines.where(~is_blank(F.col(line))), line, schema.names).withColumn(
         "__values", F.when(texts.isNotNull(), F.from_json(line, typed, STRICT_JSON))
     )
     misfit = any_of(texts[name].isNotNull() & values[name].isNull() for name in typed.names)
@@ -82,7 +76,7 @@ def conform_lines(
     )
     extra = F.array_except(F.json_object_keys(line), F.lit(schema.names))
     dropped = F.concat_ws(",", F.when(texts.isNotNull(), F.sort_array(extra)))
-    return _with_texts(lines, schema, line).select(
+    return _with_texts(lines, line, schema.names).select(
         *quoted(lines.columns),
         *map(_converted, schema),
         problem.alias("problem"),
@@ -145,16 +139,27 @@ def schema_drift(
 
 def _outlines(lines: DataFrame, by: Sequence[str], line: str) -> DataFrame:
     """For each outline in each group: its ``__fields``, null unless an object, and ``__lines``."""
-    return (
-        lines.groupBy(*quoted(by), outline(F.col(line)).alias("__outline"))
-        .agg(F.count("*").alias("__lines"))
-        .withColumn(_TEXTS, field_texts(F.col("__outline")))
-        .withColumn("__fields", field_kinds(F.col(_TEXTS)))
-    )
+    outlines = lines.groupBy(*quoted(by), outline(F.col(line)).alias("__outline"))
+    counted = outlines.agg(F.count("*").alias("__lines"))
+    return _with_texts(counted, "__outline").withColumn("__fields", field_kinds(F.col(_TEXTS)))
 
 
-def _with_texts(lines: DataFrame, schema: StructType, line: str) -> DataFrame:
-    return lines.withColumn(_TEXTS, field_texts(F.col(line), schema.names))
+def _with_texts(lines: DataFrame, line: str, names: Sequence[str] = ()) -> DataFrame:
+    """Add the text of an object's top-level fields: a struct of ``names``, or else a map of all.
+
+    ``from_json`` stops reading after the first value, so it would accept an object followed by
+    anything. Here the line is put in an array before a seal that it cannot itself contain, and
+    the parser reaches the seal only if the line is well-formed to its very end.
+    """
+    shape = StructType([StructField(name, StringType()) for name in names])
+    if not names:
+        shape, names = MapType(StringType(), StringType()), ["seal"]
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit("["), line, F.lit(f',{{{json.dumps(names[0])}:"'), seal, F.lit('"}]'))
+    # Spark pushes no filter through a generator, so the line is parsed once whatever follows.
+    parsed = F.explode(F.array(F.from_json(sealed, ArrayType(shape), STRICT_JSON)))
+    unsealed = F.when(F.get(_TEXTS, 1)[names[0]] == seal, F.get(_TEXTS, 0))
+    return lines.withColumn(_TEXTS, parsed).withColumn(_TEXTS, unsealed)
 
 
 def _converted(field: StructField) -> Column:

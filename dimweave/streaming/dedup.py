@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import quoted
-from dimweave.runtime import default_setting
+from dimweave.runtime import default_settings
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable
 from dimweave.streaming.runs import store_updates
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # This metric costs a lookup for every row that is stored.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def append_distinct(stream: DataFrame, table: Table) -> None:
@@ -28,5 +33,5 @@ def append_distinct(stream: DataFrame, table: Table) -> None:
         .groupBy(*quoted(stream.columns))
         .agg(F.expr("min(__batch_time) = max(__batch_time) AS __is_new"))
     )
-    with default_setting(stream.sparkSession, _STATE_STORE, _ON_DISK):
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
         store_updates(seen.where("__is_new"), target)
