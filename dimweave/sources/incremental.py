@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dimweave.functions.columns import quoted
+from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import join_null_safe
 from dimweave.sources.catalog import Table, write_new_folder
 from dimweave.sources.folders import Folder
@@ -194,9 +195,7 @@ class KeyedTable(AppendTable):
         """
         identity, row = quoted(self.identity), F.struct(*self._columns)
         written = self.written_by(commit) if among is None else among
-        replaced = self.lookup(
-            lambda rows: join_null_safe(rows, written, self.identity, "left_semi"), before=commit
-        )
+        replaced = self.lookup(lambda rows: likely_matches(rows, written, self.identity), commit)
         after = written.select(*identity, row.alias("after"))
         before = replaced.select(*identity, row.alias("before"))
         return join_null_safe(after, before, self.identity, "left")

@@ -27,9 +27,10 @@ from dimweave.operators.events import (
     usable_events,
     winners,
 )
-from dimweave.operators.skew import join_null_safe, share_count
+from dimweave.operators.key_filter import likely_matches
+from dimweave.operators.layers import conform
+from dimweave.operators.skew import share_count
 from dimweave.operators.timeline import Slices, Timeline
-from dimweave.runtime import cut_lineage, is_small, reusable
 from dimweave.sources.catalog import Table, empty_frame
 from dimweave.sources.incremental import Batch, Commit, KeyedTable
 from dimweave.streaming.runs import DEFAULT_FLOW, for_each_batch
@@ -51,6 +52,7 @@ class Dimension(ABC):
         self.table = table
         self.spec = spec
         feed = empty_frame(table.spark, feed_schema)
+        self._feed_schema = feed.schema
         self.columns = spec.columns(feed)
         self.state = KeyedTable(
             table.sibling("state", f"The events that {table.name} rests on, deletes included."),
@@ -70,7 +72,9 @@ class Dimension(ABC):
 
     def apply(self, feed: DataFrame, batch: Batch) -> Commit:
         """Merge a batch of events into the table. Readers see all of it or none."""
-        commit = self.state.find(batch) or self.state.write(self.changed_state(feed), batch)
+        commit = self.state.find(batch)
+        if commit is None:
+            commit = self.state.write(self.changed_state(conform(feed, self._feed_schema)), batch)
         self.state.compact_if_due()
         return commit
 
@@ -130,10 +134,9 @@ class LatestDimension(Dimension):
         events = usable_events(feed, self.spec)
         if not self.state.version:
             return winners(events, keys)
-        arrived = events if is_small(events) else cut_lineage(winners(events, keys))
         # A replaced state row loses to its replacement, so there is no need to drop it first.
-        stored = self.state.unmerged().join(arrived.select(*quoted(keys)), keys, "left_semi")
-        return winners(_contest(arrived, stored), keys).where(f"NOT {_STORED}").drop(_STORED)
+        stored = likely_matches(self.state.unmerged(), events, keys)
+        return winners(_contest(events, stored), keys).where(f"NOT {_STORED}").drop(_STORED)
 
     def _identity(self) -> list[str]:
         return list(self.spec.keys)
@@ -165,16 +168,16 @@ class HistoryDimension(Dimension):
         """The stored events that the new ones can shorten, tie with or be followed by.
 
         For a hot key these come only from the slices that new events fall in, so one very late
-        event does not bring back the key's whole history.
+        event does not bring back the key's whole history. Whatever else the filter lets through
+        is the unbroken end of a slice, and so comes out unchanged.
         """
         earliest = F.min(SEQUENCE).alias("__earliest")
-        touched = reusable(arrived.groupBy(*quoted(slices.columns)).agg(earliest))
-        reaches = F.expr(f"{END_AT} IS NULL OR {END_AT} > __earliest")
-        return self.state.lookup(
-            lambda rows: join_null_safe(
-                slices.assign(rows), touched, slices.columns, "left_semi", reaches
-            )
-        )
+        reaches = f"{END_AT} IS NULL OR {END_AT} > __earliest"
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return likely_matches(slices.assign(rows), arrived, slices.columns, [earliest], reaches)
+
+        return self.state.lookup(narrow)
 
     def _identity(self) -> list[str]:
         return [*self.spec.keys, SEQUENCE]

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from dimweave.functions.columns import is_orderable, quote, quoted
 from dimweave.operators.events import DELETED, END_AT, SEQUENCE, START_AT
 from dimweave.operators.skew import join_null_safe, salted_join
+from dimweave.runtime import cut_lineage
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Commit, KeyedTable
 from dimweave.streaming.dimensions import HistoryDimension, LatestDimension
@@ -89,7 +90,7 @@ class Corrections:
             WHEN {_LIVE_BEFORE} AND after.{END_AT} < before.{END_AT} THEN 'shortened'
             WHEN {_LIVE_AFTER} AND NOT {_LIVE_BEFORE} THEN 'backfilled'
         END"""
-        notices = state.changes(commit, among=in_the_past).selectExpr(
+        notices = state.changes(commit, among=cut_lineage(in_the_past)).selectExpr(
             _batch_no(commit),
             *quoted(keys),
             f"{SEQUENCE} AS {START_AT}",

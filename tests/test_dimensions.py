@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dimweave import Batch, HistoryDimension, LatestDimension, Namespace
+from dimweave.operators import key_filter
 from dimweave.operators.snapshots import Snapshots
 from dimweave.plans.takeover import apply_snapshots, seed_history
 from dimweave.sources.catalog import small_frame
@@ -45,6 +46,17 @@ def test_every_batch_leaves_the_dimension_of_all_events_so_far(either, kind, bat
         assert_same_rows(dimension.table.read(), MODELS[kind](so_far))
 
 
+@pytest.mark.parametrize("kind", MODELS)
+def test_stored_rows_that_pass_the_key_filter_by_chance_stay_as_they_are(large, monkeypatch, kind):
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 1)
+    dimension = open_dimension(Namespace.scratch(large), kind)
+    batches = [random_feed(1), [e for e in random_feed(2, size=70) if e.seq and e.seq > 4]]
+    for number, events in enumerate(batches):
+        commit = dimension.apply(frame(large, events), Batch("load", number))
+    assert dimension.state.written_by(commit).count() <= 2 * len(batches[1])
+    assert_same_rows(dimension.read(), MODELS[kind](sum(batches, [])))
+
+
 @pytest.mark.parametrize("kind", MODELS)
 def test_a_redelivery_writes_nothing_and_compaction_forgets_no_delete(namespace, kind):
     dimension, events = open_dimension(namespace, kind), random_feed(seed=4)
