@@ -1,6 +1,6 @@
 """The command line: one command for each job that a scheduler would start.
 
-Commands take their Spark settings from ``spark-submit`` or ``spark-defaults.conf``.
+Commands take their Spark settings from spark-submit or spark-defaults.conf.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dimweave.customers import FEED_SCHEMA
 from dimweave.jobs.index import all_jobs
@@ -84,17 +85,20 @@ def expired(options: argparse.Namespace) -> None:
 
 def jobs(options: argparse.Namespace) -> None:
     """List the ready-to-run jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:28}{_summary(job)}")
+    print("\n".join(f"{name:28}{_summary(job)}" for name, job in all_jobs().items()))
 
 
 def run(options: argparse.Namespace) -> None:
     """Run one of the ready-to-run jobs over a folder of Parquet tables."""
-    result = all_jobs()[options.job](_session(), options.data)
+    spark = _session()
+    schemas_before = spark.catalog.listDatabases()
+    result = all_jobs()[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
         _show(result)
+    for schema in sorted(set(spark.catalog.listDatabases()) - set(schemas_before)):
+        print(f"stored the tables of {schema.name} in {schema.locationUri}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -113,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--root", required=True, help="the folder under which the tables lie")
     stored.add_argument("--namespace", default="", help="a prefix for the names of the schemas")
     variant.add_argument("--variant", required=True, choices=[each.value for each in Variant])
+    variant.add_argument("--extra-fields", help="attributes beyond the usual, like 'phone string'")
     source.add_argument("--source", required=True, help="the landing folder")
 
     option = command(land)
@@ -150,7 +155,9 @@ def _namespace(options: argparse.Namespace) -> Namespace:
 
 
 def _medallion(options: argparse.Namespace) -> Medallion:
-    return Medallion(_namespace(options), options.variant)
+    namespace = _namespace(options)
+    extra_fields = StructType.fromDDL(options.extra_fields) if options.extra_fields else ()
+    return Medallion(namespace, options.variant, StructType([*FEED_SCHEMA, *extra_fields]))
 
 
 def _summary(function: Callable) -> str:

@@ -88,7 +88,7 @@ class Medallion:
         self.follow(self._events(source), max_batch_bytes)
 
     def follow(self, events: DataFrame, max_batch_bytes: int | None = None) -> None:
-        """As :meth:`refresh`, from any stream of typed events; always the same source.
+        """As :meth:`refresh`, for any stream of typed events. Every run must use the same source.
 
         With ``max_batch_bytes``, Silver takes a large backlog in several batches, so that a
         failure repeats only one. Gold is written only if Silver has moved on since.
@@ -105,11 +105,12 @@ class Medallion:
         step, so a failure cannot pair old progress with new tables. The old files are left for
         their owner to expire, and audit results are kept.
         """
+        events = self._events(source)
         self.gold.forget()
         self.dimension.forget()
         self.bronze.forget()
         self._open(self._last_generation() + 1)
-        self.refresh(source, max_batch_bytes)
+        self.follow(events, max_batch_bytes)
 
     def expired_folders(self) -> list[str]:
         """The folders that the three tables no longer read. Ask between runs, not during one."""
@@ -143,11 +144,14 @@ class Medallion:
         self.gold.declare(StructType([self._feed_schema[name] for name in self.dimension.columns]))
 
     def _events(self, source: str) -> DataFrame:
+        folder = Folder(self._spark, source)
+        if not folder.exists():
+            raise FileNotFoundError(f"there is no landing folder {folder.uri}")
         if not self.variant.in_sql:
             return parse_events(stream_lines(self._spark, source), self._feed_schema)
         landing = self.namespace.table(self.variant.schema("bronze"), "landing")
         landing.forget()
-        names = {"landing": landing.name, "source_path": Folder(self._spark, source).uri}
+        names = {"landing": landing.name, "source_path": folder.uri}
         self._spark.sql(_statement("landing"), names)
         return self._spark.sql(_statement("bronze"), names)
 

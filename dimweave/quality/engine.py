@@ -51,9 +51,12 @@ class Checked:
 
     def findings(self) -> DataFrame:
         """One row per row and failed rule, with ``rule_name``, ``criticality`` and ``message``."""
-        fields = {"rule_name": "name", "criticality": "criticality", "message": "message"}
-        failing = self._flagged.where(self._any(ERROR, WARN))
-        return failing.select("*", F.inline(self._failed(fields, ERROR, WARN))).drop(*self._flags)
+        failed = F.inline(self._failed(("name", "criticality", "message"), ERROR, WARN))
+        return (
+            self._flagged.where(self._any(ERROR, WARN))
+            .select("*", failed.alias("rule_name", "criticality", "message"))
+            .drop(*self._flags)
+        )
 
     def metrics(self) -> DataFrame:
         """``(metric, row_count)``: input, valid, error and warning rows, and failures per rule."""
@@ -119,10 +122,10 @@ class Checked:
         flags = [flag for flag, rule in self._flags.items() if rule.criticality in criticalities]
         return f"({' OR '.join(flags) or 'false'})"
 
-    def _failed(self, fields: dict[str, str], *criticalities: str) -> Column:
-        """An array with a struct for each failed rule, whose ``fields`` name its attributes."""
+    def _failed(self, fields: Sequence[str], *criticalities: str) -> Column:
+        """An array with a struct of ``fields`` for each failed rule."""
         candidates = [
-            F.when(F.col(flag), F.struct(*[F.lit(getattr(rule, a)) for a in fields.values()]))
+            F.when(F.col(flag), F.struct(*[F.lit(getattr(rule, name)) for name in fields]))
             for flag, rule in self._flags.items()
             if rule.criticality in criticalities
         ]
@@ -130,7 +133,7 @@ class Checked:
         return F.array_compact(F.array(*candidates).cast(f"array<struct<{shape}>>"))
 
     def _annotate(self, flagged: DataFrame) -> DataFrame:
-        fields = {"name": "name", "message": "message"}
+        fields = ("name", "message")
         findings = {column: self._failed(fields, level) for level, column in _FINDINGS.items()}
         return flagged.withColumns(findings).drop(*self._flags)
 

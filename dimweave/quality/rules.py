@@ -183,7 +183,7 @@ def _flaws(rule: Rule) -> Iterator[str]:
 def _rehearse(rule: Rule, no_rows: DataFrame) -> None:
     """Have Spark resolve and compile the rule, so that it decides on columns, patterns and SQL."""
     if rule.function == UNIQUE:
-        no_rows.select(*[F.isnull(name) for name in rule.arguments["columns"]])
+        no_rows.orderBy(*map(F.asc, rule.arguments["columns"]))
     elif rule.function == SQL:
         no_rows.where(rule.arguments["expression"]).collect()
     elif rule.function == REGEX:

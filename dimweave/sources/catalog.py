@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,8 @@ class Table:
     def named(cls, spark: SparkSession, name: str) -> Table:
         """The table ``name``, located in the folder of its schema, which must exist."""
         schema, _, table = name.rpartition(".")
-        database = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase())
-        return cls(spark, name, f"{database.locationUri}/{table}")
+        folder = _schema_folder(spark, schema or spark.catalog.currentDatabase())
+        return cls(spark, name, f"{folder}/{table}")
 
     def sibling(self, suffix: str, comment: str) -> Table:
         """The table ``<name>__<suffix>``, stored next to this one."""
@@ -90,7 +91,10 @@ class Table:
         return self.spark.readStream.options(**options).table(self.name)
 
     def declare(self, schema: StructType, partitioned_by: str | None = None) -> None:
-        """Create the table over whatever its folder holds, or add the columns that it lacks."""
+        """Create the table over whatever its folder holds, or add the columns that it lacks.
+
+        A schema that leaves out or retypes one of the table's columns is refused.
+        """
         if not self.exists():
             self._folder.create()
             partitioning = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
@@ -100,7 +104,10 @@ class Table:
                 args={"comment": self.comment, "location": self._current_folder()},
             )
             return
-        present = self.read().columns
+        present = dict(self.read().dtypes)
+        wanted = {field.name: field.dataType.simpleString() for field in schema}
+        if lost := sorted(present.items() - wanted.items()):
+            raise ValueError(f"{self.name} would lose the columns {dict(lost)}")
         if added := [field for field in schema.toNullable() if field.name not in present]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
 
@@ -195,6 +202,8 @@ class Namespace:
         _check_name(qualified)
         create = f"CREATE SCHEMA IF NOT EXISTS {qualified} LOCATION :location"
         self.spark.sql(create, args={"location": location})
+        if (found := _schema_folder(self.spark, qualified)) != location:
+            raise ValueError(f"the schema {qualified} already lies under another root: {found}")
         return Table(self.spark, f"{qualified}.{name}", f"{location}/{name}", comment)
 
     @cached_property
@@ -205,6 +214,10 @@ class Namespace:
         return f"{self.name}__{name}" if self.name else name
 
 
+def _schema_folder(spark: SparkSession, schema: str) -> str:
+    return Folder(spark, unquote(spark.catalog.getDatabase(schema).locationUri)).uri
+
+
 def _check_name(name: str) -> None:
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
         raise ValueError(f"names may hold only letters, digits and underscores: {name!r}")

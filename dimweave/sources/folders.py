@@ -1,4 +1,4 @@
-"""Looking into folders on any file system that Spark can reach. Nothing here deletes."""
+"""Looking into folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 

@@ -64,7 +64,9 @@ class AppendTable:
         self._log = table.sibling("log", f"The batches behind {table.name}.")
         self._folder = Folder(self._spark, self._log.location)
         self._commits = [Commit.of_folder(name) for name in self._folder.finished(_COMMITS)]
-        self._log.declare(StructType([*schema, StructField(_COMMIT, IntegerType())]), _COMMIT)
+        if self._commits and not self._log.exists():
+            self._declare(self._spark.read.parquet(self._location(self._commits[-1])).schema)
+        self._declare(schema)
         self._publish(self._commits)
 
     @property
@@ -116,6 +118,9 @@ class AppendTable:
         self.table.forget()
         self._log.forget()
 
+    def _declare(self, schema: StructType) -> None:
+        self._log.declare(StructType([*schema, StructField(_COMMIT, IntegerType())]), _COMMIT)
+
     def _commit(self, rows: DataFrame, batch: Batch, complete: bool) -> Commit:
         number, of_batch = f"{self.version + 1:08d}", f"{batch.flow}-{batch.number}"
         if not re.fullmatch(r"\w+-\d+", of_batch, re.ASCII):

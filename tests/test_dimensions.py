@@ -79,7 +79,7 @@ def test_one_late_event_of_a_hot_key_rewrites_two_rows(large):
 
 
 @pytest.mark.parametrize("kind", MODELS)
-def test_the_table_exists_before_any_data_and_can_be_widened(namespace, kind):
+def test_the_table_exists_before_any_data_and_can_gain_columns_but_not_lose_them(namespace, kind):
     spark, dimension = namespace.spark, open_dimension(namespace, kind)
     bounds = ["__START_AT", "__END_AT"] if kind is HistoryDimension else []
     assert dimension.table.read().columns == ["key", "value", *bounds]
@@ -89,6 +89,10 @@ def test_the_table_exists_before_any_data_and_can_be_widened(namespace, kind):
     kind(dimension.table, SPEC, wider.schema).apply(wider, Batch("load", 1))
     assert_same_rows(dimension.table.read().drop(*bounds), [("old", "a", None), ("new", "b", 7)])
 
+    dimension.forget()
+    with pytest.raises(ValueError, match="would lose .*extra"):
+        open_dimension(namespace, kind)
+
 
 def test_a_displaced_version_does_not_give_its_key_away(namespace):
     history = open_dimension(namespace, KeyedHistoryDimension)

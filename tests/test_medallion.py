@@ -92,6 +92,8 @@ def test_only_a_full_refresh_forgets_files_that_are_gone(namespace, landing):
     (landing / "old.json").unlink()
     deliver(landing / "new.json", new)
     medallion.refresh(str(landing))
+    with pytest.raises(FileNotFoundError):
+        medallion.full_refresh(str(landing / "mistyped"))
     assert_holds(medallion, old + new)
 
     medallion.full_refresh(str(landing))

@@ -102,6 +102,7 @@ def test_without_rules_every_row_is_valid(spark):
         ("error", "sql_expression", {"expression": "id RLIKE '[a'"}),
         ("error", "is_unique", {"columns": []}),
         ("error", "is_unique", {"columns": ["id", None]}),
+        ("error", "is_unique", {"columns": ["*"]}),
         ("error", "is_unique", {"columns": ["id", "elsewhere"]}),
     ],
 )

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from dimweave import Batch, Namespace
+from dimweave import Batch, Namespace, Table
 from dimweave.sources.catalog import small_frame
 from dimweave.sources.incremental import AppendTable, KeyedTable
 from tests.comparing import assert_same_rows
@@ -69,12 +69,18 @@ def test_appending_matches_columns_by_name(table, rows):
 def test_a_root_may_hold_spaces_and_quotes_but_no_wildcards(spark, namespace, tmp_path, rows):
     with pytest.raises(ValueError, match="wildcard"):
         Namespace(spark, namespace.name, str(tmp_path / "data [v2]"))
-    awkward = Namespace(spark, namespace.name, str(tmp_path / "team's data, 100%"))
+    awkward = Namespace(spark, namespace.name, f"file://{tmp_path}/team's data, 100%/")
     assert_same_rows(awkward.table("layer", "whole").overwrite(rows(("a", 1))), [("a", 1)])
     table = awkward.table("layer", "batched")
     for _ in range(2):
         AppendTable(table, rows().schema).write(rows(("a", 1)), Batch("load"))
     assert_same_rows(table.read(), [("a", 1)])
+    assert Table.named(spark, table.name).location == table.location
+
+
+def test_a_namespace_cannot_have_two_roots(spark, namespace, table, tmp_path):
+    with pytest.raises(ValueError, match="another root"):
+        Namespace(spark, namespace.name, str(tmp_path / "elsewhere")).table("layer", "things")
 
 
 def test_names_that_are_no_identifiers_are_refused(namespace, table, rows):
