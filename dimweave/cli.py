@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -30,6 +31,8 @@ _SHOWN_ROWS = 50
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Bad data is reported; only bad rules and unequal variants fail."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("dimweave").setLevel(logging.INFO)
     try:
         options.run(options)
     except InvalidRules as error:

@@ -32,11 +32,12 @@ def likely_matches(
 ) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``probes``, and a few others. Null is a key value.
 
-    The keys must have the same types on both sides. ``condition`` narrows further by
-    ``summaries``, which are aggregates over a key's probes and those that share their word.
+    ``condition`` may drop more of them by ``summaries``, which are aggregates over a key's probes
+    and those that share their word.
     """
+    # Equal values of different types have different hashes.
     if rows.select(*quoted(keys)).dtypes != probes.select(*quoted(keys)).dtypes:
-        raise TypeError(f"equal values of different types have different hashes: {list(keys)}")
+        return rows
     digest = f"xxhash64({', '.join(quoted(keys))})"
     word = f"pmod({digest}, {min(WORDS_PER_SHARE * share_count(rows.sparkSession), MAX_WORDS)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in _BIT_OFFSETS)

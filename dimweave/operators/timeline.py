@@ -17,6 +17,7 @@ Results equal those of the plain window, wherever the cuts fall.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -33,6 +34,8 @@ SLICE_END = "__slice_end"
 
 _CUTS = "__cuts"
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -70,6 +73,7 @@ class Slices:
         if not found.num_rows:
             return cls(tuple(keys), position)
         picks, distinct = found["__picks"].to_pylist(), found["__distinct"].to_pylist()
+        _logger.info("cutting %d hot keys at %d positions", found.num_rows, sum(distinct))
         cuts = picked.sparkSession.createDataFrame(found, picked.schema).select(*key_columns, _CUTS)
         return cls(tuple(keys), position, F.broadcast(cuts), max(distinct), picks != distinct)
 

@@ -27,7 +27,7 @@ RULE_COLUMNS = """rule_id bigint, rule_set string, target_table string, rule_nam
     criticality string, check_kind string, arg_column string, arg_regex string,
     arg_expression string, arg_msg string, arg_columns array<string>"""
 
-_log = logging.getLogger(__name__)
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class RuleSets:
                 reasons = self.rejections.setdefault(stored.rule_set, [])
                 reasons.append(f"rule {stored.rule_id}: {problem}")
         for rule_set, reasons in self.rejections.items():
-            _log.warning("rule set %s is rejected: %s", rule_set, "; ".join(reasons))
+            _logger.warning("rule set %s is rejected: %s", rule_set, "; ".join(reasons))
 
     def statuses(self) -> DataFrame:
         """Each rule's ``status``, and the ``reason`` if it is invalid."""

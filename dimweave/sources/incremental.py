@@ -13,6 +13,7 @@ table's. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -31,6 +32,8 @@ _COMMIT = "__commit"
 # A commit's folder is named <number>-<all or new>-<flow>-<batch number>-<attempt>.
 _COMMITS = "[0-9]*"
 
+_logger = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """What makes a write the same as an earlier one: the flow it belongs to and its number."""
@@ -132,6 +135,7 @@ class AppendTable:
         commit = Commit.of_folder(folder)
         self._commits.append(commit)
         self._publish([commit])
+        _logger.info("%s: committed %s", self.table.name, folder)
         return commit
 
     def _publish(self, commits: Sequence[Commit]) -> None:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import quoted
+from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
+from dimweave.runtime import is_small
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Batch
 from dimweave.streaming.runs import for_each_batch
@@ -26,7 +28,8 @@ def enrich_stream(
     """Append each new fact to ``table`` once, with ``is_live`` and its key's ``attributes``.
 
     Every batch reads ``dimension`` afresh. Facts without a row in it stay, with null attributes.
-    The join is made per batch, where the facts of a hot key can be spread over many tasks.
+    The join is made per batch, so that it shuffles little of a large dimension beyond the batch's
+    keys, and spreads the facts of a hot key over many tasks.
     """
 
     def members() -> DataFrame:
@@ -38,6 +41,9 @@ def enrich_stream(
     target = AppendTable(table, facts.join(members(), list(keys), "left").select(*columns).schema)
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        target.write(salted_join(rows, members(), keys, "left").fillna({IS_LIVE: False}), batch)
+        partners = members()
+        if not is_small(partners):
+            partners = likely_matches(partners, rows, keys)
+        target.write(salted_join(rows, partners, keys, "left").fillna({IS_LIVE: False}), batch)
 
     for_each_batch(facts, target, append)

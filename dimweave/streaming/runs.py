@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from dimweave.sources.incremental import AppendTable, Batch
 DEFAULT_FLOW = "stream"
 BATCH_NO = "batch_no"
 
+_logger = logging.getLogger(__name__)
+
 
 def append_stream(stream: DataFrame, table: Table) -> None:
     """Append a stream's new rows to ``table`` exactly once, through Spark's file sink.
@@ -57,4 +60,5 @@ def store_updates(aggregation: DataFrame, target: AppendTable) -> None:
 
 
 def _catch_up(writer: DataStreamWriter, progress: str) -> None:
+    _logger.info("catching up from the progress in %s", progress)
     writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()

@@ -16,6 +16,6 @@ def test_all_matches_pass_and_few_others(large, monkeypatch, words_per_share, mo
     assert others <= most_others
 
 
-def test_keys_of_different_types_are_refused(spark):
-    with pytest.raises(TypeError):
-        likely_matches(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+def test_keys_of_different_types_still_match(spark):
+    probes = spark.range(3).selectExpr("int(id) AS id")
+    assert likely_matches(spark.range(3), probes, ["id"]).count() == 3
