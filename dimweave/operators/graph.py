@@ -1,6 +1,6 @@
 """Following links between ids to any depth, in a logarithmic number of passes.
 
-Each pass is checkpointed in the shared folder, which keeps plans short and survives the loss of
+Each pass is written to the shared folder, which keeps plans short and survives the loss of
 executors. Joins are salted, because a large component ends up pointing at one node.
 """
 

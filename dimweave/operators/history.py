@@ -19,7 +19,7 @@ from dimweave.runtime import reusable
 
 STORED_END_AT = "stored_end_at"
 
-# Bounds in a form that compares properly: an open end is greater than any position.
+# An end in a form that compares properly: an open end is greater than any position.
 _END = f"named_struct('endless', {END_AT} IS NULL, 'at', {END_AT})"
 _IS_SOUND = f"({START_AT} IS NOT NULL AND ({END_AT} IS NULL OR {END_AT} > {START_AT}))"
 _ENDS_IN_GAP = f"({END_AT} > {START_AT} AND (__next IS NULL OR {END_AT} < __next)) IS TRUE"
@@ -36,6 +36,7 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr(f"count_if(NOT {_IS_SOUND}) AS unsound"),
         F.expr(f"count_if({_IS_SOUND} AND {END_AT} IS NULL) AS open_versions"),
     )
+    # Rows overlap if they start together, before an earlier row ends, or end after the next starts.
     overlaps = f"""__rows > 1 OR {_point(START_AT)} < __reach
         OR (__next IS NOT NULL AND {_point("__next")} < __end)"""
     coverage = (
@@ -52,6 +53,7 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def compact_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the sound rows with equal values that touch or overlap, counting ``merged_rows``."""
     values = _value_columns(history)
+    # A row opens a merged version unless an earlier row reaches it.
     opening = F.expr(f"if(__reach >= {_point(START_AT)}, NULL, {START_AT})")
     return (
         _sweep(history.where(all_present(keys)), values)
@@ -134,7 +136,11 @@ def history_as_events(
 
 
 def _sweep(history: DataFrame, keys: Sequence[str]) -> Timeline:
-    """One row per start of a sound version, with how far the earlier ones ``__reach``."""
+    """One row per start of a sound version.
+
+    It tells how many ``__rows`` start there, their furthest ``__end``, the ``__next`` start, and
+    how far the earlier versions ``__reach``.
+    """
     return (
         Timeline.of(history.where(_IS_SOUND), keys, START_AT)
         .merge_ties(F.expr("count(*) AS __rows"), F.expr(f"max({_END}) AS __end"))
@@ -169,4 +175,5 @@ def _value_columns(history: DataFrame) -> list[str]:
 
 
 def _point(position: str) -> str:
+    """A position in the form of ``_END``, for comparing the two."""
     return f"named_struct('endless', false, 'at', {position})"

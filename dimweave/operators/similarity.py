@@ -1,9 +1,9 @@
 """Finding texts that differ by at most one edit, without comparing all pairs in a block.
 
 Two texts are one edit apart exactly when they agree before and after one character of the longer.
-So each distinct text is hashed once per position with that position blanked out, and only texts
-that share such a signature ever meet. A long text blanks out one of ``SEGMENTS`` stretches at a
-time instead, which still finds every match but keeps the work linear in its length.
+So each distinct *spelling* gets a *signature* for every place where a character could be blanked
+out or a blank put in: ``Ann`` and ``Anne`` share that of ``Ann_``. Only spellings that share a
+signature ever meet, so the work follows the number of matches, however large a block is.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from dimweave.functions.columns import quote, quoted
 from dimweave.operators.skew import salted_join
 from dimweave.runtime import cut_lineage
 
-SEGMENTS = 32
+# What lies outside a stretch of this many characters is hashed once for all blanks within it.
+STRETCH = 128
 
 
 def pairs_within_one_edit(rows: DataFrame, key: str, text: str, block: Sequence[str]) -> DataFrame:
     """``(left_id, right_id, edit_distance)`` for all rows equal in ``block`` and close in ``text``.
 
     ``key`` identifies a row, and the smaller key is on the left. An edit inserts, removes or
-    replaces one code point.
+    replaces one code point. Each pair is checked on its texts, so hash collisions do no harm.
     """
     members = cut_lineage(
         rows.where(f"{quote(text)} IS NOT NULL").select(
@@ -36,7 +37,7 @@ def pairs_within_one_edit(rows: DataFrame, key: str, text: str, block: Sequence[
     )
     spellings = members.groupBy("spelling", "block", "text").count()
     shared = spellings.where("count > 1").selectExpr("spelling", "spelling AS partner")
-    close = _close_spellings(spellings).union(shared).distinct()
+    close = close_spellings(spellings).union(shared).distinct()
 
     asking = cut_lineage(salted_join(members, close, ["spelling"], "inner"))
     partners = members.selectExpr("spelling AS partner", "struct(id, text, block) AS other")
@@ -52,27 +53,30 @@ def pairs_within_one_edit(rows: DataFrame, key: str, text: str, block: Sequence[
     )
 
 
-def _close_spellings(spellings: DataFrame) -> DataFrame:
-    own = _signatures(spellings, added=0)
-    probes = own.union(_signatures(spellings, added=1)).toDF("partner", "signature")
-    met = own.join(probes, "signature").where("spelling != partner")
-    return met.selectExpr("least(spelling, partner)", "greatest(spelling, partner)").toDF(
-        "spelling", "partner"
+def close_spellings(spellings: DataFrame) -> DataFrame:
+    """``(spelling, partner)``, the lower first, for each signature that two spellings share."""
+    blanked_out = _signatures(spellings, added=0)
+    either = blanked_out.union(_signatures(spellings, added=1)).toDF("partner", "signature")
+    met = blanked_out.join(either, "signature").where("spelling != partner")
+    return met.selectExpr(
+        "least(spelling, partner) AS spelling", "greatest(spelling, partner) AS partner"
     )
 
 
 def _signatures(spellings: DataFrame, added: int) -> DataFrame:
-    """Signatures of each text as if ``added`` characters were put into the blanked-out stretch."""
-    return (
-        spellings.selectExpr("*", f"bigint(length(text) + {added}) AS size")
-        .selectExpr("*", f"least(size, {SEGMENTS}) AS parts")
-        .where("parts > 0")
-        .selectExpr("*", "explode(sequence(1, parts)) AS part")
+    """A hash of each text around each blank. The blank makes it ``added`` characters longer."""
+    stretches = (
+        spellings.selectExpr("*", f"length(text) + {added} AS size")
+        .where("size > 0")
+        .selectExpr("*", f"explode(sequence(0, size - 1, {STRETCH})) AS start")
         .selectExpr(
             "spelling",
-            """xxhash64(
-                block, size, part,
-                left(text, (part - 1) * size div parts),
-                right(text, size - part * size div parts)) AS signature""",
+            f"least(size - start, {STRETCH}) AS width",
+            f"substr(text, start + 1, width - {added}) AS inside",
+            "xxhash64(block, size, left(text, start), right(text, size - start - width)) AS around",
         )
     )
+    return stretches.selectExpr("*", "explode(sequence(1, width)) AS blank").selectExpr(
+        "spelling",
+        "xxhash64(around, left(inside, blank - 1), right(inside, width - blank)) AS signature",
+    )

@@ -1,4 +1,4 @@
-"""Quality rules as data, and their validation before any row is read.
+r"""Quality rules as data, and their validation before any row is read.
 
 A rule file is a YAML list::
 
@@ -9,8 +9,9 @@ A rule file is a YAML list::
         arguments: {expression: sequence_num > 0, msg: the log starts at 1}
 
 Like a SQL ``CHECK``, a rule passes where it evaluates to null; only the two presence checks fail
-nulls. Patterns are Java regular expressions that may match anywhere in a value. Predicates run
-under the session's ANSI mode, so use ``try_cast`` and ``try_divide`` on values that may be bad.
+nulls. Patterns are Java regular expressions that may match anywhere in a value; anchor them with
+``\A`` and ``\z``, because ``$`` lets a final line break through. Predicates run under the
+session's ANSI mode, so use ``try_cast`` and ``try_divide`` on values that may be bad.
 """
 
 from __future__ import annotations

@@ -12,16 +12,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import accumulate, combinations, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from dimweave.functions.columns import is_orderable, quote, quoted
+from dimweave.functions.columns import all_present, is_orderable, quote, quoted
 from dimweave.functions.text import LOOSE_EMAIL, matches_wholly
 from dimweave.quality.engine import check
 from dimweave.quality.profile import value_counts
@@ -57,18 +57,13 @@ class Suggestion(NamedTuple):
 
 def suggest_rules(rows: DataFrame, tolerance: float = 0.1) -> list[Suggestion]:
     """Suggest required columns, keys of one or two columns, allowed values, patterns and signs."""
-    structural, textual = run_together(
+    by_kind = run_together(
         rows.sparkSession,
-        lambda: list(_structural_rules(rows, 1 - tolerance)),
-        lambda: list(_text_rules(rows, 1 - tolerance)),
+        lambda: _upheld(rows, _rules_by_type(rows.schema), tolerance),
+        lambda: _upheld(rows, _text_rules(rows, 1 - tolerance), tolerance),
+        lambda: _keys(rows, tolerance),
     )
-    candidates = {rule.name: rule for rule in structural + textual}
-    verdicts = check(rows, list(candidates.values())).failures_per_rule().collect()
-    return [
-        Suggestion(candidates[verdict.rule_name], verdict.row_count, verdict.failed_rows)
-        for verdict in sorted(verdicts)
-        if verdict.failed_rows <= tolerance * verdict.row_count
-    ]
+    return [suggestion for suggestions in by_kind for suggestion in suggestions]
 
 
 def suggest_rule_sets(tables: Mapping[str, DataFrame], tolerance: float = 0.1) -> DataFrame:
@@ -84,47 +79,46 @@ def suggest_rule_sets(tables: Mapping[str, DataFrame], tolerance: float = 0.1) -
     return small_frame(spark, records, f"{RULE_COLUMNS}, checked_rows bigint, failed_rows bigint")
 
 
-def _structural_rules(rows: DataFrame, coverage: float) -> Iterator[Rule]:
-    """The columns that are nearly always filled or positive, and those that nearly make a key."""
-    types = {field.name: field.dataType for field in rows.schema}
-    integers = [name for name in types if isinstance(types[name], IntegralType)]
-    comparable = [name for name in types if is_orderable(types[name])]
-    groups = [*combinations(comparable, 1), *combinations(comparable, 2)]
-    total, filled, positive, distinct = rows.select(
-        F.count("*"),
-        F.array(*map(F.count, quoted(types))),
-        F.array(*[F.expr(f"count_if({name} > 0)") for name in quoted(integers)]),
-        F.array(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*quoted(g)))) for g in groups]),
-    ).first()
-    enough = max(coverage * total, 1)
-
-    required = [name for name, count in zip(types, filled) if count >= enough]
-    for name in required:
-        function = NOT_EMPTY if isinstance(types[name], StringType) else NOT_NULL
-        yield Rule(f"{name}_required", ERROR, function, {"column": _identifier(name)})
-    for name, count in zip(integers, positive):
-        if count >= enough:
-            yield Rule(f"{name}_positive", WARN, SQL, {"expression": f"{_identifier(name)} > 0"})
-    near_keys = [
-        group
-        for group, count in zip(groups, distinct)
-        if count >= enough * (1 - _SKETCH_ERROR) and set(group) <= set(required)
+def _upheld(rows: DataFrame, candidates: Iterable[Rule], tolerance: float) -> list[Suggestion]:
+    """The candidates that all but a ``tolerance`` of the rows keep."""
+    rules = {rule.name: rule for rule in candidates}
+    verdicts = check(rows, list(rules.values())).failures_per_rule().collect() if rules else []
+    return [
+        Suggestion(rules[name], row_count, failed_rows)
+        for name, row_count, failed_rows in sorted(verdicts)
+        if row_count and failed_rows <= tolerance * row_count
     ]
-    yield from _narrowest_keys(rows, near_keys, allowed_failures=total - enough)
 
 
-def _narrowest_keys(
-    rows: DataFrame, near_keys: Sequence[tuple[str, ...]], allowed_failures: float
-) -> list[Rule]:
+def _rules_by_type(schema: StructType) -> Iterator[Rule]:
+    """That each column is filled, and each integer positive."""
+    for field in schema:
+        column = _identifier(field.name)
+        function = NOT_EMPTY if isinstance(field.dataType, StringType) else NOT_NULL
+        yield Rule(f"{field.name}_required", ERROR, function, {"column": column})
+        if isinstance(field.dataType, IntegralType):
+            yield Rule(f"{field.name}_positive", WARN, SQL, {"expression": f"{column} > 0"})
+
+
+def _keys(rows: DataFrame, tolerance: float) -> list[Suggestion]:
     """Many pairs of columns are unique by chance, so they count only where no single column is."""
-    rules = {1: [], 2: []}
-    for key in near_keys:
-        columns = [_identifier(name) for name in key]
-        rules[len(key)].append(Rule(f"{'_'.join(key)}_unique", ERROR, UNIQUE, {"columns": columns}))
-    if not (rules[1] and rules[2]):
-        return rules[1] + rules[2]
-    fewest = check(rows, rules[1]).failures_per_rule().agg(F.min("failed_rows")).first()[0]
-    return rules[1] if fewest <= allowed_failures else rules[2]
+    names = [field.name for field in rows.schema if is_orderable(field.dataType)]
+    for width in (1, 2):
+        candidates = _likely_keys(rows, list(combinations(names, width)), 1 - tolerance)
+        if keys := _upheld(rows, candidates, tolerance):
+            return keys
+    return []
+
+
+def _likely_keys(rows: DataFrame, groups: list[tuple[str, ...]], coverage: float) -> Iterator[Rule]:
+    """The groups of columns with enough distinct values, told by sketches and so in one scan."""
+    values = [F.when(all_present(group), F.xxhash64(*quoted(group))) for group in groups]
+    sketched = [F.hll_sketch_estimate(F.hll_sketch_agg(value)) for value in values]
+    total, *distinct = rows.select(F.count("*"), *sketched).first()
+    for group, count in zip(groups, distinct):
+        if count >= (coverage - _SKETCH_ERROR) * total:
+            columns = [_identifier(name) for name in group]
+            yield Rule(f"{'_'.join(group)}_unique", ERROR, UNIQUE, {"columns": columns})
 
 
 def _text_rules(rows: DataFrame, coverage: float) -> Iterator[Rule]:

@@ -2,7 +2,7 @@
 
 from itertools import combinations, product
 
-from dimweave.operators.similarity import SEGMENTS, pairs_within_one_edit
+from dimweave.operators.similarity import STRETCH, close_spellings, pairs_within_one_edit
 from dimweave.sources.catalog import small_frame
 from tests.comparing import assert_same_rows
 
@@ -11,15 +11,16 @@ def within_one_edit(first, second):
     short, long = sorted((first, second), key=len)
     if len(short) == len(long):
         return sum(a != b for a, b in zip(short, long)) <= 1
-    return any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
+    shortened = (long[:n] + long[n + 1 :] for n in range(len(long)))
+    return len(long) == len(short) + 1 and short in shortened
 
 
 def test_every_close_pair_in_a_block_is_found_once(either):
     texts = ["".join(letters) for size in range(4) for letters in product("aé😀", repeat=size)]
-    for size in (SEGMENTS, 3 * SEGMENTS + 5):
+    for size in (STRETCH, 3 * STRETCH + 5):
         long = "".join(chr(ord("a") + n * n % 23) for n in range(size))
         texts.append(long)
-        for n in range(0, size + 1, 4):
+        for n in [*range(0, size + 1, 4), STRETCH - 1, size - 1, size]:
             head, tail = long[:n], long[n:]
             texts += [head + "!" + tail, head + "!" + tail[1:], head + tail[1:]]
     placed = [(text, "here") for text in texts + ["aa"] * 20] + [("a", "there"), ("aa", "there")]
@@ -31,3 +32,10 @@ def test_every_close_pair_in_a_block_is_found_once(either):
     ]
     table = small_frame(either, [*rows, (-1, None, "here")], "id int, text string, block string")
     assert_same_rows(pairs_within_one_edit(table, "id", "text", ["block"]), expected)
+
+
+def test_long_texts_that_are_alike_but_not_close_never_meet(spark):
+    spellings = spark.range(1000, 2000).selectExpr(
+        "id AS spelling", "'here' AS block", "repeat('x', 300) || id || id AS text"
+    )
+    assert close_spellings(spellings).isEmpty()
