@@ -153,13 +153,12 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a history with version keys, and return the keys as they stood after each run."""
-    history = customer_history(Namespace.scratch(spark), KeyedHistoryDimension)
-    after_each_run = [
-        history.read(as_of=history.apply(delivery, Batch("run", run_no))).selectExpr(
-            f"{run_no} AS run_no", KEY, START_AT, VERSION_KEY
-        )
-        for run_no, delivery in deliveries(customer_feed(spark, data_dir))
-    ]
+    namespace, after_each_run = Namespace.scratch(spark), []
+    for run_no, delivery in deliveries(customer_feed(spark, data_dir)):
+        history = customer_history(namespace, KeyedHistoryDimension)
+        history.apply(delivery, Batch("run", run_no))
+        keys = history.read().selectExpr(f"{run_no} AS run_no", KEY, START_AT, VERSION_KEY)
+        after_each_run.append(keys)
     return with_plain_bounds(reduce(DataFrame.union, after_each_run))
 
 

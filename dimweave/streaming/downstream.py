@@ -2,13 +2,14 @@
 
 Each class has a ``record(commit)`` for ``Dimension.follow(after_batch=...)``. It works from the
 stored commit and writes once per batch, so calling it again after a failure is harmless.
+Once a table is started, it has to be given every later commit of its dimension, in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -115,6 +116,16 @@ class LiveCounts:
         self.counts = KeyedTable(table, groups.schema, by)
 
     def record(self, commit: Commit) -> None:
+        """Count the whole dimension the first time, and from then on only what changed."""
+        if self.counts.version:
+            groups = self._adjusted_groups(commit)
+        else:
+            members = self._dimension.read(as_of=commit)
+            groups = members.groupBy(*quoted(self._by)).agg(F.expr(f"count(*) AS {self._count}"))
+        self.counts.write(groups, commit.batch)
+        self.counts.compact_if_due()
+
+    def _adjusted_groups(self, commit: Commit) -> DataFrame:
         """Take each changed row out of its old group and put it in its new one."""
         by, count = quoted(self._by), self._count
 
@@ -124,13 +135,15 @@ class LiveCounts:
 
         leaving, entering = step("before", _LIVE_BEFORE, -1), step("after", _LIVE_AFTER, 1)
         total = F.expr(f"sum({count}) AS {count}")
-        steps = self._dimension.state.changes(commit).selectExpr(
-            f"inline(array({leaving}, {entering}))"
+        moved = (
+            self._dimension.state.changes(commit)
+            .selectExpr(f"inline(array({leaving}, {entering}))")
+            .groupBy(*by)
+            .agg(total)
+            .where(f"{count} != 0")
         )
-        moved = steps.groupBy(*by).agg(total).where(f"{count} != 0")
         stored = self.counts.lookup(lambda rows: join_null_safe(rows, moved, self._by, "left_semi"))
-        self.counts.write(moved.unionByName(stored).groupBy(*by).agg(total), commit.batch)
-        self.counts.compact_if_due()
+        return moved.unionByName(stored).groupBy(*by).agg(total)
 
 
 def _batch_no(commit: Commit) -> str:

@@ -140,6 +140,15 @@ def test_derived_tables_count_each_batch_once_wherever_a_run_fails(namespace):
     assert_same_rows(counts.read().where("members != 0"), per_value)
 
 
+def test_counts_that_start_late_include_the_earlier_members(namespace):
+    spark, dimension = namespace.spark, open_dimension(namespace, LatestDimension)
+    dimension.apply(frame(spark, [(key, "a", "INSERT", 1) for key in "xyz"]), Batch("load", 0))
+    table = namespace.table("gold", "counts")
+    moved = dimension.apply(frame(spark, [("x", "b", "UPDATE", 2)]), Batch("load", 1))
+    LiveCounts(dimension, table, ["value"]).record(moved)
+    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+
+
 def test_two_flows_into_one_dimension_keep_their_own_progress(namespace):
     events = random_feed(seed=6, size=90)
     for flow, part in (("one", events[:30]), ("two", events[30:60]), ("one", events[60:])):
