@@ -12,7 +12,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.customers import CUSTOMER_CHANGES, FEED_SCHEMA, KEY, SEQUENCE_NUM, address_changes
+from dimweave.customers import (
+    CUSTOMER_CHANGES,
+    FEED_SCHEMA,
+    KEY,
+    OPERATION,
+    SEQUENCE_NUM,
+    address_changes,
+)
 from dimweave.jobs.inputs import (
     customer_feed,
     deliveries,
@@ -182,7 +189,7 @@ def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         customers = latest_customers(namespace)
         counts = LiveCounts(customers, table, by=["state"], count="live_customers")
         customers.follow(stream, after_batch=[counts.record])
-    return table.read().where("live_customers > 0")
+    return table.read()
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +205,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feed's volume, unusable events and log progress for sliding one-day periods."""
     namespace, feed = Namespace.scratch(spark), customer_feed(spark, data_dir)
     table = namespace.table("operations", "feed_monitor", "The feed's activity per sliding day.")
-    for stream in growing_stream(namespace, feed, feed.columns):
+    for stream in growing_stream(namespace, feed, [KEY, OPERATION, SEQUENCE_NUM, "arrived_at"]):
         monitor_feed(stream, table)
     return table.read()
 

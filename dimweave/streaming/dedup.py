@@ -6,32 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import quoted
-from dimweave.runtime import default_settings
+from dimweave.operators.key_filter import likely_matches
 from dimweave.sources.catalog import Table
-from dimweave.sources.incremental import AppendTable
-from dimweave.streaming.runs import store_updates
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # This metric costs a lookup for every row that is stored.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from dimweave.sources.incremental import AppendTable, Batch
+from dimweave.streaming.runs import for_each_batch
 
 
 def append_distinct(stream: DataFrame, table: Table) -> None:
     """Append each distinct row of ``stream`` once, however much later its copies come.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation combines them
-    first, and tells a new row by having seen it in one batch only. The state grows with the
-    distinct rows, so it is kept in RocksDB unless the session has chosen a store.
+    The table itself remembers what was seen. ``dropDuplicates`` would keep a second copy of it as
+    state, to be loaded again by every run, and would shuffle all copies of a row to one task.
     """
     target = AppendTable(table, stream.schema)
-    seen = (
-        stream.withColumn("__batch_time", F.current_timestamp())
-        .groupBy(*quoted(stream.columns))
-        .agg(F.expr("min(__batch_time) = max(__batch_time) AS __is_new"))
-    )
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
-        store_updates(seen.where("__is_new"), target)
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        stored = likely_matches(target.read(), rows, rows.columns)
+        sightings = (
+            rows.withColumn("__is_new", F.lit(True))
+            .union(stored.withColumn("__is_new", F.lit(False)))
+            .groupBy(*quoted(rows.columns))
+            .agg(F.bool_and("__is_new").alias("__is_new"))
+        )
+        target.write(sightings.where("__is_new"), batch)
+
+    for_each_batch(stream, target, append)

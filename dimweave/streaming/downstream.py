@@ -15,10 +15,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dimweave.functions.columns import is_orderable, quote, quoted
 from dimweave.operators.events import DELETED, END_AT, SEQUENCE, START_AT
-from dimweave.operators.skew import join_null_safe, salted_join
+from dimweave.operators.skew import salted_join
 from dimweave.runtime import cut_lineage
 from dimweave.sources.catalog import Table
-from dimweave.sources.incremental import AppendTable, Commit, KeyedTable
+from dimweave.sources.incremental import AppendTable, Commit
 from dimweave.streaming.dimensions import HistoryDimension, LatestDimension
 from dimweave.streaming.runs import BATCH_NO
 
@@ -105,7 +105,7 @@ class Corrections:
 class LiveCounts:
     """The number of a Type 1 dimension's rows in each group, adjusted by each batch's changes.
 
-    A group that empties keeps its row, with a count of zero.
+    The counts are stored anew for each batch, so choose groups that are far fewer than the rows.
     """
 
     def __init__(
@@ -113,7 +113,7 @@ class LiveCounts:
     ):
         self._dimension, self._by, self._count = dimension, list(by), quote(count)
         groups = dimension.table.read().selectExpr(*quoted(by), f"0L AS {self._count}")
-        self.counts = KeyedTable(table, groups.schema, by)
+        self.counts = AppendTable(table, groups.schema)
 
     def record(self, commit: Commit) -> None:
         """Count the whole dimension the first time, and from then on only what changed."""
@@ -122,8 +122,7 @@ class LiveCounts:
         else:
             members = self._dimension.read(as_of=commit)
             groups = members.groupBy(*quoted(self._by)).agg(F.expr(f"count(*) AS {self._count}"))
-        self.counts.write(groups, commit.batch)
-        self.counts.compact_if_due()
+        self.counts.replace(groups, commit.batch)
 
     def _adjusted_groups(self, commit: Commit) -> DataFrame:
         """Take each changed row out of its old group and put it in its new one."""
@@ -134,16 +133,14 @@ class LiveCounts:
             return f"struct({group}, if({live}, {amount}L, 0L) AS {count})"
 
         leaving, entering = step("before", _LIVE_BEFORE, -1), step("after", _LIVE_AFTER, 1)
-        total = F.expr(f"sum({count}) AS {count}")
-        moved = (
-            self._dimension.state.changes(commit)
-            .selectExpr(f"inline(array({leaving}, {entering}))")
+        changes = self._dimension.state.changes(commit)
+        return (
+            changes.selectExpr(f"inline(array({leaving}, {entering}))")
+            .unionByName(self.counts.read())
             .groupBy(*by)
-            .agg(total)
+            .agg(F.expr(f"sum({count}) AS {count}"))
             .where(f"{count} != 0")
         )
-        stored = self.counts.lookup(lambda rows: join_null_safe(rows, moved, self._by, "left_semi"))
-        return moved.unionByName(stored).groupBy(*by).agg(total)
 
 
 def _batch_no(commit: Commit) -> str:

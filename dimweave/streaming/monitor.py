@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from dimweave.customers import KEY, OPERATION, SEQUENCE_NUM
 from dimweave.functions.columns import quoted
 from dimweave.sources.catalog import Table
-from dimweave.sources.incremental import AppendTable, Batch, KeyedTable
-from dimweave.streaming.runs import BATCH_NO, for_each_batch, store_updates
+from dimweave.sources.incremental import AppendTable, Batch
+from dimweave.streaming.runs import BATCH_NO, for_each_batch
+
+# Each count of the feed monitor, and the rows that it covers.
+_COUNTED = {
+    "row_count": "true",
+    "inserts": f"{OPERATION} = 'INSERT'",
+    "updates": f"{OPERATION} = 'UPDATE'",
+    "deletes": f"{OPERATION} = 'DELETE'",
+    "unusable": f"{KEY} IS NULL OR {SEQUENCE_NUM} IS NULL",
+}
 
 
 def monitor_feed(
@@ -19,24 +28,22 @@ def monitor_feed(
 ) -> None:
     """Keep volume by operation, unusable events and log progress for sliding periods.
 
-    There is no watermark, so a row counts however late it is read. The state is one row per
-    period, and each batch rewrites only the periods that it touches.
+    Each batch's figures are added to the stored ones, which are one row per period. No watermark
+    closes a period, so a row counts however late it is read.
     """
-    periods = (
-        stream.groupBy(F.window("arrived_at", length, slide))
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count_if({OPERATION} = 'INSERT') AS inserts"),
-            F.expr(f"count_if({OPERATION} = 'UPDATE') AS updates"),
-            F.expr(f"count_if({OPERATION} = 'DELETE') AS deletes"),
-            F.expr(f"count_if({KEY} IS NULL OR {SEQUENCE_NUM} IS NULL) AS unusable"),
-            F.expr(f"max({SEQUENCE_NUM}) AS max_sequence"),
-        )
-        .selectExpr("window.start AS period_start", "* EXCEPT (window)")
-    )
-    report = KeyedTable(table, periods.schema, ["period_start"])
-    store_updates(periods, report)
-    report.compact_if_due()
+
+    def per_period(rows: DataFrame) -> DataFrame:
+        counts = [F.expr(f"count_if({holds}) AS {name}") for name, holds in _COUNTED.items()]
+        start = F.window("arrived_at", length, slide)["start"].alias("period_start")
+        return rows.groupBy(start).agg(*counts, F.max(SEQUENCE_NUM).alias("max_sequence"))
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        sums = [F.sum(name).alias(name) for name in _COUNTED]
+        periods = per_period(rows).union(report.read()).groupBy("period_start")
+        report.replace(periods.agg(*sums, F.max("max_sequence").alias("max_sequence")), batch)
+
+    report = AppendTable(table, per_period(stream).schema)
+    for_each_batch(stream, report, update)
 
 
 def keep_ledger(stream: DataFrame, table: Table, by: Sequence[str]) -> None:

@@ -34,31 +34,15 @@ def for_each_batch(
     target: AppendTable,
     handle: Callable[[DataFrame, Batch], object],
     flow: str = DEFAULT_FLOW,
-    output_mode: str = "append",
 ) -> None:
     """Hand a stream's new rows to ``handle``, keeping progress with ``target``.
 
     After a failure the same rows come again under the same :class:`Batch`.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(
-        lambda rows, number: handle(rows, Batch(flow, number))
-    )
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(flow, number)))
     _catch_up(writer, target.progress_folder(flow))
 
 
-def store_updates(aggregation: DataFrame, target: AppendTable) -> None:
-    """Write the rows that each batch updates in a streaming aggregation to ``target``."""
-
-    def store(rows: DataFrame, batch: Batch) -> None:
-        if target.find(batch):
-            # A retried batch must still be computed, or its state would not be committed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            target.write(rows, batch)
-
-    for_each_batch(aggregation, target, store, output_mode="update")
-
-
 def _catch_up(writer: DataStreamWriter, progress: str) -> None:
     _logger.info("catching up from the progress in %s", progress)
     writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()

@@ -137,7 +137,7 @@ def test_derived_tables_count_each_batch_once_wherever_a_run_fails(namespace):
             del copy[change.key]
     assert copy == dict(latest_of(events))
     per_value = [(value, n) for (value,), n in bag([(value,) for value in copy.values()]).items()]
-    assert_same_rows(counts.read().where("members != 0"), per_value)
+    assert_same_rows(counts.read(), per_value)
 
 
 def test_counts_that_start_late_include_the_earlier_members(namespace):
@@ -158,7 +158,7 @@ def test_two_flows_into_one_dimension_keep_their_own_progress(namespace):
     assert_same_rows(open_dimension(namespace, HistoryDimension).read(), history_of(events))
 
 
-def test_copies_are_recognised_after_a_batch_whose_progress_was_lost(namespace, tmp_path):
+def test_copies_are_recognised_when_a_retry_and_a_new_batch_share_a_run(namespace, tmp_path):
     source, table = namespace.table("bronze", "events"), namespace.table("bronze", "distinct")
     events = random_feed(seed=7, size=60, copies=30)
     source.append(frame(namespace.spark, events[:50]))
