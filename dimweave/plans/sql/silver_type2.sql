@@ -10,6 +10,16 @@ WITH arrived AS (
     WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL
     GROUP BY customer_id, sequence_num
 ),
+-- The batch's customers are hashed into 2^22 slots, which bounds the broadcast. State rows that
+-- only share a slot with one of them come out unchanged.
+touched AS (
+    SELECT DISTINCT pmod(xxhash64(customer_id), 4194304) AS slot FROM {bronze_batch}
+),
+stored AS (
+    SELECT /*+ BROADCAST(touched) */ *
+    FROM IDENTIFIER(:state)
+    LEFT SEMI JOIN touched ON pmod(xxhash64(customer_id), 4194304) = slot
+),
 events AS (
     SELECT *, shiftright(__sequence, 20) AS block
     FROM (
@@ -18,7 +28,7 @@ events AS (
         SELECT customer_id, __sequence,
                struct(__deleted, first_name, last_name, email, city, state, true AS is_stored),
                __END_AT
-        FROM IDENTIFIER(:state)
+        FROM stored
     )
 ),
 blocks AS (
