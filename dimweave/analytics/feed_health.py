@@ -12,7 +12,7 @@ from dimweave.operators.events import DELETED, END_AT, SEQUENCE, ChangeSpec, pre
 from dimweave.operators.layers import is_known_operation
 from dimweave.operators.skew import salted_join
 from dimweave.operators.timeline import EARLIER, LATER, Slices, Timeline
-from dimweave.runtime import reusable
+from dimweave.runtime import cut_lineage
 
 
 def protocol_anomalies(
@@ -51,7 +51,7 @@ def overtaken_events(
     arrival, so no event is compared with each of the others.
     """
     identity, position = quoted([*keys, sequence]), F.col(quote(sequence))
-    events = reusable(
+    events = cut_lineage(
         feed.dropna(subset=identity)
         .groupBy(*identity)
         .agg(F.min(quote(arrived_at)).alias("first_arrived"))
@@ -103,7 +103,7 @@ def duplicate_conflicts(
     """
     keyed = feed.dropna(subset=quoted(identity)).select(*quoted([*identity, *compared, file]))
     copies = keyed.groupBy(*quoted(identity)).agg(F.count("*").alias("__copies"))
-    duplicated = reusable(copies.where("__copies > 1").drop("__copies"))
+    duplicated = cut_lineage(copies.where("__copies > 1").drop("__copies"))
     disagreeing = [
         F.when(F.min(F.struct(column)) != F.max(F.struct(column)), name)
         for name, column in zip(compared, quoted(compared))

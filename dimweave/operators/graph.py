@@ -1,7 +1,8 @@
 """Following links between ids to any depth, in a logarithmic number of passes.
 
 Each pass is written to the shared folder, which keeps plans short and survives the loss of
-executors. Joins are salted, because a large component ends up pointing at one node.
+executors; only the result stays there. Joins are salted, because a large component ends up
+pointing at one node.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.operators.skew import salted_join
-from dimweave.runtime import cut_lineage
+from dimweave.runtime import Scratch, cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,10 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Beyond" (2014); the number of edges never grows.
     """
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = cut_lineage(ordered.where("high != low").distinct())
-    while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
-    return edges.toDF("node", "component")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.store(ordered.where("high != low").distinct())
+        while not _are_stars(edges):
+            edges = scratch.store(_small_star(scratch.store(_large_star(edges))))
+        return cut_lineage(edges.toDF("node", "component"))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -32,27 +34,31 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
     Every pass doubles how far a node sees along its chain. Links that form a cycle are an error.
     """
-    paths = cut_lineage(
-        links.toDF("node", "successor").selectExpr(
-            "*", "successor AS last", "1L AS hops", "false AS arrived"
-        )
+    first_hops = links.toDF("node", "successor").selectExpr(
+        "*", "successor AS last", "1L AS hops", "false AS arrived"
     )
-    for _ in range(paths.count().bit_length() + 2):
-        travelling = paths.where("NOT arrived")
-        if travelling.isEmpty():
-            return paths.drop("arrived")
-        onward = paths.selectExpr("node AS last", "struct(last, hops, arrived) AS onward")
-        advanced = salted_join(travelling, onward, ["last"], "left").selectExpr(
-            "node",
-            "successor",
-            "coalesce(onward.last, last) AS last",
-            "hops + coalesce(onward.hops, 0) AS hops",
-            "coalesce(onward.arrived, true) AS arrived",
-        )
-        paths = cut_lineage(advanced.union(paths.where("arrived")).hint("rebalance", "node"))
+    with Scratch(links.sparkSession) as scratch:
+        paths = scratch.store(first_hops)
+        for _ in range(paths.count().bit_length() + 2):
+            if paths.where("NOT arrived").isEmpty():
+                return cut_lineage(paths.drop("arrived"))
+            paths = scratch.store(_doubled(paths))
     raise ValueError("the links form a cycle")
 
 
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Extend each unfinished path by the path of the node that it has reached."""
+    onward = paths.selectExpr("node AS last", "struct(last, hops, arrived) AS onward")
+    advanced = salted_join(paths.where("NOT arrived"), onward, ["last"], "left").selectExpr(
+        "node",
+        "successor",
+        "coalesce(onward.last, last) AS last",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(onward.arrived, true) AS arrived",
+    )
+    return advanced.union(paths.where("arrived")).hint("rebalance", "node")
+
+
 def _least_neighbours(edges: DataFrame, as_column: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias("node")).agg(F.min("low")).toDF(as_column, "least")
 
@@ -60,14 +66,14 @@ def _least_neighbours(edges: DataFrame, as_column: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that node's own least neighbour."""
     joined = salted_join(edges, _least_neighbours(edges, "low"), ["low"], "left")
-    return cut_lineage(joined.selectExpr("high", "coalesce(least, low) AS low").distinct())
+    return joined.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
     joined = salted_join(edges, _least_neighbours(edges, "high"), ["high"], "inner")
     retied = joined.selectExpr("if(low = least, high, low) AS high", "least AS low")
-    return cut_lineage(retied.distinct())
+    return retied.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -15,7 +15,7 @@ from dimweave.functions.columns import all_present, quoted
 from dimweave.operators.diff import table_diff
 from dimweave.operators.events import END_AT, START_AT, settle_ties
 from dimweave.operators.timeline import EARLIER, Timeline
-from dimweave.runtime import reusable
+from dimweave.runtime import cut_lineage
 
 STORED_END_AT = "stored_end_at"
 
@@ -130,7 +130,7 @@ def history_as_events(
         .selectExpr(*quoted(keys), f"__bound.at AS {END_AT}")
     )
     events = started.withColumn("__kind", F.lit("UPDATE")).unionByName(
-        reusable(deletes).withColumn("__kind", F.lit("DELETE")), allowMissingColumns=True
+        cut_lineage(deletes).withColumn("__kind", F.lit("DELETE")), allowMissingColumns=True
     )
     return _as_feed(events, _value_columns(history), keys, operation, sequence)
 

@@ -35,14 +35,32 @@ def likely_matches(
     ``condition`` may drop more of them by ``summaries``, which are aggregates over a key's probes
     and those that share their word.
     """
-    # Equal values of different types have different hashes.
-    if rows.select(*quoted(keys)).dtypes != probes.select(*quoted(keys)).dtypes:
+    if not _hash_alike(rows, probes, keys):
         return rows
+    return rows.join(*_filter_of(probes, keys, summaries, condition), "left_semi")
+
+
+def certain_misses(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that :func:`likely_matches` leaves out: none has its ``keys`` in ``probes``."""
+    if not _hash_alike(rows, probes, keys):
+        return rows.limit(0)
+    return rows.join(*_filter_of(probes, keys, (), "true"), "left_anti")
+
+
+def _hash_alike(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> bool:
+    """Equal values of different types have different hashes."""
+    return rows.select(*quoted(keys)).dtypes == probes.select(*quoted(keys)).dtypes
+
+
+def _filter_of(
+    probes: DataFrame, keys: Sequence[str], summaries: Sequence[Column], condition: str
+) -> tuple[DataFrame, Column]:
+    """The filter's words, and the join condition under which a row passes."""
     digest = f"xxhash64({', '.join(quoted(keys))})"
-    word = f"pmod({digest}, {min(WORDS_PER_SHARE * share_count(rows.sparkSession), MAX_WORDS)})"
+    word = f"pmod({digest}, {min(WORDS_PER_SHARE * share_count(probes.sparkSession), MAX_WORDS)})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in _BIT_OFFSETS)
     words = probes.groupBy(F.expr(f"{word} AS __word")).agg(
         F.expr(f"bit_or({bits}) AS __bits"), *summaries
     )
     is_set = F.expr(f"{word} = __word AND (({bits}) & ~__bits) = 0 AND ({condition})")
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return F.broadcast(words), is_set

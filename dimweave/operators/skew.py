@@ -3,18 +3,19 @@
 A table is thought of as a fixed number of equal *shares*, several per shuffle task. A key is hot
 if it fills a share. A sample of fixed size finds the hot keys, and there can be no more of them
 than shares, so whatever is kept per hot key is safe to broadcast however large the table is.
-The sample decides only how work is spread, never a result, and small tables go without one.
+The sample decides only how work is spread, never a result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import content_hash, quote, quoted
-from dimweave.runtime import is_small, shuffle_partitions
+from dimweave.runtime import shuffle_partitions
 
 SHARES_PER_TASK = 16
 MIN_SHARES = 256
@@ -22,8 +23,9 @@ MAX_SHARES = 131_072
 SAMPLED_PER_SHARE = 16
 COPIES_PER_CHUNK = 10_000
 
+SALT = "__salt"
+
 _SALTS = "__salts"
-_SALT = "__salt"
 
 
 def share_count(spark: SparkSession) -> int:
@@ -51,6 +53,43 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot keys of a table, each with the number of salts that it needs."""
+
+    keys: tuple[str, ...]
+    salts: DataFrame
+
+    @classmethod
+    def sample(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """Those of ``rows``, or None if no key is hot.
+
+        They are fetched and sent out again, so that both sides of a join see the very same ones.
+        """
+        salts = F.expr(f"int(count(*) div {SAMPLED_PER_SHARE}) + 1 AS {_SALTS}")
+        hot = sample_rows(rows, keys).groupBy(*quoted(keys)).agg(salts).where(f"{_SALTS} > 1")
+        found = hot.toArrow()
+        if not found.num_rows:
+            return None
+        return cls(tuple(keys), F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Each row with one of its key's salts in the column ``SALT``."""
+        # A retried task must send each row where it went before, so the salt is not random. The
+        # partition id tells identical copies apart.
+        spread = F.xxhash64(F.spark_partition_id(), content_hash(rows.schema))
+        salt = F.when(F.isnull(_SALTS), 0).otherwise(F.pmod(spread, F.col(_SALTS)).cast("int"))
+        return self._salted(rows, salt)
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every salt of its key."""
+        return self._salted(rows, F.expr(f"explode(sequence(0, coalesce({_SALTS}, 1) - 1))"))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        joined = join_null_safe(rows, self.salts, self.keys, "left")
+        return joined.withColumn(SALT, salt).drop(_SALTS)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -62,28 +101,16 @@ def salted_join(
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the join
     key, which is the usual case here. Only the right side's rows of hot keys are replicated.
-    A small right side needs none of this, because Spark broadcasts it.
 
     Finding the hot keys reads the left side's key columns twice more. If that is costly, pass
     cheaper rows with the same keys as ``sampled``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the right side's unmatched rows")
-    sampled = left if sampled is None else sampled
-    hot = None if is_small(right) or is_small(sampled) else _hot_keys(sampled, keys)
+    hot = HotKeys.sample(left if sampled is None else sampled, keys)
     if hot is None:
         return left.join(right, list(keys), how)
-
-    # A retried task must send each row where it went before, so the salt is not random. The
-    # partition id tells identical copies apart.
-    spread = F.xxhash64(F.spark_partition_id(), content_hash(left.schema))
-    one_salt = F.when(F.isnull(_SALTS), 0).otherwise(F.pmod(spread, F.col(_SALTS)).cast("int"))
-    every_salt = F.expr(f"explode(sequence(0, coalesce({_SALTS}, 1) - 1))")
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(rows, hot, keys, "left").withColumn(_SALT, salt).drop(_SALTS)
-
-    return salted(left, one_salt).join(salted(right, every_salt), [*keys, _SALT], how).drop(_SALT)
+    return hot.spread(left).join(hot.replicate(right), [*keys, SALT], how).drop(SALT)
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
@@ -96,16 +123,3 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .select(*quoted(rows.columns))
     )
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys with the number of salts for each, or None if no key is hot.
-
-    They are fetched and sent out again, so that both sides of a join see the very same ones.
-    """
-    salts = F.expr(f"int(count(*) div {SAMPLED_PER_SHARE}) + 1 AS {_SALTS}")
-    hot = sample_rows(rows, keys).groupBy(*quoted(keys)).agg(salts).where(f"{_SALTS} > 1")
-    found = hot.toArrow()
-    if not found.num_rows:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))

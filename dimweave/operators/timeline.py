@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from dimweave.functions.columns import quote, quoted
 from dimweave.operators.skew import SAMPLED_PER_SHARE, join_null_safe, sample_rows
-from dimweave.runtime import is_small
 
 SLICE_END = "__slice_end"
 
@@ -57,9 +56,7 @@ class Slices:
 
         Reads only the key and position columns, and fetches at most one cut per share.
         """
-        samples = [sample_rows(rows, [*keys, position]) for rows in tables if not is_small(rows)]
-        if not samples:
-            return cls(tuple(keys), position)
+        samples = [sample_rows(rows, [*keys, position]) for rows in tables]
         key_columns, at = quoted(keys), quote(position)
         picked = (
             reduce(DataFrame.union, samples)

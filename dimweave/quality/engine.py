@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dimweave.functions.columns import all_present, quoted
 from dimweave.operators.skew import salted_join
 from dimweave.quality.rules import ERROR, UNIQUE, WARN, Rule, validate_rules
-from dimweave.runtime import reusable
+from dimweave.runtime import cut_lineage
 
 ERRORS = "_errors"
 WARNINGS = "_warnings"
@@ -114,7 +114,7 @@ class Checked:
         keys = _unique_keys(rule)
         values = self.rows.withColumns(keys).select(*keys)
         counts = values.where(all_present(keys)).groupBy(*keys).count()
-        duplicated = reusable(counts.where("count > 1").select(*keys, F.lit(True).alias(flag)))
+        duplicated = cut_lineage(counts.where("count > 1").select(*keys, F.lit(True).alias(flag)))
         joined = salted_join(flagged.withColumns(keys), duplicated, [*keys], "left", sampled=values)
         return joined.withColumn(flag, F.isnotnull(flag)).drop(*keys)
 

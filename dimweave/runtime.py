@@ -1,4 +1,4 @@
-"""What the library needs from its Spark session: a shared folder, sizes and parallelism."""
+"""What the library needs from its Spark session: a shared folder and parallelism."""
 
 from __future__ import annotations
 
@@ -20,15 +20,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    Any task can hold such a table whole, so none of its keys needs spreading. No data is read.
-    """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -53,14 +44,30 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets later steps prune columns and tells Spark the true size.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class Scratch:
+    """The intermediate tables of one computation, which are removed when it ends.
 
+    They lie in a new folder that only this object knows. A result that is to outlive the ``with``
+    block must be computed inside it, as :func:`cut_lineage` does.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As :func:`cut_lineage`, until the end of the block."""
+        return _stored(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> Scratch:
+        return self
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for reading several times: stored, unless so small that recomputing is cheaper."""
-    return rows if is_small(rows) else cut_lineage(rows)
+    def __exit__(self, *_: object) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
@@ -69,3 +76,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
         # Each thread needs its own copy of the job properties, where Spark notes what it runs.
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

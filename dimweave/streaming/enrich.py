@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from dimweave.functions.columns import quoted
 from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
-from dimweave.runtime import is_small
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Batch
 from dimweave.streaming.runs import for_each_batch
@@ -41,9 +40,7 @@ def enrich_stream(
     target = AppendTable(table, facts.join(members(), list(keys), "left").select(*columns).schema)
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        partners = members()
-        if not is_small(partners):
-            partners = likely_matches(partners, rows, keys)
+        partners = likely_matches(members(), rows, keys)
         target.write(salted_join(rows, partners, keys, "left").fillna({IS_LIVE: False}), batch)
 
     for_each_batch(facts, target, append)

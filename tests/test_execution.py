@@ -9,7 +9,8 @@ from pyspark import TaskContext
 from dimweave import Batch, HistoryDimension, Namespace
 from dimweave.jobs import dimensions, feed_health, ingestion, insights
 from dimweave.operators.layers import current_members
-from dimweave.runtime import cut_lineage, shared_folder
+from dimweave.runtime import Scratch, cut_lineage, shared_folder
+from dimweave.sources.folders import Folder
 from tests.comparing import assert_same_rows
 from tests.feeds import SPEC, frame, history_of, random_feed
 
@@ -80,6 +81,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_intermediate_tables_go_and_the_result_stays(spark):
+    with Scratch(spark) as scratch:
+        between = scratch.store(spark.range(3))
+        result = cut_lineage(between)
+    assert not any(Folder(spark, path).exists() for path in between.inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,7 +3,7 @@
 import pytest
 
 from dimweave.operators import key_filter
-from dimweave.operators.key_filter import likely_matches
+from dimweave.operators.key_filter import certain_misses, likely_matches
 
 
 @pytest.mark.parametrize("words_per_share, most_others", [(1_024, 20), (4, 3_000), (1, 95_000)])
@@ -14,6 +14,7 @@ def test_all_matches_pass_and_few_others(large, monkeypatch, words_per_share, mo
     matches, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
     assert matches == 5_000
     assert others <= most_others
+    assert certain_misses(rows, rows.where("id < 5000"), ["a", "b"]).count() == 95_000 - others
 
 
 def test_keys_of_different_types_still_match(spark):

@@ -68,9 +68,12 @@ def test_copies_that_crowd_a_position_are_counted_before_the_shuffle(large):
     assert merged.rows.count() == 2000
 
 
-def test_a_small_table_is_not_sampled(spark):
-    rows = spark.range(1000).selectExpr("'key' AS key", "raise_error('was read')::bigint AS at")
-    assert Slices.sample([rows], ["key"], "at").cuts is None
+def test_a_hot_key_is_cut_however_well_its_rows_compress(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    spark.range(1_000_000).selectExpr("'key' AS key", "id div 1000 AS at").write.parquet(folder)
+    assert sum(file.stat().st_size for file in (tmp_path / "feed").iterdir()) < 100_000
+    timeline = Timeline.of(spark.read.parquet(folder), ["key"], "at")
+    assert timeline.slices.most_cuts > share_count(spark) / 2
 
 
 def test_rows_that_change_after_sampling_fail_instead_of_ending_early(rows):
