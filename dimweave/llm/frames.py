@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimweave.llm.expressions import text_digest
 from dimweave.operators.key_filter import certain_misses, likely_matches
 from dimweave.operators.skew import salted_join
+from dimweave.runtime import Scratch
 
 
 def pack(rows: DataFrame, *columns: Column) -> DataFrame:
@@ -37,6 +38,14 @@ def explode_beside(rows: DataFrame, values: Column, name: str, *keep: Column | s
     return arrays.withColumn(name, F.explode_outer(name)).where(F.isnotnull(name))
 
 
+def distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(digest, text)`` once for each text. Only those that may have copies are shuffled."""
+    texts = docs.select(text_digest(), "text")
+    copied = scratch.store(texts.groupBy("digest").count().where("count > 1"))
+    deduplicated = likely_matches(texts, copied, ["digest"]).dropDuplicates(["digest"])
+    return certain_misses(texts, copied, ["digest"]).union(deduplicated)
+
+
 def with_facts(docs: DataFrame, facts: DataFrame, text: str = "text") -> DataFrame:
     """The packed ``docs`` with what is known about their texts, or nulls.
 

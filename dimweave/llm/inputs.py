@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
+from dimweave.runtime import Scratch
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -22,12 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids and texts of all documents that are labelled as good."""
+def trusted_documents(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
+    """The ids and texts of all documents that are labelled as good, stored in ``scratch``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
     likely = likely_matches(docs, good, ["doc_id"])
-    return salted_join(likely, good, ["doc_id"], "left_semi", sampled=docs)
+    return scratch.store(salted_join(likely, good, ["doc_id"], "left_semi", sampled=docs))
 
 
 def tokenizer_path(folder: str | None = None) -> str:

@@ -23,7 +23,7 @@ from dimweave.llm.sketches import Resemblance
 from dimweave.llm.token_counts import TokenCountCache, count_tokens
 from dimweave.llm.warc.reading import read_records
 from dimweave.llm.warc.writing import write_packages
-from dimweave.runtime import scratch_folder
+from dimweave.runtime import Scratch, scratch_folder
 
 CONTEXT_TOKENS = 512
 SHARDS = 24
@@ -89,7 +89,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it reads enough like those labelled as good."""
     docs = _texts(spark, data_dir)
-    return assess(docs, LikelihoodRatio.fit(trusted_documents(spark, data_dir), docs)).drop("text")
+    with Scratch(spark) as scratch:
+        model = LikelihoodRatio.fit(trusted_documents(spark, data_dir, scratch), docs)
+    return assess(docs, model).drop("text")
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Keeping the documents that read like a trusted corpus, with Spark's built-in functions only.
 
-Words and word pairs are hashed into buckets. One multinomial over the buckets is counted on the
-trusted texts and one on the raw corpus, as in Xie et al., "Data Selection for Language Models via
-Importance Resampling" (2023). A document's score is the log of its likelihood ratio per n-gram,
-and a fixed threshold decides. Nothing is sampled, and the weights are integers, so the verdicts
-do not depend on partitioning or order.
+A text is cut into words and runs of punctuation, which are hashed into buckets singly and in pairs.
+One multinomial over the buckets is counted on the trusted texts and one on the raw corpus, as in
+Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). A document's
+score is the log of its likelihood ratio per n-gram, and a fixed threshold decides. Nothing is
+sampled, and the weights are integers, so the verdicts do not depend on partitioning or order.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.llm.expressions import ASCII_SPACE, let, ngrams, plain_text, split_words
-from dimweave.llm.frames import explode_beside, once, pack, unpack
+from dimweave.llm.frames import distinct_texts, explode_beside, once, pack, unpack
+from dimweave.runtime import Scratch
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
 WEIGHT_UNITS_PER_NAT = 10_000
 MAX_BUCKETS = 1 << 20
 
+_TOKEN = r"[^\s\p{Punct}]++|\p{Punct}++"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -30,13 +32,13 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 class QualityRules:
     """What a document must meet to stay.
 
-    ``min_log_ratio`` lies below zero because in a corpus without junk both models are the same,
-    and sound texts scatter around zero.
+    In a corpus without junk both models are the same, and sound texts scatter around zero. So by
+    default a text goes only if its n-grams are half as likely again in the raw corpus.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.15
+    min_log_ratio: float = -0.4
 
 
 @dataclass(frozen=True)
@@ -47,39 +49,38 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 16, smoothing: float = 1.0
+        cls, trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 13, smoothing: float = 5.0
     ) -> LikelihoodRatio:
-        """Count every n-gram of both tables. Only a row per bucket leaves a task or is fetched.
+        """Count the n-grams of each distinct text. Only a row per bucket leaves a task.
 
-        ``smoothing`` is added to a bucket's trusted count and to the count that the raw model
-        expects there, which draws rare buckets to zero. If a table has no words, all weights are 0.
+        Copies count once, or a frequent text would make the raw model its own. ``smoothing`` is
+        added to a bucket's trusted count and to the count that the raw model expects there. With
+        little of it, or many buckets, the model learns the trusted texts by heart. If a table has
+        no words, all weights are 0.
         """
         if not 0 < buckets <= MAX_BUCKETS or smoothing <= 0:
             raise ValueError(f"take 1 to {MAX_BUCKETS} buckets and a positive smoothing")
-        hashed = let(split_words(plain_text()), lambda words: _buckets_of(words, buckets))
-
-        def counted(docs: DataFrame, name: str) -> DataFrame:
-            occurrences = explode_beside(docs, hashed, "bucket")
-            return occurrences.groupBy("bucket").agg(F.count("*").alias(name))
-
-        counts = counted(trusted, "trusted").join(counted(raw, "raw"), "bucket", "full").fillna(0)
         trusted_total, raw_total = (F.sum(n).over(Window.partitionBy()) for n in ("trusted", "raw"))
         expected = F.try_divide(F.col("raw"), raw_total) * trusted_total
         log_ratio = F.log((F.col("trusted") + smoothing) / (expected + smoothing))
         weight = F.coalesce(F.rint(log_ratio * WEIGHT_UNITS_PER_NAT).cast("int"), F.lit(0))
-        found = dict(counts.select("bucket", weight).collect())
+        with Scratch(raw.sparkSession) as scratch:
+            in_trusted = _bucket_counts(trusted, buckets, scratch).toDF("bucket", "trusted")
+            in_raw = _bucket_counts(raw, buckets, scratch).toDF("bucket", "raw")
+            counts = in_trusted.join(in_raw, "bucket", "full").fillna(0)
+            found = dict(counts.select("bucket", weight).collect())
         return cls(tuple(found.get(bucket, 0) for bucket in range(buckets)))
 
-    def per_ngram(self, words: Column) -> Column:
-        """The mean log ratio of the n-grams of ``words``, in nats; 0 if there are none."""
+    def per_ngram(self, text: Column) -> Column:
+        """The mean log ratio of the n-grams of ``text``, in nats; 0 if there are none."""
         # Spark folds this into one constant, which is far cheaper than a literal per weight.
         weights = F.from_json(F.lit(json.dumps(self.weights)), "array<int>")
-        total = F.aggregate(
-            _buckets_of(words, len(self.weights)),
-            F.lit(0).cast("long"),
-            lambda so_far, bucket: so_far + weights[bucket],
-        )
-        return total / F.greatest(2 * F.size(words) - 1, F.lit(1)) / WEIGHT_UNITS_PER_NAT
+
+        def mean(buckets: Column) -> Column:
+            total = F.aggregate(buckets, F.expr("0L"), lambda so_far, one: so_far + weights[one])
+            return total / F.greatest(F.size(buckets), F.lit(1)) / WEIGHT_UNITS_PER_NAT
+
+        return let(_buckets_of(text, len(self.weights)), mean)
 
 
 def assess(
@@ -119,7 +120,7 @@ def _assessed(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules) -> D
             _repeated_words(words),
         )
         named = [count.cast("long").alias(name) for name, count in zip(_COUNTS, counts)]
-        return F.struct(*named, model.per_ngram(words).alias("log_ratio"))
+        return F.struct(*named, model.per_ngram(text).alias("log_ratio"))
 
     measured = let(plain_text(), lambda text: let(split_words(text), lambda w: measures(text, w)))
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
@@ -132,11 +133,20 @@ def _assessed(docs: DataFrame, model: LikelihoodRatio, rules: QualityRules) -> D
     )
 
 
-def _buckets_of(words: Column, buckets: int) -> Column:
+def _bucket_counts(docs: DataFrame, buckets: int, scratch: Scratch) -> DataFrame:
+    texts = distinct_texts(docs, scratch)
+    occurrences = explode_beside(texts, _buckets_of(plain_text(), buckets), "bucket")
+    return occurrences.groupBy("bucket").count()
+
+
+def _buckets_of(text: Column, buckets: int) -> Column:
     def bucket(*gram: Column) -> Column:
         return F.pmod(F.hash(*gram), F.lit(buckets))
 
-    return F.concat(F.transform(words, lambda word: bucket(word)), ngrams(words, 2, bucket))
+    def singles_and_pairs(tokens: Column) -> Column:
+        return F.concat(F.transform(tokens, lambda one: bucket(one)), ngrams(tokens, 2, bucket))
+
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), singles_and_pairs)
 
 
 def _repeated_lines(text: Column) -> Column:
