@@ -22,7 +22,9 @@ from dimweave.runtime import Scratch, cut_lineage
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is short, repetitive or unlike the documents labelled as good; null texts too."""
-    return drop_low_quality(docs, LikelihoodRatio.fit(trusted_documents(spark, sf_dir), docs))
+    with Scratch(spark) as scratch:
+        model = LikelihoodRatio.fit(trusted_documents(spark, sf_dir, scratch), docs)
+    return drop_low_quality(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
