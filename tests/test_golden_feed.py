@@ -1,4 +1,4 @@
-"""The golden feed of FIXTURES.md (F1) through all four variants and their audits."""
+"""A ten-event feed with known results, through all four variants and their audits."""
 
 import pytest
 
@@ -8,7 +8,7 @@ from dimweave.plans.validation import validate_layers
 from dimweave.sources.landing import event_writer
 from tests.comparing import assert_same_rows
 
-# The fixture's made-up customers, its events in order of arrival, and the versions they must give.
+# Made-up customers, their events in order of arrival, and the versions they must give.
 NAMES = {"C001": "Alice Nguyen", "C002": "Bob Carter", "C003": "Carol Diaz", "C004": "Dan Lee"}
 EVENTS = [
     ("C001", "Chicago", "IL", "INSERT", 1000),
