@@ -1,26 +1,32 @@
 """Rule sets that users keep in a table, one row per rule.
 
-A set stands or falls as a whole, and never affects another.
+A set stands or falls as a whole, and never affects another. It falls if one of its rules is
+invalid: either in itself, which is known before any row is read, or because it raises an error on
+some row, as ``state > 5`` does on a state that is no number.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 
 from dimweave.quality.engine import Checked
-from dimweave.quality.rules import InvalidRules, Rule, rule_problems
+from dimweave.quality.rules import REGEX, SQL, Rule, rule_problems
 from dimweave.sources.catalog import empty_frame, small_frame
 
 APPLIED = "applied"
 INVALID = "invalid"
 SET_REJECTED = "set_rejected"
 
-MAX_RULES = 10_000
+# More rules than this take several passes over their table, which keeps each plan small.
+RULES_PER_PASS = 200
 
 ARGUMENTS = ("column", "regex", "expression", "msg", "columns")
 RULE_COLUMNS = """rule_id bigint, rule_set string, target_table string, rule_name string,
@@ -30,65 +36,94 @@ RULE_COLUMNS = """rule_id bigint, rule_set string, target_table string, rule_nam
 _logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _StoredRule:
     rule_id: int
     rule_set: str
     target: str
     rule: Rule
     problems: list[str]
+    counts: tuple[int, int] | None = None
 
 
 class RuleSets:
-    """Stored rules, validated against the schemas of ``tables`` without reading any rows."""
+    """Stored rules, validated against the schemas of ``tables`` without reading any rows.
+
+    ``rejections`` has the reasons for each set that has been rejected so far.
+    """
 
     def __init__(self, rules: DataFrame, tables: Mapping[str, DataFrame]):
         self._spark = rules.sparkSession
         self._tables = tables
         shapes = {name: empty_frame(self._spark, rows.schema) for name, rows in tables.items()}
         # Rules are hand-written settings that become expressions of a plan, so they are fetched.
-        fetched = rules.take(MAX_RULES + 1)
-        if len(fetched) > MAX_RULES:
-            raise InvalidRules([f"more than {MAX_RULES} rules; run their sets in several parts"])
-        self._stored = [_validated(row, shapes) for row in fetched]
+        self._stored = [_validated(row, shapes) for row in rules.collect()]
         self.rejections: dict[str, list[str]] = {}
         for stored in self._stored:
-            for problem in stored.problems:
-                reasons = self.rejections.setdefault(stored.rule_set, [])
-                reasons.append(f"rule {stored.rule_id}: {problem}")
-        for rule_set, reasons in self.rejections.items():
-            _logger.warning("rule set %s is rejected: %s", rule_set, "; ".join(reasons))
-
-    def statuses(self) -> DataFrame:
-        """Each rule's ``status``, and the ``reason`` if it is invalid."""
-        verdicts = [
-            (each.rule_id, each.rule_set, self._status(each), "; ".join(each.problems) or None)
-            for each in self._stored
-        ]
-        schema = "rule_id bigint, rule_set string, status string, reason string"
-        return small_frame(self._spark, verdicts, schema)
+            self._reject_for_problems(stored)
 
     def findings(self, target: str) -> DataFrame:
-        """One row per row of ``target`` and failed rule: ``rule_id``, criticality and message."""
-        found = self._check(target).findings()
+        """One row per row of ``target`` and failed rule: ``rule_id``, criticality and message.
+
+        Predicates and patterns are first tried on all rows, so that none can break the result.
+        """
+        self._count(target, only=(SQL, REGEX))
+        passes = list(batched(self._standing(target), RULES_PER_PASS)) or [()]
+        found = reduce(DataFrame.union, [self._check(target, some).findings() for some in passes])
         return found.selectExpr("bigint(rule_name) AS rule_id", "* EXCEPT (rule_name)")
 
     def metrics(self) -> DataFrame:
-        """:meth:`statuses` with ``checked_rows`` and ``failed_rows``, null unless applied."""
-        counts = [self._check(target).failures_per_rule() for target in self._tables]
-        per_rule = reduce(DataFrame.union, counts).selectExpr(
-            "bigint(rule_name) AS rule_id", "row_count AS checked_rows", "failed_rows"
-        )
-        return self.statuses().join(per_rule, "rule_id", "left")
-
-    def _status(self, stored: _StoredRule) -> str:
+        """Each rule's ``status``, with the ``reason`` if invalid and its row counts if applied."""
+        for target in self._tables:
+            self._count(target)
+        schema = """rule_id bigint, rule_set string, status string, reason string,
+            checked_rows bigint, failed_rows bigint"""
+        rows = [(each.rule_id, each.rule_set, *self._outcome(each)) for each in self._stored]
+        return small_frame(self._spark, rows, schema)
+
+    def _outcome(self, stored: _StoredRule) -> tuple:
         if stored.problems:
-            return INVALID
-        return SET_REJECTED if stored.rule_set in self.rejections else APPLIED
-
-    def _check(self, target: str) -> Checked:
-        rules = [s.rule for s in self._stored if s.target == target and self._status(s) == APPLIED]
-        return Checked(self._tables[target], rules)
+            return INVALID, "; ".join(stored.problems), None, None
+        if stored.rule_set in self.rejections:
+            return SET_REJECTED, None, None, None
+        return APPLIED, None, *stored.counts
+
+    def _reject_for_problems(self, stored: _StoredRule) -> None:
+        for problem in stored.problems:
+            reason = f"rule {stored.rule_id}: {problem}"
+            self.rejections.setdefault(stored.rule_set, []).append(reason)
+            _logger.warning("rule set %s is rejected: %s", stored.rule_set, reason)
+
+    def _standing(self, target: str) -> Iterator[_StoredRule]:
+        return (s for s in self._stored if s.target == target and s.rule_set not in self.rejections)
+
+    def _check(self, target: str, rules: Sequence[_StoredRule]) -> Checked:
+        return Checked(self._tables[target], [stored.rule for stored in rules])
+
+    def _count(self, target: str, only: Collection[str] | None = None) -> None:
+        """Run the rules that have not run yet, or ``only`` those of some check functions."""
+        waiting = [s for s in self._standing(target) if s.counts is None]
+        wanted = [s for s in waiting if only is None or s.rule.function in only]
+        for some in batched(wanted, RULES_PER_PASS):
+            self._count_together(target, some)
+
+    def _count_together(self, target: str, rules: Sequence[_StoredRule]) -> None:
+        """One pass if all is well. Otherwise the rules are halved until the culprits are alone."""
+        try:
+            rows = self._check(target, rules).failures_per_rule().collect()
+        except (PySparkException, Py4JJavaError) as error:
+            if len(rules) > 1:
+                self._count_together(target, rules[: len(rules) // 2])
+                self._count_together(target, rules[len(rules) // 2 :])
+                return
+            # If the table or the cluster is at fault, this fails as well and no rule is blamed.
+            self._tables[target].write.format("noop").mode("append").save()
+            rules[0].problems.append(str(getattr(error, "java_exception", error)).splitlines()[0])
+            self._reject_for_problems(rules[0])
+            return
+        counts = {name: (checked, failed) for name, checked, failed in rows}
+        for stored in rules:
+            stored.counts = counts[stored.rule.name]
 
 
 def _validated(row: Row, shapes: Mapping[str, DataFrame]) -> _StoredRule:

@@ -10,8 +10,9 @@ A rule file is a YAML list::
 
 Like a SQL ``CHECK``, a rule passes where it evaluates to null; only the two presence checks fail
 nulls. Patterns are Java regular expressions that may match anywhere in a value; anchor them with
-``\A`` and ``\z``, because ``$`` lets a final line break through. Predicates run under the
-session's ANSI mode, so use ``try_cast`` and ``try_divide`` on values that may be bad.
+``\A`` and ``\z``, because ``$`` lets a final line break through. Predicates must be
+deterministic. They run under the session's ANSI mode, so use ``try_cast`` and ``try_divide`` on
+values that may be bad.
 """
 
 from __future__ import annotations
@@ -183,10 +184,15 @@ def _flaws(rule: Rule) -> Iterator[str]:
 
 def _rehearse(rule: Rule, no_rows: DataFrame) -> None:
     """Have Spark resolve and compile the rule, so that it decides on columns, patterns and SQL."""
+    if rule.function == SQL:
+        # Only a deterministic predicate may be counted.
+        no_rows.where(rule.arguments["expression"]).agg(F.count_if(rule.fails())).collect()
+        return
+    # Unlike a bare name, the frame's own column is never taken for a function such as ``user``.
+    names = rule.arguments["columns"] if rule.function == UNIQUE else [rule.arguments["column"]]
+    columns = [no_rows[name] for name in names]
     if rule.function == UNIQUE:
-        no_rows.orderBy(*map(F.asc, rule.arguments["columns"]))
-    elif rule.function == SQL:
-        no_rows.where(rule.arguments["expression"]).collect()
+        no_rows.orderBy(*columns)
     elif rule.function == REGEX:
         no_rows.select(rule.fails(), F.lit("").rlike(rule.arguments["regex"])).collect()
     else:

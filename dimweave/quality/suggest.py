@@ -2,7 +2,8 @@
 
 A rule is suggested when all but a ``tolerance`` of the rows keep it, so the dirt in a table does
 not hide its rules. Spark reduces the table to a few figures per column, from which the candidates
-are written; the rule engine then counts exactly how many rows fail each.
+are written; the rule engine then counts exactly how many rows fail each. Where a column is empty
+by design in one kind of row, as a delete's attributes are, that kind is exempted.
 
 Patterns are learnt from *shapes*. ``Ab-12`` has the shape ``Aa-99``, which suits codes, and the
 loose shape ``a-9``, in which a word of any script and length is one symbol.
@@ -12,14 +13,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, combinations, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField
 
 from dimweave.functions.columns import all_present, is_orderable, quote, quoted
 from dimweave.functions.text import LOOSE_EMAIL, matches_wholly
@@ -30,13 +32,6 @@ from dimweave.quality.rules import ERROR, NOT_EMPTY, NOT_NULL, REGEX, SQL, UNIQU
 from dimweave.runtime import run_together
 from dimweave.sources.catalog import small_frame
 
-MAX_ALLOWED_VALUES = 12
-MAX_SHAPES = 3
-
-# An allowed value holds at least this share of its column.
-_MIN_VALUE_SHARE = 0.01
-# The rows that it takes to suggest a pattern, and on average each value of an allowed list.
-_MIN_EVIDENCE = 20
 # How far below the truth the distinct counts that preselect keys may fall.
 _SKETCH_ERROR = 0.05
 
@@ -55,21 +50,41 @@ class Suggestion(NamedTuple):
     failed_rows: int
 
 
-def suggest_rules(rows: DataFrame, tolerance: float = 0.1) -> list[Suggestion]:
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes to suggest a rule.
+
+    Args:
+        tolerance: the share of the rows that may fail a suggested rule.
+        error_tolerance: a rule that a greater share fails is suggested as a warning only.
+        min_share: the share of its column that an allowed value or a usual shape must hold.
+        min_rows: the rows that it takes to suggest a pattern, and on average an allowed value.
+        min_lift: how many times as often a column is empty in a kind of row that is exempted.
+    """
+
+    tolerance: float = 0.1
+    error_tolerance: float = 0.01
+    min_share: float = 0.01
+    min_rows: int = 20
+    min_lift: float = 10.0
+
+
+def suggest_rules(rows: DataFrame, evidence: Evidence = Evidence()) -> list[Suggestion]:
     """Suggest required columns, keys of one or two columns, allowed values, patterns and signs."""
-    by_kind = run_together(
+    of_rows, keys = run_together(
         rows.sparkSession,
-        lambda: _upheld(rows, _rules_by_type(rows.schema), tolerance),
-        lambda: _upheld(rows, _text_rules(rows, 1 - tolerance), tolerance),
-        lambda: _keys(rows, tolerance),
+        lambda: _upheld(rows, _row_rules(rows, evidence), evidence),
+        lambda: _keys(rows, evidence),
     )
-    return [suggestion for suggestions in by_kind for suggestion in suggestions]
+    return of_rows + keys
 
 
-def suggest_rule_sets(tables: Mapping[str, DataFrame], tolerance: float = 0.1) -> DataFrame:
+def suggest_rule_sets(
+    tables: Mapping[str, DataFrame], evidence: Evidence = Evidence()
+) -> DataFrame:
     """One suggested set per table, as rows that ``RuleSets`` can run, with each rule's record."""
     spark = next(iter(tables.values())).sparkSession
-    learnt = run_together(spark, *[partial(suggest_rules, t, tolerance) for t in tables.values()])
+    learnt = run_together(spark, *[partial(suggest_rules, t, evidence) for t in tables.values()])
     records = []
     for target, suggestions in zip(tables, learnt):
         for rule, checked_rows, failed_rows in suggestions:
@@ -79,35 +94,84 @@ def suggest_rule_sets(tables: Mapping[str, DataFrame], tolerance: float = 0.1) -
     return small_frame(spark, records, f"{RULE_COLUMNS}, checked_rows bigint, failed_rows bigint")
 
 
-def _upheld(rows: DataFrame, candidates: Iterable[Rule], tolerance: float) -> list[Suggestion]:
-    """The candidates that all but a ``tolerance`` of the rows keep."""
+def _upheld(rows: DataFrame, candidates: Iterable[Rule], evidence: Evidence) -> list[Suggestion]:
+    """The candidates that enough rows keep. An error that many fail becomes a warning."""
     rules = {rule.name: rule for rule in candidates}
     verdicts = check(rows, list(rules.values())).failures_per_rule().collect() if rules else []
+
+    def graded(rule: Rule, failing: float) -> Rule:
+        return rule if failing <= evidence.error_tolerance else replace(rule, criticality=WARN)
+
     return [
-        Suggestion(rules[name], row_count, failed_rows)
+        Suggestion(graded(rules[name], failed_rows / row_count), row_count, failed_rows)
         for name, row_count, failed_rows in sorted(verdicts)
-        if row_count and failed_rows <= tolerance * row_count
+        if row_count and failed_rows <= evidence.tolerance * row_count
     ]
 
 
-def _rules_by_type(schema: StructType) -> Iterator[Rule]:
-    """That each column is filled, and each integer positive."""
-    for field in schema:
-        column = _identifier(field.name)
-        function = NOT_EMPTY if isinstance(field.dataType, StringType) else NOT_NULL
-        yield Rule(f"{field.name}_required", ERROR, function, {"column": column})
+def _row_rules(rows: DataFrame, evidence: Evidence) -> Iterator[Rule]:
+    """For each text column its few usual values or else its pattern; then presence and signs."""
+    coverage, kinds = 1 - evidence.tolerance, {}
+    for name, forms in _usual_forms(rows, evidence.min_share).items():
+        filled, values = forms["is_email"].total(), forms["value"]
+        if filled < evidence.min_rows:
+            continue
+        if values.total() >= max(coverage * filled, evidence.min_rows * len(values)):
+            kinds[name] = sorted(values)
+            expression = f"{_identifier(name)} IN ({', '.join(map(_sql_text, kinds[name]))})"
+            yield Rule(f"{name}_allowed", WARN, SQL, {"expression": expression})
+        elif pattern := _usual_pattern(forms, needed=coverage * filled):
+            arguments = {"column": _identifier(name), "regex": rf"\A(?:{pattern})\z"}
+            yield Rule(f"{name}_pattern", WARN, REGEX, arguments)
+    exemptions = _exemptions(rows, kinds, evidence)
+    for field in rows.schema:
+        yield _required(field, exemptions[_required(field).name])
         if isinstance(field.dataType, IntegralType):
-            yield Rule(f"{field.name}_positive", WARN, SQL, {"expression": f"{column} > 0"})
-
-
-def _keys(rows: DataFrame, tolerance: float) -> list[Suggestion]:
-    """Many pairs of columns are unique by chance, so they count only where no single column is."""
+            expression = f"{_identifier(field.name)} > 0"
+            yield Rule(f"{field.name}_positive", WARN, SQL, {"expression": expression})
+
+
+def _required(field: StructField, exemptions: Sequence[str] = ()) -> Rule:
+    """That a column is filled, unless one of the SQL ``exemptions`` holds."""
+    name, column = f"{field.name}_required", _identifier(field.name)
+    is_text = isinstance(field.dataType, StringType)
+    if not exemptions:
+        return Rule(name, ERROR, NOT_EMPTY if is_text else NOT_NULL, {"column": column})
+    filled = f"coalesce({column}, '') != ''" if is_text else f"{column} IS NOT NULL"
+    return Rule(name, ERROR, SQL, {"expression": " OR ".join([*exemptions, filled])})
+
+
+def _exemptions(
+    rows: DataFrame, kinds: Mapping[str, list[str]], evidence: Evidence
+) -> dict[str, list[str]]:
+    """For each presence rule, the values of columns with few under which its failures gather."""
+    exemptions, required = defaultdict(list), [_required(field) for field in rows.schema]
+    for column, values in kinds.items():
+        usual = rows.withColumn("__kind", F.col(quote(column))).where(F.col("__kind").isin(values))
+        counts = sorted(check(usual, required).failures_per_rule(by=["__kind"]).collect())
+        all_rows, all_failed = Counter(), Counter()
+        for _, name, row_count, failed in counts:
+            all_rows[name] += row_count
+            all_failed[name] += failed
+        for value, name, row_count, failed in counts:
+            # One more failure is assumed elsewhere, so that a stray one here proves nothing.
+            elsewhere = (all_failed[name] - failed + 1) / (all_rows[name] - row_count + 1)
+            if failed / row_count >= max(evidence.min_lift * elsewhere, evidence.error_tolerance):
+                exemptions[name].append(f"{_identifier(column)} <=> {_sql_text(value)}")
+    return exemptions
+
+
+def _keys(rows: DataFrame, evidence: Evidence) -> list[Suggestion]:
+    """Columns and pairs that are nearly unique, but no pair with a column that is wholly so."""
     names = [field.name for field in rows.schema if is_orderable(field.dataType)]
-    for width in (1, 2):
-        candidates = _likely_keys(rows, list(combinations(names, width)), 1 - tolerance)
-        if keys := _upheld(rows, candidates, tolerance):
-            return keys
-    return []
+    groups = [*combinations(names, 1), *combinations(names, 2)]
+    found = _upheld(rows, _likely_keys(rows, groups, 1 - evidence.tolerance), evidence)
+    flawless = [set(key.rule.arguments["columns"]) for key in found if not key.failed_rows]
+    return [
+        key
+        for key in found
+        if not any(other < set(key.rule.arguments["columns"]) for other in flawless)
+    ]
 
 
 def _likely_keys(rows: DataFrame, groups: list[tuple[str, ...]], coverage: float) -> Iterator[Rule]:
@@ -121,57 +185,41 @@ def _likely_keys(rows: DataFrame, groups: list[tuple[str, ...]], coverage: float
             yield Rule(f"{'_'.join(group)}_unique", ERROR, UNIQUE, {"columns": columns})
 
 
-def _text_rules(rows: DataFrame, coverage: float) -> Iterator[Rule]:
-    """For each text column, its few usual values or, failing that, the pattern that most follow."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    forms_by_column = _commonest_forms(rows.select(*quoted(texts))) if texts else {}
-    for name, forms in forms_by_column.items():
-        filled = forms["is_email"].total()
-        if filled < _MIN_EVIDENCE:
-            continue
-        if allowed := _usual_values(forms["value"], filled, coverage):
-            expression = f"{_identifier(name)} IN ({', '.join(map(_sql_text, allowed))})"
-            yield Rule(f"{name}_allowed", WARN, SQL, {"expression": expression})
-        elif pattern := _usual_pattern(forms, needed=coverage * filled):
-            arguments = {"column": _identifier(name), "regex": rf"\A(?:{pattern})\z"}
-            yield Rule(f"{name}_pattern", WARN, REGEX, arguments)
-
+def _usual_forms(rows: DataFrame, min_share: float) -> dict[str, dict[str, Counter]]:
+    """Per text column and form of its values, the rows of each that holds ``min_share`` of them.
 
-def _commonest_forms(texts: DataFrame) -> dict[str, dict[str, Counter]]:
-    """Per column and form of its values, the rows of the ``MAX_ALLOWED_VALUES`` commonest."""
+    There can be no more of those than one over that share, which bounds what is fetched.
+    """
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    if not texts:
+        return {}
     value = F.col("value")
     forms = {form: _shape(value, symbols) for form, symbols in _SHAPES.items()}
     forms["is_email"] = matches_wholly(value, LOOSE_EMAIL).cast("string")
-    commonest_first = Window.partitionBy("column_name", "form").orderBy(F.desc("rows"), "text")
-    commonest = (
-        value_counts(texts)
+    filled = rows.select(*[F.count_if(F.col(name) != "") for name in quoted(texts)]).first()
+    least = F.map_from_arrays(F.lit(texts), F.lit([min_share * count for count in filled]))
+    usual = (
+        value_counts(rows.select(*quoted(texts)))
         .where(value != "")
         .withColumns(forms)
         .unpivot(["column_name", "count"], ["value", *forms], "form", "text")
         .groupBy("column_name", "form", "text")
         .agg(F.sum("count").alias("rows"))
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= MAX_ALLOWED_VALUES)
+        .where((F.col("rows") >= least[F.col("column_name")]) | (F.col("form") == "is_email"))
     )
     found = defaultdict(lambda: defaultdict(Counter))
-    for row in sorted(commonest.collect()):
+    for row in sorted(usual.collect()):
         found[row.column_name][row.form][row.text] = row.rows
     return found
 
 
-def _usual_values(counts: Counter, filled: int, coverage: float) -> list[str]:
-    usual = Counter({text: n for text, n in counts.items() if n >= _MIN_VALUE_SHARE * filled})
-    is_closed_list = usual.total() >= max(coverage * filled, _MIN_EVIDENCE * len(usual))
-    return sorted(usual) if is_closed_list else []
-
-
 def _usual_pattern(forms: Mapping[str, Counter], needed: float) -> str | None:
     """The email pattern, or else the fewest and tightest shapes, that ``needed`` rows follow."""
     if forms["is_email"]["true"] >= needed:
         return LOOSE_EMAIL
     for form, symbols in _SHAPES.items():
-        shapes, rows = zip(*forms[form].most_common(MAX_SHAPES))
-        for taken, covered in enumerate(accumulate(rows), start=1):
+        shapes = [shape for shape, _ in forms[form].most_common()]
+        for taken, covered in enumerate(accumulate(map(forms[form].get, shapes)), start=1):
             if covered >= needed:
                 return "|".join(_pattern(shape, symbols) for shape in shapes[:taken])
     return None

@@ -7,8 +7,10 @@ from operator import itemgetter
 import pytest
 
 from dimweave import check
+from dimweave.customers import FEED_COLUMNS
 from dimweave.jobs import quality
 from dimweave.jobs.inputs import read_table
+from dimweave.quality import rule_sets
 from dimweave.quality.rule_sets import RULE_COLUMNS, RuleSets
 from dimweave.quality.suggest import suggest_rules
 from dimweave.sources.catalog import small_frame
@@ -72,6 +74,39 @@ def test_stored_rules_find_what_a_row_by_row_check_finds(either, tmp_path, caplo
     assert_same_rows(quality.rule_catalog_metrics(either, folder), expected)
 
 
+def test_a_rule_that_breaks_on_the_data_rejects_only_its_own_set(spark, monkeypatch):
+    monkeypatch.setattr(rule_sets, "RULES_PER_PASS", 3)
+    versions = [("TX", -1, 2**63 - 1), (None, 1, 2)]
+    history = small_frame(spark, versions, "state string, start_at bigint, end_at bigint")
+    stored = [
+        stored_rule(1, "sound", HISTORY, "is_not_null", column="state"),
+        stored_rule(2, "cast", HISTORY, "sql_expression", expression="state > 5"),
+        stored_rule(3, "cast", HISTORY, "is_not_null", column="state"),
+        stored_rule(4, "span", HISTORY, "sql_expression", expression="end_at - start_at >= 1000"),
+        stored_rule(5, "dice", HISTORY, "sql_expression", expression="rand() < 2"),
+        stored_rule(6, "who", HISTORY, "is_not_null", column="user"),
+        stored_rule(7, "when", HISTORY, "is_unique", columns=["current_date"]),
+        stored_rule(8, "sound", HISTORY, "sql_expression", expression="start_at > 0"),
+    ]
+
+    def opened():
+        return RuleSets(small_frame(spark, stored, RULE_COLUMNS), {HISTORY: history})
+
+    assert_same_rows(opened().findings(HISTORY).select("rule_id", "start_at"), [(1, 1), (8, -1)])
+    metrics = {row.rule_id: row for row in opened().metrics().collect()}
+    blameless = {1: "applied", 3: "set_rejected", 8: "applied"}
+    statuses = dict.fromkeys(range(1, 9), "invalid") | blameless
+    assert {n: row.status for n, row in metrics.items()} == statuses
+    assert "CAST_INVALID_INPUT" in metrics[2].reason and "OVERFLOW" in metrics[4].reason
+
+
+def test_no_rule_is_blamed_for_a_table_that_cannot_be_read(spark):
+    unreadable = spark.range(1).selectExpr("if(id < 0, id, raise_error('disk on fire')) AS n")
+    stored = [stored_rule(1, "sound", FEED, "is_not_null", column="n")]
+    with pytest.raises(Exception, match="disk on fire"):
+        RuleSets(small_frame(spark, stored, RULE_COLUMNS), {FEED: unreadable}).metrics()
+
+
 @pytest.fixture(scope="module")
 def orders(spark):
     """Order lines with a little dirt. The addresses are made up for the test."""
@@ -106,3 +141,19 @@ def test_suggested_sets_run_as_they_are_and_fail_as_announced(spark, data_root):
     assert_same_rows(RuleSets(stored, tables).metrics().select(counts), suggested.select(counts))
     names = {(row.target_table, row.rule_name) for row in suggested.collect()}
     assert {(FEED, "operation_allowed"), (CURRENT, "customer_id_unique")} <= names
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_suggestions_for_the_feed_find_its_key_and_let_deletes_pass(spark, data_root, scale):
+    feed = read_table(spark, f"{data_root}/{scale}", FEED).select(*FEED_COLUMNS)
+    rules = {suggestion.rule.name: suggestion.rule for suggestion in suggest_rules(feed)}
+    assert "customer_id_sequence_num_unique" in rules
+    assert rules["city_required"].arguments["expression"].startswith("operation <=> 'DELETE' OR")
+    deletes = feed.where("operation = 'DELETE' AND customer_id != '' AND sequence_num IS NOT NULL")
+    assert_same_rows(check(deletes, list(rules.values())).valid(), deletes)
+
+
+def test_a_list_of_allowed_values_may_be_long(spark):
+    rows = spark.range(2_000).selectExpr("'code' || id % 40 AS code")
+    (allowed,) = [each.rule for each in suggest_rules(rows) if each.rule.name == "code_allowed"]
+    assert allowed.arguments["expression"].count("'code") == 40
