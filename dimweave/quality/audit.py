@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimweave.quality.engine import Checked, check
 from dimweave.quality.rules import Rule
-from dimweave.runtime import run_together
+from dimweave.runtime import Scratch, run_together
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Batch
 from dimweave.streaming.runs import for_each_batch
@@ -45,17 +45,22 @@ class AuditTables(NamedTuple):
 def audit_table(
     table: Table, rules: Sequence[Rule], run_name: str, run_id: str | None = None
 ) -> AuditTables:
-    """Replace the valid and the quarantined rows, then add this run's metrics to earlier ones."""
+    """Replace the valid and the quarantined rows, then add this run's metrics to earlier ones.
+
+    A run that is repeated under its ``run_id`` adds no second set of metrics.
+    """
     results = AuditTables.beside(table)
-    checked = check(table.read(), rules)
-    # Two scans cost less than caching the table, and hold no memory.
-    valid, quarantined = run_together(
-        table.spark,
-        partial(results.output.overwrite, checked.valid()),
-        partial(results.quarantine.overwrite, checked.quarantined()),
-    )
-    metrics = checked.metrics_of(valid, quarantined)
-    results.metrics.append(_labelled(metrics, run_name, run_id or uuid.uuid4().hex))
+    with Scratch(table.spark) as scratch:
+        checked = check(table.read(), rules).evaluated(scratch)
+        run_together(
+            table.spark,
+            partial(results.output.overwrite, checked.valid()),
+            partial(results.quarantine.overwrite, checked.quarantined()),
+        )
+        metrics = _labelled(checked.metrics(), run_name, run_id or uuid.uuid4().hex)
+        results.metrics.declare(metrics.schema)
+        if run_id is None or results.run_metrics(run_id).isEmpty():
+            results.metrics.append(metrics)
     return results
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from dimweave.functions.columns import all_present, quoted
 from dimweave.operators.skew import salted_join
 from dimweave.quality.rules import ERROR, UNIQUE, WARN, Rule, validate_rules
-from dimweave.runtime import cut_lineage
+from dimweave.runtime import Scratch, cut_lineage
+
+Store = Callable[[DataFrame], DataFrame]
 
 ERRORS = "_errors"
 WARNINGS = "_warnings"
@@ -36,6 +38,7 @@ class Checked:
 
     rows: DataFrame
     rules: Sequence[Rule]
+    stored_flags: DataFrame | None = None
 
     def valid(self) -> DataFrame:
         """The rows without an error, with their own columns only."""
@@ -60,18 +63,24 @@ class Checked:
 
     def metrics(self) -> DataFrame:
         """``(metric, row_count)``: input, valid, error and warning rows, and failures per rule."""
-        return self._metrics(self._flagged, is_valid=f"NOT {self._any(ERROR)}")
-
-    def metrics_of(self, valid: DataFrame, quarantined: DataFrame) -> DataFrame:
-        """:meth:`metrics` from the two results once they are stored, reading only the findings."""
-        flags = [
-            F.array_contains(F.col(_FINDINGS[rule.criticality])["name"], rule.name).alias(flag)
-            for flag, rule in self._flags.items()
+        conditions = [
+            ("input_rows", "true"),
+            ("valid_rows", f"NOT {self._any(ERROR)}"),
+            ("error_rows", self._any(ERROR)),
+            ("warning_rows", self._any(WARN)),
+            *[(rule.name, flag) for flag, rule in self._flags.items()],
         ]
-        both = quarantined.select(*flags, F.lit(False).alias("__valid")).unionByName(
-            valid.select(F.lit(True).alias("__valid")), allowMissingColumns=True
-        )
-        return self._metrics(both, is_valid="__valid")
+        counts = _tally(self._flagged, [(name, F.expr(holds)) for name, holds in conditions])
+        return counts.selectExpr("__name AS metric", "__hits AS row_count")
+
+    def evaluated(self, scratch: Scratch) -> Checked:
+        """The same results from stored flags, for using several of them without joining again.
+
+        Row rules alone are cheaper to evaluate again than to store.
+        """
+        if all(rule.function != UNIQUE for rule in self.rules):
+            return self
+        return replace(self, stored_flags=scratch.store(self._with_flags(scratch.store)))
 
     def failures_per_rule(self, by: Sequence[str] = ()) -> DataFrame:
         """``(rule_name, row_count, failed_rows)`` for each rule, in each group ``by``.
@@ -96,15 +105,20 @@ class Checked:
 
     @cached_property
     def _flagged(self) -> DataFrame:
+        return self._with_flags(cut_lineage) if self.stored_flags is None else self.stored_flags
+
+    def _with_flags(self, store: Store) -> DataFrame:
         flagged = self.rows.withColumns(
             {flag: rule.fails() for flag, rule in self._flags.items() if rule.function != UNIQUE}
         )
         for flag, rule in self._flags.items():
             if rule.function == UNIQUE:
-                flagged = self._flag_duplicates(flagged, rule, flag)
+                flagged = self._flag_duplicates(flagged, rule, flag, store)
         return flagged
 
-    def _flag_duplicates(self, flagged: DataFrame, rule: Rule, flag: str) -> DataFrame:
+    def _flag_duplicates(
+        self, flagged: DataFrame, rule: Rule, flag: str, store: Store
+    ) -> DataFrame:
         """Flag every row that equals another in the rule's columns, none of them null.
 
         A count over a window would put all copies of a value in one task. Here they are counted
@@ -114,7 +128,7 @@ class Checked:
         keys = _unique_keys(rule)
         values = self.rows.withColumns(keys).select(*keys)
         counts = values.where(all_present(keys)).groupBy(*keys).count()
-        duplicated = cut_lineage(counts.where("count > 1").select(*keys, F.lit(True).alias(flag)))
+        duplicated = store(counts.where("count > 1").select(*keys, F.lit(True).alias(flag)))
         joined = salted_join(flagged.withColumns(keys), duplicated, [*keys], "left", sampled=values)
         return joined.withColumn(flag, F.isnotnull(flag)).drop(*keys)
 
@@ -137,17 +151,6 @@ class Checked:
         findings = {column: self._failed(fields, level) for level, column in _FINDINGS.items()}
         return flagged.withColumns(findings).drop(*self._flags)
 
-    def _metrics(self, flagged: DataFrame, is_valid: str) -> DataFrame:
-        conditions = [
-            ("input_rows", f"{is_valid} OR {self._any(ERROR)}"),
-            ("valid_rows", is_valid),
-            ("error_rows", self._any(ERROR)),
-            ("warning_rows", self._any(WARN)),
-            *[(rule.name, flag) for flag, rule in self._flags.items()],
-        ]
-        counts = _tally(flagged, [(name, F.expr(condition)) for name, condition in conditions])
-        return counts.selectExpr("__name AS metric", "__hits AS row_count")
-
 
 def _unique_keys(rule: Rule) -> dict[str, Column]:
     """A uniqueness rule's columns, which may be nested fields, under plain names."""
