@@ -6,11 +6,13 @@ evidence. It is learnt from counts alone, so training is one aggregation and rer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.customers import CUSTOMER_CHANGES, KEY
 from dimweave.operators.events import DELETED, SEQUENCE, usable_events, winner
+from dimweave.operators.skew import salted_join
+from dimweave.runtime import cut_lineage
 
 # Each trait's say in the score. Two that tell much the same story share one vote.
 _VOTES = {
@@ -25,8 +27,6 @@ _VOTES = {
 _BASELINE = "baseline"
 # A value's own deletion rate counts as much as the overall one once it has this many customers.
 _PRIOR_CUSTOMERS = 50
-# Values are hashed into this many slots per trait, which bounds the scorecard for its broadcast.
-_SLOTS = 1 << 16
 
 
 def deletion_risks(feed: DataFrame, cut: int, horizon: int) -> DataFrame:
@@ -37,11 +37,11 @@ def deletion_risks(feed: DataFrame, cut: int, horizon: int) -> DataFrame:
     outcome, for measuring the model.
     """
     events = usable_events(feed, CUSTOMER_CHANGES)
-    scorecard = _learn(_observe(events.where(F.col(SEQUENCE) <= cut), cut - horizon, horizon))
+    past = _observe(events.where(F.col(SEQUENCE) <= cut), cut - horizon, horizon)
+    present = cut_lineage(_observe(events, cut, horizon))
     log_odds = F.coalesce(F.sum(F.col("vote") * F.col("weight")), F.lit(0))
     return (
-        _observe(events, cut, horizon)
-        .join(F.broadcast(scorecard), ["trait", "slot"], "left")
+        salted_join(present, _learn(past), ["trait", "value"], "left")
         .groupBy(KEY, "deleted_later")
         .agg(F.round(1 / (1 + F.exp(-log_odds)), 9).alias("risk"))
         .select(KEY, "risk", "deleted_later")
@@ -49,19 +49,20 @@ def deletion_risks(feed: DataFrame, cut: int, horizon: int) -> DataFrame:
 
 
 def _learn(observed: DataFrame) -> DataFrame:
-    """``(trait, slot, weight)`` from customers whose outcome is known."""
-    deleted, customers = F.col("deleted"), F.col("customers")
-    everybody = Window.partitionBy("trait")
-    overall_rate = (F.sum(deleted).over(everybody) + 1) / (F.sum(customers).over(everybody) + 2)
+    """``(trait, value, weight)`` from customers whose outcome is known."""
+    deleted, customers, overall_rate = F.col("deleted"), F.col("customers"), F.col("overall_rate")
+    counts = observed.groupBy("trait", "value").agg(
+        F.count_if("deleted_later").alias("deleted"), F.count("*").alias("customers")
+    )
+    per_trait = counts.groupBy("trait").agg(
+        ((F.sum(deleted) + 1) / (F.sum(customers) + 2)).alias("overall_rate")
+    )
     own_rate = (deleted + _PRIOR_CUSTOMERS * overall_rate) / (customers + _PRIOR_CUSTOMERS)
     weight = F.when(F.col("trait") == _BASELINE, _logit(overall_rate)).otherwise(
         _logit(own_rate) - _logit(overall_rate)
     )
-    return (
-        observed.groupBy("trait", "slot")
-        .agg(F.count_if("deleted_later").alias("deleted"), F.count("*").alias("customers"))
-        .select("trait", "slot", weight.alias("weight"))
-    )
+    rated = counts.join(F.broadcast(per_trait), "trait")
+    return rated.select("trait", "value", weight.alias("weight"))
 
 
 def _observe(events: DataFrame, cut: int, horizon: int) -> DataFrame:
@@ -72,8 +73,9 @@ def _observe(events: DataFrame, cut: int, horizon: int) -> DataFrame:
         return f"least(floor(3 * ({cut}D - {position}) / {horizon}), 5)"
 
     def described(trait: str, vote: float) -> Column:
-        slot = F.pmod(F.xxhash64(trait), F.lit(_SLOTS))
-        return F.struct(F.lit(trait).alias("trait"), F.lit(vote).alias("vote"), slot.alias("slot"))
+        # As JSON, values of all types fit one column, and null is a value like any other.
+        value = F.to_json(F.array(trait)).alias("value")
+        return F.struct(F.lit(trait).alias("trait"), F.lit(vote).alias("vote"), value)
 
     traits = [described(trait, vote) for trait, vote in {_BASELINE: 1.0, **_VOTES}.items()]
     return (
