@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import quote, quoted
-from dimweave.operators.skew import salted_join
+from dimweave.operators.skew import salted_join, tiled_join
 from dimweave.runtime import cut_lineage
 
 # What lies outside a stretch of this many characters is hashed once for all blanks within it.
@@ -35,14 +35,14 @@ def pairs_within_one_edit(rows: DataFrame, key: str, text: str, block: Sequence[
             F.xxhash64(*quoted([*block, text])).alias("spelling"),
         )
     )
-    spellings = members.groupBy("spelling", "block", "text").count()
+    spellings = cut_lineage(members.groupBy("spelling", "block", "text").count())
     shared = spellings.where("count > 1").selectExpr("spelling", "spelling AS partner")
     close = close_spellings(spellings).union(shared).distinct()
 
     asking = cut_lineage(salted_join(members, close, ["spelling"], "inner"))
     partners = members.selectExpr("spelling AS partner", "struct(id, text, block) AS other")
     return (
-        salted_join(asking, partners, ["partner"], "inner")
+        tiled_join(asking, partners, "partner")
         .where("block = other.block AND (spelling != partner OR id < other.id)")
         .selectExpr(
             "least(id, other.id) AS left_id",
@@ -57,7 +57,7 @@ def close_spellings(spellings: DataFrame) -> DataFrame:
     """``(spelling, partner)``, the lower first, for each signature that two spellings share."""
     blanked_out = _signatures(spellings, added=0)
     either = blanked_out.union(_signatures(spellings, added=1)).toDF("partner", "signature")
-    met = blanked_out.join(either, "signature").where("spelling != partner")
+    met = tiled_join(blanked_out, either, "signature").where("spelling != partner")
     return met.selectExpr(
         "least(spelling, partner) AS spelling", "greatest(spelling, partner) AS partner"
     )

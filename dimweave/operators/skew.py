@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import content_hash, quote, quoted
-from dimweave.runtime import shuffle_partitions
+from dimweave.runtime import cut_lineage, shuffle_partitions
 
 SHARES_PER_TASK = 16
 MIN_SHARES = 256
 MAX_SHARES = 131_072
 SAMPLED_PER_SHARE = 16
 COPIES_PER_CHUNK = 10_000
+TILE_SIDE = 256
 
 SALT = "__salt"
 
@@ -113,6 +114,33 @@ def salted_join(
     return hot.spread(left).join(hot.replicate(right), [*keys, SALT], how).drop(SALT)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join for keys with many rows on both sides, balanced by the pairs that it gives.
+
+    Each side of a key is cut into strips of about ``TILE_SIDE`` rows, and each two strips meet in a
+    *tile* that any task may get. Both sides are read several times, so pass costly rows stored.
+    """
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(quote(key)).agg(F.ceil(F.count("*") / TILE_SIDE).alias(name))
+
+    counted = strips(left, "__across").join(strips(right, "__down"), key)
+    grids = cut_lineage(counted.where("__across * __down > 1"))
+    tile = [key, "__across", "__down"]
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # A fixed number of partitions, since few bytes here may stand for very many pairs.
+        return (
+            salted_join(rows, grids, [key], "left")
+            .withColumn(own, F.pmod(content_hash(rows.schema), F.coalesce(own, F.lit(1))))
+            .withColumn(other, F.expr(f"explode(sequence(0L, coalesce({other}, 1) - 1))"))
+            .repartition(shuffle_partitions(rows.sparkSession), *quoted(tile))
+        )
+
+    strips_down = placed(right, "__down", "__across").hint("merge")
+    return placed(left, "__across", "__down").join(strips_down, tile).drop(*tile[1:])
+
+
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Each row ``times`` times. A row's copies are made in chunks, on different tasks."""
     chunk_start = F.explode(F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_CHUNK)))

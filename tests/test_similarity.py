@@ -2,6 +2,8 @@
 
 from itertools import combinations, product
 
+from pyspark.sql import functions as F
+
 from dimweave.operators.similarity import STRETCH, close_spellings, pairs_within_one_edit
 from dimweave.sources.catalog import small_frame
 from tests.comparing import assert_same_rows
@@ -39,3 +41,11 @@ def test_long_texts_that_are_alike_but_not_close_never_meet(spark):
         "id AS spelling", "'here' AS block", "repeat('x', 300) || id || id AS text"
     )
     assert close_spellings(spellings).isEmpty()
+
+
+def test_the_pairs_of_many_namesakes_are_spread_even_within_a_large_table(spark):
+    people = spark.range(300_000).selectExpr("id", "'A' AS name", "greatest(id, 999) AS city")
+    pairs = pairs_within_one_edit(people, "id", "name", ["city"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000 * 999 // 2
+    assert max(per_task) < sum(per_task) / 2
