@@ -1,5 +1,6 @@
 """Change feeds to slowly changing dimensions, with data quality checks, on Apache Spark."""
 
+from dimweave.feeds import Feed
 from dimweave.operators.events import END_AT, START_AT, ChangeSpec
 from dimweave.operators.scd import scd1, scd2
 from dimweave.plans.medallion import Medallion, Variant
@@ -15,6 +16,7 @@ __all__ = [
     "START_AT",
     "Batch",
     "ChangeSpec",
+    "Feed",
     "HistoryDimension",
     "InvalidRules",
     "LatestDimension",

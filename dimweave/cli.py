@@ -10,20 +10,23 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dimweave.customers import FEED_SCHEMA
+from dimweave.customers import CUSTOMER_FEED, FEED_SCHEMA
+from dimweave.feeds import Feed
 from dimweave.jobs.index import all_jobs
 from dimweave.operators.layers import conform
+from dimweave.plans.inferring import ingest_inferred
 from dimweave.plans.medallion import LAYERS, Medallion, Variant
 from dimweave.plans.validation import audit_layer, compare_variants, validate_layers
-from dimweave.quality.audit import AuditTables
+from dimweave.quality.audit import AuditTables, audit_table
 from dimweave.quality.rules import InvalidRules, parse_rules
 from dimweave.sources.catalog import Namespace, Table
-from dimweave.sources.landing import event_writer
+from dimweave.sources.landing import Landing, event_writer
 
 _SHOWN_ROWS = 50
 
@@ -40,9 +43,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def land(options: argparse.Namespace) -> None:
-    """Deliver a table of change events to a landing folder as new JSON-lines files."""
-    events = conform(_session().read.load(options.events, options.format), FEED_SCHEMA)
-    event_writer(events).save(options.destination)
+    """Make a table of change events the content of a landing folder, as JSON-lines files."""
+    spark = _session()
+    events = conform(spark.read.load(options.events, options.format), FEED_SCHEMA)
+    landing = Landing(spark, options.destination)
+    if options.append:
+        event_writer(events).save(landing.current())
+    else:
+        landing.seed(event_writer(events))
+    print(landing.current())
+
+
+def ingest(options: argparse.Namespace) -> None:
+    """Append newly landed JSON files to a table, under a schema inferred from all of them."""
+    table = Table.named(_session(), options.table)
+    print(ingest_inferred(options.source, table).treeString())
 
 
 def refresh(options: argparse.Namespace) -> None:
@@ -53,12 +68,25 @@ def refresh(options: argparse.Namespace) -> None:
     _show(medallion.row_counts())
 
 
+def withdraw(options: argparse.Namespace) -> None:
+    """Back faulty events out of Bronze, Silver and Gold, keeping saved progress."""
+    medallion = _medallion(options)
+    medallion.withdraw(options.where)
+    _show(medallion.row_counts())
+
+
 def audit(options: argparse.Namespace) -> None:
-    """Check one table by its layer's rules, and store valid rows, quarantine and metrics."""
+    """Check any table, or a variant's layer, and store valid rows, quarantine and metrics."""
+    is_layer = bool(options.variant and options.layer)
+    if not (options.table and options.rules or is_layer and (options.table or options.root)):
+        raise SystemExit("give --table and --rules, or --variant, --layer and --root or --table")
     rules = parse_rules(options.rules.read_text(encoding="utf-8")) if options.rules else None
-    own_table = _medallion(options).tables[options.layer]
-    table, run_id = options.table or own_table.name, uuid.uuid4().hex
-    results = audit_layer(_session(), options.variant, options.layer, table, run_id, rules)
+    spark, run_id = _session(), options.run_id or uuid.uuid4().hex
+    table = options.table or _medallion(options).tables[options.layer].name
+    if is_layer:
+        results = audit_layer(spark, options.variant, options.layer, table, run_id, rules)
+    else:
+        results = audit_table(Table.named(spark, table), rules, options.rules.stem, run_id)
     _show(results.run_metrics(run_id))
 
 
@@ -79,6 +107,8 @@ def expired(options: argparse.Namespace) -> None:
     """List the folders that a variant no longer reads, for their owner to clear away."""
     medallion = _medallion(options)
     folders = medallion.expired_folders()
+    if options.source:
+        folders += Landing(_session(), options.source).expired()
     for table in medallion.tables.values():
         for result in AuditTables.beside(Table.named(table.spark, table.name)):
             folders += result.expired_folders()
@@ -116,30 +146,34 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=action)
         return own.add_argument
 
-    stored, variant, source = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    stored.add_argument("--root", required=True, help="the folder under which the tables lie")
-    stored.add_argument("--namespace", default="", help="a prefix for the names of the schemas")
-    variant.add_argument("--variant", required=True, choices=[each.value for each in Variant])
-    variant.add_argument("--extra-fields", help="attributes beyond the usual, like 'phone string'")
-    source.add_argument("--source", required=True, help="the landing folder")
+    stored, variant, source = _shared_options(required=True)
+    any_stored, any_variant, any_source = _shared_options(required=False)
 
     option = command(land)
     option("--events", required=True, help="the files of a table with the eight feed fields")
     option("--format", default="parquet", help="the format of those files")
     option("--destination", required=True, help="the landing folder")
+    option("--append", action="store_true", help="add a delivery instead of replacing the content")
+
+    option = command(ingest, source)
+    option("--table", required=True, help="the table to append to, in a schema that exists")
 
     option = command(refresh, stored, variant, source)
     option("--full", action="store_true", help="start over, and replay the whole landing folder")
     option("--max-batch-bytes", type=int, help="apply Bronze to Silver in batches of this size")
 
-    option = command(audit, stored, variant)
-    option("--layer", required=True, choices=LAYERS)
+    option = command(withdraw, stored, variant)
+    option("--where", required=True, help="a SQL predicate for the faulty rows of Bronze")
+
+    option = command(audit, any_stored, any_variant)
+    option("--layer", choices=LAYERS)
     option("--table", help="a catalog table to audit instead of the variant's own")
     option("--rules", type=Path, help="a rule file to use instead of the layer's own")
+    option("--run-id", help="a name for this run, under which its metrics are recorded once")
 
     command(validate, stored, variant)
     command(compare, stored, source)
-    command(expired, stored, variant)
+    command(expired, stored, variant, any_source)
     command(jobs)
 
     option = command(run)
@@ -149,6 +183,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _shared_options(required: bool) -> list[argparse.ArgumentParser]:
+    """The options that say where the tables lie, which they are, and where their files land."""
+    stored, variant, source = groups = [argparse.ArgumentParser(add_help=False) for _ in range(3)]
+    stored.add_argument("--root", required=required, help="the folder under which the tables lie")
+    stored.add_argument("--namespace", default="", help="a prefix for the names of the schemas")
+    variant.add_argument("--variant", required=required, choices=[each.value for each in Variant])
+    feed = variant.add_mutually_exclusive_group()
+    feed.add_argument("--feed", type=Path, help="a file that describes another feed than customers")
+    feed.add_argument("--extra-fields", help="attributes beyond the usual, like 'phone string'")
+    source.add_argument("--source", required=required, help="the landing folder")
+    return groups
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
 
@@ -159,8 +206,12 @@ def _namespace(options: argparse.Namespace) -> Namespace:
 
 def _medallion(options: argparse.Namespace) -> Medallion:
     namespace = _namespace(options)
-    extra_fields = StructType.fromDDL(options.extra_fields) if options.extra_fields else ()
-    return Medallion(namespace, options.variant, StructType([*FEED_SCHEMA, *extra_fields]))
+    if options.feed:
+        feed = Feed.parse(options.feed.read_text(encoding="utf-8"))
+    else:
+        extra_fields = StructType.fromDDL(options.extra_fields) if options.extra_fields else ()
+        feed = replace(CUSTOMER_FEED, schema=StructType([*FEED_SCHEMA, *extra_fields]))
+    return Medallion(namespace, options.variant, feed, infer_from=getattr(options, "source", None))
 
 
 def _summary(function: Callable) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from dimweave.feeds import Feed
 from dimweave.operators.events import ChangeSpec
 
 # The customer feed's fields, in order: a key, five attributes and the change envelope.
@@ -28,13 +29,7 @@ CUSTOMER_CHANGES = ChangeSpec(
     exclude=(OPERATION, SEQUENCE_NUM, *DELIVERY_COLUMNS),
 )
 
-# The name and the comment of each layer's table; Silver's go by the type of the dimension.
-BRONZE_TABLE = ("customer_cdc", "Every delivered customer change event.")
-SILVER_TABLES = {
-    1: ("customer_dim_scd1", "The latest state of each customer."),
-    2: ("customer_dim_scd2", "Every version of each customer."),
-}
-GOLD_TABLE = ("customer_current", "The customers who exist now.")
+CUSTOMER_FEED = Feed.of("customer", CUSTOMER_CHANGES, FEED_SCHEMA)
 
 ADDRESS_KEY = (KEY, "address_kind")
 

@@ -46,23 +46,36 @@ def outline(line: Column) -> Column:
     return F.regexp_replace(line, f"{_NAME}|{_STRING}|{_DIGITS}", "$1$2$3$4")
 
 
-def field_kinds(texts: Column) -> Column:
-    """An outline's map from field to text, as an array of ``(field_name, kind)``.
+def last_values(texts: Column) -> Column:
+    """A map from field to text as an array of ``(field_name, text)``.
 
-    A kind is null, string, boolean, bigint, decimal (a larger integer), double, array or struct.
     A name that is repeated counts once, with its last value.
     """
     names = F.map_keys(texts)
 
-    def describe(name: Column) -> Column:
+    def with_text(name: Column) -> Column:
         from_the_end = F.array_position(F.reverse(names), name).cast("int")
         text = F.element_at(F.map_values(texts), -from_the_end)
-        return F.struct(name.alias("field_name"), _kind(text).alias("kind"))
+        return F.struct(name.alias("field_name"), text.alias("text"))
+
+    return F.transform(F.array_distinct(names), with_text)
+
+
+def field_kinds(texts: Column) -> Column:
+    """An outline's map from field to text, as an array of ``(field_name, kind)``."""
+
+    def describe(field: Column) -> Column:
+        kind = kind_of(field["text"])
+        return F.struct(field["field_name"].alias("field_name"), kind.alias("kind"))
 
-    return F.transform(F.array_distinct(names), describe)
+    return F.transform(last_values(texts), describe)
 
 
-def _kind(text: Column) -> Column:
+def kind_of(text: Column) -> Column:
+    """The kind of a value in an outline.
+
+    It is null, string, boolean, bigint, decimal (a larger integer), double, array or struct.
+    """
     integer = F.when(text.try_cast("bigint").isNull(), "decimal").otherwise("bigint")
     return (
         F.when(text.isNull(), "null")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimweave.customers import CUSTOMER_CHANGES, FEED_COLUMNS, SEQUENCE_NUM, address_changes
 from dimweave.jobs.inputs import customer_feed, flat_addresses, read_table, with_plain_bounds
+from dimweave.operators.bitemporal import scd2_bitemporal
 from dimweave.operators.events import END_AT, START_AT
 from dimweave.operators.scd import (
     deleted_keys,
@@ -41,6 +42,14 @@ def scd2_as_of(spark: SparkSession, data_dir: str, position: int = PAST_POSITION
     return with_plain_bounds(scd2_at(customer_feed(spark, data_dir), CUSTOMER_CHANGES, position))
 
 
+def bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version with when it held and when it was known, to reproduce past reports."""
+    comment = "Every version of each customer, as it was known at each time."
+    table = Namespace.scratch(spark).table("silver", "customer_dim_bitemporal", comment)
+    history = scd2_bitemporal(customer_feed(spark, data_dir), CUSTOMER_CHANGES, "arrived_at")
+    return with_plain_bounds(table.overwrite(history))
+
+
 def scd1_partial_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every customer, taking a null in an update to mean "unchanged"."""
     return scd1_partial(customer_feed(spark, data_dir), CUSTOMER_CHANGES)

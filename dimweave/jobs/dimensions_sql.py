@@ -107,3 +107,22 @@ ADDRESS_HISTORY_BY_CLOCK = f"""
                                      ORDER BY {_ADDRESS_PRECEDENCE}) = 1)
     QUALIFY NOT deleted
 """
+
+HISTORY_AS_KNOWN_AT_EACH_TIME = f"""
+    WITH usable AS (
+        SELECT *, coalesce(operation = 'DELETE', false) AS deleted
+        FROM customer_cdc WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL),
+    times AS (
+        SELECT *, lead(known_from) OVER (PARTITION BY customer_id ORDER BY known_from) AS known_to
+        FROM (SELECT DISTINCT customer_id, arrived_at AS known_from FROM usable)),
+    counted AS (
+        SELECT * FROM usable JOIN times USING (customer_id) WHERE arrived_at <= known_from
+        QUALIFY row_number() OVER (PARTITION BY customer_id, known_from, sequence_num
+                                   ORDER BY deleted DESC, {GREATEST_ATTRIBUTES}) = 1),
+    histories AS (
+        SELECT *, lead(sequence_num) OVER in_order AS end_at FROM counted
+        WINDOW in_order AS (PARTITION BY customer_id, known_from ORDER BY sequence_num))
+    SELECT {BUSINESS}, sequence_num AS start_at, end_at,
+           min(known_from) AS known_from, arg_max_null(known_to, known_from) AS known_to
+    FROM histories WHERE NOT deleted GROUP BY ALL
+"""

@@ -197,7 +197,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = Namespace.scratch(spark)
     table = namespace.table("bronze", "distinct_events", "Each customer change event, once.")
     for stream in growing_stream(namespace, customer_feed(spark, data_dir)):
-        append_distinct(stream, table)
+        append_distinct(stream, table, position=SEQUENCE_NUM)
     return table.read()
 
 

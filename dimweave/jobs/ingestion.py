@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimweave.analytics.deliveries import ARRIVAL_DAY, with_arrival_day
 from dimweave.customers import FEED_COLUMNS, FEED_SCHEMA, KEY, OPERATION, SEQUENCE_NUM
 from dimweave.jobs.inputs import customer_feed, growing_stream, landed_lines, read_table
 from dimweave.jobs.tables import bronze_table
 from dimweave.operators.layers import conform, is_known_operation, with_monitoring_flags
+from dimweave.plans.inferring import ingest_inferred
+from dimweave.runtime import cut_lineage
 from dimweave.sources.catalog import Namespace
 from dimweave.sources.json_lines import (
     LINE,
@@ -18,20 +21,19 @@ from dimweave.sources.json_lines import (
     parse_events,
     schema_drift,
 )
-from dimweave.sources.landing import event_writer, read_lines, stream_lines
+from dimweave.sources.json_schema import scalars
+from dimweave.sources.landing import Landing, event_writer, read_lines, stream_lines
 from dimweave.streaming.runs import append_stream
 
 
 def land_feed(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Seed a landing folder with the customer feed as JSON lines, and read it back unchanged.
 
-    The folder then holds this feed alone. The job replaces only a folder of its own; it refuses a
-    ``destination`` that exists, since the files in it may be a sender's only copy.
+    This feed is then the folder's whole content; see :mod:`dimweave.sources.landing`.
     """
-    folder = destination or Namespace.scratch(spark).folder("landing")
-    writer = event_writer(conform(customer_feed(spark, data_dir), FEED_SCHEMA))
-    writer.save(folder, mode="errorifexists" if destination else "overwrite")
-    return spark.read.schema(FEED_SCHEMA).json(folder)
+    landing = Landing(spark, destination or Namespace.scratch(spark).folder("landing"))
+    landing.seed(event_writer(conform(customer_feed(spark, data_dir), FEED_SCHEMA)))
+    return spark.read.schema(FEED_SCHEMA).json(landing.current())
 
 
 def json_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,15 @@ def json_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read()
 
 
+def inferred_schema_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed files into Bronze under an inferred schema. Returns each stored value."""
+    namespace = Namespace.scratch(spark)
+    bronze = bronze_table(namespace)
+    schema = ingest_inferred(landed_lines(namespace, data_dir), bronze)
+    customer = F.col(KEY) if KEY in schema.names else F.lit(None)
+    return bronze.read().select(customer.cast("string").alias(KEY), F.inline(scalars(schema)))
+
+
 def streaming_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill Bronze from a growing table instead of from files, one triggered run per delivery."""
     namespace, feed = Namespace.scratch(spark), customer_feed(spark, data_dir)
@@ -61,8 +72,10 @@ def declared_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform every raw line, noting what was lost, and set the unreadable ones aside."""
     namespace = Namespace.scratch(spark)
-    conformed = conform_lines(read_table(spark, data_dir, "feed_lines"), FEED_SCHEMA, SEQUENCE_NUM)
-    unreadable = conformed.where("problem IN ('not_object', 'bad_sequence')")
+    parsed = conform_lines(read_table(spark, data_dir, "feed_lines"), FEED_SCHEMA, SEQUENCE_NUM)
+    is_unreadable = F.col("problem").isin("not_object", "bad_sequence")
+    conformed = cut_lineage(parsed.withColumn(LINE, F.when(is_unreadable, F.col(LINE))))
+    unreadable = conformed.where(is_unreadable)
     rejects = namespace.table("bronze", "rejected_lines", "Lines that gave no usable event.")
     rejects.overwrite(unreadable.select("file_id", "line_no", "problem", LINE))
     return conformed.drop("arrived_at", LINE)

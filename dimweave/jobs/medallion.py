@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dimweave.customers import BUSINESS_COLUMNS, CUSTOMER_CHANGES, FEED_COLUMNS, FEED_SCHEMA
+from dimweave.customers import (
+    BUSINESS_COLUMNS,
+    CUSTOMER_CHANGES,
+    CUSTOMER_FEED,
+    FEED_COLUMNS,
+    FEED_SCHEMA,
+    KEY,
+    SEQUENCE_NUM,
+    address_changes,
+)
+from dimweave.feeds import Feed
 from dimweave.jobs.inputs import (
     RUN_CUTOFFS,
     customer_feed,
     deliveries,
+    flat_addresses,
     input_view,
     landed_lines,
     legacy_history,
     read_table,
+    stream_table,
     with_plain_bounds,
 )
 from dimweave.jobs.tables import gold_table
-from dimweave.operators.diff import table_diff
+from dimweave.operators.diff import changed_versions, table_diff
 from dimweave.operators.layers import current_members, open_versions
 from dimweave.plans.medallion import Medallion, Variant
 from dimweave.plans.validation import compare_variants
 from dimweave.sources.catalog import Namespace
-from dimweave.sources.landing import event_writer, line_writer
+from dimweave.sources.landing import Landing, event_writer, line_writer
+
+FAULTY_DAYS = (date(2025, 2, 3), date(2025, 2, 27), date(2025, 3, 16))
 
 
 def scd1_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +64,19 @@ def scd2_feed_to_gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver_and_gold(_refreshed(spark, data_dir, Variant.TYPE2_SQL))
 
 
+def address_feed_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Type 2 job for another feed: nested addresses, run by run. Returns Silver and Gold."""
+    namespace, events = Namespace.scratch(spark), read_table(spark, data_dir, "address_cdc")
+    feed = Feed.of("address", address_changes(SEQUENCE_NUM), events.schema)
+    source = namespace.folder("landing")
+    for _, delivery in deliveries(events, time="changed_at"):
+        event_writer(delivery).save(source)
+        medallion = Medallion(namespace, Variant.TYPE2_PYTHON, feed)
+        medallion.refresh(source)
+    layers = flat_addresses(_silver_and_gold(medallion), "start_at", "end_at", "layer")
+    return layers.selectExpr("layer", "* EXCEPT (layer)")
+
+
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Type 2 job after each delivery and once more, logging the layers' sizes each time."""
     namespace = Namespace.scratch(spark)
@@ -73,11 +104,24 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     source, medallion = namespace.folder("landing"), Medallion(namespace, Variant.TYPE2_PYTHON)
     event_writer(customer_feed(spark, data_dir).select(*FEED_COLUMNS)).save(source)
     medallion.refresh(source)
-    line_writer(read_table(spark, data_dir, "feed_lines")).save(source, mode="overwrite")
+    Landing(spark, source).seed(line_writer(read_table(spark, data_dir, "feed_lines")))
     medallion.full_refresh(source)
     return with_plain_bounds(medallion.silver.read())
 
 
+def delivery_rollback(
+    spark: SparkSession, data_dir: str, days: Sequence[date] = FAULTY_DAYS
+) -> DataFrame:
+    """Back the deliveries of some days out of all layers. Returns the versions that changed."""
+    events = stream_table(spark, data_dir, "customer_cdc")
+    feed = replace(CUSTOMER_FEED, schema=events.schema)
+    medallion = Medallion(Namespace.scratch(spark), Variant.TYPE2_PYTHON, feed)
+    medallion.follow(events)
+    before = medallion.dimension.read()
+    medallion.withdraw(" OR ".join(f"date(arrived_at) = DATE '{day}'" for day in days) or "false")
+    return with_plain_bounds(changed_versions(before, medallion.dimension.read(), [KEY]))
+
+
 def scd1_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a running Type 1 job also read ``phone``, with no replay. Returns Gold."""
     namespace = Namespace.scratch(spark)
@@ -86,7 +130,7 @@ def scd1_add_column(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = deliveries(read_table(spark, data_dir, "feed_lines"), cutoffs=RUN_CUTOFFS[-1:])
     for (_, delivery), schema in zip(runs, (FEED_SCHEMA, with_phone)):
         line_writer(delivery).save(source)
-        medallion = Medallion(namespace, Variant.TYPE1_PYTHON, schema)
+        medallion = Medallion(namespace, "type1_python", replace(CUSTOMER_FEED, schema=schema))
         medallion.refresh(source)
     return medallion.gold.read()
 

@@ -1,7 +1,11 @@
 """The results of the jobs in ``medallion``, as DuckDB SQL."""
 
+from dimweave.customers import FLAT_ADDRESS
+from dimweave.jobs.medallion import FAULTY_DAYS
 from dimweave.jobs.shared_sql import (
+    ADDRESS,
     BUSINESS,
+    FLAT_ADDRESS_EVENTS,
     LINE_EVENTS,
     RUN_NO,
     RUNS,
@@ -62,3 +66,33 @@ STORED_GOLD_DIFFERENCES = f"""
         SELECT 'type2', * FROM ({CUSTOMERS_OF_OPEN_VERSIONS} EXCEPT ALL {STORED_CUSTOMERS}))
     GROUP BY ALL
 """
+
+_GREATEST_ADDRESS = ", ".join(f"{name} DESC NULLS LAST" for name in FLAT_ADDRESS)
+
+SILVER_AND_GOLD_OF_ADDRESSES = f"""
+    WITH counted AS (
+        SELECT * FROM {FLAT_ADDRESS_EVENTS}
+        WHERE customer_id IS NOT NULL AND address_kind IS NOT NULL AND sequence_num IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY customer_id, address_kind, sequence_num
+                                   ORDER BY deleted DESC, {_GREATEST_ADDRESS}) = 1),
+    silver AS (
+        SELECT {ADDRESS}, sequence_num AS start_at, lead(sequence_num) OVER in_order AS end_at
+        FROM counted
+        WINDOW in_order AS (PARTITION BY customer_id, address_kind ORDER BY sequence_num)
+        QUALIFY NOT deleted)
+    SELECT 'silver' AS layer, * FROM silver
+    UNION ALL SELECT 'gold', {ADDRESS}, NULL, NULL FROM silver WHERE end_at IS NULL
+"""
+
+_SOUND_DELIVERIES = f"""(
+    FROM customer_cdc WHERE arrived_at::DATE::TEXT NOT IN {tuple(map(str, FAULTY_DAYS))})"""
+
+VERSIONS_CHANGED_BY_ROLLBACK = f"""
+    WITH whole AS {versions()}, remaining AS {versions(_SOUND_DELIVERIES)}
+    SELECT 'removed' AS change_kind, * FROM whole ANTI JOIN remaining USING (customer_id, start_at)
+    UNION ALL
+    SELECT 'restored', * FROM remaining ANTI JOIN whole USING (customer_id, start_at)
+    UNION ALL
+    SELECT 'changed', *
+    FROM (FROM remaining EXCEPT FROM whole) SEMI JOIN whole USING (customer_id, start_at)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimweave.analytics.deliveries import failure_trend, with_arrival_day
 from dimweave.customers import (
@@ -36,7 +37,7 @@ from dimweave.quality.profile import profile_columns
 from dimweave.quality.rule_sets import RuleSets
 from dimweave.quality.rules import NOT_EMPTY, NOT_NULL, REGEX, SQL, UNIQUE, bundled_rules
 from dimweave.quality.suggest import suggest_rule_sets
-from dimweave.sources.catalog import Namespace
+from dimweave.sources.catalog import Namespace, Table
 from dimweave.sources.incremental import Batch
 
 RULE_TARGETS = ("customer_cdc", "legacy_current", "legacy_history")
@@ -129,6 +130,19 @@ def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the extracts and the raw lines by name, and count the stored rows by their findings."""
+    namespace = Namespace.scratch(spark)
+
+    def audited(name: str) -> DataFrame:
+        table = Table.named(spark, input_view(namespace, data_dir, name, ["*"]).name)
+        stored = _by_destination(audit_table(table, bundled_rules(name), run_name=name))
+        group = F.lit(name).alias("table_name"), "destination", "errors", "warnings"
+        return stored.groupBy(*group).agg(F.count("*").alias("row_count"))
+
+    return audited("customer_snapshots").union(audited("feed_lines"))
+
+
 def apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding of the users' stored rule sets in the customer feed."""
     rules = read_table(spark, data_dir, "quality_rules").where("target_table = 'customer_cdc'")

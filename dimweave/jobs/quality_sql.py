@@ -33,8 +33,12 @@ _FAILS = {
     "customer_id_unique": _shared("customer_id"),
     "customer_name_present": "regexp_full_match(first_name || last_name, ' *')",
     "customer_sequence_unique": _shared("customer_id", "sequence_num"),
+    "customer_snapshot_unique": _shared("customer_id", "snapshot_seq"),
     "customer_version_unique": _shared("customer_id", "start_at"),
     "email_format": f"NOT {EMAIL_IS_SOUND}",
+    "line_braced": "NOT (starts_with(raw_line, '{') AND ends_with(raw_line, '}'))",
+    "line_required": "coalesce(raw_line, '') = ''",
+    "line_unique": _shared("raw_line"),
     "operation_valid": f"NOT {OPERATION_IS_KNOWN}",
     "sequence_required": "sequence_num IS NULL",
     "state_two_letters": "NOT regexp_full_match(state, '[A-Z]{2}')",
@@ -207,3 +211,16 @@ FEED_COLUMN_PROFILE = " UNION ALL ".join(
          FROM texts)"""
     for name in FEED.split(", ")
 )
+
+_BY_TABLE = {
+    "customer_snapshots": _Rules(
+        ["customer_id_required", "customer_snapshot_unique"], ["state_two_letters"]
+    ),
+    "feed_lines": _Rules(["line_required", "line_braced"], ["line_unique"]),
+}
+
+STORED_ROWS_BY_FINDINGS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, destination, errors, warnings, count(*) AS row_count
+        FROM ({rules.destinations(table, "NULL")}) GROUP BY ALL"""
+    for table, rules in _BY_TABLE.items()
+)

@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-from dimweave.customers import (
-    BRONZE_TABLE,
-    CUSTOMER_CHANGES,
-    FEED_SCHEMA,
-    GOLD_TABLE,
-    SILVER_TABLES,
-)
+from dimweave.customers import CUSTOMER_CHANGES, CUSTOMER_FEED, FEED_SCHEMA
 from dimweave.sources.catalog import Namespace, Table
 from dimweave.streaming.dimensions import HistoryDimension, LatestDimension
 
 
 def bronze_table(namespace: Namespace) -> Table:
     """The log of change events."""
-    return namespace.table("bronze", *BRONZE_TABLE)
+    return namespace.table("bronze", *CUSTOMER_FEED.bronze)
 
 
 def silver_table(namespace: Namespace, scd_type: int) -> Table:
     """The dimension of Type 1 or 2."""
-    return namespace.table("silver", *SILVER_TABLES[scd_type])
+    return namespace.table("silver", *CUSTOMER_FEED.silver[scd_type])
 
 
 def gold_table(namespace: Namespace) -> Table:
     """The current customers."""
-    return namespace.table("gold", *GOLD_TABLE)
+    return namespace.table("gold", *CUSTOMER_FEED.gold)
 
 
 def latest_customers(namespace: Namespace) -> LatestDimension:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import differing_fields, quoted
-from dimweave.operators.events import DELETED, SEQUENCE, ChangeSpec, usable_events, winner
+from dimweave.operators.events import DELETED, SEQUENCE, START_AT, ChangeSpec, usable_events, winner
 
 
 def table_diff(
@@ -31,6 +31,22 @@ def table_diff(
     )
 
 
+def changed_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The versions in which two states of one history differ, after a ``change_kind``.
+
+    It is removed, restored or changed. A removed version is shown as it was, any other as it is.
+    """
+    identity = [*keys, START_AT]
+
+    def side(history: DataFrame, name: str) -> DataFrame:
+        return history.select(*quoted(identity), F.struct("*").alias(name))
+
+    pairs = side(before, "before").join(side(after, "after"), identity, "full")
+    classified = classify_pairs(pairs, (), ("restored", "removed", "changed"))
+    shown = classified.selectExpr("kind AS change_kind", "coalesce(after, before) AS version")
+    return shown.select("change_kind", "version.*")
+
+
 def classify_pairs(
     pairs: DataFrame, attributes: Sequence[str], kinds: tuple[str, str, str]
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,13 +29,23 @@ class Snapshots:
         """The columns other than the keys and the position."""
         return [name for name in self.rows.columns if name not in (*self.keys, self.position)]
 
+    def only(self, positions: DataFrame) -> Snapshots:
+        """The extracts taken at ``positions``, a table of that one column."""
+        is_wanted = F.array_contains(self._positions(positions), F.col(quote(self.position)))
+        return replace(self, rows=self.rows.where(is_wanted))
+
+    def with_those_behind(self, history: DataFrame, positions: DataFrame) -> Snapshots:
+        """These extracts and those, taken at ``positions``, that ``history`` was built from."""
+        recovered = self._in_force(history, positions).withColumnRenamed("__at", self.position)
+        return replace(self, rows=self.rows.union(recovered.select(*quoted(self.rows.columns))))
+
     def changes(self, operation: str, sequence: str, base: DataFrame | None = None) -> DataFrame:
         """The events that lead from each extract to the next, and from ``base`` to the first.
 
         Each row is the *after* of its own extract and the *before* of the following one, so a
         single aggregation compares all neighbours, with no window over a key.
         """
-        at, positions = F.col(quote(self.position)), self._positions()
+        at, positions = F.col(quote(self.position)), self._positions(self.rows)
         following = F.get(positions, F.array_position(positions, at).cast("int"))
         before = self._side(self.rows, following, "before").where(at.isNotNull())
         if base is not None:
@@ -48,14 +58,7 @@ class Snapshots:
 
     def disagreements(self, history: DataFrame) -> DataFrame:
         """Where a Type 2 history, taken at each extract's position, differs from that extract."""
-
-        def in_force(position: Column) -> Column:
-            return (F.col(START_AT) <= position) & (F.isnull(END_AT) | (position < F.col(END_AT)))
-
-        covering = history.withColumn("__positions", self._positions()).withColumn(
-            "__at", F.explode(F.filter("__positions", in_force))
-        )
-        pairs = self._pairs(self._side(covering, F.col("__at"), "before"))
+        pairs = self._pairs(self._side(self._in_force(history, self.rows), F.col("__at"), "before"))
         kinds = ("only_snapshot", "only_dimension", "different")
         return classify_pairs(pairs, self.attributes, kinds).selectExpr(
             *quoted([self.position, *self.keys]),
@@ -63,9 +66,18 @@ class Snapshots:
             "differing AS differing_columns",
         )
 
-    def _positions(self) -> Column:
+    def _positions(self, rows: DataFrame) -> Column:
         """The sorted positions: one value per full extract, however large the extracts are."""
-        return self.rows.agg(F.sort_array(F.collect_set(quote(self.position)))).scalar()
+        return rows.agg(F.sort_array(F.collect_set(quote(self.position)))).scalar()
+
+    def _in_force(self, history: DataFrame, positions: DataFrame) -> DataFrame:
+        """Each version once for every position ``__at`` which it held."""
+
+        def holds(position: Column) -> Column:
+            return (F.col(START_AT) <= position) & (F.isnull(END_AT) | (position < F.col(END_AT)))
+
+        listed = history.withColumn("__positions", self._positions(positions))
+        return listed.withColumn("__at", F.explode(F.filter("__positions", holds)))
 
     def _side(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
         values = F.struct(*quoted(self.attributes)).alias(name)

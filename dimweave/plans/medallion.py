@@ -1,7 +1,7 @@
 """From landed JSON files to Bronze, Silver and Gold, in four variants.
 
 Bronze logs every event, Silver is a Type 1 or Type 2 dimension, and Gold holds the current
-customers. The layers are defined either in Python or by the statements in ``plans/sql``. Every
+members. The layers are defined either in Python or by the statements in ``plans/sql``. Every
 variant has its own schemas and saved progress, and all four publish the same Gold.
 """
 
@@ -12,21 +12,24 @@ from enum import Enum
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimweave.customers import (
-    BRONZE_TABLE,
-    CUSTOMER_CHANGES,
-    FEED_SCHEMA,
-    GOLD_TABLE,
-    SILVER_TABLES,
-)
+from dimweave.customers import CUSTOMER_FEED
+from dimweave.feeds import Feed
+from dimweave.functions.columns import any_of
+from dimweave.operators.events import SEQUENCE, usable_events
 from dimweave.operators.layers import conform, current_members
-from dimweave.sources.catalog import Namespace, Table
+from dimweave.operators.timeline import SLICE_END, Slices
+from dimweave.runtime import Scratch
+from dimweave.sources.catalog import Namespace, Table, empty_frame
+from dimweave.sources.event_log import EventLog
 from dimweave.sources.folders import Folder
+from dimweave.sources.incremental import Batch
 from dimweave.sources.json_lines import parse_events
-from dimweave.sources.landing import stream_lines
-from dimweave.streaming.dimensions import Dimension, HistoryDimension, LatestDimension
+from dimweave.sources.json_schema import infer_schema
+from dimweave.sources.landing import Landing, read_lines, stream_lines
+from dimweave.streaming.dimensions import HistoryDimension, LatestDimension
 from dimweave.streaming.runs import append_stream
 
 LAYERS = ("bronze", "silver", "gold")
@@ -58,20 +61,27 @@ class Variant(Enum):
 class Medallion:
     """One variant's three tables. Opening it creates them, or finds them as they were left.
 
-    ``feed_schema`` may gain attributes between runs, which widens all three tables and keeps
-    their rows. The SQL variants name their columns in their statements.
+    The Python variants take any ``feed``; the SQL variants name the customer feed's columns in
+    their statements. A feed's schema may gain attributes between runs, which widens all three
+    tables and keeps their rows. A feed without one keeps that of its Bronze table, or, the first
+    time, gets that of the files in the folder ``infer_from``.
     """
 
     def __init__(
-        self, namespace: Namespace, variant: Variant | str, feed_schema: StructType = FEED_SCHEMA
+        self,
+        namespace: Namespace,
+        variant: Variant | str,
+        feed: Feed = CUSTOMER_FEED,
+        infer_from: str | None = None,
     ):
         self.namespace = namespace
         self.variant = Variant(variant)
-        if self.variant.in_sql and feed_schema != FEED_SCHEMA:
-            raise ValueError("the SQL variants read the standard feed schema only")
-        self._feed_schema = feed_schema
+        if self.variant.in_sql and feed != CUSTOMER_FEED:
+            raise ValueError("the SQL variants read the standard customer feed only")
         self._spark = namespace.spark
-        self._open(self._last_generation())
+        generation = self._last_generation()
+        self.feed = replace(feed, schema=feed.schema or self._schema(feed, generation, infer_from))
+        self._open(generation)
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -93,10 +103,19 @@ class Medallion:
         With ``max_batch_bytes``, Silver takes a large backlog in several batches, so that a
         failure repeats only one. Gold is written only if Silver has moved on since.
         """
-        append_stream(conform(events, self._feed_schema), self.bronze)
+        append_stream(conform(events, self.feed.schema), self._log.delivered)
         batching = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-        self.dimension.follow(self.bronze.read_stream(**batching))
-        self.gold.overwrite(self._current_customers(), edition=self.dimension.state.version)
+        self.dimension.follow(self._log.read_stream(**batching))
+        self._publish()
+
+    def withdraw(self, predicate: str) -> None:
+        """Back out of all layers the Bronze rows for which a SQL ``predicate`` is true.
+
+        Only their keys are worked out again, and saved progress is kept. Repeating it changes
+        nothing, and if it fails half way, the next call or run completes it.
+        """
+        self._log.withdraw(predicate)
+        self._publish()
 
     def full_refresh(self, source: str, max_batch_bytes: int | None = None) -> None:
         """Discard progress, state and all three tables together, and replay ``source``.
@@ -108,7 +127,7 @@ class Medallion:
         events = self._events(source)
         self.gold.forget()
         self.dimension.forget()
-        self.bronze.forget()
+        self._log.forget()
         self._open(self._last_generation() + 1)
         self.follow(events, max_batch_bytes)
 
@@ -122,6 +141,22 @@ class Medallion:
         superseded = self.dimension.state.expired_folders() + self.gold.expired_folders()
         return [folder for folder in earlier if Folder(self._spark, folder).exists()] + superseded
 
+    def _publish(self) -> None:
+        """Take out of Silver what has left Bronze since, and bring Gold up to date."""
+        if withdrawals := self._log.withdrawals:
+            withdrawn = self._log.delivered.read().where(any_of(map(F.expr, withdrawals)))
+            batch = Batch("withdrawal", len(withdrawals))
+            self.dimension.rebuild(withdrawn, self.bronze.read(), batch)
+        self.gold.overwrite(self._current_members(), edition=self.dimension.state.version)
+
+    def _schema(self, feed: Feed, generation: int, source: str | None) -> StructType:
+        bronze = f"{self._generation_folder('bronze', generation)}/{feed.bronze.name}"
+        if Folder(self._spark, bronze).names("_spark_metadata/[0-9]*"):
+            return self._spark.read.parquet(bronze).schema
+        if source is None:
+            raise ValueError("a new feed needs a schema, or a landing folder to infer one from")
+        return infer_schema(read_lines(self._spark, source))
+
     def _generation_folder(self, layer: str, generation: int) -> str:
         return f"{self.namespace.folder(self.variant.schema(layer))}/generation-{generation}"
 
@@ -134,28 +169,28 @@ class Medallion:
             named = self.namespace.table(self.variant.schema(layer), name, comment)
             return replace(named, location=f"{self._generation_folder(layer, generation)}/{name}")
 
-        self.bronze = table("bronze", *BRONZE_TABLE)
-        self.silver = table("silver", *SILVER_TABLES[self.variant.scd_type])
-        self.gold = table("gold", *GOLD_TABLE)
+        feed = self.feed
+        self.bronze = table("bronze", *feed.bronze)
+        self.silver = table("silver", *feed.silver[self.variant.scd_type])
+        self.gold = table("gold", *feed.gold)
 
-        self.bronze.declare(self._feed_schema)
-        dimension_class = _DIMENSIONS[self.variant]
-        self.dimension = dimension_class(self.silver, CUSTOMER_CHANGES, self._feed_schema)
-        self.gold.declare(StructType([self._feed_schema[name] for name in self.dimension.columns]))
+        self._log = EventLog(self.bronze, feed.schema)
+        self.dimension = _DIMENSIONS[self.variant](self.silver, feed.spec, feed.schema)
+        self.gold.declare(StructType([feed.schema[name] for name in self.dimension.columns]))
 
     def _events(self, source: str) -> DataFrame:
         folder = Folder(self._spark, source)
         if not folder.exists():
             raise FileNotFoundError(f"there is no landing folder {folder.uri}")
         if not self.variant.in_sql:
-            return parse_events(stream_lines(self._spark, source), self._feed_schema)
+            return parse_events(stream_lines(self._spark, source), self.feed.schema)
         landing = self.namespace.table(self.variant.schema("bronze"), "landing")
         landing.forget()
-        names = {"landing": landing.name, "source_path": folder.uri}
+        names = {"landing": landing.name, "source_path": Landing(self._spark, source).current()}
         self._spark.sql(_statement("landing"), names)
         return self._spark.sql(_statement("bronze"), names)
 
-    def _current_customers(self) -> DataFrame:
+    def _current_members(self) -> DataFrame:
         if not self.variant.in_sql:
             return current_members(self.dimension.read())
         statement = _statement(f"gold_type{self.variant.scd_type}")
@@ -163,13 +198,19 @@ class Medallion:
 
 
 class _SqlLatestDimension(LatestDimension):
-    def changed_state(self, feed: DataFrame) -> DataFrame:
-        return _changed_state_in_sql("silver_type1", self, feed)
+    def changed_state(self, feed: DataFrame, scratch: Scratch) -> DataFrame:
+        return _changed_state_in_sql("silver_type1", feed, self._rivals_of(feed))
 
 
 class _SqlHistoryDimension(HistoryDimension):
-    def changed_state(self, feed: DataFrame) -> DataFrame:
-        return _changed_state_in_sql("silver_type2", self, feed)
+    def changed_state(self, feed: DataFrame, scratch: Scratch) -> DataFrame:
+        events = usable_events(feed, self.spec)
+        if self.state.version:
+            slices, stored = self._within_reach(events, scratch)
+        else:
+            slices, stored = Slices.sample([events], self.spec.keys, SEQUENCE), self.state.read()
+        sliced = slices.assign(feed.withColumn(SEQUENCE, self.spec.sequence()))
+        return _changed_state_in_sql("silver_type2", *map(_with_slice_end, (sliced, stored)))
 
 
 _DIMENSIONS = {
@@ -180,9 +221,15 @@ _DIMENSIONS = {
 }
 
 
-def _changed_state_in_sql(statement: str, dimension: Dimension, feed: DataFrame) -> DataFrame:
-    names = {"state": dimension.state.table.name}
-    return feed.sparkSession.sql(_statement(statement), names, bronze_batch=feed)
+def _with_slice_end(rows: DataFrame) -> DataFrame:
+    """Rows that were not cut are one slice per key, which has no end."""
+    return rows if SLICE_END in rows.columns else rows.withColumn(SLICE_END, F.lit(None))
+
+
+def _changed_state_in_sql(statement: str, feed: DataFrame, stored: DataFrame) -> DataFrame:
+    # A stream gives its batches a session of their own, where the statement must find both inputs.
+    stored = empty_frame(feed.sparkSession, stored.schema).limit(0).union(stored)
+    return feed.sparkSession.sql(_statement(statement), bronze_batch=feed, stored=stored)
 
 
 def _statement(name: str) -> str:

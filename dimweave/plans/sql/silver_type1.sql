@@ -1,26 +1,14 @@
 -- Silver, Type 1: the state rows that a batch of Bronze changes.
 -- The state is each customer's last event, deletes included; the Silver table hides those.
-WITH arrived AS (
+-- Of the state, the statement is given only the rows of the batch's customers and a few others.
+WITH contenders AS (
     SELECT customer_id, first_name, last_name, email, city, state,
-           sequence_num AS __sequence, operation <=> 'DELETE' AS __deleted
+           sequence_num AS __sequence, operation <=> 'DELETE' AS __deleted, false AS is_stored
     FROM {bronze_batch}
     WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL
-),
--- The batch's customers are hashed into 2^22 slots, which bounds the broadcast. State rows that
--- only share a slot with one of them come out unchanged.
-touched AS (
-    SELECT DISTINCT pmod(xxhash64(customer_id), 4194304) AS slot FROM {bronze_batch}
-),
-stored AS (
-    SELECT /*+ BROADCAST(touched) */ *
-    FROM IDENTIFIER(:state)
-    LEFT SEMI JOIN touched ON pmod(xxhash64(customer_id), 4194304) = slot
-),
-contenders AS (
-    SELECT *, false AS is_stored FROM arrived
     UNION ALL
     SELECT customer_id, first_name, last_name, email, city, state, __sequence, __deleted, true
-    FROM stored
+    FROM {stored}
 ),
 -- The highest sequence wins, then a delete, then the greatest attributes, then the stored copy.
 winners AS (

@@ -1,63 +1,30 @@
 -- Silver, Type 2: the state rows that a batch of Bronze adds or changes.
 -- The state is every event with the position of the next; the Silver table hides the deletes.
--- No window spans all events of a customer: the log is divided into blocks of 2^20 positions,
--- and a block needs nothing from the others but where the next one starts.
-WITH arrived AS (
-    SELECT customer_id, sequence_num AS __sequence,
-           max(struct(operation <=> 'DELETE' AS __deleted,
-                      first_name, last_name, email, city, state, false AS is_stored)) AS event
+-- Of the state, the statement is given only the events that the batch can reach.
+-- In both inputs a hot customer's events are cut into slices, so that no window spans them all.
+-- The events at a slice's end belong to the next slice, and are lent only to end a version.
+WITH contenders AS (
+    SELECT customer_id, __slice_end, sequence_num AS __sequence, NULL AS stored_end,
+           struct(operation <=> 'DELETE' AS __deleted,
+                  first_name, last_name, email, city, state, false AS is_stored) AS event
     FROM {bronze_batch}
     WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL
-    GROUP BY customer_id, sequence_num
-),
--- The batch's customers are hashed into 2^22 slots, which bounds the broadcast. State rows that
--- only share a slot with one of them come out unchanged.
-touched AS (
-    SELECT DISTINCT pmod(xxhash64(customer_id), 4194304) AS slot FROM {bronze_batch}
-),
-stored AS (
-    SELECT /*+ BROADCAST(touched) */ *
-    FROM IDENTIFIER(:state)
-    LEFT SEMI JOIN touched ON pmod(xxhash64(customer_id), 4194304) = slot
-),
-events AS (
-    SELECT *, shiftright(__sequence, 20) AS block
-    FROM (
-        SELECT *, CAST(NULL AS BIGINT) AS stored_end FROM arrived
-        UNION ALL
-        SELECT customer_id, __sequence,
-               struct(__deleted, first_name, last_name, email, city, state, true AS is_stored),
-               __END_AT
-        FROM stored
-    )
-),
-blocks AS (
-    SELECT customer_id, block, min(__sequence) AS first_sequence,
-           bool_or(NOT event.is_stored) AS has_arrivals
-    FROM events
-    GROUP BY customer_id, block
-),
--- An arrival changes its own block, and may end the last version of the block before.
-linked_blocks AS (
-    SELECT customer_id, block,
-           lead(first_sequence) OVER in_order AS next_block_start,
-           has_arrivals OR lead(has_arrivals) OVER in_order AS is_affected
-    FROM blocks
-    WINDOW in_order AS (PARTITION BY customer_id ORDER BY block)
+    UNION ALL
+    SELECT customer_id, __slice_end, __sequence, __END_AT,
+           struct(__deleted, first_name, last_name, email, city, state, true AS is_stored)
+    FROM {stored}
 ),
 -- At one position a delete wins, then the greatest attributes, then the stored copy.
 counted AS (
-    SELECT customer_id, block, __sequence, next_block_start,
-           max(event) AS event, max(stored_end) AS stored_end
-    FROM events JOIN linked_blocks USING (customer_id, block)
-    WHERE is_affected
-    GROUP BY customer_id, block, __sequence, next_block_start
+    SELECT customer_id, __slice_end, __sequence, max(event) AS event, max(stored_end) AS stored_end
+    FROM contenders
+    GROUP BY customer_id, __slice_end, __sequence
 ),
 bounded AS (
-    SELECT *, coalesce(lead(__sequence) OVER in_block, next_block_start) AS __END_AT
+    SELECT *, lead(__sequence) OVER in_slice AS __END_AT
     FROM counted
-    WINDOW in_block AS (PARTITION BY customer_id, block ORDER BY __sequence)
+    WINDOW in_slice AS (PARTITION BY customer_id, __slice_end ORDER BY __sequence)
 )
 SELECT customer_id, __sequence, event.*, __END_AT
 FROM bounded
-WHERE NOT (event.is_stored AND stored_end <=> __END_AT)
+WHERE NOT __sequence <=> __slice_end AND NOT (event.is_stored AND stored_end <=> __END_AT)

@@ -3,32 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.functions.columns import quote
-from dimweave.operators.events import ChangeSpec
+from dimweave.functions.columns import is_true, quote
+from dimweave.operators.events import DELETED, SEQUENCE, TIE_BREAK, ChangeSpec
 from dimweave.operators.history import dropped_by_repair, history_as_events, repair_history
 from dimweave.operators.layers import current_members
 from dimweave.operators.scd import scd1_merge
 from dimweave.operators.snapshots import Snapshots
-from dimweave.runtime import cut_lineage
+from dimweave.runtime import Scratch
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Batch
-from dimweave.streaming.dimensions import Dimension, HistoryDimension
+from dimweave.streaming.dimensions import Dimension, HistoryDimension, LatestDimension
 
 
 def adopt_latest(table: Table, stored: DataFrame, feed: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Seed ``table`` from another loader's Type 1 rows, merge the whole feed, and return it.
+    """Seed ``table`` from another loader's Type 1 rows, merge ``feed`` into it, and return it.
 
-    Each step is one atomic commit. A rerun keeps the seed and merges into what is there.
+    The seed and each key's last event, deletes included, are kept beside the table. So further
+    feeds may be merged in any order: an old event neither overwrites a newer one nor revives a
+    deleted key. Each step is one atomic commit, and only the first call's ``stored`` rows count.
     """
-    seed = stored.withColumn("merge_action", F.lit("kept"))
-    target = AppendTable(table, seed.schema)
-    target.replace(seed, Batch("seed"))
-    target.replace(scd1_merge(target.read(), feed, spec), target.next_batch("merge"))
+    seed = AppendTable(table.sibling("seed", f"The rows {table.name} began with."), stored.schema)
+    seed.write(stored, Batch("seed"))
+    changed = table.sibling("changed", f"The rows of {table.name} that events have set.")
+    latest = LatestDimension(changed, spec, feed.schema)
+    latest.apply(feed, latest.state.next_batch("merge"))
+
+    as_stored = ChangeSpec(spec.keys, SEQUENCE, DELETED, exclude=(SEQUENCE, DELETED, TIE_BREAK))
+    merged = scd1_merge(seed.read(), latest.state.read(), as_stored)
+    target = AppendTable(table, merged.schema)
+    target.replace(merged, target.next_batch("merge"))
     return target.read()
 
 
@@ -43,16 +50,37 @@ def seed_history(dimension: HistoryDimension, history: DataFrame, operation: str
 
 
 def apply_snapshots(dimension: Dimension, snapshots: Snapshots, operation: str) -> None:
-    """Extend ``dimension`` by the extracts that are newer than its events.
+    """Merge the extracts that ``dimension`` has not had yet, whatever their age.
+
+    The positions applied are kept in ``<table>__extracts``. A history that gets an extract late is
+    built anew from all of them, which raises ``ValueError`` if it also holds events of another
+    origin. Type 1 has nothing to learn from a late extract.
 
     The dimension's feed has one sequence column, and marks deletes by DELETE in ``operation``.
     """
     (sequence,) = dimension.spec.sequence_by
-    position, applied = F.col(quote(snapshots.position)), dimension.last_position()
-    if applied is not None:
-        snapshots = replace(snapshots, rows=snapshots.rows.where(position > applied))
-    events = snapshots.changes(operation, sequence, base=current_members(dimension.read()))
-    dimension.apply(cut_lineage(events), dimension.state.next_batch("snapshots"))
+    position = F.col(quote(snapshots.position))
+    ledger = dimension.table.sibling("extracts", "The positions of the extracts applied so far.")
+    applied = AppendTable(ledger, snapshots.rows.select(position).schema)
+    with Scratch(ledger.spark) as scratch:
+        unseen = scratch.store(snapshots.rows.select(position).dropna().subtract(applied.read()))
+        if unseen.isEmpty():
+            return
+        fresh = snapshots.only(unseen)
+        stored = dimension.state.unmerged().select(SEQUENCE)
+        is_late = is_true(position <= stored.agg(F.max(SEQUENCE)).scalar())
+        batch = dimension.state.next_batch("snapshots")
+        if isinstance(dimension, HistoryDimension) and not unseen.where(is_late).isEmpty():
+            if not stored.subtract(applied.read().union(unseen)).isEmpty():
+                raise ValueError("a late extract cannot be merged with events of another origin")
+            everything = fresh.with_those_behind(dimension.read(), applied.read())
+            events = scratch.store(everything.changes(operation, sequence))
+            dimension.rebuild(events, events, batch)
+        else:
+            in_time = fresh.only(scratch.store(unseen.where(~is_late)))
+            events = in_time.changes(operation, sequence, base=current_members(dimension.read()))
+            dimension.apply(scratch.store(events), batch)
+        applied.write(unseen, applied.next_batch("snapshots"))
 
 
 def store_repaired_history(

@@ -60,7 +60,11 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """As :func:`cut_lineage`, until the end of the block."""
-        return _stored(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _stored(rows, self.new_folder())
+
+    def new_folder(self) -> str:
+        """An unused path, for files that are not a table."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def __enter__(self) -> Scratch:
         return self

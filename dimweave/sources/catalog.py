@@ -43,14 +43,14 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def write_new_folder(rows: DataFrame, parent: str, prefix: str) -> str:
+def write_new_folder(rows: DataFrame, parent: str, prefix: str, **options: object) -> str:
     """Write ``rows`` to a folder that no other attempt shares, and return its name.
 
     The folder holds ``_SUCCESS`` if and only if it is whole.
     """
     name = f"{prefix}-{uuid.uuid4().hex[:8]}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(f"{parent}/{name}")
+    writer.options(**options).parquet(f"{parent}/{name}")
     return name
 
 

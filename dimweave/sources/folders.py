@@ -39,6 +39,11 @@ class Folder:
         """The bytes stored under the relative path ``name``."""
         return self._files.getContentSummary(self._new_path(self._path, name)).getLength()
 
+    def modified(self, pattern: str) -> dict[str, int]:
+        """When each entry that matches a wildcard ``pattern`` last changed, by its name."""
+        found = self._files.globStatus(self._new_path(self._path, pattern))
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in found or ()}
+
     def _glob(self, pattern: str) -> list:
         found = self._files.globStatus(self._new_path(self._path, pattern))
         return [entry.getPath() for entry in found or ()]

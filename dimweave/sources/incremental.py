@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,8 +27,10 @@ from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import join_null_safe
 from dimweave.sources.catalog import Table, write_new_folder
 from dimweave.sources.folders import Folder
+from dimweave.sources.pruning import Layout, Reach
+
+COMMIT = "__commit"
 
-_COMMIT = "__commit"
 # A commit's folder is named <number>-<all or new>-<flow>-<batch number>-<attempt>.
 _COMMITS = "[0-9]*"
 
@@ -60,15 +62,17 @@ class Commit(NamedTuple):
 class AppendTable:
     """A table to which each batch adds its rows. Opening it creates, recovers or widens it."""
 
-    def __init__(self, table: Table, schema: StructType):
+    def __init__(self, table: Table, schema: StructType, layout: Layout = Layout()):
         self.table = table
+        self._layout = layout
         self._spark = table.spark
         self._columns = quoted(schema.names)
         self._log = table.sibling("log", f"The batches behind {table.name}.")
         self._folder = Folder(self._spark, self._log.location)
         self._commits = [Commit.of_folder(name) for name in self._folder.finished(_COMMITS)]
         if self._commits and not self._log.exists():
-            self._declare(self._spark.read.parquet(self._location(self._commits[-1])).schema)
+            stored = self._spark.read.parquet(self._location(self._commits[-1]))
+            self._declare(stored.drop(*layout.hidden).schema)
         self._declare(schema)
         self._publish(self._commits)
 
@@ -108,7 +112,7 @@ class AppendTable:
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows of one commit."""
-        return self._scan([commit]).drop(_COMMIT)
+        return self._scan([commit]).drop(COMMIT)
 
     def expired_folders(self) -> list[str]:
         """The folders of superseded commits and failed attempts, for the owner to clear away."""
@@ -122,7 +126,8 @@ class AppendTable:
         self._log.forget()
 
     def _declare(self, schema: StructType) -> None:
-        self._log.declare(StructType([*schema, StructField(_COMMIT, IntegerType())]), _COMMIT)
+        hidden = [StructField(name, IntegerType()) for name in (*self._layout.hidden, COMMIT)]
+        self._log.declare(StructType([*schema, *hidden]), COMMIT)
 
     def _commit(self, rows: DataFrame, batch: Batch, complete: bool) -> Commit:
         number, of_batch = f"{self.version + 1:08d}", f"{batch.flow}-{batch.number}"
@@ -131,7 +136,8 @@ class AppendTable:
         if self._folder.finished(f"{number}-*"):
             raise RuntimeError(f"another writer has changed {self.table.name}; open it again")
         prefix = f"{number}-{'all' if complete else 'new'}-{of_batch}"
-        folder = write_new_folder(rows.select(*self._columns), self._log.location, prefix)
+        rows = self._layout.arrange(rows.select(*self._columns))
+        folder = write_new_folder(rows, self._log.location, prefix, **self._layout.write_options)
         commit = Commit.of_folder(folder)
         self._commits.append(commit)
         self._publish([commit])
@@ -140,7 +146,7 @@ class AppendTable:
 
     def _publish(self, commits: Sequence[Commit]) -> None:
         if commits:
-            partitions = " ".join(f"PARTITION ({_COMMIT} = {c.number}) LOCATION ?" for c in commits)
+            partitions = " ".join(f"PARTITION ({COMMIT} = {c.number}) LOCATION ?" for c in commits)
             add = f"ALTER TABLE {self._log.name} ADD IF NOT EXISTS {partitions}"
             self._spark.sql(add, args=[self._location(commit) for commit in commits])
         self.table.declare_view(self._query(self._needed()))
@@ -153,15 +159,15 @@ class AppendTable:
         commits = [commit for commit in self._commits if up_to is None or commit.number <= up_to]
         return commits[max((i for i, c in enumerate(commits) if c.complete), default=0) :]
 
-    def _source(self, commits: Sequence[Commit]) -> str:
+    def _source(self, commits: Sequence[Commit], where: str = "true") -> str:
         """The log's rows in a run of commits, as SQL."""
         wanted = "false"
         if commits:
-            wanted = f"{_COMMIT} BETWEEN {commits[0].number} AND {commits[-1].number}"
-        return f"SELECT {', '.join(self._columns)}, {_COMMIT} FROM {self._log.name} WHERE {wanted}"
+            wanted = f"{COMMIT} BETWEEN {commits[0].number} AND {commits[-1].number} AND ({where})"
+        return f"SELECT {', '.join(self._columns)}, {COMMIT} FROM {self._log.name} WHERE {wanted}"
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._spark.sql(self._source(commits))
+    def _scan(self, commits: Sequence[Commit], where: str = "true") -> DataFrame:
+        return self._spark.sql(self._source(commits, where))
 
     def _query(self, commits: Sequence[Commit]) -> str:
         return f"SELECT {', '.join(self._columns)} FROM ({self._source(commits)}) stored"
@@ -174,37 +180,47 @@ class KeyedTable(AppendTable):
     replaced rows with an anti join, so their filters still reach the Parquet scan.
     """
 
-    def __init__(self, table: Table, schema: StructType, identity: Sequence[str]):
+    def __init__(
+        self, table: Table, schema: StructType, identity: Sequence[str], layout: Layout = Layout()
+    ):
         self.identity = list(identity)
-        super().__init__(table, schema)
+        super().__init__(table, schema, layout)
+
+    def unmerged(self, where: str = "true", before: Commit | None = None) -> DataFrame:
+        """A plain scan of the rows, with their ``COMMIT``, now or ``before`` a commit.
+
+        It has those too that were replaced since the last compaction. ``where`` may use the
+        layout's hidden columns.
+        """
+        return self._scan(self._needed(before and before.number - 1), where)
 
-    def lookup(
-        self, narrow: Callable[[DataFrame], DataFrame], before: Commit | None = None
+    def without_replaced(
+        self, found: DataFrame, where: str = "true", before: Commit | None = None
     ) -> DataFrame:
-        """``narrow(read())`` for a row filter such as a semi join, applied first.
+        """Those of some :meth:`unmerged` rows that no later batch has replaced.
 
-        Only the rows that pass are joined with the later batches.
+        ``found`` is read twice, so that only its own identities are shuffled on either side.
+        ``where`` must hold for every row that replaces one of them.
         """
-        commits = self._needed(before.number - 1 if before else None)
-        found = narrow(self._scan(commits))
+        commits = self._needed(before and before.number - 1)
         if len(commits) > 1:
-            later = self._scan(commits[1:]).withColumnRenamed(_COMMIT, "__later")
-            replaces = F.col("__later") > F.col(_COMMIT)
+            later = self._scan(commits[1:], where).withColumnRenamed(COMMIT, "__later")
+            later = likely_matches(later, found, self.identity)
+            replaces = F.col("__later") > F.col(COMMIT)
             found = join_null_safe(found, later, self.identity, "left_anti", replaces)
-        return found.drop(_COMMIT)
-
-    def unmerged(self) -> DataFrame:
-        """The rows by a plain scan, with those that were replaced since the last compaction."""
-        return self._scan(self._needed()).drop(_COMMIT)
+        return found.drop(COMMIT)
 
-    def changes(self, commit: Commit, among: DataFrame | None = None) -> DataFrame:
+    def changes(
+        self, commit: Commit, among: DataFrame | None = None, reach: Reach = Reach()
+    ) -> DataFrame:
         """Each row that ``commit`` wrote as the struct ``after``, with the row ``before`` it.
 
-        ``among`` limits this to some of the commit's rows.
+        ``among`` limits this to some of the commit's rows, and ``reach`` tells where theirs lay.
         """
         identity, row = quoted(self.identity), F.struct(*self._columns)
         written = self.written_by(commit) if among is None else among
-        replaced = self.lookup(lambda rows: likely_matches(rows, written, self.identity), commit)
+        earlier = likely_matches(self.unmerged(reach.versions, commit), written, self.identity)
+        replaced = self.without_replaced(earlier, reach.buckets, commit)
         after = written.select(*identity, row.alias("after"))
         before = replaced.select(*identity, row.alias("before"))
         return join_null_safe(after, before, self.identity, "left")
@@ -235,5 +251,5 @@ class KeyedTable(AppendTable):
         return f"""
             {super()._query(commits)}
             LEFT ANTI JOIN ({self._source(commits[1:])}) later
-                ON {same} AND later.{_COMMIT} > stored.{_COMMIT}
+                ON {same} AND later.{COMMIT} > stored.{COMMIT}
         """

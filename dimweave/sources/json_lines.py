@@ -84,6 +84,12 @@ def conform_lines(
     )
 
 
+def objects_only(lines: DataFrame, line: str = LINE) -> DataFrame:
+    """Just the column ``line``, with ``{}`` in place of each line that is not one JSON object."""
+    sound = F.when(F.isnotnull(_TEXTS), F.col(line)).otherwise("{}")
+    return _with_texts(lines, line).select(sound.alias(line))
+
+
 def infer_field_types(lines: DataFrame, line: str = LINE) -> DataFrame:
     """For each top-level field, the narrowest type that holds all its values, and their number."""
     kinds = F.col("kinds")

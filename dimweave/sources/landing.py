@@ -1,15 +1,24 @@
 """The landing folder, where senders leave their change events as JSON-lines files.
 
 ``save(folder)`` on either writer adds a delivery under new file names, which is how a stream tells
-it from earlier ones. The owner of a folder replaces its content with ``mode="overwrite"``.
+it from earlier ones.
+
+Seeding a folder replaces its content without deleting what may be a sender's only copy. The new
+feed goes to a numbered subfolder, which from then on stands for the folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from dimweave.sources.folders import Folder
 from dimweave.sources.json_lines import LINE
 
+# A seed's folder is named seed-<number>-<attempt>.
+_SEEDS = f"seed-{'[0-9]' * 8}-*"
+
 # By default Spark leaves null fields out and cuts timestamps to milliseconds.
 _LOSSLESS = {
     "ignoreNullFields": "false",
@@ -21,6 +30,45 @@ _LOSSLESS = {
 _EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
+class Landing:
+    """A landing folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = Folder(spark, folder)
+
+    def current(self) -> str:
+        """Where the present content lies, and where further deliveries belong.
+
+        Raises ``ValueError`` if one has been left beside the newest seed, where nothing reads it.
+        """
+        seed = self._newest_seed()
+        if seed is None:
+            return self._folder.uri
+        seeded_at = min(self._folder.modified(f"{seed}/*").values())
+        others = self._folder.modified("[^._]*").items() - self._folder.modified(_SEEDS).items()
+        if astray := sorted(name for name, time in others if time > seeded_at):
+            raise ValueError(f"move {astray} into the seeded folder {self._folder.uri}/{seed}")
+        return f"{self._folder.uri}/{seed}"
+
+    def seed(self, writer: DataFrameWriter) -> str:
+        """Make what ``writer`` writes the whole content, in one step, and tell where it lies."""
+        newest = self._newest_seed()
+        number = int(newest.split("-")[1]) + 1 if newest else 1
+        folder = f"{self._folder.uri}/seed-{number:08d}-{uuid.uuid4().hex[:8]}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        return folder
+
+    def expired(self) -> list[str]:
+        """The files and folders that seeding has replaced, for the owner to clear away."""
+        if self._newest_seed() is None:
+            return []
+        paths = {f"{self._folder.uri}/{name}" for name in self._folder.names("[^._]*")}
+        return sorted(paths - {self.current()})
+
+    def _newest_seed(self) -> str | None:
+        return max(self._folder.finished(_SEEDS), default=None)
+
+
 def event_writer(events: DataFrame) -> DataFrameWriter:
     """Writes one UTF-8 JSON object per row, with every field on every line."""
     return events.write.format("json").options(**_LOSSLESS).mode("append")
@@ -32,10 +80,10 @@ def line_writer(lines: DataFrame, line: str = LINE) -> DataFrameWriter:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line in the folder and below it."""
-    return spark.read.options(**_EVERY_FILE).text(folder).toDF(LINE)
+    """Every line of the folder's present content, subfolders included."""
+    return spark.read.options(**_EVERY_FILE).text(Landing(spark, folder).current()).toDF(LINE)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's lines as a stream, which reads each file once."""
-    return spark.readStream.options(**_EVERY_FILE).text(folder).toDF(LINE)
+    """Those lines as a stream, which reads each file once."""
+    return spark.readStream.options(**_EVERY_FILE).text(Landing(spark, folder).current()).toDF(LINE)

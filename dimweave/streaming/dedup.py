@@ -5,23 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.functions.columns import quoted
+from dimweave.functions.columns import quote, quoted
 from dimweave.operators.key_filter import likely_matches
 from dimweave.sources.catalog import Table
 from dimweave.sources.incremental import AppendTable, Batch
+from dimweave.sources.pruning import Layout, ranges_around
 from dimweave.streaming.runs import for_each_batch
 
 
-def append_distinct(stream: DataFrame, table: Table) -> None:
+def append_distinct(stream: DataFrame, table: Table, position: str | None = None) -> None:
     """Append each distinct row of ``stream`` once, however much later its copies come.
 
     The table itself remembers what was seen. ``dropDuplicates`` would keep a second copy of it as
     state, to be loaded again by every run, and would shuffle all copies of a row to one task.
+
+    ``position`` names an integer column that mostly grows with time, such as a log position.
+    Copies share it, so a batch then reads only the stored rows in its own ranges of positions.
     """
-    target = AppendTable(table, stream.schema)
+    target = AppendTable(table, stream.schema, Layout([quote(position)] if position else ()))
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        stored = likely_matches(target.read(), rows, rows.columns)
+        nearby = target.read().where(ranges_around(rows, position) if position else "true")
+        stored = likely_matches(nearby, rows, rows.columns)
         sightings = (
             rows.withColumn("__is_new", F.lit(True))
             .union(stored.withColumn("__is_new", F.lit(False)))

@@ -27,15 +27,18 @@ from dimweave.operators.events import (
     usable_events,
     winners,
 )
-from dimweave.operators.key_filter import likely_matches
+from dimweave.operators.key_filter import certain_misses, likely_matches
 from dimweave.operators.layers import conform
-from dimweave.operators.skew import share_count
+from dimweave.operators.skew import salted_join, share_count
 from dimweave.operators.timeline import Slices, Timeline
+from dimweave.runtime import Scratch
 from dimweave.sources.catalog import Table, empty_frame
-from dimweave.sources.incremental import Batch, Commit, KeyedTable
+from dimweave.sources.incremental import COMMIT, Batch, Commit, KeyedTable
+from dimweave.sources.pruning import Layout, Reach
 from dimweave.streaming.runs import DEFAULT_FLOW, for_each_batch
 
 VERSION_KEY = "version_key"
+VERSION_KEYS_PER_COMMIT = 1 << 41
 
 # As the last column of the contest, this lets a stored event beat its own redelivery.
 _STORED = "__stored"
@@ -58,6 +61,7 @@ class Dimension(ABC):
             table.sibling("state", f"The events that {table.name} rests on, deletes included."),
             self._with_state_columns(usable_events(feed, spec)).schema,
             self._identity(),
+            self._layout(),
         )
         shown = ", ".join(self._shown())
         table.declare_view(f"SELECT {shown} FROM {self.state.table.name} WHERE NOT {DELETED}")
@@ -66,18 +70,36 @@ class Dimension(ABC):
         """The table's rows now, or as an earlier batch left them."""
         return self.state.read(as_of).where(f"NOT {DELETED}").selectExpr(*self._shown())
 
-    def last_position(self) -> object:
-        """The highest sequence value applied so far, or None."""
-        return self.state.unmerged().agg(F.max(SEQUENCE)).first()[0]
-
     def apply(self, feed: DataFrame, batch: Batch) -> Commit:
         """Merge a batch of events into the table. Readers see all of it or none."""
         commit = self.state.find(batch)
         if commit is None:
-            commit = self.state.write(self.changed_state(conform(feed, self._feed_schema)), batch)
+            with Scratch(feed.sparkSession) as scratch:
+                changed = self.changed_state(conform(feed, self._feed_schema), scratch)
+                commit = self.state.write(changed, batch)
         self.state.compact_if_due()
         return commit
 
+    def rebuild(self, keys: DataFrame, feed: DataFrame, batch: Batch) -> Commit:
+        """Give the ``keys`` what ``feed``, all their events, makes of them, and forget the rest.
+
+        Unlike :meth:`apply`, this can take events back. Other keys are copied but not shuffled.
+        """
+        if commit := self.state.find(batch):
+            return commit
+        names, stored = list(self.spec.keys), self.state.read()
+        with Scratch(feed.sparkSession) as scratch:
+            keys = scratch.store(keys.select(*quoted(names)).distinct())
+            events = likely_matches(conform(feed, self._feed_schema), keys, names)
+            events = scratch.store(salted_join(events, keys, names, "left_semi"))
+            doubtful = scratch.store(likely_matches(stored, keys, names))
+            rows = (
+                certain_misses(stored, keys, names)
+                .unionByName(salted_join(doubtful, keys, names, "left_anti"))
+                .unionByName(self._rebuilt_state(events, doubtful))
+            )
+            return self.state.replace(rows, batch)
+
     def follow(
         self,
         stream: DataFrame,
@@ -102,9 +124,13 @@ class Dimension(ABC):
         self.state.forget()
 
     @abstractmethod
-    def changed_state(self, feed: DataFrame) -> DataFrame:
+    def changed_state(self, feed: DataFrame, scratch: Scratch) -> DataFrame:
         """The state rows that ``feed`` adds or alters."""
 
+    @abstractmethod
+    def _first_state(self, feed: DataFrame) -> DataFrame:
+        """The state rows that ``feed`` gives by itself."""
+
     @abstractmethod
     def _identity(self) -> list[str]:
         """The columns that identify a state row."""
@@ -113,6 +139,14 @@ class Dimension(ABC):
     def _shown(self) -> list[str]:
         """What consumers see of a state row, as SQL expressions."""
 
+    def _layout(self) -> Layout:
+        """How state rows lie in their files."""
+        return Layout()
+
+    def _rebuilt_state(self, feed: DataFrame, stored: DataFrame) -> DataFrame:
+        """The state rows that ``feed`` gives in place of the ``stored`` ones."""
+        return self._first_state(feed)
+
     def _state_columns(self, events: DataFrame) -> dict[str, DataType]:
         """The columns that state rows have beyond those of ``events``."""
         return {}
@@ -129,14 +163,19 @@ class Dimension(ABC):
 class LatestDimension(Dimension):
     """Type 1. The state is each key's last event, so an old upsert cannot undo a delete."""
 
-    def changed_state(self, feed: DataFrame) -> DataFrame:
-        keys = list(self.spec.keys)
-        events = usable_events(feed, self.spec)
+    def changed_state(self, feed: DataFrame, scratch: Scratch) -> DataFrame:
         if not self.state.version:
-            return winners(events, keys)
-        # A replaced state row loses to its replacement, so there is no need to drop it first.
-        stored = likely_matches(self.state.unmerged(), events, keys)
-        return winners(_contest(events, stored), keys).where(f"NOT {_STORED}").drop(_STORED)
+            return self._first_state(feed)
+        events = usable_events(feed, self.spec)
+        contest = _contest(events, self._rivals_of(events))
+        return winners(contest, self.spec.keys).where(f"NOT {_STORED}").drop(_STORED)
+
+    def _rivals_of(self, events: DataFrame) -> DataFrame:
+        """The stored events of the same keys. A replaced one may stay, as it cannot win."""
+        return likely_matches(self.state.unmerged().drop(COMMIT), events, self.spec.keys)
+
+    def _first_state(self, feed: DataFrame) -> DataFrame:
+        return winners(usable_events(feed, self.spec), self.spec.keys)
 
     def _identity(self) -> list[str]:
         return list(self.spec.keys)
@@ -148,14 +187,13 @@ class LatestDimension(Dimension):
 class HistoryDimension(Dimension):
     """Type 2. The state is every event with its end, so a late one can split a closed version."""
 
-    def changed_state(self, feed: DataFrame) -> DataFrame:
-        events = usable_events(feed, self.spec)
+    def changed_state(self, feed: DataFrame, scratch: Scratch) -> DataFrame:
         if not self.state.version:
-            return self._with_state_columns(event_timeline(feed, self.spec).rows)
+            return self._first_state(feed)
+        events = usable_events(feed, self.spec)
         arrived = self._with_state_columns(events)
-        slices = Slices.sample([arrived, self.state.unmerged()], self.spec.keys, SEQUENCE)
-        sliced = slices.assign(arrived)
-        contest = _contest(sliced, self._within_reach(sliced, slices))
+        slices, stored = self._within_reach(events, scratch)
+        contest = _contest(slices.assign(arrived), stored)
         timeline = Timeline(contest.withColumnRenamed(END_AT, "__stored_end"), slices)
         carried = [name for name in arrived.columns if name not in (*events.columns, END_AT)]
         return (
@@ -164,20 +202,33 @@ class HistoryDimension(Dimension):
             .select(*quoted(arrived.columns))
         )
 
-    def _within_reach(self, arrived: DataFrame, slices: Slices) -> DataFrame:
-        """The stored events that the new ones can shorten, tie with or be followed by.
+    def reach_of(self, events: DataFrame) -> Reach:
+        """Where in the state's files the rows lie that ``events`` can concern."""
+        return Reach.of(events, self.spec.keys, SEQUENCE, END_AT)
+
+    def _within_reach(self, events: DataFrame, scratch: Scratch) -> tuple[Slices, DataFrame]:
+        """The stored events that new ones can shorten, tie with or be followed by, in slices.
 
-        For a hot key these come only from the slices that new events fall in, so one very late
-        event does not bring back the key's whole history. Whatever else the filter lets through
-        is the unbroken end of a slice, and so comes out unchanged.
+        The state is scanned once, skipping what ended earlier. Of a hot key only the slices that
+        new events fall in are shuffled, so one very late event does not move its whole history.
+        Whatever else the filters let through is the unbroken end of a slice, and so comes out
+        unchanged.
         """
-        earliest = F.min(SEQUENCE).alias("__earliest")
+        keys, earliest = self.spec.keys, F.min(SEQUENCE).alias("__earliest")
         reaches = f"{END_AT} IS NULL OR {END_AT} > __earliest"
+        reach = self.reach_of(events)
+        recent = self.state.unmerged(reach.versions)
+        near = scratch.store(likely_matches(recent, events, keys, [earliest], reaches))
+        slices = Slices.sample([events, near], keys, SEQUENCE)
+        sliced = slices.assign(near), slices.assign(events)
+        found = likely_matches(*sliced, slices.columns, [earliest], reaches)
+        return slices, self.state.without_replaced(found, reach.buckets)
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            return likely_matches(slices.assign(rows), arrived, slices.columns, [earliest], reaches)
+    def _first_state(self, feed: DataFrame) -> DataFrame:
+        return self._with_state_columns(event_timeline(feed, self.spec).rows)
 
-        return self.state.lookup(narrow)
+    def _layout(self) -> Layout:
+        return Layout.of_history(self.spec.keys, END_AT)
 
     def _identity(self) -> list[str]:
         return [*self.spec.keys, SEQUENCE]
@@ -192,13 +243,21 @@ class HistoryDimension(Dimension):
 class KeyedHistoryDimension(HistoryDimension):
     """Type 2 with a ``version_key`` for fact tables to store.
 
-    A version keeps its key whatever late events do to it, and a key is never given twice: a
-    version that a delete displaces leaves its key in the state. Keys are counted up, because
-    64-bit hashes would collide among some billions of versions.
+    A version keeps its key whatever late events do to it, and a key is never given twice, because
+    each commit counts up in a range of its own. 64-bit hashes would collide among some billions of
+    versions.
     """
 
-    def changed_state(self, feed: DataFrame) -> DataFrame:
-        taken = self.state.unmerged().agg(F.max(VERSION_KEY)).first()[0] or 0
+    def changed_state(self, feed: DataFrame, scratch: Scratch) -> DataFrame:
+        return self._with_fresh_keys(super().changed_state(feed, scratch))
+
+    def _rebuilt_state(self, feed: DataFrame, stored: DataFrame) -> DataFrame:
+        given = stored.select(*quoted(self._identity()), VERSION_KEY)
+        events = self._first_state(feed).drop(VERSION_KEY)
+        return self._with_fresh_keys(events.join(given, self._identity(), "left"))
+
+    def _with_fresh_keys(self, rows: DataFrame) -> DataFrame:
+        taken = self.state.version * VERSION_KEYS_PER_COMMIT
         # Each lane counts on its own, in steps of the number of lanes. Hashing fills them evenly,
         # so the keys stay close together without a global sort.
         lanes, identity = share_count(self.table.spark), quoted(self._identity())
@@ -207,7 +266,7 @@ class KeyedHistoryDimension(HistoryDimension):
         turn = F.row_number().over(Window.partitionBy(lane, unkeyed).orderBy(*identity))
         fresh = (turn - 1).cast("bigint") * lanes + lane + (taken + 1)
         version_key = F.when(unkeyed, fresh).otherwise(F.col(VERSION_KEY))
-        return super().changed_state(feed).withColumn(VERSION_KEY, version_key)
+        return rows.withColumn(VERSION_KEY, version_key)
 
     def _state_columns(self, events: DataFrame) -> dict[str, DataType]:
         return {**super()._state_columns(events), VERSION_KEY: LongType()}

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dimweave.functions.columns import is_orderable, quote, quoted
 from dimweave.operators.events import DELETED, END_AT, SEQUENCE, START_AT
+from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
 from dimweave.runtime import cut_lineage
 from dimweave.sources.catalog import Table
@@ -81,9 +82,13 @@ class Corrections:
         Adding versions after a key's last event, and so closing the open one, is no correction.
         """
         state, keys = self._dimension.state, self._dimension.spec.keys
-        last_events = state.lookup(lambda rows: rows.where(f"{END_AT} IS NULL"), before=commit)
+        written = state.written_by(commit)
+        reach = self._dimension.reach_of(written)
+        once_open = state.unmerged(f"{END_AT} IS NULL AND {reach.buckets}", before=commit)
+        once_open = likely_matches(once_open, written, keys)
+        last_events = state.without_replaced(once_open, reach.buckets, before=commit)
         highest = last_events.selectExpr(*quoted(keys), f"{SEQUENCE} AS __highest")
-        in_the_past = salted_join(state.written_by(commit), highest, keys, "inner").where(
+        in_the_past = salted_join(written, highest, keys, "inner").where(
             f"{SEQUENCE} < __highest OR ({SEQUENCE} = __highest AND {DELETED})"
         )
         correction = f"""CASE
@@ -91,7 +96,7 @@ class Corrections:
             WHEN {_LIVE_BEFORE} AND after.{END_AT} < before.{END_AT} THEN 'shortened'
             WHEN {_LIVE_AFTER} AND NOT {_LIVE_BEFORE} THEN 'backfilled'
         END"""
-        notices = state.changes(commit, among=cut_lineage(in_the_past)).selectExpr(
+        notices = state.changes(commit, cut_lineage(in_the_past), reach).selectExpr(
             _batch_no(commit),
             *quoted(keys),
             f"{SEQUENCE} AS {START_AT}",

@@ -40,7 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def large(spark: SparkSession) -> SparkSession:
-    """A session in which no table counts as small, so a few dozen rows are sliced and salted."""
+    """A session that broadcasts no table of its own accord, as if all of them were large."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

@@ -33,8 +33,10 @@ STATEMENTS = {
     medallion.scd1_feed_to_gold_sql: medallion_sql.LIVE_CUSTOMERS_OF_LINES,
     medallion.scd2_feed_to_gold: medallion_sql.SILVER_AND_GOLD_OF_LINES,
     medallion.scd2_feed_to_gold_sql: medallion_sql.SILVER_AND_GOLD_OF_LINES,
+    medallion.address_feed_to_gold: medallion_sql.SILVER_AND_GOLD_OF_ADDRESSES,
     medallion.checkpoint_resume: medallion_sql.LAYER_SIZES_PER_RUN,
     medallion.full_refresh: medallion_sql.VERSIONS_OF_LINES,
+    medallion.delivery_rollback: medallion_sql.VERSIONS_CHANGED_BY_ROLLBACK,
     medallion.scd1_add_column: medallion_sql.LIVE_CUSTOMERS_WITH_PHONE,
     medallion.variant_parity: medallion_sql.LAYER_SIZES_PER_VARIANT,
     medallion.table_scan: medallion_sql.STORED_CUSTOMERS,
@@ -46,6 +48,7 @@ STATEMENTS = {
     dimensions.scd1_apply: dimensions_sql.LATEST_CUSTOMERS,
     dimensions.scd2_apply: dimensions_sql.CUSTOMER_HISTORY,
     dimensions.scd2_as_of: dimensions_sql.VERSIONS_AT_PAST_POSITION,
+    dimensions.bitemporal_history: dimensions_sql.HISTORY_AS_KNOWN_AT_EACH_TIME,
     dimensions.scd1_partial_updates: dimensions_sql.LAST_GIVEN_ATTRIBUTES,
     dimensions.scd2_tracked_columns: dimensions_sql.HISTORY_IGNORING_EMAIL,
     dimensions.except_columns: dimensions_sql.LATEST_PLACES,
@@ -80,6 +83,7 @@ STATEMENTS = {
     quality.quarantine_split: quality_sql.SPLIT_ADDRESSES,
     quality.save_quality_results: quality_sql.AUDITED_PURCHASES,
     quality.quarantine_repair_replay: quality_sql.CUSTOMERS_AFTER_REPLAY,
+    quality.audit_named_table: quality_sql.STORED_ROWS_BY_FINDINGS,
     quality.quality_metrics: quality_sql.BRONZE_METRICS,
     quality.quality_trend: quality_sql.FAILURE_RATES_PER_DAY,
     quality.gold_finding_lineage: quality_sql.FINDING_ORIGINS,

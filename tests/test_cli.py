@@ -1,5 +1,6 @@
 """The command line, from landing a feed to auditing its layers."""
 
+import json
 import re
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from dimweave import cli
 from dimweave.jobs import dimensions_sql
 from dimweave.jobs.index import all_jobs
+from dimweave.sources.landing import read_lines
 from tests.comparing import assert_matches_sql
 
 
@@ -39,6 +41,47 @@ def test_a_feed_is_landed_refreshed_and_audited(spark, run, namespace, data_root
     assert len(run("expired", *tables).splitlines()) == 2
 
 
+def test_landing_replaces_unless_told_to_append(spark, run, data_root, tmp_path):
+    events = f"{data_root}/sf0.001/customer_cdc.parquet"
+    for options, feeds in (([], 1), ([], 1), (["--append"], 2)):
+        run("land", "--events", events, "--destination", tmp_path, *options)
+        assert read_lines(spark, tmp_path).count() == feeds * spark.read.parquet(events).count()
+
+
+def test_any_table_is_ingested_and_audited_by_its_name_alone(spark, run, namespace, tmp_path):
+    table, rules = namespace.table("raw", "readings"), tmp_path / "readings.yml"
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "first.json").write_text('{"n": 1}\n{"n": 1}\n{"n": 2}')
+    check = "{function: is_unique, arguments: {columns: [n]}}"
+    rules.write_text(f"- {{name: once, criticality: error, check: {check}}}")
+    for _ in range(2):
+        assert "n: long" in run("ingest", "--source", tmp_path / "landing", "--table", table.name)
+
+    def catalog():
+        tables = spark.catalog.listTables(table.name.split(".")[0])
+        schemas = spark.catalog.listDatabases(f"{namespace.name}*")
+        return {entry.name for entry in [*tables, *schemas]}
+
+    before = catalog()
+    assert re.search(r"once\| *2\|", run("audit", "--table", table.name, "--rules", rules))
+    assert catalog() - before == {f"readings__dq_{n}" for n in ("output", "quarantine", "metrics")}
+
+
+def test_a_feed_described_in_a_file_is_inferred_refreshed_and_corrected(run, namespace, tmp_path):
+    landing, feed = tmp_path / "landing", tmp_path / "feed.yml"
+    feed.write_text("{subject: shelf, keys: [shop, place], sequence_by: at, exclude: at}")
+    tables = ["--root", tmp_path, "--namespace", namespace.name, "--variant", "type1_python"]
+    gold = f"{namespace.name}__gold__type_1__pyspark.shelf_current"
+    landing.mkdir()
+    for at in (9, 10):
+        event = {"shop": 1, "place": "top", "at": at, "stock": {"items": [at]}}
+        (landing / f"{at}.json").write_text(json.dumps(event))
+        run("refresh", *tables, "--feed", feed, "--source", landing)
+    assert namespace.spark.table(gold).collect() == [("top", 1, ([10],))]
+    run("withdraw", *tables, "--feed", feed, "--where", "at = 10")
+    assert namespace.spark.table(gold).collect() == [("top", 1, ([9],))]
+
+
 def test_a_bad_rule_file_stops_an_audit_with_its_reasons(run, tmp_path):
     rules = tmp_path / "rules.yml"
     rules.write_text("- {name: lucky, criticality: fatal, check: {function: is_lucky}}")

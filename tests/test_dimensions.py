@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dimweave import Batch, HistoryDimension, LatestDimension, Namespace
 from dimweave.operators import key_filter
 from dimweave.operators.snapshots import Snapshots
-from dimweave.plans.takeover import apply_snapshots, seed_history
+from dimweave.plans.takeover import adopt_latest, apply_snapshots, seed_history
 from dimweave.sources.catalog import small_frame
 from dimweave.streaming.dedup import append_distinct
 from dimweave.streaming.dimensions import KeyedHistoryDimension
@@ -180,11 +180,50 @@ def test_an_adopted_history_takes_events_of_any_age(namespace):
     assert_same_rows(history.read(), history_of(old + new))
 
 
-def test_extracts_extend_a_history_one_by_one_and_only_once(namespace):
+def test_an_older_second_feed_neither_overwrites_nor_revives_adopted_rows(namespace):
+    spark, table = namespace.spark, namespace.table("silver", "adopted")
+    stored = small_frame(spark, [(key, "stored") for key in "kmz"], "key string, value string")
+    newer = [("k", "new", "UPDATE", 20), ("m", None, "DELETE", 20)]
+    older = [(key, "old", "UPDATE", 10) for key in "kmn"]
+    for events in (newer, older):
+        merged = adopt_latest(table, stored, frame(spark, events), SPEC)
+    expected = [("k", "new", "updated"), ("n", "old", "inserted"), ("z", "stored", "kept")]
+    assert_same_rows(merged, expected)
+
+
+EXTRACTS = [[("k", "a", 1), ("m", "a", 1)], [("m", None, 2)], [("k", "a", 3), ("m", None, 3)]]
+
+
+def apply_extract(dimension, number):
+    schema = "key string, value string, taken bigint"
+    rows = small_frame(dimension.table.spark, EXTRACTS[number], schema)
+    apply_snapshots(dimension, Snapshots(rows, ["key"], "taken"), "op")
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 2), (0, 2, 1, 1), (2, 0, 1)])
+def test_extracts_give_one_history_in_any_order_and_count_once(namespace, order):
     history = open_dimension(namespace, HistoryDimension)
-    extracts = [[("k", "a", 1), ("m", "a", 1)], [("m", "a", 2)], [("k", "a", 3), ("m", None, 3)]]
-    for rows in [*extracts, extracts[-1]]:
-        extract = small_frame(namespace.spark, rows, "key string, value string, taken bigint")
-        apply_snapshots(history, Snapshots(extract, ["key"], "taken"), "op")
-    expected = [("k", "a", 1, 2), ("k", "a", 3, None), ("m", "a", 1, 3), ("m", None, 3, None)]
+    for number in order:
+        apply_extract(history, number)
+    expected = [("k", "a", 1, 2), ("k", "a", 3, None), ("m", "a", 1, 2), ("m", None, 2, None)]
     assert_same_rows(history.read(), expected)
+
+
+def test_a_late_extract_is_refused_among_other_events_and_leaves_type_1_alone(namespace):
+    history = open_dimension(namespace, HistoryDimension)
+    history.apply(frame(namespace.spark, [("k", "b", "UPDATE", 9)]), Batch("feed"))
+    with pytest.raises(ValueError, match="late extract"):
+        apply_extract(history, 0)
+    latest = open_dimension(Namespace.scratch(namespace.spark), LatestDimension)
+    for number in (1, 0):
+        apply_extract(latest, number)
+    assert_same_rows(latest.read(), [("m", None)])
+
+
+def test_rebuilt_versions_keep_their_keys(namespace):
+    history = open_dimension(namespace, KeyedHistoryDimension)
+    events = frame(namespace.spark, [(key, "a", "UPDATE", seq) for key in "km" for seq in (1, 2)])
+    history.apply(events, Batch("load"))
+    before = history.read().where("key = 'm' OR __START_AT = 1").select("key", "version_key")
+    history.rebuild(events.where("key = 'k'"), events.where("seq = 1"), Batch("repair"))
+    assert_same_rows(history.read().select("key", "version_key"), before)

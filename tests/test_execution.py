@@ -7,10 +7,13 @@ import pytest
 from pyspark import TaskContext
 
 from dimweave import Batch, HistoryDimension, Namespace
-from dimweave.jobs import dimensions, feed_health, ingestion, insights
+from dimweave.customers import FEED_SCHEMA, SEQUENCE_NUM
+from dimweave.jobs import dimensions, feed_health, insights
+from dimweave.jobs.inputs import read_table
 from dimweave.operators.layers import current_members
 from dimweave.runtime import Scratch, cut_lineage, shared_folder
 from dimweave.sources.folders import Folder
+from dimweave.sources.json_lines import conform_lines
 from tests.comparing import assert_same_rows
 from tests.feeds import SPEC, frame, history_of, random_feed
 
@@ -50,7 +53,8 @@ def test_jobs_that_need_no_attributes_read_none(large, data_root, plan, job):
 
 
 def test_a_line_is_parsed_once_whatever_filters_follow(spark, data_root, plan):
-    lines = ingestion.conform_feed(spark, f"{data_root}/sf0.001")
+    raw = read_table(spark, f"{data_root}/sf0.001", "feed_lines")
+    lines = conform_lines(raw, FEED_SCHEMA, SEQUENCE_NUM)
     assert plan(lines.where("problem IS NULL AND city > state")).count("from_json") == 1
 
 

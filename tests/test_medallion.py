@@ -104,3 +104,28 @@ def test_only_a_full_refresh_forgets_files_that_are_gone(namespace, landing):
     reopened = Medallion(namespace, Variant.TYPE1_SQL)
     assert reopened.row_counts().first() == (1, 1, 1)
     assert_holds(reopened, new)
+
+
+@pytest.mark.parametrize("variant", [Variant.TYPE1_SQL, Variant.TYPE2_PYTHON])
+def test_withdrawn_events_leave_all_layers_and_stay_out(namespace, landing, variant):
+    first, second = random_feed(seed=1, size=150), random_feed(seed=2, size=150)
+    medallion = Medallion(namespace, variant)
+    deliver(landing / "first.json", first)
+    medallion.refresh(str(landing))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        medallion.withdraw("city > 5")
+    for _ in range(2):
+        medallion.withdraw("city = 'b'")
+        medallion.refresh(str(landing))
+    assert medallion.dimension.state.version == 2
+    assert_holds(medallion, [event for event in first if event.value != "b"])
+
+    deliver(landing / "second.json", second)
+    reopened = Medallion(namespace, variant)
+    reopened.refresh(str(landing))
+    remaining = [event for event in first + second if event.value != "b"]
+    assert reopened.bronze.read().count() == len(remaining)
+    assert_holds(reopened, remaining)
+
+    reopened.full_refresh(str(landing))
+    assert_holds(reopened, first + second)

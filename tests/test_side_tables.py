@@ -7,6 +7,7 @@ from dimweave.customers import BUSINESS_COLUMNS, FEED_COLUMNS
 from dimweave.jobs import dimensions, incremental, ingestion, maintenance, quality
 from dimweave.jobs.inputs import customer_feed, read_table
 from dimweave.operators.layers import KNOWN_OPERATIONS
+from dimweave.sources.landing import Landing, read_lines
 from tests.comparing import assert_same_rows, bag
 from tests.odd_tables import odd_tables, write_tables
 
@@ -23,12 +24,18 @@ def stored(spark, namespace, monkeypatch):
     return lambda name: spark.table(f"{namespace.name}__{name}")
 
 
-def test_a_landing_folder_that_exists_is_left_alone(spark, data, tmp_path):
-    destination = str(tmp_path / "landing")
-    landed = ingestion.land_feed(spark, data, destination)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        ingestion.land_feed(spark, data, destination)
-    assert_same_rows(landed, customer_feed(spark, data).select(*FEED_COLUMNS))
+def test_landing_twice_leaves_one_feed_and_lists_what_it_replaced(spark, data, tmp_path):
+    (tmp_path / "earlier.json").write_text('{"customer_id": "earlier"}')
+    for _ in range(2):
+        landed = ingestion.land_feed(spark, data, str(tmp_path))
+        assert_same_rows(landed, customer_feed(spark, data).select(*FEED_COLUMNS))
+    assert read_lines(spark, str(tmp_path)).count() == landed.count()
+    earlier, first_seed = Landing(spark, str(tmp_path)).expired()
+    assert earlier.endswith("/earlier.json") and "/seed-00000001-" in first_seed
+
+    (tmp_path / "astray.json").write_text("{}")
+    with pytest.raises(ValueError, match="astray.json"):
+        read_lines(spark, str(tmp_path))
 
 
 def test_unreadable_lines_are_kept_with_their_text(spark, data, stored):

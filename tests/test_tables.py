@@ -128,7 +128,7 @@ def test_later_rows_replace_earlier_ones_before_and_after_compaction(table, rows
     expected = [("a", 0), ("b", 1), (None, 2), ("c", 3)]
     changes = [("a", ("a", 0), ("a", 2)), ("c", ("c", 3), None)]
     assert_same_rows(table.read(), expected)
-    assert_same_rows(target.lookup(lambda stored: stored.where("n = 1")), [("b", 1)])
+    assert_same_rows(target.without_replaced(target.unmerged("n = 1")), [("b", 1)])
 
     assert not target.compact_if_due()
     assert target.compact_if_due(max_batches=1)
