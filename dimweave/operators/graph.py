@@ -13,20 +13,28 @@ from pyspark.sql import functions as F
 from dimweave.operators.skew import salted_join
 from dimweave.runtime import Scratch, cut_lineage
 
+# Sessions are sized for whole rows. Edges are so narrow that each pass would write tiny files.
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for undirected links, given as two columns.
 
-    A component is named after its smallest node, which has no row of its own. This alternates
-    the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014); the number of edges never grows.
+    A component is named after its smallest node, which has no row of its own. Each node takes its
+    least neighbour as its parent, and each pass moves all edges up towards the roots, as in Liu and
+    Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019). The number of
+    edges never grows.
     """
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    with Scratch(links.sparkSession) as scratch:
-        edges = scratch.store(ordered.where("high != low").distinct())
-        while not _are_stars(edges):
-            edges = scratch.store(_small_star(scratch.store(_large_star(edges))))
-        return cut_lineage(edges.toDF("node", "component"))
+    spark = links.sparkSession
+    with Scratch(spark) as scratch:
+        edges = scratch.store(ordered.where("high != low").withColumn("moved", F.lit(True)))
+        tasks = max(edges.count() // EDGES_PER_TASK, spark.sparkContext.defaultParallelism)
+        while not edges.where("moved").isEmpty():
+            least = edges.groupBy("high").agg(F.min("low").alias("parent"))
+            parents = scratch.store(least.coalesce(tasks))
+            edges = scratch.store(_lifted(edges, parents).coalesce(tasks))
+        return cut_lineage(edges.selectExpr("high AS node", "low AS component"))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -59,25 +67,16 @@ def _doubled(paths: DataFrame) -> DataFrame:
     return advanced.union(paths.where("arrived")).hint("rebalance", "node")
 
 
-def _least_neighbours(edges: DataFrame, as_column: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low")).toDF(as_column, "least")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end on to that node's own least neighbour."""
-    joined = salted_join(edges, _least_neighbours(edges, "low"), ["low"], "left")
-    return joined.selectExpr("high", "coalesce(least, low) AS low").distinct()
-
+def _lifted(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Tie each node to its grandparent, and hand its other edges to the parents of their ends.
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node, and all its lower neighbours, to the least of them."""
-    joined = salted_join(edges, _least_neighbours(edges, "high"), ["high"], "inner")
-    retied = joined.selectExpr("if(low = least, high, low) AS high", "least AS low")
-    return retied.distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node with a lower neighbour has any other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    tangled = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    ``parents`` is stored, so adaptive execution can split the unsalted join if it is skewed too.
+    """
+    above = parents.toDF("low", "above")
+    joined = salted_join(edges.join(parents, "high"), above, ["low"], "left", sampled=edges)
+    ends = "if(low = parent, high, parent), coalesce(above, low)"
+    return (
+        joined.groupBy(F.expr(f"greatest({ends}) AS high"), F.expr(f"least({ends}) AS low"))
+        .agg(F.expr("bool_or(low != parent OR above IS NOT NULL) AS moved"))
+        .where("high != low")
+    )
