@@ -45,22 +45,22 @@ def similar_components(members: DataFrame, sets: DataFrame, similar: Similar) ->
     """
     ship_package(members.sparkSession)
     with Scratch(members.sparkSession) as scratch:
-        sizes = members.groupBy("bucket").agg(_blocks_for(F.lit(True)).alias("blocks"))
+        sizes = members.groupBy("bucket").agg(F.ceil(_blocks_filled()).alias("blocks"))
         large = scratch.store(sizes.where("blocks > 2"))
-        first_pass = _neighbour_tiles(salted_join(members, large, ["bucket"], "left"))
-        components = connected_components(_links(first_pass, sets, similar))
+        blocked = scratch.store(salted_join(members, large, ["bucket"], "left"))
+        wanted = likely_matches(sets, members, ["node"])
+        components = connected_components(_links(_neighbour_tiles(blocked), wanted, similar))
         if large.isEmpty():
             return components
-        crowd = salted_join(members, large, ["bucket"], "left_semi").join(components, "node", "left")
-        labelled = scratch.store(crowd.withColumn("label", F.coalesce("component", "node")))
-        further = scratch.store(_links(_stray_tiles(labelled, scratch), sets, similar))
+        crowd = blocked.where("blocks IS NOT NULL").join(components, "node", "left")
+        second_pass = _stray_tiles(crowd.withColumn("label", F.coalesce("component", "node")))
+        further = scratch.store(_links(second_pass, wanted, similar))
         return components if further.isEmpty() else connected_components(components.union(further))
 
 
-def _blocks_for(counted: Column) -> Column:
-    """An aggregate: how many blocks the ``counted`` members fill."""
-    weight = F.greatest("size", F.lit(BLOCK_VALUES // BLOCK_MEMBERS))
-    return F.ceil(F.sum(F.when(counted, weight).otherwise(0)) / BLOCK_VALUES)
+def _blocks_filled() -> Column:
+    """An aggregate: how many blocks the members fill, with the fraction."""
+    return F.sum(F.greatest("size", F.lit(BLOCK_VALUES // BLOCK_MEMBERS))) / BLOCK_VALUES
 
 
 def _neighbour_tiles(members: DataFrame) -> DataFrame:
@@ -72,15 +72,19 @@ def _neighbour_tiles(members: DataFrame) -> DataFrame:
     return members.select("bucket", "node", F.col("node").alias("label"), tiles.alias("tiles"))
 
 
-def _stray_tiles(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+def _stray_tiles(labelled: DataFrame) -> DataFrame:
     """Each member with its ``tiles``: every pair of blocks of which one holds strays."""
-    per_label = labelled.groupBy("bucket", "label").count()
-    mains = per_label.groupBy("bucket").agg(F.expr("max(struct(count, label)).label AS main"))
-    marked = scratch.store(salted_join(labelled, mains, ["bucket"], "inner"))
-    is_stray = F.col("label") != F.col("main")
-    layouts = marked.groupBy("bucket").agg(
-        _blocks_for(is_stray).alias("stray_blocks"), _blocks_for(~is_stray).alias("main_blocks")
+    layouts = (
+        labelled.groupBy("bucket", "label")
+        .agg(_blocks_filled().alias("filled"))
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(filled, label)).label AS main"),
+            F.expr("ceil(max(filled)) AS main_blocks"),
+            F.expr("ceil(sum(filled) - max(filled)) AS stray_blocks"),
+        )
     )
+    is_stray = F.col("label") != F.col("main")
     block = F.when(is_stray, F.expr("pmod(xxhash64(node), stray_blocks)")).otherwise(
         F.expr("stray_blocks + pmod(xxhash64(node), main_blocks)")
     )
@@ -88,14 +92,14 @@ def _stray_tiles(labelled: DataFrame, scratch: Scratch) -> DataFrame:
     tiles = F.transform(
         F.sequence(F.lit(0), partners - 1), lambda other: F.sort_array(F.array(block, other))
     )
-    laid_out = salted_join(marked, layouts.where("stray_blocks > 0"), ["bucket"], "inner")
+    laid_out = salted_join(labelled, layouts.where("stray_blocks > 0"), ["bucket"], "inner")
     return laid_out.select("bucket", "node", "label", tiles.alias("tiles"))
 
 
 def _links(placed: DataFrame, sets: DataFrame, similar: Similar) -> DataFrame:
     """Links between labels that connect all that is similar within each tile."""
     rows = (
-        placed.join(likely_matches(sets, placed, ["node"]), "node")
+        placed.join(sets, "node")
         .select("bucket", F.explode_outer("tiles").alias("tile"), "label", "values")
         .selectExpr("bucket", "tile[0] first_block", "tile[1] second_block", "label", "values")
         .repartition(shuffle_partitions(placed.sparkSession), *_TILE)
