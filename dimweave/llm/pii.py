@@ -73,20 +73,25 @@ def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     return unpack(_with_spans(docs, bootstrap), spans=F.col("spans"))
 
 
-def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_pii(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), length: str | None = None
+) -> DataFrame:
     """``docs`` with a tag such as ``[EMAIL]`` in place of each span that :func:`find_pii` finds.
 
-    Overlapping spans share the tag of the first. Every row stays; all other columns and the texts
-    without a span, null ones too, are unchanged.
+    Overlapping spans share the tag of the first. Every row stays, and those without a span, such as
+    null texts, are unchanged. In the others only the text changes, and the column ``length`` if one
+    is named, which holds its number of code points.
     """
 
     def tag(span: Column, covered: Column) -> Column:
         name = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         return F.when(span["start"] >= covered, name).otherwise("")
 
-    redacted = rewrite(plain_text("row.text"), F.col("spans"), tag)
-    text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("row.text"))
-    return unpack(_with_spans(docs, bootstrap), text=text)
+    redacted = F.when(F.size("spans") > 0, rewrite(plain_text("row.text"), F.col("spans"), tag))
+    changes = {"text": F.coalesce("redacted", "row.text")}
+    if length is not None:
+        changes[length] = F.coalesce(F.length("redacted"), F.col("row")[length])
+    return unpack(_with_spans(docs, bootstrap).withColumn("redacted", redacted), **changes)
 
 
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:

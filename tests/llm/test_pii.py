@@ -101,7 +101,9 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
         "order 4111 1111 1111 1112": "order 4111 1111 1111 1112",
     }
     rows = corpus.odd_rows(list(changes))
-    redacted = redact_pii(corpus.with_clashing_columns(corpus.identified(spark, rows), "spans"))
+    docs = corpus.identified(spark, rows).selectExpr("*", "length(text) AS n_chars")
+    redacted = redact_pii(corpus.with_clashing_columns(docs, "spans"), length="n_chars")
+    assert redacted.where("NOT n_chars <=> length(text)").isEmpty()
     expected = [(doc_id, changes.get(text, text), "spans") for doc_id, text in rows]
     assert_same_rows(redacted.select("doc_id", "text", "spans"), expected)
 
