@@ -62,7 +62,7 @@ def flag_contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``. ``item_ids`` lists the contained items in order,
     items of equal text under their smallest id, and ``containment`` is the greatest share among
-    them, or 0. A share exactly at the limit counts.
+    them, or 0. A share exactly at the limit counts, and an item without an id is not listed.
 
     Null and empty texts, and those with fewer words than a shingle, match nothing on either side.
     Texts of any length are read whole. Rows with null or repeated ids each get their row, other

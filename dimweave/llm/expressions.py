@@ -57,7 +57,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         back = F.pow(2, power).cast("int")
         return F.transform(
             partial,
-            lambda value, at: F.when(at < back, value).otherwise(combine(partial[at - back], value)),
+            lambda own, at: F.when(at < back, own).otherwise(combine(partial[at - back], own)),
         )
 
     def scan(bound: Column) -> Column:

@@ -114,7 +114,7 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, and which."""
     flagged = flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return flagged.withColumn("item_ids", F.expr("array_join(cast(item_ids AS array<string>), ',')"))
+    return flagged.withColumn("item_ids", F.expr("array_join(item_ids::array<string>, ',')"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -91,7 +91,7 @@ def scan_licences(docs: DataFrame, licences: Licences | None = None) -> DataFram
 
 @dataclass
 class _Span:
-    """Words of the text that match ``covered`` words of a template, the last of them ``shift`` on."""
+    """Words that match ``covered`` words of a template, in which they end at ``end + shift``."""
 
     template: int
     start: int

@@ -61,7 +61,7 @@ class ShardTree:
 
     @classmethod
     def regular(cls, count: int, shards_per_rack: int = 4, racks_per_region: int = 3) -> ShardTree:
-        """``count`` equal shards, filling racks and regions in turn. The last may have vacancies."""
+        """``count`` equal shards, filling racks and regions in turn. Spare places are vacant."""
         per_region = shards_per_rack * racks_per_region
         return cls(
             tuple(

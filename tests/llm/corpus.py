@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "Ünïcödé 漢字 🙂 İ ß x y\x1cz\x00 ﻿end",
+    "Ünïcödé 漢字 🙂 İ ß x y\x1cz\x00 \ufeffend",
     "a" * 200_000,
     "word " * 40_000,
 ]

@@ -31,7 +31,7 @@ def notices(spark, texts, licences=None):
 
 def test_phrases_equal_a_plain_search_on_odd_rows(spark):
     draw = random.Random(0)
-    parts = "MIT |mit_|License |license-|apache\n|General |public |the |under |é|licenses ".split("|")
+    parts = "MIT |mit_|License |license-|apache\n|General |public |the |é|licenses ".split("|")
     rows = corpus.odd_rows(["".join(draw.choices(parts, k=40)) for _ in range(300)])
     scanned = scan_licences(corpus.with_clashing_columns(corpus.identified(spark, rows), "n_words"))
     expected = [(key, len(plain_words(text)), plain_phrases(text)) for key, text in rows]

@@ -30,7 +30,7 @@ def assert_gapless(assigned):
 
 
 def test_shares_follow_the_weights_in_an_uneven_tree():
-    shards = [Shard(f"r{n % 2}", f"k{n % 5}", n, weight=1 + n % 3, vacant=n == 4) for n in range(13)]
+    shards = [Shard(f"r{n % 2}", f"k{n % 5}", n, 1 + n % 3, vacant=n == 4) for n in range(13)]
     weights = [0 if shard.vacant else shard.weight for shard in shards]
     assert_shares(ShardTree(tuple(shards)).place(KEYS), weights)
 

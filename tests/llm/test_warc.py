@@ -78,7 +78,8 @@ def test_a_package_is_sound_and_can_be_read_in_splits_or_in_part(spark, tmp_path
     warcs = [zipfile.ZipFile(path).read("archive/data.warc.gz") for path in tmp_path.glob("*.wacz")]
     assert gzip.decompress(b"".join(warcs)).count(b"WARC/1.1\r\n") == 60
     index = read_index(members, split_bytes=7)
-    assert_same_rows(fetch_records(index, 999).selectExpr("page_id", "url", "string(payload)"), rows)
+    records = fetch_records(index, split_bytes=999)
+    assert_same_rows(records.selectExpr("page_id", "url", "string(payload)"), rows)
     assert fetch_records(index.where("url LIKE '%/17'")).select("page_id").collect() == [(17,)]
 
 
