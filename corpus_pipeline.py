@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.llm import bpe
+from dimweave.llm import bpe, cli
 from dimweave.llm.decontamination import drop_contaminated
 from dimweave.llm.expressions import plain_text
 from dimweave.llm.inputs import read_table, tokenizer_path, trusted_documents
@@ -39,7 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put tags in place of personal data, and bring ``n_chars`` up to date. Every row stays."""
-    return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_pii(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.store(stage(spark, docs, sf_dir))
         _, last_stage = STAGES[-1]
         return cut_lineage(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    cli.main(job=run)

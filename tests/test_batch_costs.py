@@ -16,7 +16,7 @@ EVENTS, CUSTOMERS = 400_000, 5_000
 
 
 def events(spark, start, end):
-    """Updates that go round the customers in turn."""
+    """Updates of one customer after another."""
     attributes = [f"'some' AS {name}" for name in ATTRIBUTES]
     key = f"string(id % {CUSTOMERS}) AS customer_id"
     rows = spark.range(start, end, numPartitions=2)
