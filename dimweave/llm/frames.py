@@ -46,6 +46,20 @@ def distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return certain_misses(texts, copied, ["digest"]).union(deduplicated)
 
 
+def having_keys(docs: DataFrame, probes: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """The ``docs`` whose ``key`` occurs in ``probes``: a semi join that shuffles hardly any text.
+
+    The keys that pass a Bloom filter wrongly are found from the key column alone, and make a
+    second filter. Only the documents that pass both are in doubt.
+    """
+    wanted = probes.select(key).distinct()
+    likely = likely_matches(docs, probes, [key])
+    intruders = scratch.store(likely.select(key).distinct().join(wanted, key, "anti"))
+    doubtful = likely_matches(likely, intruders, [key])
+    confirmed = salted_join(doubtful, wanted, [key], "left_semi", sampled=docs)
+    return certain_misses(likely, intruders, [key]).unionByName(confirmed)
+
+
 def with_facts(docs: DataFrame, facts: DataFrame, text: str = "text") -> DataFrame:
     """The packed ``docs`` with what is known about their texts, or nulls.
 

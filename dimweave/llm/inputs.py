@@ -11,8 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimweave.operators.key_filter import likely_matches
-from dimweave.operators.skew import salted_join
+from dimweave.llm.frames import having_keys
 from dimweave.runtime import Scratch
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -26,9 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def trusted_documents(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
     """The ids and texts of all documents that are labelled as good, stored in ``scratch``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    likely = likely_matches(docs, good, ["doc_id"])
-    return scratch.store(salted_join(likely, good, ["doc_id"], "left_semi", sampled=docs))
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return scratch.store(having_keys(docs, good, "doc_id", scratch))
 
 
 def tokenizer_path(folder: str | None = None) -> str:
