@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from dimweave.analytics.changes import transitions
 from dimweave.customers import CUSTOMER_CHANGES, KEY, SEQUENCE_NUM
+from dimweave.functions.columns import is_true
 from dimweave.functions.text import STATE_CODE, matches_wholly
+from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.temporal import join_feed_as_of
+from dimweave.runtime import cut_lineage
 
 
 def customers_by_place(customers: DataFrame) -> DataFrame:
@@ -61,7 +64,12 @@ def restated_purchases(purchases: DataFrame, feed: DataFrame, closed_on: date) -
 
     ``booked_state`` follows from the events that had arrived by then, ``state`` from all of them.
     """
+    # Only an event that came after the close, and lies before a purchase, can restate it.
+    late = feed.where(~is_true(F.col("arrived_at") < closed_on))
+    earliest, reached = F.min(SEQUENCE_NUM).alias("__earliest"), f"{SEQUENCE_NUM} >= __earliest"
     closed = purchases.where(F.col("purchased_at") < closed_on)
+    closed = cut_lineage(likely_matches(closed, late, [KEY], [earliest], reached))
+    feed = cut_lineage(likely_matches(feed, closed, [KEY]))
 
     def located(events: DataFrame) -> DataFrame:
         return join_feed_as_of(closed, events, CUSTOMER_CHANGES, SEQUENCE_NUM, ["state"])
