@@ -30,13 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from dimweave.llm.automaton import SuffixAutomaton
 from dimweave.llm.expressions import plain_text
 from dimweave.llm.frames import pack, unpack
-from dimweave.llm.tokenizer_files import (
-    CHUNK,
-    LONGEST_REMEMBERED,
-    REMEMBERED_CHUNKS,
-    TokenizerFile,
-    works_by_chunk,
-)
+from dimweave.llm.tokenizer_files import ChunkMemo, TokenizerFile, works_by_chunk
 from dimweave.llm.workers import per_row
 
 REMEMBERED_PAIRS = 1 << 17
@@ -166,16 +160,10 @@ class _Codec:
             for text, token in vocabulary.items()
             if text not in self._added
         } | {token: text.encode() for text, token in self._added.items()}
-        self._recall = lru_cache(REMEMBERED_CHUNKS)(self._encode_chunk)
+        self._encodings = ChunkMemo(self._encode_chunk)
 
     def encode(self, text: str) -> bytes:
-        recall, encode_chunk = self._recall, self._encode_chunk
-        return b"".join(
-            [
-                recall(chunk) if len(chunk) <= LONGEST_REMEMBERED else encode_chunk(chunk)
-                for chunk in CHUNK.findall(text)
-            ]
-        )
+        return b"".join(self._encodings.over(text))
 
     def decode(self, ids: Iterable[int | None]) -> str:
         return b"".join(map(self._bytes.get, ids, repeat(b""))).decode(errors="replace")

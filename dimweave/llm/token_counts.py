@@ -18,13 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from dimweave.llm.expressions import plain_text, text_digest
-from dimweave.llm.tokenizer_files import (
-    CHUNK,
-    LONGEST_REMEMBERED,
-    REMEMBERED_CHUNKS,
-    TokenizerFile,
-    works_by_chunk,
-)
+from dimweave.llm.tokenizer_files import ChunkMemo, TokenizerFile, works_by_chunk
 from dimweave.llm.workers import per_row
 from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
@@ -99,8 +93,5 @@ def _counter(file: TokenizerFile) -> Callable[[str], int]:
 
     if not works_by_chunk(json.loads(file.content.value)):
         return count
-    recall = lru_cache(REMEMBERED_CHUNKS)(count)
-    return lambda text: sum(
-        recall(chunk) if len(chunk) <= LONGEST_REMEMBERED else count(chunk)
-        for chunk in CHUNK.findall(text)
-    )
+    counts = ChunkMemo(count)
+    return lambda text: sum(counts.over(text))

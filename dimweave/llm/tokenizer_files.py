@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from importlib import metadata
 from pathlib import Path
@@ -14,13 +16,38 @@ from pyspark.sql import SparkSession
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 # How many chunks a Python worker remembers, and up to which length: about 100 MB in all.
-REMEMBERED_CHUNKS = 1 << 19
+REMEMBERED_CHUNKS = 690_000
 LONGEST_REMEMBERED = 48
 
-# The characters with the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+# The characters with the Unicode property White_Space, Latin letters, and ASCII punctuation.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_PUNCTUATION = re.escape(string.punctuation)
 
-CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+CHUNK = re.compile(f"[{_SPACE}]*+(?:[{_LATIN}]++(?=[ {_PUNCTUATION}])|[^{_SPACE}]+)|[{_SPACE}]+")
+
+
+class ChunkMemo(dict):
+    """What ``compute`` gives for each chunk that is looked up.
+
+    When it is full it forgets the newest quarter, since frequent chunks are met early.
+    """
+
+    def __init__(self, compute: Callable[[str], object]):
+        self._compute = compute
+
+    def over(self, text: str) -> Iterator:
+        """The result for each chunk of ``text``."""
+        return map(self.__getitem__, CHUNK.findall(text))
+
+    def __missing__(self, chunk: str) -> object:
+        result = self._compute(chunk)
+        if len(self) >= REMEMBERED_CHUNKS:
+            for _ in range(REMEMBERED_CHUNKS // 4):
+                self.popitem()
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = result
+        return result
 
 
 @dataclass(frozen=True)
@@ -45,8 +72,8 @@ class TokenizerFile:
 def works_by_chunk(definition: dict) -> bool:
     """Whether a ``.json`` tokenizer gives each ``CHUNK`` the same tokens alone as in its text.
 
-    A chunk is a word with the white space before it. The byte-level split pattern always cuts
-    where white space begins, so this holds unless some other step looks across that place.
+    A chunk ends where white space begins, or punctuation after Latin letters. The byte-level split
+    pattern always cuts there too, so this holds unless some other step looks across such a place.
     """
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -61,4 +88,5 @@ def works_by_chunk(definition: dict) -> bool:
 
 def _stands_alone(added_token: dict) -> bool:
     looks_around = any(added_token.get(option) for option in ("lstrip", "rstrip", "single_word"))
-    return not looks_around and not re.search(f"[{_SPACE}]", added_token["content"])
+    content = added_token["content"]
+    return not looks_around and not re.search(f"[{_SPACE}]|^[{_LATIN}]+[{_PUNCTUATION}]", content)

@@ -19,7 +19,7 @@ from tests.llm import corpus
 TRICKY = [
     "I'll say it's 12345 they're!  Two  spaces \n\n and\ttabs \t ",
     "a<|endoftext|>b <|endoftext|>  <|endoftext|><|endoftext|> <|endoftext",
-    "!\x1c! \x85x   y 　",
+    "!\x1c! \x85x   y \u3000",
     "=" * 777 + "-" * 333 + "0" * 555,
 ]
 
@@ -31,7 +31,7 @@ def library():
 
 def test_odd_rows_get_the_ids_of_the_library_and_decode_back(spark, library):
     draw = random.Random(0)
-    alphabet = "aeiost THE'\n\t 09.!éß漢🙂́‍"
+    alphabet = "aeiost THE'\n\t 09.!éß漢🙂\u0301\u200d"
     noise = ["".join(draw.choices(alphabet, k=60)) for _ in range(300)]
     rows = corpus.odd_rows([*TRICKY, *noise])
     docs = corpus.with_clashing_columns(corpus.identified(spark, rows), "token_ids", "decoded")
@@ -58,11 +58,11 @@ def test_any_list_of_merges_gives_what_applying_them_gives(seed):
         assert encoder.encode(piece) == [token.id for token in model.tokenize(piece)]
 
 
-def test_no_piece_spans_two_chunks_whatever_the_white_space():
+def test_no_piece_spans_two_chunks_whatever_the_characters():
     splitter = ByteLevel(add_prefix_space=False)
     spaces = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()]
-    for space in [*spaces, "᠎", "​", "﻿"]:
-        text = "a_b!_ _!_ c  _1__".replace("_", space)
+    for character in [*map(chr, range(0x300)), *spaces, "\u180e", "\u200b", "\ufeff"]:
+        text = "a_b!_ _!_ c  _1__ it_s _'s".replace("_", character)
         chunks = map(splitter.pre_tokenize_str, CHUNK.findall(text))
         whole = [piece for piece, _ in splitter.pre_tokenize_str(text)]
         assert [piece for chunk in chunks for piece, _ in chunk] == whole
@@ -79,7 +79,8 @@ def test_any_ids_decode_as_in_the_library(spark, library):
 
 def test_broken_utf_8_and_no_rows(spark):
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert bpe.round_trip(broken, corpus.tokenizer_file()).select("decoded").first() == ("a�b",)
+    decoded = bpe.round_trip(broken, corpus.tokenizer_file()).select("decoded")
+    assert decoded.collect() == [("a\ufffdb",)]
     assert bpe.round_trip(corpus.documents(spark, []), corpus.tokenizer_file()).collect() == []
 
 
