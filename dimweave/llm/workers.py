@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import batched
 from pathlib import Path
 from weakref import WeakSet
 
@@ -17,6 +18,9 @@ from pyspark.sql.types import DataType
 
 from dimweave.runtime import scratch_folder
 
+# Results leave in small batches, since those of a text can be several times its size.
+RESULTS_PER_BATCH = 256
+
 _PACKAGE = Path(__file__).parents[1]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -50,8 +54,10 @@ def per_row(function: Callable[..., object], returns: str, *arguments: Column) -
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        results = [function(*[value.as_py() for value in row]) for row in zip(*columns)]
-        return pa.array(results, arrow_type)
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = zip(*batch) if isinstance(batch, tuple) else zip(batch)
+            results = (function(*[value.as_py() for value in row]) for row in rows)
+            yield from (pa.array(some, arrow_type) for some in batched(results, RESULTS_PER_BATCH))
 
     return F.arrow_udf(apply, data_type)(*arguments)
