@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from dimweave.runtime import scratch_folder
+from dimweave.sources.folders import Folder
 
 # Results leave in small batches, since those of a text can be several times its size.
 RESULTS_PER_BATCH = 256
@@ -36,7 +37,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    location = f"{scratch_folder(spark)}.zip"
+    location = f"{Folder(spark, scratch_folder(spark)).uri}.zip"
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
     stream.write(packed.getvalue())
