@@ -5,6 +5,7 @@ connected already, and emits at most one link per member. A bucket too large for
 blocks and takes two passes:
 
 1. Each block meets the next one. That connects most of a large group of copies, in linear work.
+   Such a group fills many buckets, so each member takes part only in its largest few.
 2. The *strays*, which that left outside the bucket's main component, meet every block. So no link
    is lost, and only strays cost work in proportion to the bucket, spread over many tasks.
 """
@@ -17,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.llm.sketches import Overlaps
@@ -30,6 +31,7 @@ from dimweave.runtime import Scratch, shuffle_partitions
 # A block has about so many members, or fewer if they would hold more values than this.
 BLOCK_MEMBERS = 128
 BLOCK_VALUES = 1 << 19
+FIRST_PASS_BUCKETS = 3
 
 _LINKS_PER_BATCH = 10_000
 _TILE = ("bucket", "first_block", "second_block")
@@ -48,13 +50,12 @@ def similar_components(members: DataFrame, sets: DataFrame, similar: Similar) ->
         sizes = members.groupBy("bucket").agg(F.ceil(_blocks_filled()).alias("blocks"))
         large = scratch.store(sizes.where("blocks > 2"))
         blocked = scratch.store(salted_join(members, large, ["bucket"], "left"))
-        wanted = likely_matches(sets, members, ["node"])
-        components = connected_components(_links(_neighbour_tiles(blocked), wanted, similar))
+        components = connected_components(_links(_neighbour_tiles(blocked), blocked, sets, similar))
         if large.isEmpty():
             return components
         crowd = blocked.where("blocks IS NOT NULL").join(components, "node", "left")
-        second_pass = _stray_tiles(crowd.withColumn("label", F.coalesce("component", "node")))
-        further = scratch.store(_links(second_pass, wanted, similar))
+        crowd = scratch.store(crowd.withColumn("label", F.coalesce("component", "node")))
+        further = scratch.store(_links(_stray_tiles(crowd), crowd, sets, similar))
         return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -69,7 +70,12 @@ def _neighbour_tiles(members: DataFrame) -> DataFrame:
     previous, following = (F.pmod(block + step, "blocks") for step in (-1, 1))
     ring = F.array(F.array(previous, block), F.array(block, following))
     tiles = F.when(F.isnull("blocks"), F.expr("array(array(0L, 0L))")).otherwise(ring)
-    return members.select("bucket", "node", F.col("node").alias("label"), tiles.alias("tiles"))
+    largest_first = Window.partitionBy("node").orderBy(F.desc("blocks"), "bucket")
+    return (
+        members.withColumn("rank", F.row_number().over(largest_first))
+        .where(f"blocks IS NULL OR rank <= {FIRST_PASS_BUCKETS}")
+        .select("bucket", "node", F.col("node").alias("label"), tiles.alias("tiles"))
+    )
 
 
 def _stray_tiles(labelled: DataFrame) -> DataFrame:
@@ -96,10 +102,10 @@ def _stray_tiles(labelled: DataFrame) -> DataFrame:
     return laid_out.select("bucket", "node", "label", tiles.alias("tiles"))
 
 
-def _links(placed: DataFrame, sets: DataFrame, similar: Similar) -> DataFrame:
-    """Links between labels that connect all that is similar within each tile."""
+def _links(placed: DataFrame, members: DataFrame, sets: DataFrame, similar: Similar) -> DataFrame:
+    """Links between labels that connect all that is similar within each tile of ``members``."""
     rows = (
-        placed.join(sets, "node")
+        placed.join(likely_matches(sets, members, ["node"]), "node")
         .select("bucket", F.explode_outer("tiles").alias("tile"), "label", "values")
         .selectExpr("bucket", "tile[0] first_block", "tile[1] second_block", "label", "values")
         .repartition(shuffle_partitions(placed.sparkSession), *_TILE)
