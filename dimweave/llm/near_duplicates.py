@@ -121,9 +121,10 @@ def _inverted_lists(texts: DataFrame, rule: Resemblance, scratch: Scratch) -> Da
 
     retained = texts.select("node", F.explode("sketch").alias("value"))
     shared = scratch.store(retained.groupBy("value").count().where("count > 1"))
+    likely_shared = likely_matches(retained, shared, ["value"])
     most_frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
     postings = scratch.store(
-        salted_join(retained, shared, ["value"], "inner")
+        salted_join(likely_shared, shared, ["value"], "inner", sampled=retained)
         .withColumn("rank", F.row_number().over(most_frequent_first))
         .join(quotas, "node")
         .where("rank >= quota")
