@@ -31,7 +31,7 @@ from dimweave.llm.automaton import SuffixAutomaton
 from dimweave.llm.expressions import plain_text
 from dimweave.llm.frames import pack, unpack
 from dimweave.llm.tokenizer_files import ChunkMemo, TokenizerFile, works_by_chunk
-from dimweave.llm.workers import per_row
+from dimweave.llm.workers import per_row, per_worker
 
 REMEMBERED_PAIRS = 1 << 17
 
@@ -179,9 +179,8 @@ class _Codec:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def _codec(file: TokenizerFile) -> _Codec:
-    """The codec, which a Python worker keeps from task to task."""
     return _Codec(json.loads(file.content.value))
 
 

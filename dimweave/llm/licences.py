@@ -11,7 +11,6 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from importlib import resources
 from operator import attrgetter
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from dimweave.llm.automaton import SuffixAutomaton
 from dimweave.llm.expressions import plain_text
 from dimweave.llm.frames import pack, unpack
-from dimweave.llm.workers import per_row
+from dimweave.llm.workers import per_row, per_worker
 
 Labelled = tuple[tuple[str, str], ...]
 
@@ -196,7 +195,6 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_TO_WORDS).split()
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def _scanner(licences: Licences) -> _Scanner:
-    """The scanner, which a Python worker keeps from task to task."""
     return _Scanner(licences)

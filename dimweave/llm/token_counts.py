@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from tokenizers import Tokenizer
 
 from dimweave.llm.expressions import plain_text, text_digest
 from dimweave.llm.tokenizer_files import ChunkMemo, TokenizerFile, works_by_chunk
-from dimweave.llm.workers import per_row
+from dimweave.llm.workers import per_row, per_worker
 from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
 from dimweave.runtime import Scratch, cut_lineage
@@ -77,9 +76,8 @@ def _encode_missing(docs: DataFrame, missing: DataFrame, tokenizer: TokenizerFil
     return distinct.join(missing, "digest", "semi").select("digest", n_tokens.alias("n_tokens"))
 
 
-@lru_cache(maxsize=1)
+@per_worker
 def _counter(file: TokenizerFile) -> Callable[[str], int]:
-    """The counting function, which a Python worker keeps from task to task."""
     if file.library == "sentencepiece":
         processor = SentencePieceProcessor(model_proto=file.content.value)
         return lambda text: len(processor.encode(text))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 from weakref import WeakSet
@@ -25,6 +28,7 @@ RESULTS_PER_BATCH = 256
 _PACKAGE = Path(__file__).parents[1]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_builders: list[Callable] = []
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -46,6 +50,12 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def per_worker(build: Callable) -> Callable:
+    """Have a Python worker keep what ``build`` makes, until it turns to another :func:`per_row`."""
+    _builders.append(lru_cache(maxsize=1)(build))
+    return _builders[-1]
+
+
 def per_row(function: Callable[..., object], returns: str, *arguments: Column) -> Column:
     """``function`` of each row's ``arguments``, which travel in Arrow batches.
 
@@ -53,12 +63,22 @@ def per_row(function: Callable[..., object], returns: str, *arguments: Column) -
     """
     ship_package(SparkSession.active())
     data_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(data_type)
+    arrow_type, step = to_arrow_type(data_type), uuid.uuid4()
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        _turn_to(step)
         for batch in batches:
             rows = zip(*batch) if isinstance(batch, tuple) else zip(batch)
             results = (function(*[value.as_py() for value in row]) for row in rows)
             yield from (pa.array(some, arrow_type) for some in batched(results, RESULTS_PER_BATCH))
 
     return F.arrow_udf(apply, data_type)(*arguments)
+
+
+@lru_cache(maxsize=1)
+def _turn_to(step: uuid.UUID) -> None:
+    """Once per step, give back the memory that a reused worker still holds for the last one."""
+    for builder in _builders:
+        builder.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
