@@ -2,7 +2,7 @@
 
 Counts are stored under the digest of the normalised text and the digest of the tokenizer's
 version. A run joins its digests to the stored ones, encodes one copy of each text that is missing
-and appends these counts. Only the missing texts are shuffled.
+and appends these counts. A missing text is shuffled only if it may have copies.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from dimweave.llm.expressions import plain_text, text_digest
 from dimweave.llm.tokenizer_files import ChunkMemo, TokenizerFile, works_by_chunk
 from dimweave.llm.workers import per_row, per_worker
-from dimweave.operators.key_filter import likely_matches
+from dimweave.operators.key_filter import certain_misses, likely_matches
 from dimweave.operators.skew import salted_join
 from dimweave.runtime import Scratch, cut_lineage
 from dimweave.sources.folders import Folder
@@ -61,19 +61,32 @@ def count_tokens(docs: DataFrame, cache: TokenCountCache) -> DataFrame:
         return likely_matches(cache.read(), keys, ["digest"])
 
     with Scratch(docs.sparkSession) as scratch:
-        missing = scratch.store(keys.select("digest").distinct().join(stored(), "digest", "anti"))
-        if not missing.isEmpty():
-            cache.append(_encode_missing(docs, missing, cache.tokenizer))
+        sightings = keys.selectExpr("digest", "false AS is_stored").union(
+            stored().selectExpr("digest", "true")
+        )
+        digests = scratch.store(
+            sightings.groupBy("digest").agg(
+                F.expr("NOT bool_or(is_stored) AS is_missing"), F.expr("count(*) > 1 AS recurs")
+            )
+        )
+        if not digests.where("is_missing").isEmpty():
+            cache.append(_encode_missing(docs, digests, cache.tokenizer))
     counts = stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return salted_join(keys, counts, ["digest"], "left").select("doc_id", "n_bytes", "n_tokens")
 
 
-def _encode_missing(docs: DataFrame, missing: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+def _encode_missing(docs: DataFrame, digests: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+    """A text that recurs neither among the documents nor in the cache is encoded where it lies."""
     texts = docs.select(text_digest(), plain_text().alias("text"))
+    recurring, missing = digests.where("recurs"), digests.where("is_missing")
+    doubtful = likely_matches(missing, recurring, ["digest"])
     # Copies are dropped before the shuffle as well, so a frequent text leaves each task once.
-    distinct = likely_matches(texts, missing, ["digest"]).dropDuplicates(["digest"])
+    one_each = likely_matches(texts, doubtful, ["digest"]).dropDuplicates(["digest"])
+    wanted = certain_misses(texts, recurring, ["digest"]).union(
+        one_each.join(doubtful, "digest", "semi")
+    )
     n_tokens = per_row(lambda text: _counter(tokenizer)(text), "bigint", F.col("text"))
-    return distinct.join(missing, "digest", "semi").select("digest", n_tokens.alias("n_tokens"))
+    return wanted.select("digest", n_tokens.alias("n_tokens"))
 
 
 @per_worker
