@@ -141,13 +141,21 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return placed(left, "__across", "__down").join(strips_down, tile).drop(*tile[1:])
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times. A row's copies are made in chunks, on different tasks."""
-    chunk_start = F.explode(F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_CHUNK)))
-    chunk_size = F.least(times - F.col("__chunk_start"), F.lit(COPIES_PER_CHUNK))
-    chunks = rows.where(times > 0).withColumn("__chunk_start", chunk_start)
+def count_through(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Each row with every number from ``first`` to ``last``, if there is any, as ``name``.
+
+    A row's copies are made in chunks, on different tasks.
+    """
+    chunk_starts = F.explode(F.sequence(first, last, F.lit(COPIES_PER_CHUNK)))
+    chunks = rows.where(first <= last).withColumn("__chunk_start", chunk_starts)
+    chunk_end = F.least(last, F.col("__chunk_start") + (COPIES_PER_CHUNK - 1))
     return (
         chunks.repartition(shuffle_partitions(rows.sparkSession), content_hash(chunks.schema))
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), chunk_size)))
-        .select(*quoted(rows.columns))
+        .withColumn(name, F.explode(F.sequence("__chunk_start", chunk_end)))
+        .drop("__chunk_start")
     )
+
+
+def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row ``times`` times, spread over tasks as by :func:`count_through`."""
+    return count_through(rows, F.lit(1), times, "__copy").drop("__copy")

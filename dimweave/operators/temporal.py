@@ -23,7 +23,7 @@ from dimweave.operators.events import (
     winner,
     winners,
 )
-from dimweave.operators.skew import salted_join
+from dimweave.operators.skew import count_through, salted_join
 from dimweave.operators.timeline import ALL, EARLIER, Slices, Timeline
 from dimweave.runtime import cut_lineage
 
@@ -98,42 +98,35 @@ def intersect_histories(
 ) -> DataFrame:
     """One row per overlap of a parent's version with a version of one of its children.
 
+    A parent's versions are numbered, and each child version asks for the run of numbers between its
+    bounds. All but the first of these overlap it, so the work follows the size of the result.
+
     ``child_keys`` include ``parent_keys``, and the attributes of the two sides differ in name.
     Both histories are read several times, so pass stored ones.
     """
-    keys = quoted(child_keys)
+    keys = quoted(parent_keys)
     parent_values = quoted(c for c in parent.columns if c not in (*parent_keys, START_AT, END_AT))
     child_values = quoted(c for c in child.columns if c not in (*child_keys, START_AT, END_AT))
-
-    def starts(versions: DataFrame, values: Sequence[str], side: str) -> DataFrame:
-        position = F.struct(START_AT, F.lit(side == "__child").alias("is_child")).alias(_POSITION)
-        return versions.select(*keys, position, F.struct(END_AT, *values).alias(side))
-
-    def last_started(side: str) -> Column:
-        return F.max_by(side, F.when(F.isnotnull(side), F.col(_POSITION)[START_AT]))
-
-    lifetimes = child.groupBy(*keys).agg(
-        F.min(START_AT).alias("__from"), F.max_by(END_AT, START_AT).alias("__until")
+    bounds = cut_lineage(_numbered_bounds(parent, child, parent_keys, child_keys))
+    versions = bounds.where("__parent IS NOT NULL").selectExpr(
+        *keys, "__begun + 1 AS __number", "__parent"
     )
-    parent_per_child = salted_join(parent, lifetimes, parent_keys, "inner").where(
-        f"({END_AT} > __from) IS NOT FALSE AND ({START_AT} < __until) IS NOT FALSE"
-    )
-    both_sides = starts(parent_per_child, parent_values, "__parent").unionByName(
-        starts(child, child_values, "__child"), allowMissingColumns=True
+    runs = (
+        bounds.where("__parent IS NULL")
+        .groupBy(*keys, "__child_id")
+        .agg(
+            F.expr("any_value(__child, true) AS __child"),
+            F.expr("greatest(min(__begun), 1) AS __first"),
+            F.expr("if(count(*) = 1, max(__versions), max(__begun)) AS __last"),
+        )
+        .drop("__child_id")
     )
-    # Every overlap begins where one of its two versions does.
+    wanted = cut_lineage(count_through(runs, F.col("__first"), F.col("__last"), "__number"))
     return (
-        Timeline.of(cut_lineage(both_sides), child_keys, _POSITION)
-        .with_aggregates(
-            __last_parent=EARLIER.last(last_started("__parent")),
-            __last_child=EARLIER.last(last_started("__child")),
-        )
-        .rows.withColumn("__parent", F.coalesce("__parent", "__last_parent"))
-        .withColumn("__child", F.coalesce("__child", "__last_child"))
-        .where("__parent IS NOT NULL AND __child IS NOT NULL")
+        salted_join(wanted, versions, [*parent_keys, "__number"], "inner")
         .selectExpr(
-            *keys,
-            f"{_POSITION}.{START_AT}",
+            *[f"__child.{name}" for name in quoted(child_keys)],
+            f"greatest(__parent.{START_AT}, __child.{START_AT}) AS {START_AT}",
             f"least(__parent.{END_AT}, __child.{END_AT}) AS {END_AT}",
             *[f"__parent.{name}" for name in parent_values],
             *[f"__child.{name}" for name in child_values],
@@ -142,6 +135,33 @@ def intersect_histories(
     )
 
 
+def _numbered_bounds(
+    parent: DataFrame, child: DataFrame, parent_keys: Sequence[str], child_keys: Sequence[str]
+) -> DataFrame:
+    """A row for each start of a ``__parent`` or ``__child`` version, and each end of a child's.
+
+    Of the parent's ``__versions``, ``__begun`` come before the row. At one position a child's end
+    precedes the parent's start, and a child's start follows it.
+    """
+    child_id = F.struct(*quoted(child_keys), START_AT).alias("__child_id")
+
+    def bounds(versions: DataFrame, bound: str, turn: int, *columns: Column) -> DataFrame:
+        spread = content_hash(versions.schema).alias("spread")
+        position = F.struct(F.col(bound).alias("at"), F.lit(turn).alias("turn"), spread)
+        placed = versions.dropna(subset=quoted([*parent_keys, bound]))
+        return placed.select(*quoted(parent_keys), position.alias(_POSITION), *columns)
+
+    ends = bounds(child, END_AT, 0, child_id)
+    parent_starts = bounds(parent, START_AT, 1, F.struct("*").alias("__parent"))
+    child_starts = bounds(child, START_AT, 2, child_id, F.struct("*").alias("__child"))
+    starts = parent_starts.unionByName(child_starts, allowMissingColumns=True)
+    return (
+        Timeline.of(starts.unionByName(ends, allowMissingColumns=True), parent_keys, _POSITION)
+        .with_aggregates(__begun=EARLIER.rows("__parent"), __versions=ALL.rows("__parent"))
+        .rows.drop(_POSITION)
+    )
+
+
 def _facts_among_events(
     facts: DataFrame, events: DataFrame, keys: Sequence[str], at: str
 ) -> DataFrame:

@@ -109,13 +109,13 @@ class Span(NamedTuple):
         """The least non-null value."""
         return SpanAggregate(self, F.min(value), F.min, F.least)
 
-    def rows(self) -> SpanAggregate:
-        """The number of rows."""
+    def rows(self, having: Column | str = "*") -> SpanAggregate:
+        """The number of rows, or of those in which ``having`` is not null."""
 
         def total(own: str, others: str) -> Column:
             return F.col(own) + F.zeroifnull(others)
 
-        return SpanAggregate(self, F.count("*"), F.sum, total)
+        return SpanAggregate(self, F.count(having), F.sum, total)
 
     def last(self, pick: Column) -> SpanAggregate:
         """For an aggregate ``pick`` that takes the last of some rows, and is null without any."""

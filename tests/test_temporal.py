@@ -7,6 +7,7 @@ import pytest
 from dimweave.operators.temporal import intersect_histories, join_feed_as_of, join_history_as_of
 from dimweave.sources.catalog import small_frame
 from tests.comparing import assert_same_rows
+from tests.costs import cost_of
 from tests.feeds import (
     HISTORY_SCHEMA,
     SPEC,
@@ -78,3 +79,19 @@ def test_two_histories_intersect_in_every_overlapping_pair(either):
         ["key", "kind"],
     )
     assert_same_rows(overlaps, expected)
+
+
+def test_a_parent_with_many_versions_and_many_children_takes_linear_work(large, tmp_path):
+    count = 30_000
+    steps = large.range(count).selectExpr("'hot' AS key", "id", "id * 10 AS __START_AT")
+    parents = steps.selectExpr("key", "id AS value", "__START_AT", "__START_AT + 10 AS __END_AT")
+    brief = steps.selectExpr("key", "id AS kind", "__START_AT", "__START_AT + 5 AS __END_AT")
+    children = brief.union(large.sql("SELECT 'hot', -1, -7, NULL"))
+    found = []
+
+    def intersect():
+        overlaps = intersect_histories(parents, children, ["key"], ["key", "kind"])
+        found.extend(overlaps.select("kind", "value").collect())
+
+    assert cost_of(large, intersect, tmp_path / "log").shuffled < 12 * count
+    assert sorted(found) == sorted((kind, n) for n in range(count) for kind in (-1, n))
