@@ -191,10 +191,10 @@ class Medallion:
         return self._spark.sql(_statement("bronze"), names)
 
     def _current_members(self) -> DataFrame:
+        silver = self.dimension.read_in_bulk()
         if not self.variant.in_sql:
-            return current_members(self.dimension.read())
-        statement = _statement(f"gold_type{self.variant.scd_type}")
-        return self._spark.sql(statement, {"silver": self.silver.name})
+            return current_members(silver)
+        return self._spark.sql(_statement(f"gold_type{self.variant.scd_type}"), silver=silver)
 
 
 class _SqlLatestDimension(LatestDimension):

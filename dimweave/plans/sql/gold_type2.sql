@@ -1,4 +1,4 @@
 -- Gold over a Type 2 dimension: the open versions, without their bounds.
 SELECT customer_id, first_name, last_name, email, city, state
-FROM IDENTIFIER(:silver)
+FROM {silver}
 WHERE __END_AT IS NULL

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from dimweave.functions.columns import quoted
-from dimweave.operators.key_filter import likely_matches
+from dimweave.operators.key_filter import certain_misses, likely_matches
 from dimweave.operators.skew import join_null_safe
 from dimweave.sources.catalog import Table, write_new_folder
 from dimweave.sources.folders import Folder
@@ -204,12 +204,23 @@ class KeyedTable(AppendTable):
         """
         commits = self._needed(before and before.number - 1)
         if len(commits) > 1:
-            later = self._scan(commits[1:], where).withColumnRenamed(COMMIT, "__later")
-            later = likely_matches(later, found, self.identity)
-            replaces = F.col("__later") > F.col(COMMIT)
-            found = join_null_safe(found, later, self.identity, "left_anti", replaces)
+            later = likely_matches(self._scan(commits[1:], where), found, self.identity)
+            found = self._surviving(found, later)
         return found.drop(COMMIT)
 
+    def read_in_bulk(self) -> DataFrame:
+        """The rows of :meth:`read`, for copying much of the table.
+
+        It scans twice, but shuffles only the rows that a later batch may have replaced.
+        """
+        commits = self._needed()
+        rows = self._scan(commits)
+        if len(commits) > 1:
+            later = self._scan(commits[1:])
+            survivors = self._surviving(likely_matches(rows, later, self.identity), later)
+            rows = certain_misses(rows, later, self.identity).unionByName(survivors)
+        return rows.drop(COMMIT)
+
     def changes(
         self, commit: Commit, among: DataFrame | None = None, reach: Reach = Reach()
     ) -> DataFrame:
@@ -242,7 +253,13 @@ class KeyedTable(AppendTable):
     def compact(self) -> None:
         """Store the present rows as one complete commit, so that reading is a plain scan again."""
         if len(self._needed()) > 1:
-            self.replace(self.read(), self.next_batch("compaction"))
+            self.replace(self.read_in_bulk(), self.next_batch("compaction"))
+
+    def _surviving(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        """The ``rows`` whose identity no row of a higher commit in ``later`` has."""
+        rivals = later.withColumnRenamed(COMMIT, "__later")
+        replaces = F.col("__later") > F.col(COMMIT)
+        return join_null_safe(rows, rivals, self.identity, "left_anti", replaces)
 
     def _query(self, commits: Sequence[Commit]) -> str:
         if len(commits) < 2:

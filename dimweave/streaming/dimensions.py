@@ -68,7 +68,11 @@ class Dimension(ABC):
 
     def read(self, as_of: Commit | None = None) -> DataFrame:
         """The table's rows now, or as an earlier batch left them."""
-        return self.state.read(as_of).where(f"NOT {DELETED}").selectExpr(*self._shown())
+        return self._visible(self.state.read(as_of))
+
+    def read_in_bulk(self) -> DataFrame:
+        """The table's rows, for copying them: those that no recent batch touched stay in place."""
+        return self._visible(self.state.read_in_bulk())
 
     def apply(self, feed: DataFrame, batch: Batch) -> Commit:
         """Merge a batch of events into the table. Readers see all of it or none."""
@@ -139,6 +143,9 @@ class Dimension(ABC):
     def _shown(self) -> list[str]:
         """What consumers see of a state row, as SQL expressions."""
 
+    def _visible(self, state: DataFrame) -> DataFrame:
+        return state.where(f"NOT {DELETED}").selectExpr(*self._shown())
+
     def _layout(self) -> Layout:
         """How state rows lie in their files."""
         return Layout()

@@ -39,6 +39,24 @@ def test_one_event_shuffles_under_a_hundredth_of_the_state(large, tmp_path, vari
     assert cost.read < EVENTS / 10
 
 
+@pytest.mark.parametrize("variant", [Variant.TYPE1_SQL, Variant.TYPE2_PYTHON])
+def test_gold_and_compaction_leave_untouched_rows_out_of_the_shuffle(large, tmp_path, variant):
+    namespace = Namespace.scratch(large)
+    layers, source = Medallion(namespace, variant), namespace.table("landing", "events")
+
+    def deliver(start, end):
+        source.append(events(large, start, end))
+        layers.follow(source.read_stream())
+
+    deliver(0, CUSTOMERS)
+    run = cost_of(large, lambda: deliver(CUSTOMERS, CUSTOMERS + 1), tmp_path / "run")
+    assert layers.gold.read().count() == CUSTOMERS
+    rows = layers.silver.read().collect()
+    compaction = cost_of(large, layers.dimension.state.compact, tmp_path / "compaction")
+    assert_same_rows(layers.silver.read(), rows)
+    assert max(run.shuffled, compaction.shuffled) < CUSTOMERS / 50
+
+
 def test_keys_and_corrections_skip_closed_history_even_with_a_very_late_event(large, tmp_path):
     namespace = Namespace.scratch(large)
     history = load(customer_history(namespace, KeyedHistoryDimension))
