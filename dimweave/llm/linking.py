@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.llm.sketches import Overlaps
-from dimweave.llm.workers import ship_package
+from dimweave.llm.workers import prepare_workers
 from dimweave.operators.graph import connected_components
 from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
@@ -45,7 +45,7 @@ def similar_components(members: DataFrame, sets: DataFrame, similar: Similar) ->
     ``members`` is ``(bucket, node, size)`` and ``sets`` is ``(node, values)``, both stored. Each
     set is sorted and has ``size`` values, at least one.
     """
-    ship_package(members.sparkSession)
+    prepare_workers(members.sparkSession)
     with Scratch(members.sparkSession) as scratch:
         sizes = members.groupBy("bucket").agg(F.ceil(_blocks_filled()).alias("blocks"))
         large = scratch.store(sizes.where("blocks > 2"))

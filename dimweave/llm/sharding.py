@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 from dimweave.functions.columns import content_hash
 from dimweave.llm.frames import pack, unpack
 from dimweave.llm.hashing import mix
-from dimweave.llm.workers import ship_package
+from dimweave.llm.workers import prepare_workers
 from dimweave.operators.skew import SALT, HotKeys, share_count
 from dimweave.runtime import cut_lineage
 
@@ -94,7 +94,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     No task numbers a whole shard. Each is cut into lanes, by ranges of the hash and by salts for a
     hot key, and a lane counts on from the rows of those before it.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     lanes = -(-share_count(docs.sparkSession) // len(tree.shards))
     rows = pack(docs, F.xxhash64(key).alias("order"), content_hash(docs.schema).alias("content"))
     hot = HotKeys.sample(rows, ["order"])
@@ -114,7 +114,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
 
 def with_next_shard(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> DataFrame:
     """``rows`` with the ``next_shard`` that they would have under a changed ``tree``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.withColumn("next_shard", tree.shard_of(F.xxhash64(key)))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from dimweave.llm.warc import files, zip_directory
 from dimweave.llm.warc.records import RECORD_SCHEMA, Record, parse
 from dimweave.llm.warc.zip_directory import DEFLATED, STORED
-from dimweave.llm.workers import ship_package
+from dimweave.llm.workers import prepare_workers
 from dimweave.operators.skew import salted_join
 from dimweave.runtime import cut_lineage, shuffle_partitions
 
@@ -127,7 +127,7 @@ def _per_package(
     rows: DataFrame, read: Callable[[pa.NativeFile, Iterable[dict]], Iterator[tuple]], schema: str
 ) -> DataFrame:
     """``package`` and what ``read`` gives for each run of ``rows`` of one package, once opened."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = StructType.fromDDL(f"package string, {schema}")
     row_type = to_arrow_type(result)
 

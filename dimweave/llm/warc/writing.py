@@ -20,7 +20,7 @@ from dimweave.llm.expressions import plain_text, text_digest
 from dimweave.llm.frames import with_facts
 from dimweave.llm.warc import files
 from dimweave.llm.warc.records import Record, safe_url, serialise
-from dimweave.llm.workers import ship_package
+from dimweave.llm.workers import prepare_workers
 from dimweave.runtime import Scratch
 from dimweave.sources.folders import Folder
 
@@ -54,7 +54,7 @@ def write_packages(pages: DataFrame, folder: str, packaging: Packaging = Packagi
     manifest, in the subfolder ``manifest``, lists only those of the attempts that counted.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     target = Folder(spark, folder)
     target.create()
     uri, date = target.uri, datetime.now(UTC)

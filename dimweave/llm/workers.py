@@ -24,6 +24,9 @@ from dimweave.sources.folders import Folder
 
 # Results leave in small batches, since those of a text can be several times its size.
 RESULTS_PER_BATCH = 256
+# A batch is copied several times outside the heap on its way to a worker.
+BYTES_PER_BATCH = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).parents[1]
 
@@ -31,7 +34,14 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 _builders: list[Callable] = []
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Have the session send its workers this library, and small batches unless it sets a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BYTES_PER_BATCH)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed."""
     context = spark.sparkContext
     # A package that is no folder came as an archive, which Spark has sent out already.
@@ -61,7 +71,7 @@ def per_row(function: Callable[..., object], returns: str, *arguments: Column) -
 
     ``returns`` is a type in DDL. For a struct the function returns a tuple.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type, step = to_arrow_type(data_type), uuid.uuid4()
 
