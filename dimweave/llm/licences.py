@@ -54,7 +54,8 @@ class Licences:
     """What to look for.
 
     A match counts from ``min_match`` words. Matches are chained across up to ``max_gap`` other
-    words, and a chain is a notice if it covers ``min_coverage`` of its template.
+    words. A chain is a notice if it covers ``min_coverage`` of its template, and does not lack all
+    the words that tell the template from another licence.
     """
 
     templates: Labelled = field(default_factory=bundled_templates)
@@ -106,6 +107,9 @@ class _Scanner:
         self._templates = [_words(text.encode()) for _, text in licences.templates]
         self._automaton = SuffixAutomaton([*phrases, *self._templates])
         self._shortest = min([licences.min_match, *map(len, phrases)])
+        self._vocabularies: dict[str, set[bytes]] = defaultdict(set)
+        for (label, _), words in zip(licences.templates, self._templates):
+            self._vocabularies[label].update(words)
         self._places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for template, words in enumerate(self._templates):
             for end, state, length in self._statistics(words):
@@ -117,7 +121,7 @@ class _Scanner:
         words = _words(text)
         statistics = self._statistics(words)
         chains = self._chains(self._long_matches(statistics))
-        covering = [one for one in chains if self._coverage(one) >= self._licences.min_coverage]
+        covering = [one for one in chains if self._is_notice(one, words)]
         notices = [
             (self._licences.templates[one.template][0], one.start, one.end, self._coverage(one))
             for one in self._best_of_overlapping(covering)
@@ -180,6 +184,14 @@ class _Scanner:
     def _coverage(self, span: _Span) -> float:
         return span.covered / len(self._templates[span.template])
 
+    def _is_notice(self, span: _Span, words: list[bytes]) -> bool:
+        """Coverage is not enough, since a single word, such as Affero, can make another licence."""
+        if self._coverage(span) < self._licences.min_coverage:
+            return False
+        wanted = set(self._templates[span.template])
+        present = wanted.intersection(words[span.start : span.end])
+        return all(wanted <= known for known in self._vocabularies.values() if present <= known)
+
     def _best_of_overlapping(self, spans: list[_Span]) -> list[_Span]:
         """Related licences share most of their wording, so one notice may cover several."""
         kept: list[_Span] = []

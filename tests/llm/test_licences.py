@@ -46,6 +46,25 @@ def test_each_bundled_template_is_told_from_its_relatives(spark):
     assert notices(spark, texts) == [[(label, 7, end, 1.0)] for label, end in zip(labels, ends)]
 
 
+def test_a_notice_needs_a_word_that_tells_it_from_a_related_licence(spark):
+    terms = "You may share this work under the terms of the {} Community Licence as it stands today"
+    related = Licences((("strict", terms.format("Strict")), ("open", f"{terms.format('')} " * 2)))
+    texts = [terms.format(""), terms.format("Strict").replace("share", "copy")]
+    assert [[one.label for one in found] for found in notices(spark, texts, related)] == [
+        [],
+        ["strict"],
+    ]
+
+
+def test_plain_mentions_of_the_general_public_license_are_not_taken_for_its_relatives(spark):
+    texts = [
+        "Some software is covered by the GNU General Public License instead.",
+        "It is free software, licensed under the GNU General Public License.",
+        "See the GNU General Public License for more details.",
+    ]
+    assert {one.label for found in notices(spark, texts) for one in found} <= {"gpl"}
+
+
 def test_matches_are_chained_across_edits_but_not_across_distance_or_disorder(spark):
     words = corpus.prose("template", 40).split()
     edited = [*words[:10], "Acme", "Inc", *words[11:25], *words[27:]]
