@@ -5,6 +5,8 @@ from the index without touching the rest::
 
     packages -> list_members -> read_index -> (any filter or join) -> fetch_records
 
+In place of the last step, ``fetch_resolved`` also gives each revisit its payload back.
+
 A package that is damaged, has no index, or has a WARC file that ZIP compressed once more fails the
 job with its name. No packages give no rows, and one that is listed twice is read once.
 """
@@ -24,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from dimweave.llm.warc import files, zip_directory
-from dimweave.llm.warc.records import RECORD_SCHEMA, Record, parse
+from dimweave.llm.warc.records import RECORD_SCHEMA, REVISIT_MIME, Record, parse
 from dimweave.llm.warc.zip_directory import DEFLATED, STORED
 from dimweave.llm.workers import prepare_workers
 from dimweave.operators.skew import salted_join
@@ -118,6 +120,28 @@ def fetch_records(entries: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFra
     return _per_package(in_order, fetched, RECORD_SCHEMA)
 
 
+def fetch_resolved(entries: DataFrame, index: DataFrame) -> DataFrame:
+    """As :func:`fetch_records`, but a revisit has the payload of a record with the same digest.
+
+    That record may be anywhere in ``index``, and is read once however often it is revisited. If
+    there is none, the payload stays null. The payloads of the other entries are not shuffled.
+    """
+    is_revisit = F.col("mime").eqNullSafe(REVISIT_MIME)
+    revisits = entries.where(is_revisit)
+    originals = (
+        index.where(~is_revisit)
+        .groupBy("digest")
+        .agg(F.min(F.struct("package", "start", "length")).alias("place"))
+        .join(revisits.select("digest").distinct(), "digest", "semi")
+    )
+    payloads = fetch_records(originals.select("place.*")).select("payload_digest", "payload")
+    bare = cut_lineage(fetch_records(revisits).drop("payload"))
+    # Indexes spell digests in several ways, so two of them may stand for one payload.
+    filled = salted_join(bare, payloads.distinct(), ["payload_digest"], "left")
+    sized = filled.withColumn("payload_bytes", F.coalesce(F.length("payload"), "payload_bytes"))
+    return fetch_records(entries.where(~is_revisit)).unionByName(sized)
+
+
 def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
     """These rows are small but stand for much reading, so Spark must not merge their partitions."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -11,6 +11,8 @@ from urllib.parse import quote
 
 PAGE_ID = "WARC-Page-ID"
 REFERS_TO_PAGE_ID = "WARC-Refers-To-Page-ID"
+# What an index gives as the media type of a revisit.
+REVISIT_MIME = "warc/revisit"
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"

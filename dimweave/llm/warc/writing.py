@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dimweave.llm.expressions import plain_text, text_digest
 from dimweave.llm.frames import with_facts
 from dimweave.llm.warc import files
-from dimweave.llm.warc.records import Record, safe_url, serialise
+from dimweave.llm.warc.records import REVISIT_MIME, Record, safe_url, serialise
 from dimweave.llm.workers import prepare_workers
 from dimweave.runtime import Scratch
 from dimweave.sources.folders import Folder
@@ -127,7 +127,7 @@ def _index_line(record: Record, date: str, offset: int, length: int) -> bytes:
     host, _, path = (url or "").lower().split("://", 1)[-1].partition("/")
     entry = {
         "url": url,
-        "mime": "warc/revisit" if record.record_type == "revisit" else "text/html",
+        "mime": REVISIT_MIME if record.record_type == "revisit" else "text/html",
         "status": "200",
         "digest": f"sha1:{record.payload_digest}",
         "filename": _WARC_NAME,

@@ -12,7 +12,13 @@ from pyspark import TaskContext
 
 from dimweave.llm import jobs, jobs_sql
 from dimweave.llm.warc import zip_directory
-from dimweave.llm.warc.reading import fetch_records, list_members, read_index, read_records
+from dimweave.llm.warc.reading import (
+    fetch_records,
+    fetch_resolved,
+    list_members,
+    read_index,
+    read_records,
+)
 from dimweave.llm.warc.writing import Packaging, write_packages
 from dimweave.sources.catalog import small_frame
 from tests.comparing import assert_same_rows
@@ -83,6 +89,23 @@ def test_a_package_is_sound_and_can_be_read_in_splits_or_in_part(spark, tmp_path
     assert fetch_records(index.where("url LIKE '%/17'")).select("page_id").collect() == [(17,)]
 
 
+def test_revisits_get_their_payloads_back_from_other_packages(large, tmp_path):
+    frequent, twice = corpus.prose("frequent", 300), corpus.prose("twice", 300)
+    htmls = [*[frequent] * 100, twice, twice, "small", "small", ""]
+    rows = [(n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)]
+    rows.append(rows[99])
+    written = write_packages(pages(large, rows), str(tmp_path), Packaging(package_records=20))
+    index = read_index(list_members(written))
+
+    def resolved(entries, among):
+        return fetch_resolved(entries, among).selectExpr("page_id", "url", "string(payload)")
+
+    assert_same_rows(resolved(index, index), rows)
+    revisit = index.where("url LIKE '%/17'")
+    assert resolved(revisit, index).collect() == [rows[17]]
+    assert resolved(revisit, revisit).collect() == [(*rows[17][:2], None)]
+
+
 @pytest.mark.parametrize("zip64", [False, True])
 def test_the_directory_is_read_as_the_standard_library_wrote_it(tmp_path, monkeypatch, zip64):
     if zip64:
