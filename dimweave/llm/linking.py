@@ -8,6 +8,9 @@ blocks and takes two passes:
    Such a group fills many buckets, so each member takes part only in its largest few.
 2. The *strays*, which that left outside the bucket's main component, meet every block. So no link
    is lost, and only strays cost work in proportion to the bucket, spread over many tasks.
+
+A bucket with many strays is *tangled*. Its second pass would take quadratic work, so the caller may
+give another way to link its members.
 """
 
 from __future__ import annotations
@@ -32,18 +35,26 @@ from dimweave.runtime import Scratch, shuffle_partitions
 BLOCK_MEMBERS = 128
 BLOCK_VALUES = 1 << 19
 FIRST_PASS_BUCKETS = 3
+# Each member of a bucket is sent out once for each block of strays. With more it is tangled.
+MAX_STRAY_BLOCKS = 8
 
 _LINKS_PER_BATCH = 10_000
 _TILE = ("bucket", "first_block", "second_block")
 
 Similar = Callable[[Overlaps], np.ndarray]
+Untangle = Callable[[DataFrame], DataFrame]
 
 
-def similar_components(members: DataFrame, sets: DataFrame, similar: Similar) -> DataFrame:
+def similar_components(
+    members: DataFrame, sets: DataFrame, similar: Similar, untangle: Untangle | None = None
+) -> DataFrame:
     """``(node, component)`` for the linked nodes, but for the smallest of each component.
 
     ``members`` is ``(bucket, node, size)`` and ``sets`` is ``(node, values)``, both stored. Each
     set is sorted and has ``size`` values, at least one.
+
+    ``untangle`` gets the members of the tangled buckets as ``(node, main)``, where ``main`` is a
+    node of the bucket's main component, and returns their links. Without it they are all compared.
     """
     prepare_workers(members.sparkSession)
     with Scratch(members.sparkSession) as scratch:
@@ -55,7 +66,15 @@ def similar_components(members: DataFrame, sets: DataFrame, similar: Similar) ->
             return components
         crowd = blocked.where("blocks IS NOT NULL").join(components, "node", "left")
         crowd = scratch.store(crowd.withColumn("label", F.coalesce("component", "node")))
-        further = scratch.store(_links(_stray_tiles(crowd), crowd, sets, similar))
+        layouts = scratch.store(_stray_layouts(crowd))
+        if layouts.isEmpty():
+            return components
+        laid_out = salted_join(crowd, layouts, ["bucket"], "inner")
+        is_tangled = F.lit(untangle is not None) & (F.col("stray_blocks") > MAX_STRAY_BLOCKS)
+        further = _links(_stray_tiles(laid_out.where(~is_tangled)), crowd, sets, similar)
+        if not layouts.where(is_tangled).isEmpty():
+            further = further.union(untangle(laid_out.where(is_tangled).select("node", "main")))
+        further = scratch.store(further)
         return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -78,9 +97,9 @@ def _neighbour_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(labelled: DataFrame) -> DataFrame:
-    """Each member with its ``tiles``: every pair of blocks of which one holds strays."""
-    layouts = (
+def _stray_layouts(labelled: DataFrame) -> DataFrame:
+    """Each bucket that has strays, with its ``main`` label and the blocks that both kinds fill."""
+    return (
         labelled.groupBy("bucket", "label")
         .agg(_blocks_filled().alias("filled"))
         .groupBy("bucket")
@@ -89,7 +108,12 @@ def _stray_tiles(labelled: DataFrame) -> DataFrame:
             F.expr("ceil(max(filled)) AS main_blocks"),
             F.expr("ceil(sum(filled) - max(filled)) AS stray_blocks"),
         )
+        .where("stray_blocks > 0")
     )
+
+
+def _stray_tiles(laid_out: DataFrame) -> DataFrame:
+    """Each member with its ``tiles``: every pair of blocks of which one holds strays."""
     is_stray = F.col("label") != F.col("main")
     block = F.when(is_stray, F.expr("pmod(xxhash64(node), stray_blocks)")).otherwise(
         F.expr("stray_blocks + pmod(xxhash64(node), main_blocks)")
@@ -98,7 +122,6 @@ def _stray_tiles(labelled: DataFrame) -> DataFrame:
     tiles = F.transform(
         F.sequence(F.lit(0), partners - 1), lambda other: F.sort_array(F.array(block, other))
     )
-    laid_out = salted_join(labelled, layouts.where("stray_blocks > 0"), ["bucket"], "inner")
     return laid_out.select("bucket", "node", "label", tiles.alias("tiles"))
 
 

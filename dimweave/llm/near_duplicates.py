@@ -10,11 +10,15 @@
    are shuffled.
 
 Steps 3 and 4 never list pairs and split groups of any size; see :mod:`dimweave.llm.linking`.
+
+Texts that are half boilerplate are too alike for a sketch to part them, yet no near duplicates. A
+list full of them goes to step 4 as one group. There they are listed anew by the rarest shingles of
+their whole sets, which loses no link and leaves most of them alone, and take steps 3 and 4 again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.llm.expressions import percent_of, plain_text, text_digest
@@ -70,16 +74,7 @@ def _classified_texts(docs: DataFrame, rule: Resemblance) -> DataFrame:
     """``(digest, n_shingles, copies, component_id, is_first)`` for each distinct text, stored."""
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.store(_sketched_texts(docs, rule))
-        lists = scratch.store(_inverted_lists(texts, rule, scratch))
-        sketches = texts.select("node", F.col("sketch").alias("values"))
-        candidates = similar_components(lists, sketches, rule.sketches_resemble)
-
-        members = _with_roots(candidates).withColumnRenamed("component", "bucket")
-        sized = texts.select("node", "digest", F.col("n_shingles").alias("size"))
-        groups = scratch.store(members.join(sized, "node"))
-        sets = scratch.store(_whole_sets(docs, groups, rule))
-        verified = similar_components(groups.drop("digest"), sets, rule.sets_resemble)
-
+        verified = _verified_components(docs, texts, rule, scratch)
         labelled = texts.drop("sketch").join(verified, "node", "left")
         labelled = scratch.store(labelled.withColumn("component", F.coalesce("component", "node")))
         first = F.expr("min(struct(isnull(first_id), first_id, digest)) AS first")
@@ -111,15 +106,47 @@ def _sketched_texts(docs: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
 
-def _inverted_lists(texts: DataFrame, rule: Resemblance, scratch: Scratch) -> DataFrame:
-    """``(bucket, node, size)``: the lists of two or more texts, those with equal members as one."""
+def _verified_components(
+    docs: DataFrame, texts: DataFrame, rule: Resemblance, scratch: Scratch
+) -> DataFrame:
+    """``(node, component)`` for the ``texts`` that have a near duplicate."""
+    sketches = texts.select("node", F.col("sketch").alias("values"))
+    lists = _inverted_lists(sketches, texts.withColumn("quota", _sketch_quota(rule)), scratch)
+    candidates = similar_components(
+        lists, sketches, rule.sketches_resemble, untangle=lambda tangled: tangled.distinct()
+    )
+    groups = scratch.store(_as_buckets(candidates, texts))
+    sets = scratch.store(_whole_sets(docs, groups, rule))
+
+    def link_by_rarest_shingles(tangled: DataFrame) -> DataFrame:
+        their_sets = scratch.store(likely_matches(sets, tangled, ["node"]))
+        quotas = texts.withColumn("quota", percent_of(F.col("n_shingles"), rule.min_percent))
+        rare_lists = _inverted_lists(their_sets, quotas, scratch)
+        regrouped = similar_components(rare_lists, sketches, rule.sketches_resemble)
+        smaller_groups = scratch.store(_as_buckets(regrouped, texts).drop("digest"))
+        return similar_components(smaller_groups, their_sets, rule.sets_resemble)
+
+    return similar_components(
+        groups.drop("digest"), sets, rule.sets_resemble, untangle=link_by_rarest_shingles
+    )
+
+
+def _sketch_quota(rule: Resemblance) -> Column:
+    """How many values a text's sketch shares with that of each near duplicate."""
     # A set so small that all its near duplicates fit their sketches shares its exact quota.
     is_tiny = 100 * F.col("n_shingles") < rule.min_percent * rule.sketch_size
     quota = percent_of(F.size("sketch"), rule.min_percent)
-    shared_at_least = F.when(is_tiny, quota).otherwise(F.least(quota, F.lit(rule.min_common)))
-    quotas = texts.select("node", F.size("sketch").alias("size"), shared_at_least.alias("quota"))
+    return F.when(is_tiny, quota).otherwise(F.least(quota, F.lit(rule.min_common)))
+
 
-    retained = texts.select("node", F.explode("sketch").alias("value"))
+def _inverted_lists(sets: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(bucket, node, size)``: the lists of two or more texts, those with equal members as one.
+
+    Two ``sets`` meet in some list if they share the ``quota`` of values that ``texts`` has for
+    each. The result is stored, and its ``size`` is that of the sketch.
+    """
+    quotas = texts.select("node", F.size("sketch").alias("size"), "quota")
+    retained = sets.select("node", F.explode("values").alias("value"))
     shared = scratch.store(retained.groupBy("value").count().where("count > 1"))
     likely_shared = likely_matches(retained, shared, ["value"])
     most_frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
@@ -133,11 +160,14 @@ def _inverted_lists(texts: DataFrame, rule: Resemblance, scratch: Scratch) -> Da
     fingerprint = F.bit_xor(F.xxhash64("node")).alias("bucket")
     lists = postings.groupBy("value").agg(fingerprint, F.count("*").alias("members"))
     listed = salted_join(postings, lists.where("members > 1"), ["value"], "inner")
-    return listed.select("bucket", "node", "size").distinct()
+    return scratch.store(listed.select("bucket", "node", "size").distinct())
 
 
-def _with_roots(components: DataFrame) -> DataFrame:
-    return components.union(components.select("component", "component").distinct())
+def _as_buckets(components: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(node, bucket, digest, size)`` for all texts of each component, sized by the whole set."""
+    roots = components.select("component", "component").distinct()
+    sized = texts.select("node", "digest", F.col("n_shingles").alias("size"))
+    return components.union(roots).toDF("node", "bucket").join(sized, "node")
 
 
 def _whole_sets(docs: DataFrame, groups: DataFrame, rule: Resemblance) -> DataFrame:

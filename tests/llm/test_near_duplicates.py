@@ -58,6 +58,24 @@ def test_groups_equal_brute_force_with_crowds_chains_and_boilerplate(large, smal
     assert_same_rows(near_duplicate_groups(corpus.documents(large, texts)), expected)
 
 
+def test_pages_that_share_boilerplate_are_not_all_compared(spark, small_blocks):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(Resemblance):
+        def sets_resemble(self, overlaps):
+            comparisons.add(len(overlaps.sizes))
+            return super().sets_resemble(overlaps)
+
+    boilerplate, count = corpus.prose("boilerplate", 70), 1_500
+    pages = [f"{boilerplate} {corpus.prose(n, 30 + n % 30)}" for n in range(count)]
+    texts = [*pages, *[f"{page} more" for page in pages[:200]]]
+    groups = near_duplicate_groups(corpus.documents(spark, texts), Counting())
+    expected = [(n, n % count) for n in range(len(texts))]
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
+    all_pairs = count * (count - 1) / 2
+    assert 0 < comparisons.value < all_pairs / 5
+
+
 def test_strays_of_a_large_bucket_find_each_other_across_blocks(spark, small_blocks):
     draw = random.Random(1)
     pairs = [{*range(100 * n, 100 * n + 20), -n - side} for n in range(1, 80) for side in (0, 500)]
