@@ -53,23 +53,34 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The row of each group that :func:`near_duplicate_groups` keeps, with all its columns.
 
-    If that row is repeated it stays once. Rows without words all stay.
+    If that row is repeated it stays once. Of rows with its id and text that differ elsewhere, the
+    one with the smallest hash stays, whatever their order. Rows without words all stay.
     """
     grouped = _classified_texts(docs, rule).where("n_shingles > 0")
     surplus = grouped.where("copies > 1 OR NOT is_first").select("digest")
     copied_firsts = grouped.where("copies > 1 AND is_first").select("digest", "component_id")
-    keyed = pack(docs, text_digest(), F.col("doc_id").alias("component_id"))
+    keys = text_digest(), F.col("doc_id").alias("component_id")
+    keyed, ranked = pack(docs, *keys), pack(docs, *keys, _row_hash().alias("rank"))
 
     suspects = likely_matches(keyed, surplus, ["digest"])
     cleared = salted_join(suspects, surplus, ["digest"], "left_anti", sampled=keyed)
-    chosen = likely_matches(keyed, copied_firsts, ["digest", "component_id"])
-    chosen = chosen.dropDuplicates(["digest", "component_id"]).alias("own")
+    chosen = (
+        likely_matches(ranked, copied_firsts, ["digest", "component_id"])
+        .groupBy("digest", "component_id")
+        .agg(F.min_by("row", "rank").alias("row"))
+        .alias("own")
+    )
     is_first = F.expr("own.digest = first.digest AND own.component_id <=> first.component_id")
     originals = chosen.join(copied_firsts.alias("first"), is_first, "semi")
     unique = certain_misses(keyed, surplus, ["digest"])
     return unpack(unique.unionByName(cleared).unionByName(originals))
 
 
+def _row_hash() -> Column:
+    """A hash of all columns. JSON takes every type, and tells which column a null is in."""
+    return F.xxhash64(F.to_json(F.struct("*")))
+
+
 def _classified_texts(docs: DataFrame, rule: Resemblance) -> DataFrame:
     """``(digest, n_shingles, copies, component_id, is_first)`` for each distinct text, stored."""
     with Scratch(docs.sparkSession) as scratch:

@@ -113,6 +113,17 @@ def test_one_row_of_each_group_stays_even_if_rows_repeat_or_lack_ids(spark):
     assert corpus.has_clashing_columns_intact(remaining)
 
 
+def test_the_same_one_of_rival_rows_stays_in_any_order(spark):
+    rivals = [("web", None, None), (None, "web", None), (None, None, {"a": 1}), (None, None, {})]
+    rows = [(1, "one text under one id", *rival) for rival in rivals]
+    schema = "doc_id bigint, text string, source string, rank string, tags map<string, int>"
+    forward, backward = (
+        drop_near_duplicates(small_frame(spark, order, schema).coalesce(1)).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert forward == backward and len(forward) == 1
+
+
 def test_no_rows_give_none(spark):
     assert near_duplicate_groups(corpus.documents(spark, [])).collect() == []
 
