@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dimweave.llm.expressions import let, running
 
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, value: string>>"
+BLOCK_CHARS = 64
 
 
 def no_spans() -> Column:
@@ -40,18 +41,23 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
 def with_excerpts(text: Column, body: Callable[[Callable[..., Column]], Column]) -> Column:
     """``body(excerpt)``, where ``excerpt(start, end)`` is that part of the text.
 
-    ``substring`` would count its way through the text for every excerpt anew.
+    ``substring`` alone would count its way through the text for every excerpt anew. So the text is
+    cut once into blocks of ``BLOCK_CHARS``, and an excerpt is taken from those that it touches.
     """
 
-    def bound(characters: Column) -> Column:
+    def whole_blocks(chars: Column) -> Column:
+        return (chars / BLOCK_CHARS).cast("int")
+
+    def bound(blocks: Column) -> Column:
         def excerpt(start: Column, end: Column) -> Column:
             first = F.greatest(start, F.lit(0))
             length = F.greatest(end - first, F.lit(0))
-            return F.array_join(F.slice(characters, first + 1, length), "")
+            touched = F.slice(blocks, whole_blocks(first) + 1, whole_blocks(length) + 2)
+            return F.substring(F.array_join(touched, ""), first % BLOCK_CHARS + 1, length)
 
         return body(excerpt)
 
-    return let(F.split(text, ""), bound)
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), 0), bound)
 
 
 def rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column], Column]) -> Column:
