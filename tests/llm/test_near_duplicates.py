@@ -42,7 +42,11 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_MEMBERS", 8)
 
 
-def test_groups_equal_brute_force_with_crowds_chains_and_boilerplate(large, small_blocks):
+@pytest.mark.parametrize("max_stray_blocks", [0, 1_000], ids=["regrouped", "compared"])
+def test_groups_equal_brute_force_with_crowds_chains_and_boilerplate(
+    large, small_blocks, monkeypatch, max_stray_blocks
+):
+    monkeypatch.setattr(linking, "MAX_STRAY_BLOCKS", max_stray_blocks)
     draw, base, passage = random.Random(0), corpus.prose("base", 150), corpus.prose("passage", 60)
     crowd = [edited(base, draw.randrange(9), draw) for _ in range(150)]
     chain = [corpus.prose("chain", 200)]
