@@ -29,7 +29,7 @@ from dimweave.llm.workers import prepare_workers
 from dimweave.operators.graph import connected_components
 from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
-from dimweave.runtime import Scratch, shuffle_partitions
+from dimweave.runtime import Scratch, narrow_tasks, shuffle_partitions
 
 # A block has about so many members, or fewer if they would hold more values than this.
 BLOCK_MEMBERS = 128
@@ -51,25 +51,26 @@ def similar_components(
     """``(node, component)`` for the linked nodes, but for the smallest of each component.
 
     ``members`` is ``(bucket, node, size)`` and ``sets`` is ``(node, values)``, both stored. Each
-    set is sorted and has ``size`` values, at least one.
+    set is sorted and has ``size`` values, at least one. Members that come with the
+    :func:`bucket_blocks` of their bucket are spared a join.
 
     ``untangle`` gets the members of the tangled buckets as ``(node, main)``, where ``main`` is a
     node of the bucket's main component, and returns their links. Without it they are all compared.
     """
     prepare_workers(members.sparkSession)
     with Scratch(members.sparkSession) as scratch:
-        sizes = members.groupBy("bucket").agg(F.ceil(_blocks_filled()).alias("blocks"))
-        large = scratch.store(sizes.where("blocks > 2"))
-        blocked = scratch.store(salted_join(members, large, ["bucket"], "left"))
+        tasks = narrow_tasks(members.sparkSession, members.count())
+        blocked = members if "blocks" in members.columns else _with_blocks(members, tasks, scratch)
         components = connected_components(_links(_neighbour_tiles(blocked), blocked, sets, similar))
-        if large.isEmpty():
+        crowd = blocked.where("blocks IS NOT NULL")
+        if crowd.isEmpty():
             return components
-        crowd = blocked.where("blocks IS NOT NULL").join(components, "node", "left")
+        crowd = crowd.join(components, "node", "left").coalesce(tasks)
         crowd = scratch.store(crowd.withColumn("label", F.coalesce("component", "node")))
-        layouts = scratch.store(_stray_layouts(crowd))
+        layouts = scratch.store(_stray_layouts(crowd, tasks))
         if layouts.isEmpty():
             return components
-        laid_out = salted_join(crowd, layouts, ["bucket"], "inner")
+        laid_out = salted_join(crowd, layouts, ["bucket"], "inner").coalesce(tasks)
         is_tangled = F.lit(untangle is not None) & (F.col("stray_blocks") > MAX_STRAY_BLOCKS)
         further = _links(_stray_tiles(laid_out.where(~is_tangled)), crowd, sets, similar)
         if not layouts.where(is_tangled).isEmpty():
@@ -78,6 +79,19 @@ def similar_components(
         return components if further.isEmpty() else connected_components(components.union(further))
 
 
+def bucket_blocks() -> Column:
+    """An aggregate: into how many ``blocks`` the members are cut, or null if they fit a tile."""
+    blocks = F.ceil(_blocks_filled())
+    return F.when(blocks > 2, blocks).alias("blocks")
+
+
+def _with_blocks(members: DataFrame, tasks: int, scratch: Scratch) -> DataFrame:
+    """The members with the ``blocks`` of their bucket, stored."""
+    large = members.groupBy("bucket").agg(bucket_blocks()).where("blocks IS NOT NULL")
+    large = scratch.store(large.coalesce(tasks))
+    return scratch.store(salted_join(members, large, ["bucket"], "left").coalesce(tasks))
+
+
 def _blocks_filled() -> Column:
     """An aggregate: how many blocks the members fill, with the fraction."""
     return F.sum(F.greatest("size", F.lit(BLOCK_VALUES // BLOCK_MEMBERS))) / BLOCK_VALUES
@@ -97,11 +111,12 @@ def _neighbour_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_layouts(labelled: DataFrame) -> DataFrame:
+def _stray_layouts(labelled: DataFrame, tasks: int) -> DataFrame:
     """Each bucket that has strays, with its ``main`` label and the blocks that both kinds fill."""
     return (
         labelled.groupBy("bucket", "label")
         .agg(_blocks_filled().alias("filled"))
+        .coalesce(tasks)
         .groupBy("bucket")
         .agg(
             F.expr("max(struct(filled, label)).label AS main"),
@@ -109,6 +124,7 @@ def _stray_layouts(labelled: DataFrame) -> DataFrame:
             F.expr("ceil(sum(filled) - max(filled)) AS stray_blocks"),
         )
         .where("stray_blocks > 0")
+        .coalesce(tasks)
     )
 
 

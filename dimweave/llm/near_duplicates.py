@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from dimweave.llm.expressions import percent_of, plain_text, text_digest
 from dimweave.llm.frames import pack, unpack
-from dimweave.llm.linking import similar_components
+from dimweave.llm.linking import bucket_blocks, similar_components
 from dimweave.llm.sketches import Resemblance
 from dimweave.llm.workers import per_row
 from dimweave.operators.key_filter import certain_misses, likely_matches
 from dimweave.operators.skew import salted_join
-from dimweave.runtime import Scratch, cut_lineage
+from dimweave.runtime import Scratch, cut_lineage, narrow_tasks
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -86,10 +86,11 @@ def _classified_texts(docs: DataFrame, rule: Resemblance) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.store(_sketched_texts(docs, rule))
         verified = _verified_components(docs, texts, rule, scratch)
-        labelled = texts.drop("sketch").join(verified, "node", "left")
+        tasks = narrow_tasks(docs.sparkSession, texts.count())
+        labelled = texts.drop("sketch").join(verified, "node", "left").coalesce(tasks)
         labelled = scratch.store(labelled.withColumn("component", F.coalesce("component", "node")))
         first = F.expr("min(struct(isnull(first_id), first_id, digest)) AS first")
-        firsts = labelled.groupBy("component").agg(first)
+        firsts = labelled.groupBy("component").agg(first).coalesce(tasks)
         classified = salted_join(labelled, firsts, ["component"], "inner").selectExpr(
             "digest",
             "n_shingles",
@@ -97,7 +98,7 @@ def _classified_texts(docs: DataFrame, rule: Resemblance) -> DataFrame:
             "first.first_id AS component_id",
             "digest = first.digest AS is_first",
         )
-        return cut_lineage(classified)
+        return cut_lineage(classified.coalesce(tasks))
 
 
 def _sketched_texts(docs: DataFrame, rule: Resemblance) -> DataFrame:
@@ -151,14 +152,15 @@ def _sketch_quota(rule: Resemblance) -> Column:
 
 
 def _inverted_lists(sets: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(bucket, node, size)``: the lists of two or more texts, those with equal members as one.
+    """``(bucket, node, size, blocks)``: lists of two or more texts, those of equal members as one.
 
     Two ``sets`` meet in some list if they share the ``quota`` of values that ``texts`` has for
     each. The result is stored, and its ``size`` is that of the sketch.
     """
     quotas = texts.select("node", F.size("sketch").alias("size"), "quota")
     retained = sets.select("node", F.explode("values").alias("value"))
-    shared = scratch.store(retained.groupBy("value").count().where("count > 1"))
+    tasks = narrow_tasks(sets.sparkSession, retained.count())
+    shared = scratch.store(retained.groupBy("value").count().where("count > 1").coalesce(tasks))
     likely_shared = likely_matches(retained, shared, ["value"])
     most_frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
     postings = scratch.store(
@@ -167,11 +169,14 @@ def _inverted_lists(sets: DataFrame, texts: DataFrame, scratch: Scratch) -> Data
         .join(quotas, "node")
         .where("rank >= quota")
         .select("value", "node", "size")
+        .coalesce(tasks)
     )
     fingerprint = F.bit_xor(F.xxhash64("node")).alias("bucket")
-    lists = postings.groupBy("value").agg(fingerprint, F.count("*").alias("members"))
-    listed = salted_join(postings, lists.where("members > 1"), ["value"], "inner")
-    return scratch.store(listed.select("bucket", "node", "size").distinct())
+    sizes = F.count("*").alias("members"), bucket_blocks()
+    lists = postings.groupBy("value").agg(fingerprint, *sizes).where("members > 1").coalesce(tasks)
+    listed = salted_join(postings, lists, ["value"], "inner").coalesce(tasks)
+    members = listed.select("bucket", "node", "size", "blocks").distinct()
+    return scratch.store(members.coalesce(tasks))
 
 
 def _as_buckets(components: DataFrame, texts: DataFrame) -> DataFrame:

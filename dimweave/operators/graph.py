@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimweave.operators.skew import salted_join
-from dimweave.runtime import Scratch, cut_lineage
-
-# Sessions are sized for whole rows. Edges are so narrow that each pass would write tiny files.
-EDGES_PER_TASK = 1_000_000
+from dimweave.runtime import Scratch, cut_lineage, narrow_tasks
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,12 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     spark = links.sparkSession
     with Scratch(spark) as scratch:
-        edges = scratch.store(ordered.where("high != low").withColumn("moved", F.lit(True)))
-        tasks = max(edges.count() // EDGES_PER_TASK, spark.sparkContext.defaultParallelism)
-        while not edges.where("moved").isEmpty():
+        edges = scratch.store(ordered.where("high != low"))
+        count = edges.count()
+        tasks, finished = narrow_tasks(spark, count), not count
+        while not finished:
             least = edges.groupBy("high").agg(F.min("low").alias("parent"))
             parents = scratch.store(least.coalesce(tasks))
-            edges = scratch.store(_lifted(edges, parents).coalesce(tasks))
+            edges = scratch.store(_lifted(edges, parents, tasks))
+            finished = _are_stars(edges, tasks)
         return cut_lineage(edges.selectExpr("high AS node", "low AS component"))
 
 
@@ -67,16 +66,25 @@ def _doubled(paths: DataFrame) -> DataFrame:
     return advanced.union(paths.where("arrived")).hint("rebalance", "node")
 
 
-def _lifted(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
+    """Whether each node with an edge to a smaller one has no other, so that no pass moves any."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS moves"))
+    return nodes.where("moves").coalesce(tasks).isEmpty()
+
+
+def _lifted(edges: DataFrame, parents: DataFrame, tasks: int) -> DataFrame:
     """Tie each node to its grandparent, and hand its other edges to the parents of their ends.
 
     ``parents`` is stored, so adaptive execution can split the unsalted join if it is skewed too.
     """
     above = parents.toDF("low", "above")
-    joined = salted_join(edges.join(parents, "high"), above, ["low"], "left", sampled=edges)
+    with_parents = edges.join(parents, "high").coalesce(tasks)
+    joined = salted_join(with_parents, above, ["low"], "left", sampled=edges).coalesce(tasks)
     ends = "if(low = parent, high, parent), coalesce(above, low)"
     return (
-        joined.groupBy(F.expr(f"greatest({ends}) AS high"), F.expr(f"least({ends}) AS low"))
-        .agg(F.expr("bool_or(low != parent OR above IS NOT NULL) AS moved"))
+        joined.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
         .where("high != low")
+        .distinct()
+        .coalesce(tasks)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import content_hash, quote, quoted
-from dimweave.runtime import cut_lineage, shuffle_partitions
+from dimweave.runtime import cut_lineage, narrow_tasks, shuffle_partitions
 
 SHARES_PER_TASK = 16
 MIN_SHARES = 256
@@ -69,7 +69,8 @@ class HotKeys:
         """
         salts = F.expr(f"int(count(*) div {SAMPLED_PER_SHARE}) + 1 AS {_SALTS}")
         hot = sample_rows(rows, keys).groupBy(*quoted(keys)).agg(salts).where(f"{_SALTS} > 1")
-        found = hot.toArrow()
+        sampled = SAMPLED_PER_SHARE * share_count(rows.sparkSession)
+        found = hot.coalesce(narrow_tasks(rows.sparkSession, sampled)).toArrow()
         if not found.num_rows:
             return None
         return cls(tuple(keys), F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema)))

@@ -14,12 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Sessions are sized for whole rows. Ids are so narrow that each task would write a tiny file.
+NARROW_ROWS_PER_TASK = 1_000_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def narrow_tasks(spark: SparkSession, rows: int) -> int:
+    """How many tasks so many ``rows`` of a few ids need, and at least one per core."""
+    return max(rows // NARROW_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark reads and shuffles."""
+"""Counting what Spark reads, shuffles and sends to the application."""
 
 from __future__ import annotations
 
@@ -9,10 +9,16 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Each task reports its metrics with its result.
+_METRICS_BYTES = 20_000
+
 
 class Cost(NamedTuple):
     read: int
     shuffled: int
+    shuffled_bytes: int
+    fetched_bytes: int
+    tasks: int
 
 
 def cost_of(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> Cost:
@@ -39,4 +45,7 @@ def cost_of(spark: SparkSession, action: Callable[[], object], log_folder: Path)
     return Cost(
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        sum(max(task["Result Size"] - _METRICS_BYTES, 0) for task in tasks),
+        len(tasks),
     )

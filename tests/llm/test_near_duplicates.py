@@ -80,6 +80,23 @@ def test_pages_that_share_boilerplate_are_not_all_compared(spark, small_blocks):
     assert 0 < comparisons.value < all_pairs / 5
 
 
+def test_a_crowd_is_not_joined_with_the_size_of_each_list_that_it_fills(
+    spark, small_blocks, monkeypatch
+):
+    join, joined = linking.salted_join, []
+
+    def counting_join(left, right, keys, how):
+        if how == "left":
+            joined.append(left.count())
+        return join(left, right, keys, how)
+
+    monkeypatch.setattr(linking, "salted_join", counting_join)
+    texts = [f"{corpus.prose('base', 150)} {corpus.prose(n, 8)}" for n in range(200)]
+    groups = near_duplicate_groups(corpus.documents(spark, texts))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(n, 0) for n in range(len(texts))])
+    assert sum(joined) <= len(texts)
+
+
 def test_strays_of_a_large_bucket_find_each_other_across_blocks(spark, small_blocks):
     draw = random.Random(1)
     pairs = [{*range(100 * n, 100 * n + 20), -n - side} for n in range(1, 80) for side in (0, 500)]

@@ -8,6 +8,7 @@ import pytest
 from dimweave.operators.graph import chain_ends, connected_components
 from dimweave.sources.catalog import small_frame
 from tests.comparing import assert_same_rows
+from tests.costs import cost_of
 
 LINKS = "a int, b int"
 
@@ -27,6 +28,18 @@ def test_components_of_a_long_path_a_star_and_random_links(either):
     assert_same_rows(connected_components(small_frame(either, links, LINKS)), expected)
 
 
+def test_few_links_take_few_tasks_in_a_session_sized_for_large_tables(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    partitions = 40 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    star, found = session.range(1, 100).selectExpr("id", "0L"), []
+    cost = cost_of(session, lambda: found.append(connected_components(star)), tmp_path / "log")
+    assert_same_rows(found[0], [(leaf, 0) for leaf in range(1, 100)])
+    assert cost.tasks < partitions
+
+
 def test_chains_that_merge_are_followed_to_their_end(either):
     successors = {n: n + 1 for n in range(20)} | dict.fromkeys(range(100, 160), 7) | {200: 201}
     expected = []
