@@ -47,9 +47,19 @@ def certain_misses(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> D
     return rows.join(*_filter_of(probes, keys, (), "true"), "left_anti")
 
 
+def mark_likely(rows: DataFrame, probes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """All ``rows``, with a column ``name`` that tells which :func:`likely_matches` lets through."""
+    if not _hash_alike(rows, probes, keys):
+        return rows.withColumn(name, F.lit(True))
+    marked = rows.join(*_filter_of(probes, keys, (), "true"), "left")
+    return marked.withColumn(name, F.isnotnull("__word")).drop("__word", "__bits")
+
+
 def _hash_alike(rows: DataFrame, probes: DataFrame, keys: Sequence[str]) -> bool:
-    """Equal values of different types have different hashes."""
-    return rows.select(*quoted(keys)).dtypes == probes.select(*quoted(keys)).dtypes
+    """Equal values of different types have different hashes, and so may collated texts."""
+    types = rows.select(*quoted(keys)).dtypes
+    collated = any(" collate " in name for _, name in types)
+    return not collated and types == probes.select(*quoted(keys)).dtypes
 
 
 def _filter_of(

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimweave.customers import OPERATION
+from dimweave.functions.columns import quoted
 from dimweave.functions.text import ascii_upper
 from dimweave.operators.events import ChangeSpec
+from dimweave.operators.key_filter import certain_misses, likely_matches
 from dimweave.operators.layers import is_known_operation
 from dimweave.operators.scd import scd2
 from dimweave.quality.engine import check
@@ -31,7 +33,7 @@ def store_gated_history(
     Withheld events go to ``quarantine`` with the rules they failed.
     """
     errors = [rule for rule in rules if rule.criticality == ERROR]
-    checked = check(cut_lineage(feed.distinct()), errors)
+    checked = check(_distinct_events(feed, spec), errors)
     admitted, withheld = checked.valid(), checked.quarantined()
     history, _ = run_together(
         feed.sparkSession,
@@ -41,6 +43,15 @@ def store_gated_history(
     return history
 
 
+def _distinct_events(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """Each row once. Only those that may share their key and sequence are shuffled and stored."""
+    position = list(dict.fromkeys([*spec.keys, *spec.sequence_by]))
+    counts = feed.groupBy(*quoted(position)).agg(F.count("*").alias("__rows"))
+    shared = cut_lineage(counts.where("__rows > 1"))
+    deduplicated = cut_lineage(likely_matches(feed, shared, position).distinct())
+    return certain_misses(feed, shared, position).union(deduplicated)
+
+
 class OperationGate:
     """Holds back events with an unknown operation, which a dimension would take for upserts."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimweave.functions.columns import all_present, quoted
+from dimweave.operators.key_filter import mark_likely
 from dimweave.operators.skew import salted_join
 from dimweave.quality.rules import ERROR, UNIQUE, WARN, Rule, validate_rules
 from dimweave.runtime import Scratch, cut_lineage
@@ -111,26 +112,33 @@ class Checked:
         flagged = self.rows.withColumns(
             {flag: rule.fails() for flag, rule in self._flags.items() if rule.function != UNIQUE}
         )
-        for flag, rule in self._flags.items():
-            if rule.function == UNIQUE:
-                flagged = self._flag_duplicates(flagged, rule, flag, store)
-        return flagged
+        unique = {flag: rule for flag, rule in self._flags.items() if rule.function == UNIQUE}
+        return self._flag_duplicates(flagged, unique, store) if unique else flagged
 
     def _flag_duplicates(
-        self, flagged: DataFrame, rule: Rule, flag: str, store: Store
+        self, flagged: DataFrame, rules: dict[str, Rule], store: Store
     ) -> DataFrame:
-        """Flag every row that equals another in the rule's columns, none of them null.
+        """Flag every row that equals another in a rule's columns, none of them null.
 
         A count over a window would put all copies of a value in one task. Here they are counted
-        before the shuffle. The duplicated values are stored, so Spark knows their size; if they
-        are as few as they should be, the rows themselves are not shuffled at all.
+        before the shuffle. A Bloom filter of the duplicated values clears most rows where they lie,
+        even if the values are too many to broadcast. Only the others are joined with them.
         """
-        keys = _unique_keys(rule)
-        values = self.rows.withColumns(keys).select(*keys)
-        counts = values.where(all_present(keys)).groupBy(*keys).count()
-        duplicated = store(counts.where("count > 1").select(*keys, F.lit(True).alias(flag)))
-        joined = salted_join(flagged.withColumns(keys), duplicated, [*keys], "left", sampled=values)
-        return joined.withColumn(flag, F.isnotnull(flag)).drop(*keys)
+        joins = []
+        for flag, rule in rules.items():
+            keys = _unique_keys(rule)
+            values = self.rows.withColumns(keys).select(*keys)
+            counts = values.where(all_present(keys)).groupBy(*keys).count()
+            duplicated = store(counts.where("count > 1").select(*keys, F.lit(True).alias(flag)))
+            flagged = mark_likely(flagged.withColumns(keys), duplicated, [*keys], flag).drop(*keys)
+            joins.append((flag, keys, values, duplicated))
+        in_doubt = F.expr(" OR ".join(rules))
+        doubtful = flagged.where(in_doubt)
+        for flag, keys, values, duplicated in joins:
+            keyed = doubtful.drop(flag).withColumns(keys)
+            joined = salted_join(keyed, duplicated, [*keys], "left", sampled=values)
+            doubtful = joined.withColumn(flag, F.isnotnull(flag)).drop(*keys)
+        return flagged.where(~in_doubt).union(doubtful)
 
     def _any(self, *criticalities: str) -> str:
         flags = [flag for flag, rule in self._flags.items() if rule.criticality in criticalities]
