@@ -3,6 +3,9 @@
 A version changes when a stronger rival for its position arrives, or an event that lies between it
 and its end. So it is enough to know, for each position, its two neighbours at the time when it
 first arrived. No history is ever built for a single point in time.
+
+Most positions are *settled*: they have no rival, and no end before their final one. Their rows
+follow from one sort of the feed. Only rivals, late events and their neighbours are shuffled again.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from dimweave.operators.events import (
     usable_events,
     winner,
 )
+from dimweave.operators.key_filter import likely_matches
 from dimweave.operators.skew import salted_join
 from dimweave.operators.timeline import EARLIER, LATER, Timeline
 from dimweave.runtime import Scratch, cut_lineage
@@ -37,18 +41,76 @@ def scd2_bitemporal(feed: DataFrame, spec: ChangeSpec, arrived: str) -> DataFram
     of the whole feed's history. Events without an arrival are skipped. All attributes must be of
     orderable types.
     """
-    keys, position = list(spec.keys), [*spec.keys, SEQUENCE]
     timed = feed.withColumn(KNOWN_FROM, F.col(quote(arrived))).dropna(subset=KNOWN_FROM)
     events = usable_events(timed, spec)
+    positions = cut_lineage(_positions(events, spec.keys))
+    unsettled = _states_from(_news(events, positions, spec.keys), spec.keys)
+    states = _settled_states(positions, spec.keys).unionByName(unsettled)
+    versions = states.select("*", "event.*").where(f"NOT {DELETED}")
+    bounds = (f"{SEQUENCE} AS {START_AT}", END_AT, KNOWN_FROM, KNOWN_TO)
+    return versions.selectExpr(*quoted(spec.columns(feed)), *bounds)
+
+
+def _positions(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each position with its first arrival, its final event and end, and whether it is settled.
+
+    The end arrived at ``__end_known``, and the first of all higher positions at ``__passed``.
+    """
+    moment = [*keys, SEQUENCE, KNOWN_FROM]
+    content = F.struct(*quoted(name for name in events.columns if name not in moment))
+    had_other_end = f"__end_known > greatest({KNOWN_FROM}, __passed)"
+    return (
+        Timeline.of(events, keys, SEQUENCE)
+        .merge_ties(
+            winner(events, moment).alias("event"),
+            (F.min(content) != F.max(content)).alias("__contested"),
+            F.min(KNOWN_FROM).alias(KNOWN_FROM),
+        )
+        .with_next(**{END_AT: SEQUENCE}, __end_known=KNOWN_FROM)
+        .with_aggregates(__passed=LATER.min(KNOWN_FROM))
+        .rows.withColumn("__settled", F.expr(f"(__contested OR {had_other_end}) IS NOT TRUE"))
+    )
+
+
+def _settled_states(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A settled position is open until its end arrives, unless that came no later than itself."""
+    still_open = f"NULL, {KNOWN_FROM}, __end_known, __end_known > {KNOWN_FROM}"
+    final = f"{END_AT}, greatest({KNOWN_FROM}, __end_known), NULL, true"
+    both = f"stack(2, {still_open}, {final}) AS ({END_AT}, {KNOWN_FROM}, {KNOWN_TO}, __held)"
+    states = positions.where("__settled").selectExpr(*quoted(keys), SEQUENCE, "event", both)
+    return states.where("__held").drop("__held")
+
+
+def _news(events: DataFrame, positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The strongest event and nearest end that each moment brings an unsettled position, stored.
+
+    Settled neighbours of late events get ends too, but no event, and so give no version.
+    """
+    position = [*keys, SEQUENCE]
     moment = quoted([*position, KNOWN_FROM])
-    with Scratch(feed.sparkSession) as scratch:
-        strongest = winner(events, [*position, KNOWN_FROM]).alias("event")
-        rivals = scratch.store(events.groupBy(*moment).agg(strongest))
-        firsts = rivals.groupBy(*quoted(position)).agg(F.min(KNOWN_FROM).alias(KNOWN_FROM))
-        ends = _ends_over_time(scratch.store(firsts), keys, scratch)
-        news = rivals.unionByName(ends, allowMissingColumns=True).groupBy(*moment)
-        news = cut_lineage(news.agg(F.max("event").alias("event"), F.min(END_AT).alias(END_AT)))
+    contested = positions.where("__contested").select(*quoted(position))
+    rivals = likely_matches(events, contested, position)
+    rivals = salted_join(rivals, contested, position, "left_semi", sampled=events)
+    rivals = rivals.groupBy(*moment).agg(winner(events, [*position, KNOWN_FROM]).alias("event"))
+    unsettled = positions.where("NOT __settled")
+    arrivals = rivals.union(unsettled.where("NOT __contested").select(*moment, "event"))
+    final_ends = unsettled.withColumn(KNOWN_FROM, F.greatest(KNOWN_FROM, "__end_known"))
 
+    # No position beyond the next one that came in order can ever have been an end.
+    pair = f"stack(2, {SEQUENCE}, {KNOWN_FROM}, {END_AT}, __end_known)"
+    around_late = positions.where(f"greatest({KNOWN_FROM}, __end_known) > __passed").selectExpr(
+        *quoted(keys), f"{pair} AS ({SEQUENCE}, {KNOWN_FROM})"
+    )
+    with Scratch(events.sparkSession) as scratch:
+        ends = _ends_over_time(scratch.store(around_late.distinct()), keys, scratch)
+        ends = ends.unionByName(final_ends.select(*moment, END_AT))
+        news = arrivals.unionByName(ends, allowMissingColumns=True).groupBy(*moment)
+        return cut_lineage(news.agg(F.max("event").alias("event"), F.min(END_AT).alias(END_AT)))
+
+
+def _states_from(news: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A position's event and end between each two moments at which ``news`` changed either."""
+    position = [*keys, SEQUENCE]
     changes = F.expr(f"NOT (event <=> __event_before AND {END_AT} <=> __end_before)")
     so_far = {
         "event": F.greatest("event", "__event_before"),
@@ -60,9 +122,7 @@ def scd2_bitemporal(feed: DataFrame, spec: ChangeSpec, arrived: str) -> DataFram
         .transform(lambda rows: rows.withColumns(so_far).where(changes))
         .with_aggregates(**{KNOWN_TO: LATER.min(KNOWN_FROM)})
     )
-    versions = states.rows.select("*", "event.*").where(f"NOT {DELETED}")
-    bounds = (f"{SEQUENCE} AS {START_AT}", END_AT, KNOWN_FROM, KNOWN_TO)
-    return versions.selectExpr(*quoted(spec.columns(feed)), *bounds)
+    return states.rows.select(*quoted(position), "event", END_AT, KNOWN_FROM, KNOWN_TO)
 
 
 def _ends_over_time(firsts: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
