@@ -31,6 +31,10 @@ from dimweave.sources.pruning import Layout, Reach
 
 COMMIT = "__commit"
 
+# A filter sends each key through the application to every executor. That pays only if the table
+# holds so many bytes for each, which the filter may keep out of a shuffle.
+BYTES_PER_FILTERED_ROW = 256
+
 # A commit's folder is named <number>-<all or new>-<flow>-<batch number>-<attempt>.
 _COMMITS = "[0-9]*"
 
@@ -186,6 +190,11 @@ class KeyedTable(AppendTable):
         self.identity = list(identity)
         super().__init__(table, schema, layout)
 
+    def bulk_rows(self) -> int:
+        """Beyond how many rows a batch is a *bulk*: so much of the table that no filter pays."""
+        stored = sum(self._folder.size_of(commit.folder) for commit in self._needed())
+        return stored // BYTES_PER_FILTERED_ROW
+
     def unmerged(self, where: str = "true", before: Commit | None = None) -> DataFrame:
         """A plain scan of the rows, with their ``COMMIT``, now or ``before`` a commit.
 
@@ -211,15 +220,19 @@ class KeyedTable(AppendTable):
     def read_in_bulk(self) -> DataFrame:
         """The rows of :meth:`read`, for copying much of the table.
 
-        It scans twice, but shuffles only the rows that a later batch may have replaced.
+        It scans twice, but shuffles only the rows that a later batch may have replaced. If the
+        later batches are a bulk, only the last one's rows stay out of the shuffle.
         """
         commits = self._needed()
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            later = self._scan(commits[1:])
+        if len(commits) < 2:
+            return self._scan(commits).drop(COMMIT)
+        rows, later = self._scan(commits[:-1]), self._scan(commits[1:])
+        if later.count() > self.bulk_rows():
+            rows = self._surviving(rows, later)
+        else:
             survivors = self._surviving(likely_matches(rows, later, self.identity), later)
             rows = certain_misses(rows, later, self.identity).unionByName(survivors)
-        return rows.drop(COMMIT)
+        return rows.unionByName(self._scan(commits[-1:])).drop(COMMIT)
 
     def changes(
         self, commit: Commit, among: DataFrame | None = None, reach: Reach = Reach()

@@ -34,7 +34,9 @@ class Layout:
     @classmethod
     def of_history(cls, keys: Sequence[str], end: str) -> Layout:
         """Open versions apart from closed ones, and both by key bucket and then by their end."""
-        return cls((f"{end} IS NULL", _BUCKET, end), {_BUCKET: _bucket_of(keys)})
+        # Spark sorts fastest by the first expression, so that one holds both.
+        section = f"if({end} IS NULL, {KEY_BUCKETS}, 0) + {_BUCKET}"
+        return cls((section, end), {_BUCKET: _bucket_of(keys)})
 
     @property
     def write_options(self) -> dict[str, int]:

@@ -95,3 +95,15 @@ def test_an_audit_joins_its_rows_once_and_a_repeated_run_adds_no_metrics(large,
     assert cost.shuffled < 2.1 * 100_000
     metrics = audit_table(table, rules, "nightly", "1").metrics.read()
     assert metrics.count() == metrics.select("metric").distinct().count() == 4 + len(rules)
+
+
+def test_compacting_large_batches_broadcasts_no_keys_and_leaves_the_last_in_place(large, tmp_path):
+    history = customer_history(Namespace.scratch(large))
+    history.apply(events(large, 0, 20_000), Batch("load", 0))
+    history.apply(events(large, 20_000, 100_000), Batch("load", 1))
+    cost = cost_of(large, history.state.compact, tmp_path / "log")
+    assert cost.fetched_bytes < 50_000
+    # The first batch's rows, and the identities of the second's.
+    assert cost.shuffled < 110_000
+    counts = history.read().selectExpr("count(*)", f"count_if(__END_AT = __START_AT + {CUSTOMERS})")
+    assert_same_rows(counts, [(100_000, 100_000 - CUSTOMERS)])
