@@ -204,16 +204,22 @@ class KeyedTable(AppendTable):
         return self._scan(self._needed(before and before.number - 1), where)
 
     def without_replaced(
-        self, found: DataFrame, where: str = "true", before: Commit | None = None
+        self,
+        found: DataFrame,
+        where: str = "true",
+        before: Commit | None = None,
+        bulk: bool = False,
     ) -> DataFrame:
         """Those of some :meth:`unmerged` rows that no later batch has replaced.
 
-        ``found`` is read twice, so that only its own identities are shuffled on either side.
-        ``where`` must hold for every row that replaces one of them.
+        Unless it is a ``bulk``, ``found`` is read twice, so that only its own identities are
+        shuffled on either side. ``where`` must hold for every row that replaces one of them.
         """
         commits = self._needed(before and before.number - 1)
         if len(commits) > 1:
-            later = likely_matches(self._scan(commits[1:], where), found, self.identity)
+            later = self._scan(commits[1:], where)
+            if not bulk:
+                later = likely_matches(later, found, self.identity)
             found = self._surviving(found, later)
         return found.drop(COMMIT)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -54,28 +55,43 @@ class Reach(NamedTuple):
 
     ``buckets`` holds for every version of the batch's keys, and ``versions`` for those that have
     not ended before the batch's first event in their bucket. A late event so reopens one bucket.
+
+    A ``bulk`` batch touches too much for skipping pages to pay. Its ``versions`` takes one lookup
+    per row instead of a comparison per bucket, and needs no hidden column.
     """
 
     buckets: str = "true"
     versions: str = "true"
+    bulk: bool = False
 
     @classmethod
-    def of(cls, events: DataFrame, keys: Sequence[str], position: str, end: str) -> Reach:
-        """The reach of ``events``. Fetches a row per bucket."""
+    def of(
+        cls,
+        events: DataFrame,
+        keys: Sequence[str],
+        position: str,
+        end: str,
+        bulk_rows: float = inf,
+    ) -> Reach:
+        """The reach of ``events``, a bulk if more than ``bulk_rows``. Fetches a row per bucket."""
         data_type = events.schema[position].dataType
         if isinstance(data_type, StructType):
             position, end = (f"{column}.{quote(data_type[0].name)}" for column in (position, end))
             data_type = data_type[0].dataType
-        first_events = events.groupBy(F.expr(_bucket_of(keys))).agg(F.min(position).cast("string"))
-        earliest = dict(sorted(first_events.collect()))
+        by_bucket = events.groupBy(F.expr(_bucket_of(keys)))
+        found = sorted(by_bucket.agg(F.min(position).cast("string"), F.count("*")).collect())
+        earliest = {bucket: first for bucket, first, _ in found}
+        bulk = sum(count for *_, count in found) > bulk_rows
         # Files from before the layout have no buckets.
         buckets = _either([f"{_BUCKET} IS NULL", *[f"{_BUCKET} = {n}" for n in earliest]])
         if not isinstance(data_type, (NumericType, DatetimeType)):
-            return cls(buckets, buckets)
-        recent = [
-            f"{_BUCKET} = {bucket} AND {end} >= CAST('{first}' AS {data_type.simpleString()})"
-            for bucket, first in earliest.items()
-        ]
+            return cls(bulk=True) if bulk else cls(buckets, buckets)
+        firsts = {n: f"CAST('{at}' AS {data_type.simpleString()})" for n, at in earliest.items()}
+        if bulk:
+            listed = ", ".join(firsts.get(n, "NULL") for n in range(KEY_BUCKETS))
+            first = f"array({listed})[{_bucket_of(keys)}]"
+            return cls(versions=f"{end} IS NULL OR {end} >= {first}", bulk=True)
+        recent = [f"{_BUCKET} = {n} AND {end} >= {first}" for n, first in firsts.items()]
         still_open = f"{end} IS NULL AND {buckets}"
         return cls(buckets, _either([f"{_BUCKET} IS NULL", still_open, *recent]))
 

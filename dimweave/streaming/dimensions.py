@@ -3,7 +3,8 @@
 Behind the table that consumers read lies ``<table>__state``, which also remembers deletes and
 sequence values. State is never expired, so no event is too late, and any batching, order or
 redelivery ends in the rows that :mod:`dimweave.operators.scd` gives for the whole feed.
-A batch looks up only the keys it touches and writes only the rows it changes.
+A batch looks up only the keys it touches and writes only the rows it changes. One that is large
+beside the state, a *bulk*, is sorted together with it instead, so its keys are never broadcast.
 """
 
 from __future__ import annotations
@@ -199,32 +200,47 @@ class HistoryDimension(Dimension):
             return self._first_state(feed)
         events = usable_events(feed, self.spec)
         arrived = self._with_state_columns(events)
-        slices, stored = self._within_reach(events, scratch)
-        contest = _contest(slices.assign(arrived), stored)
+        reach = self.reach_of(events)
+        if reach.bulk:
+            # Replaced rows take part too, and lose to the higher commit. If that row is out of
+            # reach, the end that they get here is out of reach as well.
+            stored = self.state.unmerged(reach.versions)
+            ranked = self._with_state_columns(events.withColumn(COMMIT, F.lit(0)))
+            slices = Slices.sample([events, stored], self.spec.keys, SEQUENCE)
+            contest = slices.assign(_contest(ranked, stored))
+        else:
+            slices, stored = self._within_reach(events, scratch, reach)
+            contest = _contest(slices.assign(arrived), stored)
         timeline = Timeline(contest.withColumnRenamed(END_AT, "__stored_end"), slices)
         carried = [name for name in arrived.columns if name not in (*events.columns, END_AT)]
         return (
             settle_ties(timeline, carried)
             .rows.where(f"NOT ({_STORED} AND {END_AT} <=> __stored_end)")
+            .where(reach.versions if reach.bulk else "true")
             .select(*quoted(arrived.columns))
         )
 
     def reach_of(self, events: DataFrame) -> Reach:
         """Where in the state's files the rows lie that ``events`` can concern."""
-        return Reach.of(events, self.spec.keys, SEQUENCE, END_AT)
+        return Reach.of(events, self.spec.keys, SEQUENCE, END_AT, self.state.bulk_rows())
 
-    def _within_reach(self, events: DataFrame, scratch: Scratch) -> tuple[Slices, DataFrame]:
+    def _within_reach(
+        self, events: DataFrame, scratch: Scratch, reach: Reach | None = None
+    ) -> tuple[Slices, DataFrame]:
         """The stored events that new ones can shorten, tie with or be followed by, in slices.
 
         The state is scanned once, skipping what ended earlier. Of a hot key only the slices that
         new events fall in are shuffled, so one very late event does not move its whole history.
         Whatever else the filters let through is the unbroken end of a slice, and so comes out
-        unchanged.
+        unchanged. A bulk takes no filters.
         """
         keys, earliest = self.spec.keys, F.min(SEQUENCE).alias("__earliest")
         reaches = f"{END_AT} IS NULL OR {END_AT} > __earliest"
-        reach = self.reach_of(events)
+        reach = reach or self.reach_of(events)
         recent = self.state.unmerged(reach.versions)
+        if reach.bulk:
+            slices = Slices.sample([events, recent], keys, SEQUENCE)
+            return slices, slices.assign(self.state.without_replaced(recent, bulk=True))
         near = scratch.store(likely_matches(recent, events, keys, [earliest], reaches))
         slices = Slices.sample([events, near], keys, SEQUENCE)
         sliced = slices.assign(near), slices.assign(events)

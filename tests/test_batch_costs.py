@@ -1,6 +1,7 @@
 """A small batch costs what it touches, not what is stored, even with nothing broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimweave import Batch, Medallion, Namespace, Variant, audit_table
 from dimweave.customers import ATTRIBUTES
@@ -107,3 +108,21 @@ def test_compacting_large_batches_broadcasts_no_keys_and_leaves_the_last_in_plac
     assert cost.shuffled < 110_000
     counts = history.read().selectExpr("count(*)", f"count_if(__END_AT = __START_AT + {CUSTOMERS})")
     assert_same_rows(counts, [(100_000, 100_000 - CUSTOMERS)])
+
+
+def one_each(spark, position, customers=50_000):
+    """An update of every one of many customers."""
+    rows = events(spark, 0, customers).withColumn("customer_id", F.expr("string(sequence_num)"))
+    return rows.withColumn("sequence_num", F.lit(position).cast("bigint"))
+
+
+@pytest.mark.parametrize("variant", [Variant.TYPE2_SQL, Variant.TYPE2_PYTHON])
+def test_the_keys_of_a_large_batch_do_not_pass_through_the_application(large, tmp_path, variant):
+    history = Medallion(Namespace.scratch(large), variant).dimension
+    for number in range(2):
+        history.apply(one_each(large, number), Batch("load", number))
+    batch = one_each(large, 2)
+    cost = cost_of(large, lambda: history.apply(batch, Batch("next")), tmp_path / "log")
+    assert cost.fetched_bytes < 50_000
+    versions = history.read().groupBy("__START_AT", "__END_AT").count()
+    assert_same_rows(versions, [(0, 1, 50_000), (1, 2, 50_000), (2, None, 50_000)])

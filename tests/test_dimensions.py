@@ -9,6 +9,7 @@ from dimweave.operators import key_filter
 from dimweave.operators.snapshots import Snapshots
 from dimweave.plans.takeover import adopt_latest, apply_snapshots, seed_history
 from dimweave.sources.catalog import small_frame
+from dimweave.sources.incremental import KeyedTable
 from dimweave.streaming.dedup import append_distinct
 from dimweave.streaming.dimensions import KeyedHistoryDimension
 from dimweave.streaming.downstream import ChangeFeed, LiveCounts
@@ -70,6 +71,22 @@ def test_a_redelivery_writes_nothing_and_compaction_forgets_no_delete(namespace,
     assert_same_rows(dimension.read(), MODELS[kind](events))
 
 
+@pytest.mark.parametrize("bulk_rows", [0, 10_000], ids=["bulk", "filtered"])
+def test_replaced_rows_never_return_whether_or_not_a_batch_is_a_bulk(large, monkeypatch, bulk_rows):
+    monkeypatch.setattr(KeyedTable, "bulk_rows", lambda _: bulk_rows)
+    monkeypatch.setattr(key_filter, "MAX_WORDS", 1)
+    history, so_far = open_dimension(Namespace.scratch(large), HistoryDimension), []
+    usable = [event for event in random_feed(6, size=900) if event.seq is not None]
+    stretches = [(-1, 3), (3, 6), (6, 9), (9, 100)]
+    in_order = [[e for e in usable if start <= e.seq < end] for start, end in stretches]
+    for number, events in enumerate([*in_order, random_feed(7, copies=300), random_feed(8, 70)]):
+        before = set(history.state.read().collect())
+        commit = history.apply(frame(large, events), Batch("load", number))
+        so_far += events
+        assert_same_rows(history.read(), history_of(so_far))
+        assert before.isdisjoint(history.state.written_by(commit).collect())
+
+
 def test_one_late_event_of_a_hot_key_rewrites_two_rows(large):
     history = open_dimension(Namespace.scratch(large), HistoryDimension)
     history.apply(frame(large, [("hot", "a", "UPDATE", 2 * n) for n in range(500)]), Batch("load"))
