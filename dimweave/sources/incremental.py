@@ -245,12 +245,16 @@ class KeyedTable(AppendTable):
     ) -> DataFrame:
         """Each row that ``commit`` wrote as the struct ``after``, with the row ``before`` it.
 
-        ``among`` limits this to some of the commit's rows, and ``reach`` tells where theirs lay.
+        ``among`` limits this to some of the commit's rows and columns, stored, and ``reach`` tells
+        where theirs lay.
         """
-        identity, row = quoted(self.identity), F.struct(*self._columns)
         written = self.written_by(commit) if among is None else among
-        earlier = likely_matches(self.unmerged(reach.versions, commit), written, self.identity)
-        replaced = self.without_replaced(earlier, reach.buckets, commit)
+        identity = quoted(self.identity)
+        row = F.struct(*[name for name in self._columns if name in quoted(written.columns)])
+        earlier, bulk = self.unmerged(reach.versions, commit), written.count() > self.bulk_rows()
+        if not bulk:
+            earlier = likely_matches(earlier, written, self.identity)
+        replaced = self.without_replaced(earlier, reach.buckets, commit, bulk)
         after = written.select(*identity, row.alias("after"))
         before = replaced.select(*identity, row.alias("before"))
         return join_null_safe(after, before, self.identity, "left")

@@ -82,12 +82,12 @@ class Corrections:
         Adding versions after a key's last event, and so closing the open one, is no correction.
         """
         state, keys = self._dimension.state, self._dimension.spec.keys
-        written = state.written_by(commit)
+        written = state.written_by(commit).select(*quoted(keys), SEQUENCE, DELETED, END_AT)
         reach = self._dimension.reach_of(written)
         once_open = state.unmerged(f"{END_AT} IS NULL AND {reach.buckets}", before=commit)
-        once_open = likely_matches(once_open, written, keys)
-        last_events = state.without_replaced(once_open, reach.buckets, before=commit)
-        highest = last_events.selectExpr(*quoted(keys), f"{SEQUENCE} AS __highest")
+        if not reach.bulk:
+            once_open = likely_matches(once_open, written, keys)
+        highest = once_open.groupBy(*quoted(keys)).agg(F.max(SEQUENCE).alias("__highest"))
         in_the_past = salted_join(written, highest, keys, "inner").where(
             f"{SEQUENCE} < __highest OR ({SEQUENCE} = __highest AND {DELETED})"
         )

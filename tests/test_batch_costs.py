@@ -126,3 +126,16 @@ def test_the_keys_of_a_large_batch_do_not_pass_through_the_application(large, tm
     assert cost.fetched_bytes < 50_000
     versions = history.read().groupBy("__START_AT", "__END_AT").count()
     assert_same_rows(versions, [(0, 1, 50_000), (1, 2, 50_000), (2, None, 50_000)])
+
+
+def test_corrections_of_a_large_batch_broadcast_only_its_late_events(large, tmp_path):
+    namespace = Namespace.scratch(large)
+    history = customer_history(namespace)
+    corrections = Corrections(history, namespace.table("silver", "corrections"))
+    for position in (0, 10):
+        history.apply(one_each(large, position), Batch("load", position))
+    commit = history.apply(one_each(large, 20).union(one_each(large, 5, 1)), Batch("next"))
+    cost = cost_of(large, lambda: corrections.record(commit), tmp_path / "log")
+    assert cost.fetched_bytes < 50_000
+    notices = corrections.corrections.read().drop("batch_no")
+    assert_same_rows(notices, [("0", 0, "shortened", 10, 5), ("0", 5, "backfilled", None, 10)])
